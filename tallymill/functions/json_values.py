@@ -1,0 +1,65 @@
+"""Strict JSON parsing.
+
+On its own ``from_json`` takes single quotes and NaN, stops reading after the first value, and
+treats an object and an array of objects alike. These expressions accept standard JSON only.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STRICT = {
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+
+# JSON tokens, and everything from the end of the last match up to a member's numeric value.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_UP_TO_NUMBER = rf'\G(?:{_STRING}|[^":]++|:(?!\s*+-?+\d))*+:\s*+'
+
+
+def text_members(keys: Iterable[str]) -> str:
+    """The type of an object whose members are all read as text."""
+    names = (key.replace("`", "``") for key in keys)
+    return "struct<" + ", ".join(f"`{name}`: string" for name in names) + ">"
+
+
+def parse_enveloped(text: Column, kind: str) -> Column:
+    """Parse text as the given type. Store the result in a column and give it to `json_value`.
+
+    The text is parsed inside an envelope that ends with its own hash. The parser reaches that
+    seal only if the text is exactly one value, with nothing lacking and nothing after it.
+    """
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"seal":"'), seal, F.lit('"}'))
+    parsed = F.from_json(envelope, f"value {kind}, seal string, fault string", _STRICT)
+    return F.struct(parsed.alias("parsed"), seal.alias("seal"))
+
+
+def is_well_formed(envelope: str) -> Column:
+    """Whether the named `parse_enveloped` column held one standard JSON value of its type."""
+    return F.expr(f"{envelope}.parsed.fault IS NULL AND {envelope}.parsed.seal <=> {envelope}.seal")
+
+
+def json_value(envelope: str) -> Column:
+    """The value in the named `parse_enveloped` column; null unless it is well formed."""
+    return F.when(is_well_formed(envelope), F.col(f"{envelope}.parsed.value"))
+
+
+def is_object_member(parent: Column, key: str, member_text: Column) -> Column:
+    """Whether a member of the JSON object ``parent``, already read as text, is an object.
+
+    As text, an object looks like a string that starts with a brace, so only then is the parent
+    parsed again to tell the two apart.
+    """
+    name = key.replace("`", "``")
+    as_object = F.from_json(parent, f"`{name}` struct<any: string>", _STRICT)[key]
+    return F.when(member_text.startswith("{"), as_object.isNotNull()).otherwise(False)
+
+
+def numbers_to_strings(text: Column) -> Column:
+    """Put quotes around the numeric members of JSON text, so that no digit is lost to a double."""
+    return F.regexp_replace(text, f"({_UP_TO_NUMBER})({_NUMBER})", '$1"$2"')
