@@ -4,7 +4,7 @@ On its own ``from_json`` takes single quotes and NaN, stops reading after the fi
 treats an object and an array of objects alike. These expressions accept standard JSON only.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,26 +27,46 @@ def text_members(keys: Iterable[str]) -> str:
     return "struct<" + ", ".join(f"`{name}`: string" for name in names) + ">"
 
 
-def parse_enveloped(text: Column, kind: str) -> Column:
-    """Parse text as the given type. Store the result in a column and give it to `json_value`.
+def parse_object(text: Column, keys: Iterable[str]) -> Column:
+    """A struct with the named members as text; null unless the text is exactly one object."""
+    kind = text_members([*keys, "_seal"])
+    return _parse_sealed(text, kind, '{"_seal":"#"}', lambda last: last["_seal"])
 
-    The text is parsed inside an envelope that ends with its own hash. The parser reaches that
-    seal only if the text is exactly one value, with nothing lacking and nothing after it.
+
+def parse_object_array(text: Column, keys: Iterable[str]) -> Column:
+    """An array of `parse_object` structs; null unless the text is exactly one array of objects."""
+    kind = f"array<{text_members([*keys, '_seal'])}>"
+    array = _parse_sealed(text, kind, '[{"_seal":"#"}]', lambda last: F.get(last, 0)["_seal"])
+    return _if_satisfies(array, lambda elements: F.forall(elements, F.isnotnull))
+
+
+def is_json(text: Column) -> Column:
+    """Whether text is exactly one JSON value, of any kind."""
+    return (text == "null") | _parse_sealed(text, "string", '"#"', lambda last: last).isNotNull()
+
+
+def _parse_sealed(
+    text: Column, kind: str, seal_element: str, read_seal: Callable[[Column], Column]
+) -> Column:
+    """Parse text as the first element of an array whose second holds the text's own hash.
+
+    The parser finds that seal in second place only if the text is exactly one value.
     """
     seal = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"seal":"'), seal, F.lit('"}'))
-    parsed = F.from_json(envelope, f"value {kind}, seal string, fault string", _STRICT)
-    return F.struct(parsed.alias("parsed"), seal.alias("seal"))
+    opening, closing = seal_element.split("#")
+    envelope = F.concat(F.lit('{"pair":['), text, F.lit("," + opening), seal, F.lit(closing + "]}"))
 
+    def is_intact(parsed: Column) -> Column:
+        pair = parsed["pair"]
+        return parsed["fault"].isNull() & (F.size(pair) == 2) & (read_seal(F.get(pair, 1)) == seal)
 
-def is_well_formed(envelope: str) -> Column:
-    """Whether the named `parse_enveloped` column held one standard JSON value of its type."""
-    return F.expr(f"{envelope}.parsed.fault IS NULL AND {envelope}.parsed.seal <=> {envelope}.seal")
+    parsed = F.from_json(envelope, f"pair array<{kind}>, fault string", _STRICT)
+    return F.get(_if_satisfies(parsed, is_intact)["pair"], 0)
 
 
-def json_value(envelope: str) -> Column:
-    """The value in the named `parse_enveloped` column; null unless it is well formed."""
-    return F.when(is_well_formed(envelope), F.col(f"{envelope}.parsed.value"))
+def _if_satisfies(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """A value if it meets a condition, else null. Unlike ``when``, this computes it only once."""
+    return F.get(F.filter(F.array(value), condition), 0)
 
 
 def is_object_member(parent: Column, key: str, member_text: Column) -> Column:
@@ -56,8 +76,8 @@ def is_object_member(parent: Column, key: str, member_text: Column) -> Column:
     parsed again to tell the two apart.
     """
     name = key.replace("`", "``")
-    as_object = F.from_json(parent, f"`{name}` struct<any: string>", _STRICT)[key]
-    return F.when(member_text.startswith("{"), as_object.isNotNull()).otherwise(False)
+    kind = F.schema_of_variant(F.from_json(parent, f"`{name}` variant")[key])
+    return F.when(member_text.startswith("{"), ~kind.eqNullSafe("STRING")).otherwise(False)
 
 
 def numbers_to_strings(text: Column) -> Column:

@@ -51,15 +51,15 @@ def _shop_by_weekday(past: DataFrame, start: date) -> DataFrame:
     whole_week = F.least(first, F.lit(start - timedelta(7)))
     calendar = past.agg(F.sequence(whole_week, F.lit(start - timedelta(1))).alias("days"))
     totals = materialize(
-        past.select("day", "sales")
+        past.where(F.col("day") >= start - timedelta(WEEKDAY_DAYS))
+        .select("day", "sales")
         .union(calendar.selectExpr("explode(days)", "0"))
         .groupBy("day", F.weekday("day").alias("weekday"))
         .agg(F.sum("sales").alias("sales"))
     )
-    usual = totals.selectExpr("*", "avg(sales) OVER (PARTITION BY weekday) AS usual")
-    # The median keeps a single day of clearance sale or closure out of the level.
-    level = usual.where(F.col("day") >= start - timedelta(LEVEL_DAYS)).selectExpr(
-        "median(try_divide(sales, usual))"
-    )
-    by_weekday = totals.groupBy("weekday").agg(F.avg("sales").alias("usual"))
-    return by_weekday.select("weekday", (F.col("usual") * level.scalar()).alias("shop_sales"))
+    # Medians keep a single day of clearance sale or closure out of the weekdays and the level.
+    usual = totals.selectExpr("*", "median(sales) OVER (PARTITION BY weekday) AS usual")
+    lately = usual.where(F.col("day") >= start - timedelta(LEVEL_DAYS))
+    level = lately.selectExpr("median(try_divide(sales, usual))").scalar()
+    by_weekday = totals.groupBy("weekday").agg(F.median("sales").alias("usual"))
+    return by_weekday.select("weekday", (F.col("usual") * level).alias("shop_sales"))

@@ -57,8 +57,8 @@ def with_position_in_group(frame: DataFrame, by: Sequence[str], order: Order) ->
 
 def top_rows(frame: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows with their ``position``. Each task hands on only its own best."""
-    # The limit leaves one partition, still in order, in which the serial number counts from 0.
-    return frame.orderBy(*order).limit(count).withColumn("position", F.monotonically_increasing_id())
+    best = frame.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return best.withColumn("position", F.monotonically_increasing_id())
 
 
 def top_per_group(frame: DataFrame, by: Sequence[str], order: Order, count: int) -> DataFrame:

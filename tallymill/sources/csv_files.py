@@ -91,14 +91,14 @@ def split_csv_files(
     places = F.array(*(F.array_position("_header", name) for name in columns))
     headed = (
         files.select(*kept, lines.alias("_lines"))
-        .withColumn("_header", F.transform(_cells(F.expr("get(_lines, 0)")), _unquoted))
+        .withColumn("_header", F.transform(_cells(F.expr("coalesce(get(_lines, 0), '')")), _unquoted))
         .withColumns({"_places": places.cast("array<int>"), "_width": F.array_size("_header")})
     )
     records = headed.selectExpr(
         *kept,
         "_places",
         "_width",
-        f"{len(columns)}L - coalesce(array_size(array_remove(_places, 0)), 0) AS lacking_columns",
+        f"{len(columns)}L - array_size(array_remove(_places, 0)) AS lacking_columns",
         "explode_outer(slice(_lines, 2, size(_lines))) AS _record",
     )
     picked = with_computed(records, _cells=_cells(F.col("_record"))).selectExpr(
@@ -121,7 +121,8 @@ def scan_csv_files(
     A column that a header lacks is null. A record with surplus cells stops the read, since its
     cells may have shifted, unless ``drop_surplus`` is set.
     """
-    records = split_csv_files(scan_whole_files(spark, path), columns).where("is_record")
+    files = scan_whole_files(spark, path, with_empty=False)
+    records = split_csv_files(files, columns).where("is_record")
     if not drop_surplus:
         is_long = F.col("surplus_cells") > 0
         records = records.where(_stop_if(is_long, "A record has surplus cells in ", "file_name"))

@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.json_values import (
-    json_value,
-    numbers_to_strings,
-    parse_enveloped,
-    text_members,
-)
+from tallymill.functions.json_values import numbers_to_strings, parse_object_array
 from tallymill.functions.numbers import parse_as
 from tallymill.operators.columns import quoted, with_computed
 from tallymill.sources.tables import scan_whole_files
@@ -23,12 +18,11 @@ def split_json_arrays(files: DataFrame, schema: StructType) -> DataFrame:
     exact decimal value; one that does not fit its column exactly is null.
     """
     kept = [quoted(name) for name in files.columns if name != "body"]
-    kind = f"array<{text_members(schema.names)}>"
-    parsed = with_computed(files, _envelope=parse_enveloped(numbers_to_strings(F.col("body")), kind))
+    objects = parse_object_array(numbers_to_strings(F.col("body")), schema.names)
     records = (
-        parsed.select(*kept, json_value("_envelope").alias("_records"))
-        .selectExpr("*", "coalesce(exists(_records, r -> r IS NULL), true) AS is_malformed")
-        .selectExpr(*kept, "is_malformed", "inline(if(is_malformed, array(NULL), _records))")
+        files.select(*kept, objects.alias("_objects"))
+        .selectExpr(*kept, "_objects IS NULL is_malformed", "inline(coalesce(_objects, array(NULL)))")
+        .select(*kept, "is_malformed", *map(quoted, schema.names))
     )
     typed = {f.name: parse_as(F.col(quoted(f.name)), f.dataType) for f in schema}
     return with_computed(records, **typed)

@@ -10,13 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.json_values import (
-    is_object_member,
-    is_well_formed,
-    json_value,
-    parse_enveloped,
-    text_members,
-)
+from tallymill.functions.json_values import is_json, is_object_member, parse_object, text_members
 from tallymill.functions.text import trimmed
 from tallymill.operators.columns import quoted, with_computed
 
@@ -27,12 +21,10 @@ def classify_json_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     That is ``record``, ``blank``, ``not_an_object`` (any other JSON value) or ``malformed_json``.
     """
     text = F.col("_text")
-    parsed = _with_members(lines, fields)
-    as_any_value = F.when(F.isnull("_members"), parse_enveloped(text, "string"))
     kind = (
         F.when(F.isnotnull("_members"), "record")
         .when(F.expr("coalesce(_text, '') = ''"), "blank")
-        .when(is_well_formed("_other"), "not_an_object")
+        .when(is_json(text), "not_an_object")
         .otherwise("malformed_json")
     )
     members = {field: F.col(f"_members.{quoted(field)}") for field in fields}
@@ -40,8 +32,8 @@ def classify_json_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
         field: F.when(~is_object_member(text, field, member), member)
         for field, member in members.items()
     }
-    classified = with_computed(parsed.withColumn("_other", as_any_value), line_kind=kind, **values)
-    return classified.drop("_text", "_members", "_other")
+    classified = with_computed(_with_members(lines, fields), line_kind=kind, **values)
+    return classified.drop("_text", "_members")
 
 
 def parse_json_lines(
@@ -107,5 +99,4 @@ def flatten_json_lines(lines: DataFrame, paths: Sequence[str], separator: str =
 def _with_members(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the trimmed line as ``_text`` and, for records only, the struct ``_members``."""
     texts = lines.withColumn("_text", trimmed(F.col("line")))
-    parsed = with_computed(texts, _envelope=parse_enveloped(F.col("_text"), text_members(keys)))
-    return parsed.withColumn("_members", json_value("_envelope")).drop("_envelope")
+    return with_computed(texts, _members=parse_object(F.col("_text"), keys))

@@ -1,12 +1,16 @@
 """Parquet tables and folders of whole files."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.errors import DataError
 from tallymill.operators.columns import conform_types
 from tallymill.schemas import TABLES
 
+FILES_PER_BATCH = 10_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder: ``<name>.parquet``, a file or a folder of files."""
@@ -25,7 +29,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 10_000
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read the Parquet files that arrive in a folder as a stream, in batches of bounded size."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -46,14 +50,30 @@ def require_columns(frame: DataFrame, names: list[str], path: str) -> None:
         raise DataError(f"{path} lacks the columns {', '.join(lacking)}.")
 
 
-def scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty UTF-8 file: its path as ``file_name`` and its text as ``body``."""
-    return as_whole_files(spark.read.text(path, wholetext=True))
+def scan_whole_files(spark: SparkSession, path: str, *, with_empty: bool = True) -> DataFrame:
+    """One row per UTF-8 file: its path as ``file_name`` and its text as ``body``.
+
+    Spark's scans pass over files of zero bytes, which would hide an upload that failed at once.
+    They are found as the listed files that a scan of names alone does not visit.
+    """
+    files = spark.read.load(path, "binaryFile")
+    visited = _as_text(files)
+    if not with_empty or files.count() == len(listed := files.inputFiles()):
+        return visited
+    names = spark.createDataFrame(pa.table({"file_name": listed}))
+    empty = materialize(names.join(visited.select("file_name"), "file_name", "left_anti"))
+    return visited.union(empty.withColumn("body", F.lit("")))
+
+
+def stream_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """The non-empty files that arrive in a folder, as a stream like `scan_whole_files`."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return _as_text(reader.load(path, "binaryFile", schema))
 
 
-def as_whole_files(texts: DataFrame) -> DataFrame:
-    """Name the columns of a ``wholetext`` scan, batch or stream, like `scan_whole_files`."""
-    return texts.selectExpr("_metadata.file_path AS file_name", "value AS body")
+def _as_text(files: DataFrame) -> DataFrame:
+    return files.selectExpr("input_file_name() AS file_name", "string(content) AS body")
 
 
 def spread(frame: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tallymill.plans.customers.segments import (
 )
 from tallymill.plans.orders.feed import OrderStore, is_acceptable
 from tallymill.plans.orders.report import HIGH_VALUE, is_high_value
+from tallymill.plans.repair.branch_files import OrderFileLoader
 from tallymill.sinks.batches import REWRITE_EVERY, BatchTable
 from tallymill.streaming.job import BatchwiseJob
 from tallymill.workspace import cached
@@ -130,3 +131,17 @@ class OrderUpserts(BatchwiseJob):
 
     def result(self) -> DataFrame:
         return self._days.read_last().withColumn("sales", F.col("sales").cast("double"))
+
+
+class OrderFileIngest(BatchwiseJob):
+    """Runs the `OrderFileLoader` on a stream of whole files, so that none is ever read twice."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.loader = OrderFileLoader(spark, path, key="file_name", key_type="string")
+
+    def take_in(self, rows: DataFrame, batch: int) -> None:
+        self.loader.load(rows)
+
+    def result(self) -> DataFrame:
+        return self.loader.outcomes()
