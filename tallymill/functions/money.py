@@ -9,14 +9,12 @@ def line_total(quantity: str = "quantity", price: str = "unit_price") -> Column:
     return F.col(quantity) * F.col(price)
 
 
-def sum_or_zero(value: Column | str) -> Column:
-    """Aggregate: the sum of the non-null values, and 0 rather than null if there are none."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 def sum_to_the_cent(amount: Column) -> Column:
     """Aggregate: the exact sum of doubles that are already rounded to cents, as a double."""
-    return sum_or_zero(amount.cast("decimal(38,2)")).cast("double")
+    cents = F.rint(amount * 100)
+    # A double becomes a decimal through its text, which is slow; a bigint goes directly.
+    exact = F.coalesce(cents.try_cast("long"), cents.try_cast("decimal(38,0)"))
+    return F.coalesce(F.sum(exact), F.lit(0)).cast("double") / 100
 
 
 def round_money(amount: Column | str) -> Column:

@@ -14,19 +14,19 @@ NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
 def parse_number(text: Column) -> Column:
     """The nearest double of a finite number, which may be padded; otherwise null."""
-    value = F.when(matches_trimmed(text, NUMBER), trimmed(text).try_cast("double"))
-    return F.when(value.between(-sys.float_info.max, sys.float_info.max), value)
+    value = _bare_number(text).try_cast("double")
+    finite = F.when(F.abs(value) <= sys.float_info.max, value)
+    return F.when(_is_plain(text, decimals=30), text.cast("double")).otherwise(finite)
 
 
 def parse_decimal(text: Column, kind: DecimalType, *, exact: bool = True) -> Column:
     """A number as a decimal; null if it is too large or, with ``exact``, would be rounded."""
-    # Casting 1e-999999999 would take forever, so numbers far below the scale go to zero first.
-    negligible = F.abs(parse_number(text)) < 10.0 ** -(kind.scale + 1)
-    value = F.when(negligible, "0").when(~negligible, trimmed(text)).try_cast(kind)
+    # Casting 1e-999999999 would take forever, and 1e-9999 is just as far out of reach.
+    tamed = F.regexp_replace(_bare_number(text), r"(?<=[eE])([+-]?)0*+\d{5,}", "$19999")
+    value = tamed.try_cast(kind)
     if exact:
         value = F.when(_significant_digits(text) == _significant_digits(value), value)
-    is_plain = text.rlike(rf"\A-?+\d++(?:\.\d{{0,{kind.scale}}}+)?+\z")
-    return F.when(is_plain, text.try_cast(kind)).otherwise(value)
+    return F.when(_is_plain(text, kind.scale), text.try_cast(kind)).otherwise(value)
 
 
 def parse_whole(text: Column) -> Column:
@@ -43,6 +43,15 @@ def parse_as(text: Column, kind: DataType, *, exact: bool = True) -> Column:
     return parse_number(text) if isinstance(kind, DoubleType) else text.try_cast(kind)
 
 
+def _is_plain(text: Column, decimals: int) -> Column:
+    """Whether text is a number of the usual sort, which can be cast without further checks."""
+    return text.rlike(rf"\A-?+\d{{1,30}}+(?:\.\d{{0,{decimals}}}+)?+\z")
+
+
+def _bare_number(text: Column) -> Column:
+    return F.when(matches_trimmed(text, NUMBER), trimmed(text))
+
+
 def _significant_digits(number: Column) -> Column:
     return F.btrim(F.regexp_replace(number.cast("string"), r"[eE].*|\D", ""), F.lit("0"))
 

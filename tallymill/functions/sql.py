@@ -31,7 +31,8 @@ def number(text: str) -> str:
     """The double of a finite number, else null."""
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     value = f"try_cast({trimmed(text)} AS DOUBLE)"
-    return f"if(regexp_full_match({trimmed(text)}, '{pattern}') AND isfinite({value}), {value}, NULL)"
+    is_number = f"regexp_full_match({trimmed(text)}, '{pattern}')"
+    return f"if({is_number} AND isfinite({value}), {value}, NULL)"
 
 
 def day(text: str) -> str:
@@ -44,7 +45,7 @@ def time(text: str) -> str:
     clean = trimmed(text)
     local = f"try_cast(regexp_extract({clean}, '^{_DAY}({_CLOCK})?') AS TIMESTAMP)"
     sign, hours, minutes = (f"regexp_extract({clean}, '{_OFFSET}$', {i})" for i in (1, 2, 3))
-    offset = f"try_cast({sign} || '0' || {hours} AS INT) * 60 + try_cast({sign} || '0' || {minutes} AS INT)"
+    offset = " * 60 + ".join(f"({sign} || '0' || {part})::INT" for part in (hours, minutes))
     is_time = f"regexp_full_match({clean}, '{_DAY}({_CLOCK}(Z|{_OFFSET})?)?')"
     return f"if({is_time}, {local} - to_minutes({offset}), NULL)"
 

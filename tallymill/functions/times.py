@@ -29,7 +29,9 @@ def parse_timestamp_utc(text: Column) -> Column:
         .when(matches_trimmed(text, DAY + CLOCK), "Z")
         .when(matches_trimmed(text, DAY), "T00:00:00Z")
     )
-    return F.concat(trimmed(text), lacking).try_cast("timestamp_ltz")
+    is_complete = text.rlike(rf"\A{DAY}{CLOCK}{ZONE}\z")
+    completed = F.when(is_complete, text).otherwise(F.concat(trimmed(text), lacking))
+    return completed.try_cast("timestamp_ltz")
 
 
 def parse_date(text: Column, formats: Sequence[str] = ()) -> Column:
@@ -37,7 +39,8 @@ def parse_date(text: Column, formats: Sequence[str] = ()) -> Column:
     is_day = matches_trimmed(text, f"{DAY}|{SLASHED_DAY}")
     dashed = F.replace(trimmed(text), F.lit("/"), F.lit("-"))
     standard = F.when(is_day, dashed.try_cast("date")).otherwise(utc_day(parse_timestamp_utc(text)))
-    return F.coalesce(standard, *(F.try_to_date(trimmed(text), pattern) for pattern in formats))
+    others = (F.try_to_date(trimmed(text), pattern) for pattern in formats)
+    return F.coalesce(parse_day(text), standard, *others)
 
 
 def utc_day(instant: Column) -> Column:

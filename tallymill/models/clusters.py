@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import attach_statistics
 from tallymill.plans.orders.analysis import customer_activity
+from tallymill.workspace import materialize
 
 _MEASURES = ("recency_days", "order_count", "total_sales")
 
@@ -21,24 +22,30 @@ def cluster_customers(
     """
     customers = customer_activity(orders).withColumn("total_sales", F.expr("double(total_sales)"))
     logs = {name: f"log1p(greatest({name}, 0))" for name in _MEASURES}
-    scales = customers.selectExpr(
-        *(f"avg({value}) AS {name}_mean" for name, value in logs.items()),
-        *(f"stddev_pop({value}) AS {name}_spread" for name, value in logs.items()),
+    scales = materialize(
+        customers.selectExpr(
+            "count(*) AS customer_count",
+            *(f"avg({value}) AS {name}_mean" for name, value in logs.items()),
+            *(f"stddev_pop({value}) AS {name}_spread" for name, value in logs.items()),
+            *(f"min({value}) < max({value}) AS {name}_varies" for name, value in logs.items()),
+        )
     )
     point = ", ".join(
-        f"if({name}_spread > 1e-12, ({value} - {name}_mean) / {name}_spread, 0)"
+        f"if({name}_varies, ({value} - {name}_mean) / {name}_spread, 0)"
         for name, value in logs.items()
     )
     points = attach_statistics(customers, scales).select(
         *customers.columns, array_to_vector(F.expr(f"array({point})")).alias("features")
     )
-    total_variance = customers.count() * len(_MEASURES)
+    measured = scales.first()
+    total_variance = sum(measured.customer_count for name in logs if measured[f"{name}_varies"])
     if not total_variance:
         return customers.withColumn("cluster_id", F.lit(0))
 
     models = []
     for seed in range(attempts):
-        models.append(KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_id").fit(points))
+        k_means = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_id")
+        models.append(k_means.fit(points))
         if models[-1].summary.trainingCost <= max_unexplained * total_variance:
             break
     best = min(models, key=lambda model: model.summary.trainingCost)

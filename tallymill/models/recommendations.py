@@ -51,11 +51,12 @@ def _circle_members(purchases: DataFrame) -> DataFrame:
     """Each customer in the shop's ``circle``, which is null, and in that of their favourite."""
     buyers = purchases.groupBy("product").agg(F.count("*").alias("buyers"))
     favourite = f"max_by(product, (times, buyers, product)) FILTER (WHERE buyers >= {MIN_BUYERS})"
+    circles = "array_distinct(array(favourite, NULL))"
     return (
         join_inner(purchases, buyers, ["product"])
         .groupBy("customer_id")
         .agg(F.expr("count(*) AS bought"), F.expr(f"{favourite} AS favourite"))
-        .selectExpr("customer_id", "bought", "explode(array_distinct(array(favourite, NULL))) circle")
+        .selectExpr("customer_id", "bought", f"explode({circles}) AS circle")
     )
 
 

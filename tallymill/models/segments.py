@@ -1,23 +1,26 @@
-"""Predicting a customer's segment from purchases, with a naive Bayes model made of two tables.
+"""Predicting a customer's segment from purchases, with a naive Bayes model.
 
 The clues are which products a customer buys and in what quantities. One customer's lines are far
-from independent, so they count for the square root of their number. That also keeps one very
-large customer from defining a whole segment.
+from independent, so their evidence grows only with the square root of their number.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.errors import DataError
 from tallymill.operators.aggregates import with_values
-from tallymill.operators.joins import attach_statistics, join_inner
+from tallymill.operators.joins import join_inner
 from tallymill.plans.customers.master import current_customers
-from tallymill.workspace import materialize
+from tallymill.workspace import materialize, materialize_and_measure, stage_table
+
+# A customer who has bought something this often counts it as much as anybody can.
+_MAX_REPEATS = 20
 
 # The weight of the shop-wide frequencies that each segment's frequencies are blended with.
-_SMOOTHING = 200
+_SMOOTHING = 1000
 
-# Clues that every customer has: one carries a segment's prior, the other its normalisation.
-_PRIOR, _VOLUME = "'prior'", "'volume'"
+# More classes than this cannot be a segmentation, but point at a wrong column.
+_MAX_SEGMENTS = 1000
 
 
 def predict_segments(lines: DataFrame, master: DataFrame, hold_out_every: int = 5) -> DataFrame:
@@ -26,58 +29,65 @@ def predict_segments(lines: DataFrame, master: DataFrame, hold_out_every: int =
     ``row_kind`` is ``train``, ``unknown``, or ``held_out`` for known customers whom the model did
     not learn from, and who therefore show how accurate it is.
     """
-    clues = materialize(_clues(lines))
     row_kind = (
         "CASE WHEN segment IS NULL THEN 'unknown'"
         f" WHEN row_no % {hold_out_every} = 0 THEN 'held_out' ELSE 'train' END"
     )
+    purchases = with_values(lines, "customer_id")
     customers = materialize(
-        clues.where(f"clue = {_PRIOR}")
+        purchases.select("customer_id")
+        .distinct()
         .join(current_customers(master), "customer_id", "left")
         .selectExpr("customer_id", f"{row_kind} AS row_kind", "segment AS known_segment")
     )
-    training = customers.where("row_kind = 'train'").selectExpr("customer_id", "known_segment segment")
-    predictions = (
-        join_inner(clues, _evidence(clues.join(training, "customer_id")), ["clue"])
-        .groupBy("customer_id", "segment")
-        .agg(F.expr("sum(weight * evidence) AS score"))
+    training = customers.where("row_kind = 'train'").drop("row_kind")
+    sizes = dict(training.groupBy("known_segment").count().take(_MAX_SEGMENTS + 1))
+    if len(sizes) > _MAX_SEGMENTS:
+        raise DataError(f"The master has more than {_MAX_SEGMENTS} different segments.")
+    if not sizes:
+        return customers.selectExpr("*", "string(NULL) AS predicted_segment")
+
+    segments = sorted(sizes)
+    clues = stage_table(_clues(purchases))
+    evidence = _evidence(join_inner(clues, training, ["customer_id"]), segments)
+    scores = ", ".join(
+        f"round(ln({sizes[segment]}) + 2 * sum(weight * evidence[{index}]) / sqrt(sum(weight)), 9)"
+        for index, segment in enumerate(segments)
+    )
+    best = F.expr("int(array_position(scores, array_max(scores)))")
+    commonest = F.lit(max(segments, key=sizes.get))
+    scored = (
+        join_inner(clues, evidence, ["clue"])
         .groupBy("customer_id")
-        .agg(F.expr("min_by(segment, struct(-round(score, 9), segment)) AS predicted_segment"))
+        .agg(F.expr(f"array({scores}) AS scores"))
+    )
+    return customers.join(scored, "customer_id", "left").select(
+        *customers.columns,
+        F.coalesce(F.element_at(F.lit(segments), best), commonest).alias("predicted_segment"),
     )
-    return customers.join(predictions, "customer_id", "left")
 
 
-def _clues(lines: DataFrame) -> DataFrame:
-    """Per customer and ``clue``, the ``weight`` that it has."""
-    size_class = "floor(3 * log1p(abs(double(quantity))))"
-    seen = f"array('product ' || product, 'quantity ' || {size_class})"
-    counts = materialize(
-        with_values(lines, "customer_id")
-        .selectExpr("customer_id", f"explode({seen}) AS clue")
-        .groupBy("customer_id", F.expr("coalesce(clue, 'missing') AS clue"))
-        .count()
+def _clues(purchases: DataFrame) -> DataFrame:
+    """Per customer and ``clue``, a hash of a product or of a class of quantity, its ``weight``."""
+    seen = "array(xxhash64(product), xxhash64(floor(3 * log1p(abs(double(quantity))))))"
+    return (
+        purchases.selectExpr("customer_id", f"explode({seen}) AS clue")
+        .groupBy("customer_id", "clue")
+        .agg(F.expr(f"least(count(*), {_MAX_REPEATS}) AS weight"))
     )
-    totals = counts.groupBy("customer_id").agg(F.expr("sum(count) AS total"))
-    own = join_inner(counts, totals, ["customer_id"])
-    return own.selectExpr("customer_id", "clue", "count / sqrt(total) AS weight").union(
-        totals.selectExpr("customer_id", f"stack(2, {_PRIOR}, 1D, {_VOLUME}, sqrt(total))")
-    )
-
 
-def _evidence(training: DataFrame) -> DataFrame:
-    """Per ``clue`` and ``segment``, what a unit of its weight adds to the log-probability.
 
-    Terms that are the same for all segments are left out, so a pair never seen needs no row.
-    """
-    counts = materialize(training.groupBy("clue", "segment").agg(F.expr("sum(weight) AS weight")))
-    volume = counts.where(f"clue = {_VOLUME}").selectExpr("sum(weight) AS volume")
-    share = "sum(weight) OVER (PARTITION BY clue) / volume"
-    return attach_statistics(counts, volume).selectExpr(
-        "clue",
-        "segment",
-        f"""CASE clue
-            WHEN {_PRIOR} THEN ln(weight)
-            WHEN {_VOLUME} THEN -ln(weight + {_SMOOTHING})
-            ELSE log1p(weight / ({_SMOOTHING} * {share}))
-        END AS evidence""",
+def _evidence(training: DataFrame, segments: list[str]) -> DataFrame:
+    """Per ``clue``, the logarithm of its smoothed frequency in each segment."""
+    in_segment = [F.when(F.col("known_segment") == name, F.col("weight")) for name in segments]
+    weights = F.array(*(F.sum(weight.otherwise(0)) for weight in in_segment))
+    counts, measured = materialize_and_measure(
+        training.groupBy("clue").agg(weights.alias("weights"), F.sum("weight").alias("overall")),
+        volumes=F.array(*(F.expr(f"sum(weights[{index}])") for index in range(len(segments)))),
+    )
+    blend = f"{_SMOOTHING} * overall / {sum(measured['volumes'])}"
+    logarithms = ", ".join(
+        f"ln((weights[{index}] + {blend}) / {volume + _SMOOTHING})"
+        for index, volume in enumerate(measured["volumes"])
     )
+    return counts.selectExpr("clue", f"array({logarithms}) AS evidence")

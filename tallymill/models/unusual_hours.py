@@ -8,6 +8,7 @@ hour, however many requests a route has.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.columns import keep_computed
 from tallymill.operators.ranking import largest_first, with_position
 from tallymill.plans.logs.requests import IS_SERVER_ERROR, route_of
 from tallymill.workspace import materialize, materialize_and_measure
@@ -34,10 +35,11 @@ def unusual_hours(requests: DataFrame, min_score: float = 3.0) -> DataFrame:
         """greatest(
             struct(errors AS score, 'errors' AS signal),
             struct(abs(latency) AS score, if(latency > 0, 'slow', 'fast') AS signal),
-            struct(abs(traffic) AS score, if(traffic > 0, 'traffic_surge', 'traffic_drop') AS signal)
+            struct(abs(traffic) AS score, 'traffic_' || if(traffic > 0, 'surge', 'drop') AS signal)
         ) AS worst""",
     )
-    unusual = scored.where(f"worst.score >= {min_score}").selectExpr(
+    above = keep_computed(scored, "worst").where(f"worst.score >= {min_score}")
+    unusual = above.selectExpr(
         "endpoint",
         "timestamp_seconds(hour * 3600) AS hour_start",
         "worst.signal",

@@ -9,7 +9,7 @@ Kaushik, "A primitive operator for similarity joins in data cleaning", 2006): tw
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import Lookup, join_inner
+from tallymill.operators.joins import Lookup
 from tallymill.operators.ranking import largest_first, top_per_group
 from tallymill.workspace import materialize, materialize_and_measure
 
@@ -77,7 +77,7 @@ def _count_by_lookup(pairs: DataFrame, large_items: DataFrame) -> DataFrame:
         "if(count_a <= count_b, item_b, item_a) AS sought",
     )
     return (
-        join_inner(materialize(walks), large_items.select("item", "basket"), ["item"])
+        walks.join(large_items.select("item", "basket"), "item")
         .join(large_items.selectExpr("basket", "item AS sought"), ["basket", "sought"], "left_semi")
         .selectExpr("least(item, sought) AS item_a", "greatest(item, sought) AS item_b")
         .groupBy(_PAIR)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.errors import DataError
-from tallymill.operators.columns import with_computed
+from tallymill.operators.columns import keep_computed
 
 
 def require_rows(frame: DataFrame, description: str) -> DataFrame:
@@ -18,7 +18,7 @@ def require_rows(frame: DataFrame, description: str) -> DataFrame:
 
 def drop_invalid_time(frame: DataFrame, name: str, parsed: Column) -> DataFrame:
     """Store a parsed date or time under ``name`` and drop the rows where parsing gave null."""
-    return with_computed(frame, **{name: parsed}).where(F.isnotnull(name))
+    return keep_computed(frame.withColumn(name, parsed), name)
 
 
 def flag_invalid(frame: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

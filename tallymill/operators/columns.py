@@ -24,6 +24,11 @@ def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select(*kept, F.inline(F.array(computed)))
 
 
+def keep_computed(frame: DataFrame, name: str) -> DataFrame:
+    """The rows in which a costly column is not null, without computing it a second time."""
+    return with_computed(frame, **{name: F.col(name)}).where(F.isnotnull(name))
+
+
 def project_rename(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Keep the columns that are keys of ``names``, in that order, under their new names."""
     return frame.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for old, new in names.items()))

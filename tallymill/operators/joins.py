@@ -16,6 +16,7 @@ from tallymill.workspace import materialize_and_measure
 
 # At most this many keys are treated as hot, and each is spread over at most this many tasks.
 MAX_SPREAD = 1000
+HOT_KEY_SAMPLE = 0.05
 
 
 class Lookup:
@@ -28,9 +29,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self._keys = {key: f"_key_{index}" for index, key in enumerate(keys)}
-        renamed = table.withColumnsRenamed(self._keys)
-        self._table, measured = materialize_and_measure(renamed, size=_size_in_bytes(renamed))
-        self._is_small = measured["size"] <= broadcast_limit(table.sparkSession)
+        self._table, self._is_small = _measured(table.withColumnsRenamed(self._keys))
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
@@ -49,7 +48,9 @@ class Lookup:
         spread = min(shuffle_partitions(rows.sparkSession) * 4, MAX_SPREAD)
         own_hash = f"xxhash64({', '.join(map(quoted, self._keys))})"
         table_hash = f"xxhash64({', '.join(self._keys.values())})"
-        hot = rows.selectExpr(f"{own_hash} AS key").freqItems(["key"], 1 / spread).first()[0]
+        # The sample only decides which keys are spread; all rows are joined either way.
+        keys = rows.selectExpr(f"{own_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0)
+        hot = keys.freqItems(["key"], 1 / spread).first()[0]
         listed = ", ".join(map(str, hot)) or "NULL"
         # The salt is the row's partition: unlike a random one it is the same when a task is
         # rerun, and unlike a hash of the row it also divides identical rows.
@@ -61,6 +62,20 @@ class Lookup:
         )
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a join side once, and mark it for broadcast if it is measured to be small enough.
+
+    This is for joins on a key that is unique in the large table, where nothing needs spreading.
+    """
+    stored, is_small = _measured(table)
+    return F.broadcast(stored) if is_small else stored
+
+
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    stored, measured = materialize_and_measure(table, size=_size_in_bytes(table))
+    return stored, measured["size"] <= broadcast_limit(table.sparkSession)
+
+
 def _size_in_bytes(table: DataFrame) -> Column:
     sizes = [f"{16 * len(table.columns)}L"]
     for field in table.schema:
@@ -88,11 +103,6 @@ def join_left_default(
     return join_left(rows, table, keys).fillna(dict(defaults))
 
 
-def join_semi(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is in ``table``."""
-    return Lookup(table.select(*keys).distinct(), keys).join(rows, "left_semi")
-
-
 def join_anti(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is absent from ``table``."""
     return Lookup(table.select(*keys).distinct(), keys).join(rows, "left_anti")

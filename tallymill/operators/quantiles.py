@@ -90,7 +90,9 @@ def _interpolated(share: float, count: str, value_at: Callable[[str], str]) -> s
     low = value_at(f"({place}) DIV {_MILLION}")
     high = value_at(f"({place} + {_MILLION - 1}) DIV {_MILLION}")
     fraction = f"(CAST(max({place}) % {_MILLION} AS DECIMAL(6, 0)) * 0.000001)"
-    return f"if({fraction} = 0.5, {low} * 0.5 + {high} * 0.5, {low} + ({high} - {low}) * {fraction})"
+    # Halfway, this is exactly the mean of the two, from which the general form can differ by a bit.
+    halfway = f"{low} * 0.5 + {high} * 0.5"
+    return f"if({fraction} = 0.5, {halfway}, {low} + ({high} - {low}) * {fraction})"
 
 
 def exact_quantiles(
@@ -114,9 +116,8 @@ def exact_median(frame: DataFrame, column: str, by: Sequence[str] = ()) -> DataF
 
 def with_fences(quartiles: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame:
     """Add ``lower_bound`` and ``upper_bound`` to a frame that has ``q1`` and ``q3``."""
-    return quartiles.selectExpr(
-        "*", f"q1 - {factor} * (q3 - q1) AS lower_bound", f"q3 + {factor} * (q3 - q1) AS upper_bound"
-    )
+    reach = f"{factor} * (q3 - q1)"
+    return quartiles.selectExpr("*", f"q1 - {reach} AS lower_bound", f"q3 + {reach} AS upper_bound")
 
 
 def iqr_bounds(

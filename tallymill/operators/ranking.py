@@ -26,7 +26,8 @@ def sort_rows(frame: DataFrame, order: Order) -> DataFrame:
 
     Equal rows are told apart by the partition they came from, which a rerun task reproduces.
     """
-    return frame.withColumn("_origin", F.spark_partition_id()).sort(*order, "_origin").drop("_origin")
+    marked = frame.withColumn("_origin", F.spark_partition_id())
+    return marked.sort(*order, "_origin").drop("_origin")
 
 
 def with_position(frame: DataFrame, order: Order) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.money import line_total, ratio, round_money
 from tallymill.operators.aggregates import sales_measures, with_values
-from tallymill.operators.joins import Lookup, join_inner, join_left
+from tallymill.operators.joins import Lookup, join_inner
 from tallymill.operators.ranking import (
     ascending,
     largest_first,
@@ -22,7 +22,7 @@ from tallymill.schemas import CUSTOMERS, ORDER_LINES
 from tallymill.sinks.datasets import sink_sorted
 from tallymill.sinks.reports import sink_report_json
 from tallymill.sources.csv_files import scan_csv
-from tallymill.workspace import materialize, stage_table
+from tallymill.workspace import materialize, staged
 
 UNKNOWN_SEGMENT = "Unknown"
 
@@ -43,14 +43,19 @@ def customer_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_listings(totals: DataFrame, listings: DataFrame) -> DataFrame:
+    """Left-join `customer_totals` to `count_listings`. Neither side has a hot key any more."""
+    listed = listings.withColumnRenamed("customer_id", "listed_id")
+    return totals.join(listed, F.expr("customer_id <=> listed_id"), "left").drop("listed_id")
+
+
 def segment_sales(totals: DataFrame, customers: DataFrame) -> DataFrame:
     """Rank segments by the `customer_totals` of their customers, in two ways.
 
     ``join_kind`` 'inner' covers listed customers with a segment; 'left' covers all lines, and
     counts the rest as 'Unknown'.
     """
-    segments = count_listings(customers, "segment").select("customer_id", "segment", "listings")
-    memberships = join_left(totals, segments, ["customer_id"]).selectExpr(
+    memberships = with_listings(totals, count_listings(customers, "segment")).selectExpr(
         "* EXCEPT (segment, listings)",
         "coalesce(listings, 1) AS copies",
         f"stack(2, 'inner', segment, 'left', coalesce(segment, '{UNKNOWN_SEGMENT}'))"
@@ -151,18 +156,10 @@ def publish_orphans(
     return sink_sorted(orphans, path, ascending("order_date", "order_id"), file_format=file_format)
 
 
-def run_customer_report(
-    spark: SparkSession,
-    customers_csv: str,
-    orders_csv: str,
-    output_dir: str,
-    *,
-    file_format: str = "parquet",
-    multiline: bool = True,
+def publish_customer_report(
+    lines: DataFrame, customers: DataFrame, output_dir: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Write ``report.json`` and the ``orphan_orders`` into a folder; return the segment sales."""
-    customers = stage_table(scan_csv(spark, customers_csv, CUSTOMERS, multiline=multiline))
-    lines = stage_table(scan_csv(spark, orders_csv, ORDER_LINES, multiline=multiline))
     totals = materialize(customer_totals(lines))
     segments = materialize(segment_sales(totals, customers))
     publish_orphans(lines, customers, f"{output_dir}/orphan_orders", file_format)
@@ -172,5 +169,22 @@ def run_customer_report(
         "segment_sales_left": segments.where("join_kind = 'left'").drop("join_kind"),
         "top_products_by_segment_inner": best_product_per_segment(lines, customers),
     }
-    sink_report_json(spark, f"{output_dir}/report.json", content)
+    sink_report_json(lines.sparkSession, f"{output_dir}/report.json", content)
     return segments
+
+
+def run_customer_report(
+    spark: SparkSession,
+    customers_csv: str,
+    orders_csv: str,
+    output_dir: str,
+    *,
+    file_format: str = "parquet",
+    multiline: bool = True,
+) -> DataFrame:
+    """Report sales per segment from a customer CSV and an order CSV, and list the orphans."""
+    with (
+        staged(scan_csv(spark, customers_csv, CUSTOMERS, multiline=multiline)) as customers,
+        staged(scan_csv(spark, orders_csv, ORDER_LINES, multiline=multiline)) as lines,
+    ):
+        return publish_customer_report(lines, customers, output_dir, file_format)

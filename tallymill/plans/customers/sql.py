@@ -67,7 +67,8 @@ SELECT order_id, order_date, line.customer_id, product, ({_AMOUNT})::DOUBLE AS l
 FROM order_lines line LEFT JOIN ({CURRENT_CUSTOMERS}) listed ON {_SAME_ID}
 """
 
-_ID_KEY = f"translate({trimmed('customer_id')}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+_LOWER, _UPPER = repr(string.ascii_lowercase), repr(string.ascii_uppercase)
+_ID_KEY = f"translate({trimmed('customer_id')}, {_LOWER}, {_UPPER})"
 
 UNMATCHED_CUSTOMER_IDS = f"""
 WITH unknown AS (
@@ -108,8 +109,7 @@ WHERE customer_id IS NOT NULL
 CUSTOMER_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE named AS (
     SELECT row_no, customer_id, nullif(translate(
-        regexp_replace({trimmed("customer_name")}, '{SPACE}+', ' ', 'g'),
-        '{string.ascii_uppercase}', '{string.ascii_lowercase}'
+        regexp_replace({trimmed("customer_name")}, '{SPACE}+', ' ', 'g'), {_UPPER}, {_LOWER}
     ), '') AS name
     FROM customer_master
 ), links AS (

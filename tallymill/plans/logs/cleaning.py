@@ -99,9 +99,12 @@ class CleanedLogs:
 
     def write_flagged(self, output_dir: str, file_format: str = "parquet") -> DataFrame:
         """Write the ``anomalies`` and the ``outliers``; return both, told apart by ``section``."""
-        return union_all(
-            self.write(f"{output_dir}/{name}", flag, file_format).selectExpr(f"'{name}' section", "*")
+        lists = {
+            name: self.write(f"{output_dir}/{name}", flag, file_format)
             for name, flag in _LISTS.items()
+        }
+        return union_all(
+            rows.selectExpr(f"'{name}' AS section", "*") for name, rows in lists.items()
         )
 
 

@@ -23,7 +23,7 @@ _SEEN = ("shape", "record_count", "first_day", "last_day")
 
 
 def key_paths(lines: DataFrame) -> DataFrame:
-    """Per dotted ``key_path`` and ``value_type``: the records with it, and their first and last day.
+    """Per dotted ``key_path`` and ``value_type``: its records, and their first and last day.
 
     Objects are entered to any depth and arrays are not. Records of the same shape have the same
     paths, so they are counted by shape first, and only one record per shape is taken apart.
@@ -57,11 +57,11 @@ def _shapes(lines: DataFrame) -> DataFrame:
         trimmed(F.col("line")).alias("text"),
         utc_day(parse_timestamp_utc(F.col("timestamp"))).alias("day"),
     )
-    return dated.groupBy(F.expr("md5(schema_of_variant(parse_json(text))) AS shape")).agg(
+    return dated.groupBy(F.expr("md5(schema_of_variant(try_parse_json(text))) AS shape")).agg(
         F.expr("count(*) AS record_count"),
         F.expr("min(day) AS first_day"),
         F.expr("max(day) AS last_day"),
-        F.expr("parse_json(min(text)) AS member"),
+        F.expr("try_parse_json(min(text)) AS member"),
     )
 
 

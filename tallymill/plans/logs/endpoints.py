@@ -55,7 +55,8 @@ def own_outliers(timed: DataFrame) -> DataFrame:
 def weekly_change(timed: DataFrame) -> DataFrame:
     """Each endpoint's median latency per week from Monday, against the week just before."""
     weekly = timed.withColumn("week_start", F.trunc(utc_day(F.col("logged_at")), "week"))
-    week_before = "PARTITION BY endpoint ORDER BY week_start RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
+    series = "PARTITION BY endpoint ORDER BY week_start"
+    week_before = f"{series} RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
     medians = exact_median(weekly, "response_time_ms", ["endpoint", "week_start"]).selectExpr(
         "endpoint",
         "week_start",

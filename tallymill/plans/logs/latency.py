@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,16 @@ PERMILLES = (250, 500, 750, 950, 990, 999)
 # A sketched quantile is off by at most one in this many ranks.
 SKETCH_ACCURACY = 4000
 
+_HISTORY = pa.schema(
+    {
+        "round_no": pa.int32(),
+        "value_count": pa.int64(),
+        "lower_bound": pa.float64(),
+        "upper_bound": pa.float64(),
+        "removed_count": pa.int64(),
+    }
+)
+
 
 def latency_quantiles(requests: DataFrame, permilles: Sequence[int] = PERMILLES) -> DataFrame:
     """One row per permille with the exact ``latency_ms`` there and the number of latencies."""
@@ -78,7 +89,5 @@ def fences_until_stable(requests: DataFrame) -> DataFrame:
         if not below + above:
             break
         start, remaining = start + below, remaining - below - above
-    return requests.sparkSession.createDataFrame(
-        history,
-        "round_no int, value_count long, lower_bound double, upper_bound double, removed_count long",
-    )
+    columns = [[row[place] for row in history] for place in range(len(_HISTORY))]
+    return requests.sparkSession.createDataFrame(pa.table(columns, schema=_HISTORY))

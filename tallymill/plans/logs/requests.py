@@ -7,7 +7,7 @@ from tallymill.functions.numbers import parse_number
 from tallymill.functions.text import is_blank, trimmed
 from tallymill.functions.times import parse_timestamp_utc
 from tallymill.operators.cleaning import drop_invalid_time, fill_invalid, flag_invalid
-from tallymill.operators.columns import with_computed
+from tallymill.operators.columns import keep_computed, with_computed
 from tallymill.schemas import LOG_FIELDS
 from tallymill.sources.json_lines import classify_json_lines
 
@@ -37,8 +37,7 @@ def valid_requests(records: DataFrame) -> DataFrame:
 
 def timed_requests(records: DataFrame) -> DataFrame:
     """The `valid_requests` that have a latency."""
-    requests = with_computed(valid_requests(records), response_time_ms=F.col("response_time_ms"))
-    return requests.where("response_time_ms IS NOT NULL")
+    return keep_computed(valid_requests(records), "response_time_ms")
 
 
 def screen_lines(lines: DataFrame) -> DataFrame:

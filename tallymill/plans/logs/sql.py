@@ -38,7 +38,8 @@ def _flagged(requests: str, run: str) -> str:
     return f"""
     WITH requests AS (SELECT *, {run} AS run FROM ({requests})), filled AS (
         SELECT *, coalesce(latency, median_ms) AS ms FROM requests
-        JOIN (SELECT run, {quantile("latency", 0.5)} median_ms FROM requests GROUP BY run) USING (run)
+        JOIN (SELECT run, {quantile("latency", 0.5)} AS median_ms FROM requests GROUP BY run)
+        USING (run)
     )
     SELECT *, (ms < 0) IS TRUE OR (status <> 0 AND (status < 100 OR status > 599)) AS is_anomaly,
         (ms < lower_bound OR ms > upper_bound) IS TRUE AS is_outlier
@@ -161,7 +162,8 @@ SELECT *, server_errors / request_count AS error_rate,
     ({_REVENUE} WHERE order_date = day) AS revenue,
     ({_REVENUE} WHERE order_date = day - 7) AS revenue_week_before
 FROM (
-    SELECT day, count(*) AS request_count, count(*) FILTER (status BETWEEN 500 AND 599) server_errors
+    SELECT day, count(*) AS request_count,
+        count(*) FILTER (status BETWEEN 500 AND 599) AS server_errors
     FROM ({COLLECTED_REQUESTS}) GROUP BY day
 )
 """

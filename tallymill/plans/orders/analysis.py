@@ -117,7 +117,7 @@ def buyer_sketches(orders: DataFrame) -> DataFrame:
 
 
 def roll_up_buyers(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct buyers by month, segment, both and neither, from `buyer_sketches` alone."""
+    """Estimated buyers by month, segment, both and neither, from the `buyer_sketches` alone."""
     estimate = F.expr("hll_sketch_estimate(hll_union_agg(buyers)) AS unique_customers")
     dimensions = {"order_month": "month", "segment": "segment"}
     return with_subtotals(sketches, dimensions, [*sums_of("order_count"), estimate])

@@ -10,7 +10,7 @@ from tallymill.plans.repair.rules import fill_orders, fill_values, parse_orders,
 from tallymill.schemas import ORDER_COLUMNS
 from tallymill.sinks.batches import BatchTable
 from tallymill.sources.csv_files import split_csv_files
-from tallymill.workspace import materialize, stage_table
+from tallymill.workspace import materialize, staged
 
 _ORDERS = (
     "order_id string, order_date string, customer_id string, product string, quantity bigint,"
@@ -67,14 +67,15 @@ class OrderFileLoader:
 
     def load(self, files: DataFrame) -> None:
         """Load the files that no earlier run handled. One that lacks a column is rejected."""
-        key = [self._key]
         finished = self._outcomes.batches()
-        new_files = files.select(*key, "body").join(self._outcomes.read(finished), key, "left_anti")
-        records = stage_table(parse_orders(split_csv_files(new_files, ORDER_COLUMNS)))
-        if records.isEmpty():
-            return
+        handled = self._outcomes.read(finished)
+        new_files = files.select(self._key, "body").join(handled, self._key, "left_anti")
+        with staged(parse_orders(split_csv_files(new_files, ORDER_COLUMNS))) as records:
+            if not records.isEmpty():
+                self._store(records, run=max(finished, default=-1) + 1)
 
-        run = max(finished, default=-1) + 1
+    def _store(self, records: DataFrame, run: int) -> None:
+        key = [self._key]
         usable = records.where("lacking_columns = 0")
         fills = materialize(fill_values(repair_statistics(usable, key), key))
         self._orders.write(run, fill_orders(join_inner(usable, fills, key)))

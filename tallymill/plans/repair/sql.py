@@ -25,7 +25,8 @@ WITH parsed AS (
         coalesce({quantile("price", 0.5)}, 0) AS price_fill
     FROM parsed WHERE day IS NOT NULL
 ), kept AS (
-    SELECT *, (SELECT units_fill FROM fills) AS units_fill, (SELECT price_fill FROM fills) price_fill
+    SELECT *, (SELECT units_fill FROM fills) AS units_fill,
+        (SELECT price_fill FROM fills) AS price_fill
     FROM parsed WHERE day IS NOT NULL
 ), cleaned AS (
     SELECT {_text("order_id")} AS order_id, day::VARCHAR AS order_date,

@@ -10,7 +10,7 @@ from tallymill.schemas import SALES
 from tallymill.sinks.datasets import sink_dataset, sink_partitioned
 from tallymill.sources.json_arrays import split_json_arrays
 from tallymill.sources.tables import scan_whole_files
-from tallymill.workspace import stage_table
+from tallymill.workspace import staged
 
 UNDATED = "undated"
 
@@ -23,13 +23,13 @@ def convert_sales_json(
     The rows go to the Parquet table ``sales``, each with its ``file_name``. Files that are no
     complete array of objects give no rows, and are named in the JSON Lines list ``skipped_files``.
     """
-    parsed = stage_table(split_json_arrays(scan_whole_files(spark, json_path), SALES))
-    rows = parsed.where("NOT is_malformed").drop("is_malformed")
-    skipped = parsed.where("is_malformed").select("file_name").hint("rebalance")
-    return (
-        sink_dataset(rows, f"{output_dir}/sales"),
-        sink_dataset(skipped, f"{output_dir}/skipped_files", file_format="json"),
-    )
+    with staged(split_json_arrays(scan_whole_files(spark, json_path), SALES)) as parsed:
+        rows = parsed.where("NOT is_malformed").drop("is_malformed")
+        skipped = parsed.where("is_malformed").select("file_name").hint("rebalance")
+        return (
+            sink_dataset(rows, f"{output_dir}/sales"),
+            sink_dataset(skipped, f"{output_dir}/skipped_files", file_format="json"),
+        )
 
 
 def store_by_month(lines: DataFrame, table_path: str) -> DataFrame:
@@ -45,15 +45,15 @@ def backfill_months(
     Lines outside the range are ignored and the files of other months are not touched. Nothing is
     ever appended, so a rerun, also after a stop, cannot double a row.
     """
-    spark = lines.sparkSession
     in_range = F.col("month").between(first_month, last_month)
-    fresh = stage_table(_with_month(lines).where(in_range))
-    supplied = {row.month for row in fresh.select("month").distinct().collect()}
-    for folder in storage.find(spark, table_path, "month=*"):
-        month = folder.rsplit("=", 1)[-1]
-        if first_month <= month <= last_month and month not in supplied:
-            sink_dataset(fresh.drop("month").limit(0), folder)
-    return sink_partitioned(fresh, table_path, "month", keep_other_folders=True)
+    with staged(_with_month(lines).where(in_range)) as fresh:
+        supplied = {row.month for row in fresh.select("month").distinct().collect()}
+        # Spark replaces only the months that it has rows for; the rest are written as empty.
+        for folder in storage.find(lines.sparkSession, table_path, "month=*"):
+            month = folder.rsplit("=", 1)[-1]
+            if first_month <= month <= last_month and month not in supplied:
+                sink_dataset(fresh.drop("month").limit(0), folder)
+        return sink_partitioned(fresh, table_path, "month", keep_other_folders=True)
 
 
 def month_totals(table: DataFrame, first_month: str, last_month: str) -> DataFrame:

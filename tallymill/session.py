@@ -57,6 +57,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasts are turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``10MB``, in bytes."""
+    setting = spark.conf.get(name).strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

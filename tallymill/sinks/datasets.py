@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill import storage
 from tallymill.operators.ranking import Order, sort_rows
 
-_WRITTEN_BY_SPARK = re.compile(r"part-\d+.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc|\w+=.*")
+_WRITTEN_BY_SPARK = re.compile(
+    r"part-\d+.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc|\w+=.*"
+)
 
 
 def sink_dataset(

@@ -16,11 +16,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallymill.functions.numbers import parse_as
 from tallymill.functions.text import MISSING_MARKERS, missing_to_null
 from tallymill.operators.columns import quoted, with_computed
+from tallymill.session import size_setting
+from tallymill.sources.csv_records import cells_in, records_in, scan_records, unquoted
 from tallymill.sources.tables import require_columns, scan_whole_files
 
-# A cell is an optional quoted part, then anything up to a comma or a line end.
-_CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A\x{{FEFF}})?+({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+# A file of up to this many input splits is still left to one task, which spares a shuffle.
+_SPLITS_PER_TASK = 8
 
 
 def scan_csv_raw(
@@ -35,27 +36,37 @@ def scan_csv_raw(
 
     It stops on a lacking column, on a file whose header differs from the others', and on a record
     with surplus cells; the cells that a short record lacks are null. Pass ``multiline=False`` if
-    no cell holds a line break: Spark can then divide a single large file among tasks.
+    no cell holds a line break: very large files can then be divided among tasks at no cost.
     """
-    dialect = {"header": True, "escape": '"', "multiLine": multiline}
-    layout = spark.read.csv(path, **dialect)
+    layout = spark.read.csv(path, header=True, escape='"', multiLine=multiline)
     require_columns(layout, list(columns), path)
-    records = spark.read.csv(
-        path,
-        schema=StructType([*layout.schema, StructField("_uneven", StringType())]),
-        columnNameOfCorruptRecord="_uneven",
-        enforceSchema=False,
-        **dialect,
-    )
+    records = _scan_cells(spark, path, layout.schema, multiline)
     # Spark counts a record's cells only if all columns are in use; the message sees to that.
     record = F.concat_ws(",", *map(quoted, layout.columns))
-    is_long = F.size(_cells(F.btrim("_uneven", F.lit("\r\n")))) > len(layout.columns)
+    is_long = F.size(cells_in(F.btrim("_uneven", F.lit("\r\n")))) > len(layout.columns)
     checked = records.where(_stop_if(is_long, f"A record of {path} has surplus cells: ", record))
     return checked.select(
         *(missing_to_null(F.col(quoted(name)), markers).alias(name) for name in columns)
     )
 
 
+def _scan_cells(spark: SparkSession, path: str, header: StructType, multiline: bool) -> DataFrame:
+    """All cells and, for a record that has too few or too many, its text as ``_uneven``."""
+    schema = StructType([*header, StructField("_uneven", StringType())])
+    dialect = {"escape": '"', "columnNameOfCorruptRecord": "_uneven"}
+    limit = _SPLITS_PER_TASK * size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    if not multiline or spark.read.load(path, "binaryFile").where(f"length > {limit}").isEmpty():
+        reader = spark.read.options(header=True, multiLine=multiline, enforceSchema=False)
+        return reader.csv(path, schema, **dialect)
+
+    parsed = F.from_csv("record", F.lit(schema.toDDL()), dialect)
+    records = with_computed(scan_records(spark, path), cells=parsed)
+    names = F.array(*(F.col("cells")[name] for name in header.names))
+    differs = F.col("is_header") & ~names.eqNullSafe(F.lit(header.names))
+    is_sound = _stop_if(differs, f"A header in {path} differs: ", "record")
+    return records.where(F.when(is_sound, ~F.col("is_header"))).select("cells.*")
+
+
 def scan_csv(
     spark: SparkSession,
     path: str,
@@ -87,11 +98,11 @@ def split_csv_files(
     A file without records gives one row, in which ``is_record`` is false.
     """
     kept = [quoted(name) for name in files.columns if name != "body"]
-    lines = F.array_remove(F.regexp_extract_all("body", F.lit(_RECORD), 1), "")
+    header = F.transform(cells_in(F.expr("coalesce(get(_lines, 0), '')")), unquoted)
     places = F.array(*(F.array_position("_header", name) for name in columns))
     headed = (
-        files.select(*kept, lines.alias("_lines"))
-        .withColumn("_header", F.transform(_cells(F.expr("coalesce(get(_lines, 0), '')")), _unquoted))
+        files.select(*kept, records_in(F.col("body"), starts_file=True).alias("_lines"))
+        .withColumn("_header", header)
         .withColumns({"_places": places.cast("array<int>"), "_width": F.array_size("_header")})
     )
     records = headed.selectExpr(
@@ -101,7 +112,7 @@ def split_csv_files(
         f"{len(columns)}L - array_size(array_remove(_places, 0)) AS lacking_columns",
         "explode_outer(slice(_lines, 2, size(_lines))) AS _record",
     )
-    picked = with_computed(records, _cells=_cells(F.col("_record"))).selectExpr(
+    picked = with_computed(records, _cells=cells_in(F.col("_record"))).selectExpr(
         *kept,
         "lacking_columns",
         "_record IS NOT NULL AS is_record",
@@ -109,8 +120,8 @@ def split_csv_files(
         *(f"get(_cells, _places[{i}] - 1) AS {quoted(name)}" for i, name in enumerate(columns)),
     )
     cells = {name: F.col(quoted(name)) for name in columns}
-    unquoted = with_computed(picked, **{name: _unquoted(cell) for name, cell in cells.items()})
-    return unquoted.withColumns({n: missing_to_null(cell, markers) for n, cell in cells.items()})
+    texts = with_computed(picked, **{name: unquoted(cell) for name, cell in cells.items()})
+    return texts.withColumns({name: missing_to_null(cell, markers) for name, cell in cells.items()})
 
 
 def scan_csv_files(
@@ -129,15 +140,5 @@ def scan_csv_files(
     return records.select("file_name", *map(quoted, columns))
 
 
-def _cells(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def _unquoted(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, r'\A"|"\z', "")
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-
 def _stop_if(fault: Column, complaint: str, detail: Column | str) -> Column:
     return F.when(fault, F.raise_error(F.concat(F.lit(complaint), detail))).otherwise(True)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.json_values import numbers_to_strings, parse_object_array
 from tallymill.functions.numbers import parse_as
 from tallymill.operators.columns import quoted, with_computed
+from tallymill.sources.strict_json import protect_numbers, with_object_array
 from tallymill.sources.tables import scan_whole_files
 
 
@@ -18,14 +18,14 @@ def split_json_arrays(files: DataFrame, schema: StructType) -> DataFrame:
     exact decimal value; one that does not fit its column exactly is null.
     """
     kept = [quoted(name) for name in files.columns if name != "body"]
-    objects = parse_object_array(numbers_to_strings(F.col("body")), schema.names)
+    arrays = with_object_array(files, "_objects", protect_numbers(F.col("body")), schema.names)
     records = (
-        files.select(*kept, objects.alias("_objects"))
-        .selectExpr(*kept, "_objects IS NULL is_malformed", "inline(coalesce(_objects, array(NULL)))")
+        arrays.selectExpr(*kept, "_objects", "_objects IS NULL AS is_malformed")
+        .selectExpr(*kept, "is_malformed", "inline(coalesce(_objects, array(NULL)))")
         .select(*kept, "is_malformed", *map(quoted, schema.names))
     )
     typed = {f.name: parse_as(F.col(quoted(f.name)), f.dataType) for f in schema}
-    return with_computed(records, **typed)
+    return with_computed(records, is_malformed=F.col("is_malformed"), **typed)
 
 
 def parse_json_arrays(

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.json_values import is_json, is_object_member, parse_object, text_members
 from tallymill.functions.text import trimmed
-from tallymill.operators.columns import quoted, with_computed
+from tallymill.operators.columns import keep_computed, quoted, with_computed
+from tallymill.sources.strict_json import is_object_member, text_members, with_any_value, with_object
 
 
 def classify_json_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -24,7 +24,7 @@ def classify_json_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     kind = (
         F.when(F.isnotnull("_members"), "record")
         .when(F.expr("coalesce(_text, '') = ''"), "blank")
-        .when(is_json(text), "not_an_object")
+        .when(F.expr("_other IS NOT NULL OR _text = 'null'"), "not_an_object")
         .otherwise("malformed_json")
     )
     members = {field: F.col(f"_members.{quoted(field)}") for field in fields}
@@ -32,8 +32,9 @@ def classify_json_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
         field: F.when(~is_object_member(text, field, member), member)
         for field, member in members.items()
     }
-    classified = with_computed(_with_members(lines, fields), line_kind=kind, **values)
-    return classified.drop("_text", "_members")
+    unless_record = F.when(F.isnull("_members"), text)
+    parsed = with_any_value(_with_members(lines, fields), "_other", unless_record)
+    return with_computed(parsed, line_kind=kind, **values).drop("_text", "_members", "_other")
 
 
 def parse_json_lines(
@@ -78,7 +79,7 @@ def flatten_json_lines(lines: DataFrame, paths: Sequence[str], separator: str =
         return [node[-1] for node in names if node[:-1] == parent]
 
     # Level by level, each node gets a column with its members, which is null for a non-object.
-    records = _with_members(lines, children(())).where("_members IS NOT NULL")
+    records = keep_computed(_with_members(lines, children(())), "_members")
     texts, members = {(): F.col("_text")}, {(): F.col("_members")}
     for depth in range(1, max(map(len, keys)) + 1):
         level = {}
@@ -99,4 +100,4 @@ def flatten_json_lines(lines: DataFrame, paths: Sequence[str], separator: str =
 def _with_members(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the trimmed line as ``_text`` and, for records only, the struct ``_members``."""
     texts = lines.withColumn("_text", trimmed(F.col("line")))
-    return with_computed(texts, _members=parse_object(F.col("_text"), keys))
+    return with_object(texts, "_members", F.col("_text"), keys)

@@ -1,7 +1,9 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import re
+import uuid
 from collections.abc import Iterable
+from contextlib import closing
 from itertools import islice
 
 from pyspark.sql import SparkSession
@@ -27,22 +29,30 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder that did not exist before, to be removed when the application ends."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+class TemporaryFolder:
+    """A folder with a new, random name. It is removed on request, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        self._file_system, self._made_here = _locate(spark, self.path)
+        self._file_system.mkdirs(self._made_here)
+        self._file_system.deleteOnExit(self._made_here)
+
+    def remove(self) -> None:
+        """Remove the folder and all that was written into it."""
+        self._file_system.delete(self._made_here, True)
+        self._file_system.cancelDeleteOnExit(self._made_here)
 
 
 def write_text(spark: SparkSession, path: str, pieces: Iterable[str]) -> None:
-    """Stream text into one UTF-8 file, making its parent folders."""
+    """Stream text into one UTF-8 file, making its parent folders.
+
+    The file is opened once the first chunk is ready, so an early failure leaves an older one whole.
+    """
     file_system, location = _locate(spark, path)
     remaining = iter(pieces)
-    stream = file_system.create(location, True)
-    try:
-        while chunk := list(islice(remaining, _PIECES_PER_WRITE)):
+    chunk = list(islice(remaining, _PIECES_PER_WRITE))
+    with closing(file_system.create(location, True)) as stream:
+        while chunk:
             stream.write("".join(chunk).encode())
-    finally:
-        stream.close()
+            chunk = list(islice(remaining, _PIECES_PER_WRITE))

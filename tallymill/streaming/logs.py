@@ -8,7 +8,7 @@ from tallymill import storage
 from tallymill.functions.numbers import truncate_int
 from tallymill.functions.times import utc_day, utc_hour
 from tallymill.operators.aggregates import sums_of
-from tallymill.operators.columns import empty_frame
+from tallymill.operators.columns import empty_frame, keep_computed
 from tallymill.operators.joins import Lookup
 from tallymill.operators.quantiles import iqr_bounds, rank_values
 from tallymill.plans.logs.requests import (
@@ -98,7 +98,7 @@ class EndpointHours(BatchwiseJob):
         super().__init__(spark, path)
         schema = (
             "endpoint string, hour_start timestamp, request_count long, server_errors long,"
-            " latency_count long, total_ms decimal(38, 6), excess_ms double, max_ms double"
+            " latency_count long, total_ms decimal(38,6), excess_ms double, max_ms double"
         )
         self._hours = RollingTable(
             spark, f"{path}/hours", schema, lambda old, new: self._add_up(old.unionByName(new))
@@ -116,7 +116,7 @@ class EndpointHours(BatchwiseJob):
             "1 AS request_count",
             f"int({IS_SERVER_ERROR}) AS server_errors",
             "int(response_time_ms IS NOT NULL) AS latency_count",
-            "try_cast(response_time_ms AS decimal(18, 6)) AS total_ms",
+            "try_cast(response_time_ms AS decimal(18,6)) AS total_ms",
             "response_time_ms - coalesce(total_ms, 0) AS excess_ms",
             "response_time_ms AS max_ms",
         )
@@ -185,8 +185,9 @@ class ErrorBursts(BatchwiseJob):
     def _joined(self, runs: DataFrame) -> DataFrame:
         """Join the runs of an endpoint that overlap or lie within the gap of each other."""
         in_time = "PARTITION BY endpoint ORDER BY first_error_at"
-        reach = f"max(last_error_at) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        is_start = f"int((unix_micros(first_error_at) - unix_micros({reach}) <= {self._gap}) IS NOT TRUE)"
+        earlier = f"OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        pause = f"unix_micros(first_error_at) - unix_micros(max(last_error_at) {earlier})"
+        is_start = f"if({pause} <= {self._gap}, 0, 1)"
         # Runs that start in the same gap-long slot of time belong together. Joining those first
         # leaves the window one row per slot, however many errors an endpoint has.
         slot = f"unix_micros(first_error_at) - pmod(unix_micros(first_error_at), {self._gap})"
@@ -195,7 +196,7 @@ class ErrorBursts(BatchwiseJob):
         return _spans(starts.selectExpr("*", f"sum(is_start) OVER ({in_time}) AS part"))
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
-        errors = valid_requests(rows).where(IS_SERVER_ERROR)
+        errors = keep_computed(valid_requests(rows), "status").where(IS_SERVER_ERROR)
         single = errors.selectExpr(
             "endpoint", "logged_at first_error_at", "logged_at last_error_at", "1L error_count"
         )

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import sales_by, sums_of, with_values
 from tallymill.operators.columns import union_all
-from tallymill.operators.joins import Lookup
+from tallymill.operators.joins import broadcast_if_small
 from tallymill.plans.customers.segments import (
     UNKNOWN_SEGMENT,
     count_listings,
     customer_totals,
     name_lookup,
     orphan_lines,
+    with_listings,
 )
 from tallymill.plans.orders.feed import OrderStore, is_acceptable
 from tallymill.plans.orders.report import HIGH_VALUE, is_high_value
@@ -32,7 +33,7 @@ class DailySales(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = "date string, category string, line_count long, quantity long, sales decimal(38, 6)"
+        schema = "date string, category string, line_count long, quantity long, sales decimal(38,6)"
         self._totals = BatchTable(spark, f"{path}/totals", schema)
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
@@ -53,10 +54,10 @@ class SegmentSales(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, path: str, customers: DataFrame):
         super().__init__(spark, path)
-        self._listings = Lookup(count_listings(customers, "segment"), ["customer_id"])
+        self._listings = broadcast_if_small(count_listings(customers, "segment"))
         self._names = name_lookup(customers)
         figures = (
-            "segment string, total_sales decimal(38, 6), order_count long, unique_customers long,"
+            "segment string, total_sales decimal(38,6), order_count long, unique_customers long,"
             " orphan_count long"
         )
         orphans = (
@@ -69,7 +70,7 @@ class SegmentSales(BatchwiseJob):
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
         self.orphans.add(batch, orphan_lines(rows, self._names))
-        joined = self._listings.join(customer_totals(rows))
+        joined = with_listings(customer_totals(rows), self._listings)
         defaults = {"segment": UNKNOWN_SEGMENT, "listings": 1, "nameless": 1}
         with cached(joined.fillna(defaults)) as totals:
             buyers = with_values(totals, "customer_id").select("segment", "customer_id").distinct()
@@ -102,7 +103,7 @@ class OrderUpserts(BatchwiseJob):
         super().__init__(spark, path)
         self._threshold = threshold
         self.store = OrderStore(spark, path, REWRITE_EVERY)
-        days = "order_date date, order_count long, sales decimal(38, 2), high_value_order_count long"
+        days = "order_date date, order_count long, sales decimal(38,2), high_value_order_count long"
         self._days = BatchTable(spark, f"{path}/days", days)
         self.store.start_with(orders)
         self._days.add(0, _added_up(["order_date"], self._figures(self.store.orders.read(1), +1)))

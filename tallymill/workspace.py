@@ -1,14 +1,13 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tallymill import storage
+from tallymill.storage import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,9 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    storage.make_temporary_folder(spark, folder)
-    return folder
+    return TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -54,10 +51,22 @@ def materialize_and_measure(
 
 def stage_table(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into scratch Parquet: for large tables read a column at a time."""
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'staged')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _through_parquet(frame, scratch_folder(frame.sparkSession, "staged"))
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `stage_table`, for use inside a block only: the scratch copy is removed after it."""
+    folder = TemporaryFolder(frame.sparkSession, shared_folder(frame.sparkSession), "staged")
+    try:
+        yield _through_parquet(frame, folder.path)
+    finally:
+        folder.remove()
+
+
+def _through_parquet(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager

@@ -25,6 +25,7 @@ def stop_during_write(number: int) -> Iterator[None]:
         if is_last:
             raise InterruptedError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(BatchTable, "write", write_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -18,7 +18,9 @@ def arrow_table(schema: StructType | str, values: Iterable[tuple]) -> pa.Table:
     """Rows as an Arrow table. Decimals and dates may be given as numbers and as text."""
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     columns = list(zip(*values)) or [()] * len(fields)
-    return pa.table([_array(cells, field.type) for cells, field in zip(columns, fields)], schema=fields)
+    return pa.table(
+        [_array(cells, field.type) for cells, field in zip(columns, fields)], schema=fields
+    )
 
 
 def _array(cells: tuple, kind: pa.DataType) -> pa.Array:
@@ -50,7 +52,9 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], kind: st
 
 
 def rows_in_file_order(folder: Path) -> list[dict]:
-    return [row for part in sorted(folder.glob("part-*")) for row in pq.read_table(part).to_pylist()]
+    return [
+        row for part in sorted(folder.glob("part-*")) for row in pq.read_table(part).to_pylist()
+    ]
 
 
 def write(path: Path, text: str) -> str:

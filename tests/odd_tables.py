@@ -22,8 +22,31 @@ CATEGORIES = [None, "Kitchen", "KITCHEN", "Décor"]
 QUANTITIES = [None, 0, 1, 1, 2, -1, 40]
 PRICES = [None, 0, 2.675, 0.125, 5, 5, 5, 5.005, 50, -1]
 AMOUNTS = [0, 500, 499.99, -500, 12.5, 12.5, 99999999.99]
-NUMBERS = [None, "", " ", "NA", "NA ", "0", "-0", "0.4", "1", "2.5", " 3　", "-2", "1e2", "inf", "1,5"]
-CLOCKS = ["T00:00:00Z", " 00:05:00", "T00:10:00.000001Z", "T09:04:00+09:00", "T23:59:59.9-00:30", ""]
+NUMBERS = [
+    None,
+    "",
+    " ",
+    "NA",
+    "NA ",
+    "0",
+    "-0",
+    "0.4",
+    "1",
+    "2.5",
+    " 3\u3000",
+    "-2",
+    "1e2",
+    "inf",
+    "1,5",
+]
+CLOCKS = [
+    "T00:00:00Z",
+    " 00:05:00",
+    "T00:10:00.000001Z",
+    "T09:04:00+09:00",
+    "T23:59:59.9-00:30",
+    "",
+]
 TIMES = [*(day + clock for day in DAYS[:3] for clock in CLOCKS), None, "", "2025-07-01T24:00:00Z"]
 ENDPOINTS = [None, "\t", "/a", "/a", "/a", " /a", "/unknown", "/b/1", "/b/2"]
 METHODS = [None, "", "GET", "GET", "get"]
@@ -61,8 +84,12 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
     return {
         "sales_records": sales + sales[:5],
         "sales_json_files": files([*(json.dumps(objects(SALES.names, e)) for e in exports), "[{"]),
-        "order_lines": draw(200, [None, *order_ids], DATES, [*IDS, "k1", "K9"], PRODUCTS, *sale[3:]),
-        "customer_master": numbered(draw(14, [*IDS, "K7"], NAMES, [None, *SEGMENTS], [None, "Nord"])),
+        "order_lines": draw(
+            200, [None, *order_ids], DATES, [*IDS, "k1", "K9"], PRODUCTS, *sale[3:]
+        ),
+        "customer_master": numbered(
+            draw(14, [*IDS, "K7"], NAMES, [None, *SEGMENTS], [None, "Nord"])
+        ),
         "sales_orders": [(key, *row) for key, row in zip(order_ids, draw(30, *order, AMOUNTS))],
         "sales_order_feed": feed + feed[::3],
         "raw_orders": numbered(
@@ -70,7 +97,9 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
         ),
         "order_csv_files": files(["", ",".join(ORDER_COLUMNS) + "\nS1,2025-07-01,,,x,2,3", "a\n1"]),
         "api_logs": logs + logs[::7],
-        "api_log_lines": files([*map(json.dumps, records), "", " ", "{}", "[{}]", "7", "{}{}", "{'"]),
+        "api_log_lines": files(
+            [*map(json.dumps, records), "", " ", "{}", "[{}]", "7", "{}{}", "{'"]
+        ),
     }
 
 

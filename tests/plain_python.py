@@ -11,7 +11,7 @@ from tallymill.schemas import ORDER_COLUMNS
 
 
 def header_and_records(body: str) -> tuple[list[str], list[list[str]]]:
-    lines = csv.reader(io.StringIO(body.removeprefix("﻿"), newline=""))
+    lines = csv.reader(io.StringIO(body.removeprefix("\ufeff"), newline=""))
     header, *records = [cells for cells in lines if cells] or [[]]
     return header, records
 

@@ -28,7 +28,9 @@ def _segment(*values) -> dict:
 
 def test_the_customer_report_and_its_orphans(spark, tmp_path):
     customers_csv = write(tmp_path / "customers.csv", CUSTOMERS_CSV)
-    run_customer_report(spark, customers_csv, write(tmp_path / "o.csv", ORDERS_CSV), f"{tmp_path}/out")
+    run_customer_report(
+        spark, customers_csv, write(tmp_path / "o.csv", ORDERS_CSV), f"{tmp_path}/out"
+    )
     listed = [_segment("Trade", 40, 2, 20, 2), _segment("Home", 20, 1, 20, 1)]
     assert read_json(tmp_path / "out" / "report.json") == {
         "summary": {
@@ -46,7 +48,9 @@ def test_the_customer_report_and_its_orphans(spark, tmp_path):
         ],
     }
     orphans = rows_in_file_order(tmp_path / "out" / "orphan_orders")
-    assert [(o["order_id"], o["line_total"]) for o in orphans] == [("A5", 3), ("A2", 20), ("A3", 2.67)]
+    assert [
+        (o["order_id"], o["line_total"]) for o in orphans
+    ] == [("A5", 3), ("A2", 20), ("A3", 2.67)]
 
 
 def test_firms_are_linked_by_ids_and_names_but_not_by_blanks(spark, either_path):
@@ -61,7 +65,12 @@ def test_firms_are_linked_by_ids_and_names_but_not_by_blanks(spark, either_path)
     ]
     groups = master.duplicate_groups(frame(spark, CUSTOMER_MASTER, [(*r, "", "") for r in listed]))
     found = {row_no: tuple(group) for row_no, _, *group in rows(groups)}
-    assert found == {**dict.fromkeys((2, 5, 7, 9), (2, 4, 2)), 3: (3, 1, 0), 4: (4, 1, 0), 6: (6, 1, 1)}
+    assert found == {
+        **dict.fromkeys((2, 5, 7, 9), (2, 4, 2)),
+        3: (3, 1, 0),
+        4: (4, 1, 0),
+        6: (6, 1, 1),
+    }
 
 
 def test_the_export_is_in_position_order_across_its_files(spark, tmp_path, data_dir, as_if_large):

@@ -26,7 +26,7 @@ def check(request, spark):
 
 
 def test_strip_text_removes_unicode_white_space(check):
-    cases = {"\t a b　\xa0": "a b", None: "", "\n": "", "​x": "​x", "à ": "à"}
+    cases = {"\t a b\u3000\xa0": "a b", None: "", "\n": "", "\u200bx": "\u200bx", "à\u2003": "à"}
     check(text.strip_text, cases)
 
 
@@ -41,11 +41,11 @@ def test_missing_markers_count_only_untrimmed(check):
 
 def test_keys_fold_only_ascii_letters(check):
     check(text.identifier_key, {" cu-1é\t": "CU-1é", " ": None, None: None})
-    check(text.name_key, {" ÉCOLE 　 Nord ": "École nord", "\t": None})
+    check(text.name_key, {" ÉCOLE \u3000 Nord ": "École nord", "\t": None})
 
 
 def test_parse_number_takes_only_finite_ascii_decimals(check):
-    valid = {"+4": 4.0, ".75": 0.75, "2.5E1": 25.0, "5.": 5.0, "　-1\t": -1.0, "1e-999": 0.0}
+    valid = {"+4": 4.0, ".75": 0.75, "2.5E1": 25.0, "5.": 5.0, "\u3000-1\t": -1.0, "1e-999": 0.0}
     invalid = ("NaN", "inf", "Infinity", "1d", "1f", "7,80", "１２", "0x10", "1e999", ".", "", None)
     check(numbers.parse_number, {**valid, **dict.fromkeys(invalid)})
 
@@ -94,7 +94,14 @@ def test_decimals_are_rounded_by_their_nearest_double(check):
 
 
 def test_money_text_is_plain(check):
-    cases = {25.0: "25", 100.0: "100", 0.5: "0.5", 12345678.5: "12345678.5", -0.001: "0", -1.05: "-1.05"}
+    cases = {
+        25.0: "25",
+        100.0: "100",
+        0.5: "0.5",
+        12345678.5: "12345678.5",
+        -0.001: "0",
+        -1.05: "-1.05",
+    }
     check(lambda amount: money.money_text(money.round_money(amount)), cases, "double")
 
 
@@ -110,8 +117,18 @@ def test_times_without_a_zone_are_utc(check):
         "2025-01-01T00:00:00.5-03:30": datetime(2025, 1, 1, 3, 30, 0, 500000, tzinfo=UTC),
         "\xa02025-01-01\t": datetime(2025, 1, 1, tzinfo=UTC),
     }
-    endings = ("T24:00:00", "T10:60:00", "T10:00:60", "T10:00", "T10:00:00.1234567", "Z", "T10:00:00+9")
-    invalid = [f"2025-01-01{ending}" for ending in endings] + ["2025-02-30T00:00:00Z", "now", "", None]
+    endings = (
+        "T24:00:00",
+        "T10:60:00",
+        "T10:00:60",
+        "T10:00",
+        "T10:00:00.1234567",
+        "Z",
+        "T10:00:00+9",
+    )
+    invalid = [
+        f"2025-01-01{ending}" for ending in endings
+    ] + ["2025-02-30T00:00:00Z", "now", "", None]
     check(times.parse_timestamp_utc, {**valid, **dict.fromkeys(invalid)})
 
 

@@ -113,7 +113,11 @@ def test_key_paths_at_any_depth(spark):
 
 def test_fences_are_taken_until_nothing_is_removed(spark, either_path):
     history = latency.fences_until_stable(_requests(spark, [1, 2, 3, 4, 10, 1000, None]))
-    assert rows(history, "round_no") == [(1, 6, -7.125, 17.875, 1), (2, 5, -1, 7, 1), (3, 4, -0.5, 5.5, 0)]
+    assert rows(history, "round_no") == [
+        (1, 6, -7.125, 17.875, 1),
+        (2, 5, -1, 7, 1),
+        (3, 4, -0.5, 5.5, 0),
+    ]
 
 
 def _is_near_rank(estimate: float, values: list[float], share: float, error: float) -> bool:
@@ -136,7 +140,9 @@ def test_estimated_quantiles_are_within_their_rank_error(spark, large_data_dir):
 
 
 def test_estimated_fences_are_within_their_rank_error(spark, large_data_dir):
-    stored = connect(large_data_dir).sql(f"SELECT latency FROM ({sql.COLLECTED_REQUESTS})").fetchall()
+    stored = connect(large_data_dir).sql(
+        f"SELECT latency FROM ({sql.COLLECTED_REQUESTS})"
+    ).fetchall()
     known = sorted(ms for (ms,) in stored if ms is not None)
     [(total, lacking, fill, q1, q3, lower, upper, outliers)] = rows(
         queries.approx_latency_fences(spark, large_data_dir)

@@ -50,7 +50,9 @@ def test_the_forecast_keeps_the_week_and_ignores_spikes_and_the_future(spark):
 
 
 def test_predicted_latency_beats_the_median(spark, large_data_dir):
-    requests = connect(large_data_dir).sql(f"SELECT DISTINCT log_id, latency FROM ({COLLECTED_REQUESTS})")
+    requests = connect(large_data_dir).sql(
+        f"SELECT DISTINCT log_id, latency FROM ({COLLECTED_REQUESTS})"
+    )
     latencies = {n: ms if ms is not None and ms >= 0 else None for n, ms in requests.fetchall()}
     median = np.median([ms for n, ms in latencies.items() if ms is not None and n % 5])
     predicted = rows(queries.latency_fill_model(spark, large_data_dir), "log_id")
@@ -82,7 +84,9 @@ def test_predicted_segments_beat_the_commonest_one(spark, large_data_dir):
     held_out = [(known, guess) for _, kind, known, guess in predicted if kind == "held_out"]
     assert {guess for *_, guess in predicted} <= set(trained)
     accuracy = np.mean([known == guess for known, guess in held_out])
-    assert accuracy >= np.mean([known == trained.most_common()[0][0] for known, _ in held_out]) + 0.25
+    assert accuracy >= np.mean(
+        [known == trained.most_common()[0][0] for known, _ in held_out]
+    ) + 0.25
 
 
 def test_held_out_segments_are_not_learned_from(spark, either_path):
@@ -124,7 +128,9 @@ def test_recommendations_beat_the_best_sellers(spark, large_data_dir):
     before, after, recommended = defaultdict(set), defaultdict(set), defaultdict(list)
     for customer, product, is_before in purchases.fetchall():
         (before if is_before else after)[customer].add(product)
-    for customer, *entry in rows(queries.product_recommendations(spark, large_data_dir), "position"):
+    for customer, *entry in rows(
+        queries.product_recommendations(spark, large_data_dir), "position"
+    ):
         recommended[customer].append(entry)
 
     assert recommended.keys() == before.keys()
@@ -144,7 +150,10 @@ def test_recommendations_beat_the_best_sellers(spark, large_data_dir):
 def test_fewer_are_recommended_only_where_fewer_exist(spark, either_path):
     bought = [("all", n) for n in range(1500)] + [("most", n) for n in range(1498)] + [("one", 0)]
     lines = [(None, "2030-01-01", customer, f"P{n:04}", 1, None) for customer, n in bought]
-    lines += [(None, "2030-02-01", "late", "New", 1, None), (None, "2030-01-01", "one", "Back", -1, 1)]
+    lines += [
+        (None, "2030-02-01", "late", "New", 1, None),
+        (None, "2030-01-01", "one", "Back", -1, 1),
+    ]
     recommended = recommend_products(frame(spark, ORDER_LINES, lines), date(2030, 2, 1))
     assert [row[:3] for row in rows(recommended, "customer_id", "position")] == [
         ("most", 0, "P1498"),

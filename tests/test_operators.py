@@ -39,7 +39,9 @@ def test_quantiles_agree_with_numpy(spark, either_path):
     for group, count, *found in rows(quantiles.exact_quantiles(data, "x", shares, ["g"])):
         known = [value for value in groups.pop(group) if value is not None]
         assert count == len(known)
-        assert found == (pytest.approx(np.quantile(known, [*shares.values()])) if known else [None] * 5)
+        assert found == (
+            pytest.approx(np.quantile(known, [*shares.values()])) if known else [None] * 5
+        )
     assert not groups
 
 
@@ -144,7 +146,9 @@ def test_null_keys_drop_out_and_empty_sums_are_zero(spark):
 
 
 def test_subtotals_leave_nulls_out_only_where_needed(spark):
-    cells = frame(spark, "a string, b string, n long", [("x", "y", 1), ("x", None, 2), (None, None, 4)])
+    cells = frame(
+        spark, "a string, b string, n long", [("x", "y", 1), ("x", None, 2), (None, None, 4)]
+    )
 
     def subtotals(data):
         return aggregates.with_subtotals(data, {"a": "a", "b": "b"}, aggregates.sums_of("n"))
@@ -212,7 +216,9 @@ def test_frequent_pairs_do_not_depend_on_the_basket_bound(spark, small_basket):
     for basket in baskets:
         for pair in combinations(basket, 2):
             counts[pair] += 1
-    items = frame(spark, "basket long, item long", [(n, i) for n, b in enumerate(baskets) for i in b])
+    items = frame(
+        spark, "basket long, item long", [(n, i) for n, b in enumerate(baskets) for i in b]
+    )
     expected = Counter((*pair, count) for pair, count in counts.items() if count >= 3)
     assert bag(frequent_pairs(items, 3, small_basket)) == expected
 

@@ -46,7 +46,9 @@ def test_a_reload_replaces_every_row_and_changes_no_value(spark, orders, loaded)
         assert bag(table.read_order_table(spark, loaded)) == bag(fewer)
 
 
-@pytest.mark.parametrize("bad", [_version(2, "N1", 2), _version(2, None, 2), _version(2, "N2", 10**8)])
+@pytest.mark.parametrize(
+    "bad", [_version(2, "N1", 2), _version(2, None, 2), _version(2, "N2", 10**8)]
+)
 def test_a_bad_set_leaves_the_old_rows(spark, orders, loaded, bad):
     bad_set = frame(spark, ORDER_FEED, [_version(1, "N1", 1), bad]).drop("feed_seq")
     with pytest.raises(DataError):
@@ -148,5 +150,7 @@ def test_a_stopped_merge_leaves_the_old_table_readable(spark, tmp_path, orders):
 
 def test_buyer_estimates_are_within_five_percent(spark, large_data_dir):
     exact = connect(large_data_dir).sql(sql.EXACT_UNIQUE_CUSTOMERS).fetchall()
-    estimates = {row[:4]: row[4] for row in rows(queries.approx_unique_customers(spark, large_data_dir))}
+    estimates = {
+        row[:4]: row[4] for row in rows(queries.approx_unique_customers(spark, large_data_dir))
+    }
     assert estimates == pytest.approx({row[:4]: row[4] for row in exact}, rel=0.05, abs=2)

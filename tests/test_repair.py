@@ -13,7 +13,7 @@ from tests.plain_python import file_outcome, header_and_records, number, order_c
 
 HEADER = ",".join(ORDER_COLUMNS)
 DIRTY_CSV = f"""{HEADER}
- P3 ,2030/02/01,K1,Saw　,1,2.675
+ P3 ,2030/02/01,K1,Saw\u3000,1,2.675
 P2,2030-01-31 23:30:00-01:00,NA,Axe,2,0
 P1,2030-01-15, ,,-4,7
 P9,2030-02-30,,Hoe,100,100
@@ -101,7 +101,9 @@ def test_validation_of_files_with_little_in_them(spark):
 
 @pytest.mark.parametrize("stopped_write", [1, 2])
 def test_files_are_loaded_once_across_runs_and_stops(spark, tmp_path, data_dir, stopped_write):
-    stored = rows(load_table(spark, data_dir, "order_csv_files").select("file_id", "body"), "file_id")
+    stored = rows(
+        load_table(spark, data_dir, "order_csv_files").select("file_id", "body"), "file_id"
+    )
     bodies = [(-3, ""), (-2, HEADER), (-1, "order_id\nP1\n"), *stored]
 
     def run(arrived: int) -> branch_files.OrderFileLoader:
@@ -118,5 +120,7 @@ def test_files_are_loaded_once_across_runs_and_stops(spark, tmp_path, data_dir,
 
     expected = [(file_id, *file_outcome(body)) for file_id, body in bodies]
     assert rows(loader.outcomes(), "file_id") == expected
-    assert bag(loader.orders().select("file_id")) == {(row[0],): row[3] for row in expected if row[3]}
+    assert bag(loader.orders().select("file_id")) == {
+        (row[0],): row[3] for row in expected if row[3]
+    }
     assert len(list((tmp_path / "files").iterdir())) == 2

@@ -52,11 +52,13 @@ def test_the_report_is_written_to_the_letter(spark, tmp_path):
 
 
 def test_a_report_escapes_only_what_json_requires(spark, tmp_path):
-    label = 'a"b\\c\n\x1f\x7f/ 🪁'
+    label = 'a"b\\c\n\x1f\x7f/\u2028🪁'
     publish_sales_report(frame(spark, SALES, [(None, None, label, 10**9, 10**8)]), f"{tmp_path}/r")
     entry = {"category": label, "sales": 10**17}
     expected = {"daily_sales": [], "category_sales": [entry], "top_products": []}
-    assert (tmp_path / "r").read_bytes().decode() == json.dumps(expected, indent=2, ensure_ascii=False)
+    assert (tmp_path / "r").read_bytes().decode() == json.dumps(
+        expected, indent=2, ensure_ascii=False
+    )
 
 
 def test_the_document_holds_the_sections_of_the_whole_table(spark, data_dir):
@@ -65,7 +67,9 @@ def test_the_document_holds_the_sections_of_the_whole_table(spark, data_dir):
     for section, _, *values in sections:
         expected[section].append([value for value in values if value is not None])
     [(document,)] = rows(queries.sales_report_document(spark, data_dir))
-    found = {name: [[*e.values()] for e in entries] for name, entries in json.loads(document).items()}
+    found = {
+        name: [[*e.values()] for e in entries] for name, entries in json.loads(document).items()
+    }
     assert found == expected
 
 
@@ -158,7 +162,9 @@ def test_a_backfill_replaces_its_months_and_touches_no_other(spark, tmp_path):
         folders = (tmp_path / "month=2030-01", tmp_path / "month=undated")
         return {file: file.stat().st_mtime_ns for folder in folders for file in folder.iterdir()}
 
-    exports.store_by_month(lines(1, "2030-01-31", "2030-02-01", "2030-03-01", "soon"), str(tmp_path))
+    exports.store_by_month(
+        lines(1, "2030-01-31", "2030-02-01", "2030-03-01", "soon"), str(tmp_path)
+    )
     before = other_files()
     fresh = lines(7, "2030-01-05", "2030-02-02", "2030-02-02", "2030-04-30", "2030-02-30")
     for _ in range(2):

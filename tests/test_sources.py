@@ -10,6 +10,7 @@ import pytest
 
 from tallymill.errors import DataError
 from tallymill.schemas import ORDER_COLUMNS, SALES
+from tallymill.session import session_settings
 from tallymill.sources.csv_files import scan_csv, scan_csv_files, scan_csv_raw, split_csv_files
 from tallymill.sources.json_arrays import scan_json_array, split_json_arrays
 from tallymill.sources.json_lines import classify_json_lines, flatten_json_lines, scan_jsonl
@@ -20,16 +21,33 @@ from tests.plain_python import order_cells
 SALES_HEADER = "date,product,category,quantity,price\n"
 
 
+def _random_cell(chance: random.Random) -> str:
+    pieces = ["a", " ", ",", '"', "\n", "\r\n", "\\", "NA", "é", "\ufeff", "\u2028", "#"]
+    return "".join(chance.choices(pieces, k=chance.randrange(4)))
+
+
+@pytest.fixture(params=["128m", "1"], ids=["whole", "divided"])
+def any_split_size(request, spark):
+    """Run a test with each file in one task, and again with files cut at every byte."""
+    settings = {
+        "spark.sql.files.maxPartitionBytes": request.param,
+        "spark.sql.files.maxPartitionNum": "8",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.mark.usefixtures("any_split_size")
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_columns_are_found_by_name(spark, tmp_path, line_end):
     lines = [
-        "﻿price,note,quantity,category,product,date",
+        "\ufeffprice,note,quantity,category,product,date",
         '2.5,x,3.0,NA,"Lamp, 12"" arm\nwhite", d',
         "",
         '1e1,,-2,"",Cable 3\\4',
     ]
     path = write(tmp_path / "sales.csv", line_end.join(lines))
-    assert rows(scan_csv(spark, path, SALES)) == [
+    assert rows(scan_csv(spark, path, SALES), "price") == [
         (" d", 'Lamp, 12" arm\nwhite', None, 3, Decimal("2.5")),
         (None, "Cable 3\\4", None, -2, Decimal(10)),
     ]
@@ -40,6 +58,7 @@ def test_csv_stops_on_a_lacking_column(spark, tmp_path):
         scan_csv(spark, write(tmp_path / "sales.csv", "date,product,quantity\n"), SALES)
 
 
+@pytest.mark.usefixtures("any_split_size")
 @pytest.mark.parametrize("multiline", [True, False])
 @pytest.mark.parametrize(
     ("record", "complaint"),
@@ -50,22 +69,40 @@ def test_csv_stops_on_a_lacking_column(spark, tmp_path):
         ('d,"p,q",c,2,1,more', "surplus cells"),
     ],
 )
-def test_csv_stops_on_a_bad_record_whatever_is_selected(spark, tmp_path, record, complaint, multiline):
+def test_csv_stops_on_a_bad_record_whatever_is_selected(
+    spark, tmp_path, record, complaint, multiline
+):
     path = write(tmp_path / "sales.csv", f"{SALES_HEADER}d,p,c,1,1\nd,\"p,p,p,p,p\"\n{record}\n")
     with pytest.raises(Exception, match=complaint):
         scan_csv(spark, path, SALES, multiline=multiline).select("date").collect()
 
 
+@pytest.mark.usefixtures("any_split_size")
+def test_csv_cells_survive_a_round_trip(spark, tmp_path):
+    chance, written = random.Random(6), []
+    for name in ("one.csv", "two.csv"):
+        records = [
+            (_random_cell(chance) + "\n" * (n % 3) + ".", _random_cell(chance) + ".")
+            for n in range(60)
+        ]
+        out = io.StringIO(newline="")
+        csv.writer(out, lineterminator="\n").writerows([("a", "b"), *records])
+        write(tmp_path / name, out.getvalue())
+        written += records
+    assert bag(scan_csv_raw(spark, str(tmp_path), ["a", "b"])) == Counter(written)
+
+
+@pytest.mark.usefixtures("any_split_size")
 def test_csv_stops_on_files_with_different_headers(spark, tmp_path):
-    write(tmp_path / "one.csv", "a,b\n1,2\n")
-    write(tmp_path / "two.csv", "b,a\n2,1\n")
+    write(tmp_path / "one.csv", "a,b\n10,20\n")
+    write(tmp_path / "two.csv", "b,a\n20,10\n")
     with pytest.raises(Exception, match="header"):
         scan_csv_raw(spark, str(tmp_path), ["a", "b"]).collect()
 
 
 def test_each_file_of_a_folder_has_its_own_header(spark, tmp_path):
     write(tmp_path / "one.csv", "a,b\n1,2\n")
-    write(tmp_path / "two.csv", '﻿"b",c\r\n3,4\r\n5,6,7')
+    write(tmp_path / "two.csv", '\ufeff"b",c\r\n3,4\r\n5,6,7')
     write(tmp_path / "empty.csv", "")
     lenient = scan_csv_files(spark, str(tmp_path), ["a", "b"], drop_surplus=True)
     assert rows(lenient.drop("file_name"), "b") == [("1", "2"), (None, "3"), (None, "5")]
@@ -74,22 +111,25 @@ def test_each_file_of_a_folder_has_its_own_header(spark, tmp_path):
 
 
 def _random_csv(chance: random.Random) -> str:
-    pieces = ["a", " ", ",", '"', "\n", "\r\n", "\\", "NA", "é", "﻿", " ", "#"]
     out = io.StringIO(newline="")
     quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     writer = csv.writer(out, lineterminator=chance.choice(["\n", "\r\n"]), quoting=quoting)
     writer.writerow(chance.sample([*ORDER_COLUMNS, "note"], chance.randint(1, 7)))
     for _ in range(chance.randrange(6)):
         width = chance.randrange(9)
-        writer.writerow(["".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(width)])
-    return chance.choice(["", "﻿"]) + chance.choice([out.getvalue(), out.getvalue().rstrip("\r\n")])
+        writer.writerow([_random_cell(chance) for _ in range(width)])
+    return chance.choice(["", "\ufeff"]) + chance.choice(
+        [out.getvalue(), out.getvalue().rstrip("\r\n")]
+    )
 
 
 def test_splitting_csv_agrees_with_the_standard_library(spark, data_dir):
     chance = random.Random(2)
-    stored = [body for (body,) in rows(load_table(spark, data_dir, "order_csv_files").select("body"))]
+    stored = [
+        body for (body,) in rows(load_table(spark, data_dir, "order_csv_files").select("body"))
+    ]
     long_cell = 'product\n"' + 'say ""hi"",\n' * 5000 + '"'
-    bodies = [*stored, "", "﻿", long_cell, *(_random_csv(chance) for _ in range(500))]
+    bodies = [*stored, "", "\ufeff", long_cell, *(_random_csv(chance) for _ in range(500))]
     files = frame(spark, "file_id long, body string", enumerate(bodies))
     records = split_csv_files(files, ORDER_COLUMNS).where("is_record")
     expected = Counter((n, *cells) for n, body in enumerate(bodies) for cells in order_cells(body))
@@ -98,7 +138,7 @@ def test_splitting_csv_agrees_with_the_standard_library(spark, data_dir):
 
 def test_only_one_standard_json_object_is_a_record(spark):
     kinds = {
-        "record": ["{}", '　{"a": 1}\r', '{"a":{"b":1,"b":2}}', '{"fault":1,"value":2}'],
+        "record": ["{}", '\u3000{"a": 1}\r', '{"a":{"b":1,"b":2}}', '{"fault":1,"value":2}'],
         "blank": ["", " \t", None],
         "not_an_object": ["42", "null", '"{}"', '""', "true", '[{"a":1}]', "[]"],
         "malformed_json": [
@@ -133,7 +173,7 @@ def test_json_fields_are_read_as_text(spark):
 
 @pytest.mark.parametrize("line", ['{"a":', "[1]"])
 def test_json_lines_stop_on_a_bad_line_unless_asked_to_skip(spark, tmp_path, line):
-    path = write(tmp_path / "log.jsonl", f'﻿{{"a":1}}\r\n\n{line}\n{{"a":\r2}}')
+    path = write(tmp_path / "log.jsonl", f'\ufeff{{"a":1}}\r\n\n{line}\n{{"a":\r2}}')
     assert rows(scan_jsonl(spark, path, ["a"], skip_malformed=True)) == [("1",), ("2",)]
     with pytest.raises(Exception, match="no JSON object"):
         scan_jsonl(spark, path, ["a"]).collect()
@@ -156,7 +196,7 @@ def test_flattening_enters_objects_only(spark):
 def test_json_arrays_keep_exact_numbers(spark):
     body = """[
         {"price": 123456789012.123456, "quantity": 9007199254740993, "product": "a\\":1 \\u00e9"},
-        {"price": "3.50", "quantity": "2.0", "till": {"price": 9, "list": [1, 2]}, "date": 20240101},
+        {"price": "3.50", "quantity": "2.0", "till": {"price": 9, "n": [1, 2]}, "date": 20240101},
         {"price": 25e-1, "quantity" : -1E2, "Product": "x"},
         {"price": 0.1234567, "quantity": 1.00000000000000000001},
         {"price": true, "quantity": [1]}
@@ -171,8 +211,29 @@ def test_json_arrays_keep_exact_numbers(spark):
     ]
 
 
+def test_numbers_short_enough_for_a_double_keep_their_digits(spark):
+    chance = random.Random(8)
+    prices = [
+        Decimal(chance.randrange(10 ** chance.randint(1, 14))).scaleb(-chance.randint(2, 6))
+        for _ in range(20000)
+    ]
+    body = "[" + ",".join(f'{{"price":{price:f}}}' for price in prices) + "]"
+    records = split_json_arrays(frame(spark, "body string", [(body,)]), SALES)
+    assert rows(records.select("price")) == list(zip(prices))
+
+
 def test_a_json_file_counts_whole_or_not_at_all(spark):
-    broken = ['[{"price":1},{', "[{}]]", "[{}][{}]", "{}", "[{},1]", "[{},null]", "[[{}]]", "null", ""]
+    broken = [
+        '[{"price":1},{',
+        "[{}]]",
+        "[{}][{}]",
+        "{}",
+        "[{},1]",
+        "[{},null]",
+        "[[{}]]",
+        "null",
+        "",
+    ]
     broken += ['[{"price":01}]', '[{"price":1.}]', "[{1:2}]", '[{"price":+1}]', '[{"price":1 2}]']
     files = frame(spark, "name string, body string", [(b, b) for b in [*broken, " [ ] ", "[{}]"]])
     outcome = bag(split_json_arrays(files, SALES).select("name", "is_malformed"))

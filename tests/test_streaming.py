@@ -59,7 +59,9 @@ def test_order_batches_and_stops_do_not_change_the_result(spark, tmp_path, data_
     inbox = Inbox(spark, tmp_path, TABLES[streamed])
 
     def restarted():
-        return kind(spark, f"{tmp_path}/job", *([load_table(spark, data_dir, fixed)] if fixed else []))
+        return kind(
+            spark, f"{tmp_path}/job", *([load_table(spark, data_dir, fixed)] if fixed else [])
+        )
 
     restarted().catch_up(inbox.deliver(parts[0]))
     stream = inbox.deliver(parts[1])
@@ -81,20 +83,29 @@ def test_a_late_error_joins_two_bursts(spark, tmp_path):
         return datetime(2030, 1, 1, tzinfo=UTC) + timedelta(seconds=seconds)
 
     def errors(*seconds: float) -> pa.Table:
-        return arrow_table(API_LOGS, [(0, at(s).isoformat(), "/a", "GET", "503", "") for s in seconds])
+        return arrow_table(
+            API_LOGS, [(0, at(s).isoformat(), "/a", "GET", "503", "") for s in seconds]
+        )
 
     inbox, job = Inbox(spark, tmp_path, API_LOGS), logs.ErrorBursts(spark, f"{tmp_path}/job")
     bursts = job.catch_up(inbox.deliver(errors(0, 0, 300, 900, 1200, 1500, 1800.000001)))
-    assert rows(bursts, "first_error_at") == [("/a", at(0), at(300), 3), ("/a", at(900), at(1500), 3)]
+    assert rows(bursts, "first_error_at") == [
+        ("/a", at(0), at(300), 3),
+        ("/a", at(900), at(1500), 3),
+    ]
     assert rows(job.catch_up(inbox.deliver(errors(600)))) == [("/a", at(0), at(1500), 7)]
 
 
 def test_a_corrected_order_leaves_its_old_day(spark, tmp_path):
     def version(feed_seq: int, day: str, amount: int) -> pa.Table:
-        return arrow_table(ORDER_FEED, [(feed_seq, "S1", day, "K1", "Home", "card", "Nord", amount)])
+        return arrow_table(
+            ORDER_FEED, [(feed_seq, "S1", day, "K1", "Home", "card", "Nord", amount)]
+        )
 
     orders = frame(spark, SALES_ORDERS, [("S1", "2030-01-01", "K1", "Home", "card", "Nord", 600)])
-    inbox, job = Inbox(spark, tmp_path, ORDER_FEED), sales.OrderUpserts(spark, f"{tmp_path}/j", orders)
+    inbox, job = Inbox(spark, tmp_path, ORDER_FEED), sales.OrderUpserts(
+        spark, f"{tmp_path}/j", orders
+    )
     job.catch_up(inbox.deliver(version(2, "2030-01-03", 40)))
     days = job.catch_up(inbox.deliver(version(1, "2030-01-02", 500)))
     assert [(str(day), *figures) for day, *figures in rows(days)] == [("2030-01-03", 1, 40.0, 0)]
