@@ -1,4 +1,4 @@
-"""Jobs on the order lines as a whole: an ordered export, and the keys that dominate them."""
+"""Jobs on the order lines as a whole: an ordered export, repeated lines and dominant keys."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import line_total
+from tallymill.operators.aggregates import with_values
 from tallymill.operators.ranking import ascending, with_position
 from tallymill.sinks.datasets import sink_dataset
 
@@ -21,6 +22,18 @@ def export_sorted(lines: DataFrame, path: str) -> DataFrame:
     return sink_dataset(numbered.withColumn("line_total", line_total().cast("double")), path)
 
 
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """Lines of an order that occur several times alike, and the sales that the copies add.
+
+    The reports count every copy. Lines without an order id are not listed, as two different
+    orders may well look alike.
+    """
+    identified = with_values(lines, "order_id")
+    counted = identified.groupBy(lines.columns).agg(F.count("*").alias("copies"))
+    surplus = F.coalesce(line_total() * F.expr("copies - 1"), F.lit(0)).cast("double")
+    return counted.where("copies > 1").withColumn("overstated_sales", surplus)
+
+
 def dominant_keys(
     lines: DataFrame, columns: Sequence[str] = ("customer_id", "product"), share: float = 0.005
 ) -> DataFrame:

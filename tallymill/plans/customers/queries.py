@@ -98,3 +98,8 @@ def order_lines_sorted_export(
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and products that each hold at least half a percent of the order lines."""
     return order_lines.dominant_keys(_lines(spark, data_dir))
+
+
+def repeated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines that were probably delivered twice, and how much they inflate sales."""
+    return order_lines.repeated_lines(_lines(spark, data_dir))

@@ -150,3 +150,8 @@ SELECT column_name, key_value, count(*) AS line_count,
 FROM (UNPIVOT order_lines ON customer_id, product INTO NAME column_name VALUE key_value)
 GROUP BY column_name, key_value HAVING 200 * count(*) >= (SELECT count(*) FROM order_lines)
 """
+
+REPEATED_ORDER_LINES = f"""
+SELECT *, count(*) AS copies, coalesce(sum({_AMOUNT}) - max({_AMOUNT}), 0)::DOUBLE overstated_sales
+FROM order_lines WHERE order_id IS NOT NULL GROUP BY ALL HAVING copies > 1
+"""

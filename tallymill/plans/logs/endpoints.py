@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from tallymill.functions.times import utc_day
 from tallymill.operators.aggregates import sums_of
 from tallymill.operators.joins import join_inner
-from tallymill.operators.quantiles import exact_median, iqr_bounds, is_outlier, quantile, rank_values
+from tallymill.operators.quantiles import (
+    exact_median,
+    iqr_bounds,
+    is_outlier,
+    quantile,
+    rank_values,
+)
 from tallymill.plans.logs.latency import SKETCH_ACCURACY
 from tallymill.plans.logs.requests import IS_CLIENT_ERROR, IS_SERVER_ERROR
 from tallymill.workspace import stage_table

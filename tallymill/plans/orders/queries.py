@@ -31,6 +31,12 @@ def order_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.violations(load_table(spark, data_dir, "sales_order_feed"))
 
 
+def order_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of an order in the feed, with the columns and the amount that it changed."""
+    incoming = load_table(spark, data_dir, "sales_order_feed")
+    return feed.version_history(_orders(spark, data_dir), incoming)
+
+
 def order_table_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of the order jobs in DuckDB SQL, over views named like the tables."""
 
 from tallymill.functions.sql import money
+from tallymill.schemas import SALES_ORDERS
 
 
 def _ranked_section(section: str, column: str) -> str:
@@ -62,6 +63,21 @@ SELECT feed_seq, 'order_amount', 'out_of_range', order_id
 FROM sales_order_feed WHERE abs(order_amount) >= 100000000
 """
 
+_CHANGED = ", ".join(f"if({c} <> lag({c}) OVER history, '{c}', NULL)" for c in SALES_ORDERS.names)
+
+ORDER_CHANGE_HISTORY = f"""
+WITH versions AS (
+    SELECT * FROM sales_order_feed WHERE COLUMNS(*) IS NOT NULL AND abs(order_amount) < 100000000
+    UNION SELECT NULL, * FROM sales_orders
+)
+SELECT feed_seq, order_id, count(feed_seq) OVER history AS version,
+    if(row_number() OVER history = 1, NULL, concat_ws(',', {_CHANGED})) AS changed_columns,
+    (order_amount - lag(order_amount, 1, 0) OVER history)::DOUBLE AS amount_change,
+    lead(feed_seq) OVER history IS NULL AS is_current
+FROM versions WINDOW history AS (PARTITION BY order_id ORDER BY feed_seq NULLS FIRST)
+QUALIFY feed_seq IS NOT NULL
+"""
+
 PAYMENT_MIX_GROWTH = """
 WITH totals AS (
     SELECT date_trunc('month', order_date) AS start, region, payment_method,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill import storage
 from tallymill.functions.times import format_month, parse_day
@@ -32,6 +33,33 @@ def convert_sales_json(
         )
 
 
+def export_inventory(files: DataFrame) -> DataFrame:
+    """Per JSON file: whether it is ``complete``, ``empty`` or ``malformed``, and what it covers.
+
+    When a day of the JSON copy is wrong, this tells which files to ask for again.
+    """
+    records = split_json_arrays(files.select("file_id", "body"), StructType([SALES["date"]]))
+    contents = (
+        records.withColumn("day", parse_day(F.col("date")))
+        .groupBy("file_id")
+        .agg(
+            F.expr("bool_or(is_malformed) AS is_malformed"),
+            F.expr("count_if(NOT is_malformed) AS record_count"),
+            F.expr("min(day) AS first_day"),
+            F.expr("max(day) AS last_day"),
+        )
+    )
+    return files.join(contents, "file_id", "left").selectExpr(
+        "file_id",
+        "file_name",
+        "CASE is_malformed WHEN true THEN 'malformed' WHEN false THEN 'complete' ELSE 'empty' END"
+        " AS state",
+        "coalesce(record_count, 0) AS record_count",
+        "first_day",
+        "last_day",
+    )
+
+
 def store_by_month(lines: DataFrame, table_path: str) -> DataFrame:
     """Store sales with a folder per month, and ``undated`` for lines without a valid day."""
     return sink_partitioned(_with_month(lines), table_path, "month")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.columns import flatten_records
-from tallymill.plans.sales import analysis, exports, kpis, reconciliation
+from tallymill.plans.sales import analysis, exports, kpis, quality, reconciliation
 from tallymill.plans.sales.report import build_sales_report, publish_sales_report
 from tallymill.schemas import SALES
 from tallymill.sources.json_arrays import parse_json_arrays
@@ -93,3 +93,18 @@ def monthly_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices outside the interquartile fences of their own product."""
     return analysis.price_outliers(_sales(spark, data_dir))
+
+
+def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings that split a product's sales, each with the name that is usually written."""
+    return quality.name_variants(_sales(spark, data_dir))
+
+
+def sales_suspect_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with no lines, or with half or twice as many as is usual for that weekday."""
+    return quality.suspect_days(_sales(spark, data_dir))
+
+
+def sales_json_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state, record count and range of days of every JSON export."""
+    return exports.export_inventory(spread(load_table(spark, data_dir, "sales_json_files")))

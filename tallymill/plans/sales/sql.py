@@ -1,6 +1,6 @@
 """The results of the sales jobs in DuckDB SQL, over views named like the tables."""
 
-from tallymill.functions.sql import day, money, number
+from tallymill.functions.sql import SPACE, day, money, number, trimmed
 
 _SALES = "coalesce(sum(quantity * price::DECIMAL(38, 6)), 0)"
 _QUANTITY = "coalesce(sum(quantity), 0)::BIGINT"
@@ -196,3 +196,37 @@ SELECT product, price, count(*) AS line_count,
     low / 8000000 AS lower_bound, high / 8000000 AS upper_bound
 FROM prices JOIN bounds USING (product) WHERE units NOT BETWEEN low AND high GROUP BY ALL
 """
+
+PRODUCT_NAME_VARIANTS = f"""
+WITH products AS (
+    SELECT product, count(*) AS line_count, {_SALES}::DOUBLE AS sales,
+        nfc_normalize(lower(regexp_replace({trimmed("product")}, '{SPACE}+', ' ', 'g'))) AS key
+    FROM sales_records WHERE key <> '' GROUP BY product
+)
+SELECT product, first(product) OVER (PARTITION BY key ORDER BY line_count DESC, product) usual_name,
+    line_count, sales
+FROM products QUALIFY product <> usual_name
+"""
+
+SALES_SUSPECT_DAYS = f"""
+WITH lines AS (SELECT {day("date")} AS sold FROM sales_records), calendar AS (
+    SELECT unnest(generate_series(min(sold), max(sold), INTERVAL 1 DAY))::DATE AS day FROM lines
+), days AS (
+    SELECT day, count(sold) AS line_count FROM calendar LEFT JOIN lines ON sold = day GROUP BY day
+), compared AS (
+    SELECT own.day, own.line_count, median(near.line_count) AS usual_lines
+    FROM days own JOIN days near ON abs(own.day - near.day) IN (0, 7, 14, 21, 28) GROUP BY ALL
+)
+SELECT *, if(line_count = 0, 'missing', if(line_count < usual_lines, 'thin', 'swollen')) AS finding
+FROM compared WHERE line_count <= usual_lines / 2 OR line_count >= usual_lines * 2
+"""
+
+SALES_JSON_INVENTORY = f"""
+SELECT file_id, file_name,
+    CASE WHEN count(present) > 0 THEN 'complete'
+        WHEN regexp_full_match(any_value(body), '\\s*\\[\\s*\\]\\s*') THEN 'empty'
+        ELSE 'malformed' END AS state,
+    count(present) AS record_count, min({day("date")}) AS first_day, max({day("date")}) AS last_day
+FROM sales_json_files LEFT JOIN (SELECT *, true AS present FROM ({JSON_SALES})) USING (file_id)
+GROUP BY file_id, file_name
+"""

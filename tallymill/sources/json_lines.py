@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.text import trimmed
 from tallymill.operators.columns import keep_computed, quoted, with_computed
-from tallymill.sources.strict_json import is_object_member, text_members, with_any_value, with_object
+from tallymill.sources.strict_json import (
+    is_object_member,
+    text_members,
+    with_any_value,
+    with_object,
+)
 
 
 def classify_json_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
