@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from tallymill.catalog import QUERIES
@@ -142,3 +143,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         _COMMANDS[command](SparkSession.getActiveSession() or build_session(), **arguments)
     except (DataError, FileExistsError) as error:
         raise SystemExit(f"{command} stopped: {error}") from error
+    except PySparkException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "USER_RAISED_EXCEPTION"):
+            raise
+        raise SystemExit(f"{command} stopped: {error}") from error

@@ -1,8 +1,9 @@
 """Hours in which an endpoint behaved unlike itself, though no single request need break a rule.
 
 Each route's usual traffic, error rate and latency are learned by hour of the day and by weekday.
-An hour is scored by how many standard deviations it lies from those. The windows see one row per
-hour, however many requests a route has.
+An hour is scored by how many standard deviations it lies from those. As one outage would make
+the same hour look quiet on all other days, the usual is learned again without the worst hours.
+The windows see one row per hour, however many requests a route has.
 """
 
 from pyspark.sql import DataFrame
@@ -16,34 +17,36 @@ from tallymill.workspace import materialize, materialize_and_measure
 # Even a busy route's level wanders by about this share from hour to hour.
 _WANDER = 0.15
 
+_SIGNALS = {
+    "errors": "errors",
+    "slow": "latency",
+    "fast": "-latency",
+    "traffic_surge": "traffic",
+    "traffic_drop": "-traffic",
+}
+
 _ROUTE = "OVER (PARTITION BY endpoint)"
 _SAME_HOUR = "OVER (PARTITION BY endpoint, pmod(hour, 24))"
 _SAME_WEEKDAY = "OVER (PARTITION BY endpoint, pmod(floor(hour / 24), 7))"
 
 
 def unusual_hours(requests: DataFrame, min_score: float = 3.0) -> DataFrame:
-    """The hours that score at least ``min_score``, most unusual first, with the ``signal`` why.
+    """The hours that score at least ``min_score``, most unusual first, with the ``signals`` why.
 
-    That is ``errors``, ``slow``, ``fast``, ``traffic_surge`` or ``traffic_drop``.
+    Those are any of ``errors``, ``slow`` or ``fast``, and ``traffic_surge`` or ``traffic_drop``.
     """
-    scored = _with_usual(_hourly(requests)).selectExpr(
-        "*",
-        f"{_count_score('request_count', 'usual_requests')} AS traffic",
-        f"{_count_score('server_errors', 'usual_errors')} AS errors",
-        "(try_divide(log_sum, timed) - usual_log)"
-        f" / sqrt(try_divide(log_variance, timed) + {_WANDER**2}) AS latency",
-        """greatest(
-            struct(errors AS score, 'errors' AS signal),
-            struct(abs(latency) AS score, if(latency > 0, 'slow', 'fast') AS signal),
-            struct(abs(traffic) AS score, 'traffic_' || if(traffic > 0, 'surge', 'drop') AS signal)
-        ) AS worst""",
-    )
-    above = keep_computed(scored, "worst").where(f"worst.score >= {min_score}")
+    hours = _hourly(requests)
+    first_look = _scored(hours.withColumn("is_normal", F.lit(True)))
+    is_normal = f"greatest(errors, latency, traffic) < {min_score} AS is_normal"
+    scored = _scored(materialize(first_look.selectExpr(*hours.columns, is_normal)))
+    signals = ", ".join(f"if({z} >= {min_score}, '{name}', NULL)" for name, z in _SIGNALS.items())
+    worst = scored.withColumn("score", F.expr(f"greatest({', '.join(_SIGNALS.values())})"))
+    above = keep_computed(worst, "score").where(f"score >= {min_score}")
     unusual = above.selectExpr(
         "endpoint",
         "timestamp_seconds(hour * 3600) AS hour_start",
-        "worst.signal",
-        "worst.score",
+        f"concat_ws(',', {signals}) AS signals",
+        "score",
         "request_count",
         "usual_requests",
         "server_errors",
@@ -84,9 +87,26 @@ def _hourly(requests: DataFrame) -> DataFrame:
     )
 
 
+def _scored(hours: DataFrame) -> DataFrame:
+    """Add how many standard deviations ``errors``, ``latency`` and ``traffic`` are above usual."""
+    return _with_usual(hours).selectExpr(
+        "*",
+        f"{_count_score('request_count', 'usual_requests')} AS traffic",
+        f"{_count_score('server_errors', 'usual_errors')} AS errors",
+        "(try_divide(log_sum, timed) - usual_log)"
+        f" / sqrt(try_divide(log_variance, timed) + {_WANDER**2}) AS latency",
+    )
+
+
 def _with_usual(hours: DataFrame) -> DataFrame:
+    """Add what the hours marked ``is_normal`` lead one to expect of each hour."""
+
+    def learned(total: str, window: str = _ROUTE) -> str:
+        return f"sum(if(is_normal, double({total}), 0)) {window}"
+
     def local_mean(total: str, count: str, mean: str, doubt: int, window: str) -> str:
-        return f"((sum({total}) {window} + {doubt} * {mean}) / (sum({count}) {window} + {doubt}))"
+        blended = f"{learned(total, window)} + {doubt} * {mean}"
+        return f"(({blended}) / ({learned(count, window)} + {doubt}))"
 
     def by_hour_and_weekday(*measure: str | int) -> list[str]:
         return [local_mean(*measure, window) for window in (_SAME_HOUR, _SAME_WEEKDAY)]
@@ -96,10 +116,10 @@ def _with_usual(hours: DataFrame) -> DataFrame:
     latency = " + ".join(by_hour_and_weekday("log_sum", "timed", "log_mean", 2))
     return hours.selectExpr(
         "*",
-        f"avg(request_count) {_ROUTE} AS rate",
-        f"(sum(server_errors) {_ROUTE} + 0.5) / (sum(request_count) {_ROUTE} + 1D) AS error_rate",
-        f"try_divide(sum(log_sum) {_ROUTE}, sum(timed) {_ROUTE}) AS log_mean",
-        f"try_divide(sum(log_squares) {_ROUTE}, sum(timed) {_ROUTE}) AS log_square_mean",
+        f"({learned('request_count')} + 1) / ({learned('1')} + 1) AS rate",
+        f"({learned('server_errors')} + 0.5) / ({learned('request_count')} + 1) AS error_rate",
+        f"try_divide({learned('log_sum')}, {learned('timed')}) AS log_mean",
+        f"try_divide({learned('log_squares')}, {learned('timed')}) AS log_square_mean",
     ).selectExpr(
         "*",
         "greatest(log_square_mean - log_mean * log_mean, 0) AS log_variance",

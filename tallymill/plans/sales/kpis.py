@@ -108,7 +108,10 @@ def run_kpi_report(
     templates: Mapping[str, str] = ENGLISH_INSIGHTS,
     multiline: bool = True,
 ) -> DataFrame:
-    """Write ``report.json`` and the chart series into a folder; return the headline figures."""
+    """Turn a sales CSV into headline figures, three insights and the data for three charts.
+
+    The folder gets ``report.json`` and ``chart_series``. The headline figures are returned.
+    """
     report = build_sales_report(scan_csv(spark, sales_csv, SALES, multiline=multiline))
     kpis = materialize(sales_kpis(report))
     sink_partitioned(chart_series(report), f"{output_dir}/{_CHART_FOLDER}", "chart")

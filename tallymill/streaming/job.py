@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 
 class StreamingJob(ABC):
@@ -18,26 +18,17 @@ class StreamingJob(ABC):
         """The stored result as it is now."""
 
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The writer that keeps the result current."""
+    def take_in(self, rows: DataFrame, batch: int) -> None:
+        """Update the tables with a micro-batch. Doing so again for it must change nothing."""
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
-        writer = self.writer(stream).option("checkpointLocation", f"{self.path}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = stream.writeStream.foreachBatch(self.take_in)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.path}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that has arrived since the last run, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
-
-
-class BatchwiseJob(StreamingJob):
-    """A job that takes in one micro-batch at a time."""
-
-    @abstractmethod
-    def take_in(self, rows: DataFrame, batch: int) -> None:
-        """Update the tables. Doing so again for the same batch must change nothing."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.take_in)

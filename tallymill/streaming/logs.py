@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallymill import storage
 from tallymill.functions.numbers import truncate_int
 from tallymill.functions.times import utc_day, utc_hour
 from tallymill.operators.aggregates import sums_of
-from tallymill.operators.columns import empty_frame, keep_computed
+from tallymill.operators.columns import keep_computed
 from tallymill.operators.joins import Lookup
 from tallymill.operators.quantiles import iqr_bounds, rank_values
 from tallymill.plans.logs.requests import (
@@ -19,15 +17,14 @@ from tallymill.plans.logs.requests import (
     valid_requests,
 )
 from tallymill.schemas import API_LOGS, LOG_FIELDS
-from tallymill.session import session_settings
 from tallymill.sinks.batches import BatchTable, RollingTable
 from tallymill.sources.json_lines import parse_json_lines
 from tallymill.sources.tables import spread
-from tallymill.streaming.job import BatchwiseJob, StreamingJob
+from tallymill.streaming.job import StreamingJob
 from tallymill.workspace import cached, materialize
 
 
-class LogIngest(BatchwiseJob):
+class LogIngest(StreamingJob):
     """Parses JSON log lines into a table by day, and keeps unusable ones in ``quarantine``.
 
     Only the rules for single records apply: no median is filled in.
@@ -59,33 +56,40 @@ class LogIngest(BatchwiseJob):
 
 
 class LogDeduplication(StreamingJob):
-    """Stores the first delivery of each ``log_id``.
+    """Stores the first delivery of each ``log_id``, however long after it a repeat comes.
 
-    A repeat may come at any time, so the ids seen are kept for good: in RocksDB, on disk.
+    An index tells which batches hold ids of which block. As ids rise with time, an arriving batch
+    is then compared with only a few stored ones, and with only their id column.
     """
 
-    _STATE_ON_DISK = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        first_deliveries = stream.dropDuplicates(["log_id"])
-        return first_deliveries.writeStream.format("parquet").option("path", f"{self.path}/logs")
+    def __init__(self, spark: SparkSession, path: str, ids_per_block: int = 100_000):
+        super().__init__(spark, path)
+        self._block = f"log_id DIV {ids_per_block} AS block"
+        self._logs = BatchTable(spark, f"{path}/logs", API_LOGS)
+        self._index = RollingTable(
+            spark, f"{path}/index", "block long, stored_in long", DataFrame.unionByName
+        )
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        with session_settings(stream.sparkSession, self._STATE_ON_DISK):
-            return super().start(stream, **trigger)
+    def take_in(self, rows: DataFrame, batch: int) -> None:
+        blocks = rows.selectExpr(self._block).distinct()
+        related = self._index.read(before=batch).join(blocks, "block").select("stored_in")
+        stored = self._logs.read([number for (number,) in related.distinct().collect()])
+        self._logs.add(batch, _first_deliveries(rows, stored))
+        entries = self._logs.read([batch]).selectExpr(self._block, f"{batch}L AS stored_in")
+        self._index.apply(batch, entries.distinct())
 
     def result(self) -> DataFrame:
-        if not storage.find(self.spark, self.path, "logs"):
-            return empty_frame(self.spark, API_LOGS)
-        return self.spark.read.schema(API_LOGS).parquet(f"{self.path}/logs")
+        return self._logs.read()
+
+
+def _first_deliveries(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows whose id is not stored. Copies are dropped before anything is shuffled."""
+    # An anti join could be moved below the distinct by the optimizer; an outer join stays above.
+    known = stored.selectExpr("log_id", "true AS is_stored")
+    return rows.distinct().join(known, "log_id", "left").where("is_stored IS NULL")
 
 
-class EndpointHours(BatchwiseJob):
+class EndpointHours(StreamingJob):
     """Keeps traffic, server errors and latency per endpoint and UTC hour of the request.
 
     Latencies are summed as decimals, so that the mean does not depend on the order of arrival;
@@ -130,7 +134,7 @@ class EndpointHours(BatchwiseJob):
         )
 
 
-class LatencyAlerts(BatchwiseJob):
+class LatencyAlerts(StreamingJob):
     """Stores an alert for each log line that is slower than its endpoint's upper fence.
 
     The fences come from fixed ``baseline`` logs. An endpoint that is new takes the overall fence.
@@ -165,7 +169,7 @@ class LatencyAlerts(BatchwiseJob):
         return self._alerts.read()
 
 
-class ErrorBursts(BatchwiseJob):
+class ErrorBursts(StreamingJob):
     """Groups server errors into incidents: runs on one endpoint without a longer gap.
 
     Runs of any length are kept, as a late error may extend one or join two. For the endpoints in

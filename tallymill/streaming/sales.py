@@ -18,7 +18,7 @@ from tallymill.plans.orders.feed import OrderStore, is_acceptable
 from tallymill.plans.orders.report import HIGH_VALUE, is_high_value
 from tallymill.plans.repair.branch_files import OrderFileLoader
 from tallymill.sinks.batches import REWRITE_EVERY, BatchTable
-from tallymill.streaming.job import BatchwiseJob
+from tallymill.streaming.job import StreamingJob
 from tallymill.workspace import cached
 
 
@@ -28,7 +28,7 @@ def _added_up(keys: list[str], *figures: DataFrame) -> DataFrame:
     return stacked.groupBy(keys).agg(*sums_of(*(c for c in stacked.columns if c not in keys)))
 
 
-class DailySales(BatchwiseJob):
+class DailySales(StreamingJob):
     """Keeps lines, units and exact sales per date text and category."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -45,7 +45,7 @@ class DailySales(BatchwiseJob):
         return self._totals.read_last().withColumn("sales", F.col("sales").cast("double"))
 
 
-class SegmentSales(BatchwiseJob):
+class SegmentSales(StreamingJob):
     """Keeps sales, orders, buyers and orphans per segment of a fixed customer master.
 
     Orphan lines are added to ``orphans``. To count buyers exactly, each pair of segment and
@@ -90,7 +90,7 @@ class SegmentSales(BatchwiseJob):
         return figures.withColumn("total_sales", F.col("total_sales").cast("double"))
 
 
-class OrderUpserts(BatchwiseJob):
+class OrderUpserts(StreamingJob):
     """Merges the order feed into ``store``, and keeps the daily figures of its orders right.
 
     The figures are never recounted: a new version adds to its day, and the version it replaces is
@@ -134,7 +134,7 @@ class OrderUpserts(BatchwiseJob):
         return self._days.read_last().withColumn("sales", F.col("sales").cast("double"))
 
 
-class OrderFileIngest(BatchwiseJob):
+class OrderFileIngest(StreamingJob):
     """Runs the `OrderFileLoader` on a stream of whole files, so that none is ever read twice."""
 
     def __init__(self, spark: SparkSession, path: str):

@@ -17,9 +17,13 @@ def test_a_report_in_japanese(tmp_path):
     assert insight == "売上最大日は d1 で、日次売上は 6 です。"
 
 
-def test_faulty_data_ends_with_a_message(tmp_path):
-    with pytest.raises(SystemExit, match="sales-report stopped: .* lacks the columns"):
-        main(["sales-report", write(tmp_path / "sales.csv", "date\n"), f"{tmp_path}/report.json"])
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [("date\n", "lacks the columns"), ("date,product,category,quantity,price\n,,,two,", "two")],
+)
+def test_faulty_data_ends_with_a_message(tmp_path, text, complaint):
+    with pytest.raises(SystemExit, match=f"sales-report stopped: .* {complaint}"):
+        main(["sales-report", write(tmp_path / "sales.csv", text), f"{tmp_path}/report.json"])
 
 
 def test_loading_and_reporting_on_a_database(tmp_path, database):

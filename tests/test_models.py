@@ -165,17 +165,20 @@ def test_fewer_are_recommended_only_where_fewer_exist(spark, either_path):
 def test_planted_incidents_are_the_most_unusual_hours(spark):
     chance, start = random.Random(4), datetime(2030, 1, 7, tzinfo=UTC)
     planted = {108: "errors", 205: "slow", 302: "traffic_drop", 410: "traffic_surge"}
+    planted[500] = outage = "errors,traffic_surge"
     logs = []
     for hour in range(24 * 28):
         incident, is_night = planted.get(hour), hour % 24 < 6
-        volume = {"traffic_drop": 0, "traffic_surge": 60}.get(incident, 5 if is_night else 60)
+        volumes = {"traffic_drop": 0, "traffic_surge": 60, outage: 9000}
+        volume = volumes.get(incident, 5 if is_night else 60)
+        error_rate = 0.5 if incident in ("errors", outage) else 0.01
         # Nights are always slow, so that latency is unusual only by day.
         usual_ms = 300 if is_night or incident == "slow" else 50
         for _ in range(volume):
-            status = "500" if chance.random() < (0.5 if incident == "errors" else 0.01) else "200"
+            status = "500" if chance.random() < error_rate else "200"
             time, latency = start + timedelta(hours=hour), usual_ms * chance.lognormvariate(0, 0.3)
             logs.append((0, time.isoformat(), f"/parcel/{len(logs)}", "GET", status, str(latency)))
     ranked = unusual_hours(valid_requests(frame(spark, API_LOGS, logs)))
-    assert set(rows(ranked.select("endpoint", "hour_start", "signal"))) == {
+    assert set(rows(ranked.select("endpoint", "hour_start", "signals"))) == {
         ("/parcel/:id", start + timedelta(hours=hour), signal) for hour, signal in planted.items()
     }

@@ -35,7 +35,7 @@ class Inbox:
 # Each job with its stream, its fixed table, the tables it writes per batch, and its result.
 JOBS = [
     (logs.LogIngest, "api_log_lines", None, 2, sql.STREAM_API_LOG_INGEST),
-    (logs.LogDeduplication, "api_logs", None, 0, sql.STREAM_LOG_DEDUP),
+    (logs.LogDeduplication, "api_logs", None, 2, sql.STREAM_LOG_DEDUP),
     (logs.EndpointHours, "api_logs", None, 1, sql.STREAM_ENDPOINT_WINDOWS),
     (logs.LatencyAlerts, "api_log_lines", "api_logs", 1, sql.STREAM_LATENCY_ALERTS),
     (logs.ErrorBursts, "api_logs", None, 2, sql.STREAM_ERROR_BURSTS),
