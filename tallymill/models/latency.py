@@ -16,9 +16,8 @@ from tallymill.workspace import materialize, materialize_and_measure
 # What each effect depends on, and the number of requests at which it counts by half.
 _EFFECTS = (
     (("route",), 1),
-    (("verb", "hour_of_day"), 5),
-    (("is_server_error",), 5),
-    (("route", "verb", "week"), 10),
+    (("verb", "hour_of_day", "is_server_error"), 5),
+    (("route", "week"), 10),
     (("route", "hour"), 5),
 )
 _FEATURES = sorted({feature for features, _ in _EFFECTS for feature in features})
@@ -38,9 +37,10 @@ class LatencyModel:
         self._effects: list[Lookup] = []
         cells = cells.withColumn("_fit", self._base)
         for features, doubt in _EFFECTS:
+            if self._effects:
+                cells = materialize(_with_effect(cells, self._effects[-1]))
             effect = F.expr(f"sum(n * (observed - _fit)) / (sum(n) + {doubt}) AS _effect")
             self._effects.append(Lookup(cells.groupBy(*features).agg(effect), features))
-            cells = _with_effect(cells, self._effects[-1])
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Add ``predicted_ms`` to `valid_requests`. It is null only if there was no training."""
@@ -58,7 +58,9 @@ def predict_unknown_latencies(logs: DataFrame, hold_out_every: int = 5) -> DataF
         "CASE WHEN (response_time_ms >= 0) IS NOT TRUE THEN 'missing'"
         f" WHEN log_id % {hold_out_every} = 0 THEN 'held_out' ELSE 'train' END"
     )
-    requests = materialize(valid_requests(logs.distinct()).selectExpr("*", f"{row_kind} row_kind"))
+    needed = ("log_id", "logged_at", "endpoint", "method", "status", "response_time_ms")
+    once_each = valid_requests(logs.distinct())
+    requests = materialize(once_each.selectExpr(*needed, f"{row_kind} AS row_kind"))
     model = LatencyModel(requests.where("row_kind = 'train'"))
     return model.predict(requests.where("row_kind <> 'train'")).selectExpr(
         "log_id",

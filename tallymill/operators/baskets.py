@@ -34,7 +34,7 @@ def frequent_pairs(
     in_small = materialize(_count_by_expanding(is_large.join(items, "left_anti")))
     large_items = materialize(is_large.join(items, "inner"))
     candidates = in_small.select(_PAIR).union(_candidates(large_items, min_baskets, small_basket))
-    in_large = _count_by_lookup(candidates.distinct(), large_items)
+    in_large = _count_by_lookup(materialize(candidates.distinct()), large_items)
     totals = in_small.union(in_large).groupBy(_PAIR).agg(F.sum("baskets").alias("baskets"))
     return totals.where(f"baskets >= {min_baskets}")
 

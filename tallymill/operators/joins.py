@@ -24,7 +24,8 @@ class Lookup:
 
     It is broadcast if its measured size is within the session's broadcast threshold. Otherwise
     the join shuffles, and the rows of the most frequent keys are dealt out over many tasks, each
-    of which gets a copy of the table's rows for those keys.
+    of which gets a copy of the table's rows for those keys. Finding them takes a pass over the key
+    columns, so materialize rows that are costly to compute.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):

@@ -19,7 +19,7 @@ def product_pairs(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     order_count = items.agg(F.count_distinct("basket")).scalar()
     popular = Lookup(items.groupBy("item").count().where(f"count >= {min_orders}"), ["item"])
 
-    pairs = frequent_pairs(popular.join(items, "left_semi"), min_orders)
+    pairs = materialize(frequent_pairs(materialize(popular.join(items, "left_semi")), min_orders))
     for side in "ab":
         pairs = popular.join(pairs.withColumnRenamed(f"item_{side}", "item")).withColumnsRenamed(
             {"item": f"product_{side}", "count": f"orders_{side}"}

@@ -3,6 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallymill.errors import DataError
@@ -33,8 +34,12 @@ def stream_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read the Parquet files that arrive in a folder as a stream, in batches of bounded size."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return _file_stream(spark, files_per_batch).schema(schema).parquet(path)
+
+
+def _file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    # By default Spark ignores an arriving file that is dated a week before the newest one.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -69,8 +74,7 @@ def scan_whole_files(spark: SparkSession, path: str, *, with_empty: bool = True)
 def stream_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty files that arrive in a folder, as a stream like `scan_whole_files`."""
     schema = "path string, modificationTime timestamp, length long, content binary"
-    reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
-    return _as_text(reader.load(path, "binaryFile", schema))
+    return _as_text(_file_stream(spark).load(path, "binaryFile", schema))
 
 
 def _as_text(files: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The models, judged on rows that they did not learn from, against the obvious simple guess."""
+"""The models, measured on rows that they did not learn from, against the obvious simple guess."""
 
 import random
 from collections import Counter, defaultdict

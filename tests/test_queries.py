@@ -8,8 +8,9 @@ from tallymill.catalog import QUERIES
 from tallymill.errors import DataError
 from tests.compare import assert_matches_sql
 from tests.odd_tables import odd_rows, write_tables
+from tests.plans import hazards_in, physical_plan, recorded_plans
 
-# SQL cannot state these results. Their own tests judge them; here they only have to run.
+# SQL cannot state these results. They have tests of their own; here they only have to run.
 CHECKED_ELSEWHERE = {
     "approx_latency_fences",
     "approx_latency_quantiles",
@@ -28,7 +29,9 @@ each_query = pytest.mark.parametrize("name", QUERIES)
 
 
 def _check(spark, name: str, data_dir: str) -> None:
-    result = QUERIES[name](spark, data_dir)
+    with recorded_plans() as plans:
+        result = QUERIES[name](spark, data_dir)
+    assert not hazards_in([*plans, physical_plan(result)])
     if name in CHECKED_ELSEWHERE:
         result.toArrow()
     else:
@@ -63,3 +66,24 @@ def test_on_empty_tables(spark, empty_dir, name):
             _check(spark, name, empty_dir)
     else:
         _check(spark, name, empty_dir)
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT * FROM range(3) a, range(3) b",
+        "SELECT sum(id) OVER () FROM range(3)",
+        "SELECT rank() OVER (ORDER BY id) FROM range(3)",
+        "SELECT * FROM range(3) WHERE from_json(string(id), 'a int').a > 0",
+    ],
+)
+def test_hazards_are_recognised(spark, statement):
+    assert hazards_in([physical_plan(spark.sql(statement))])
+
+
+def test_filters_and_projections_reach_the_scan(spark, data_dir):
+    with recorded_plans() as plans:
+        QUERIES["high_value_orders"](spark, data_dir)
+        QUERIES["latency_exact_quantiles"](spark, data_dir)
+    assert "GreaterThanOrEqual(order_amount,500.00)" in plans[0]
+    assert "ReadSchema: struct<timestamp:string,response_time_ms:string>" in plans[1]

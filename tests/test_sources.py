@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import random
 from collections import Counter
 from decimal import Decimal
@@ -153,6 +154,53 @@ def test_only_one_standard_json_object_is_a_record(spark):
     assert dict(rows(classified.select("line", "line_kind"))) == expected
 
 
+def _mutations(text: str, count: int) -> list[str]:
+    chance = random.Random(9)
+    pieces = ["", "", *'{}[]",:\\ 0-.e', "null", "{}", '"a":', "},{", "],[", "NaN", "'"]
+
+    def mutated(text: str) -> str:
+        start = chance.randrange(len(text) + 1)
+        end = chance.choice([start, start + 1, chance.randint(start, len(text))])
+        return text[:start] + chance.choice(pieces) + text[end:]
+
+    return sorted({mutated(chance.choice([text, mutated(text)])) for _ in range(count)})
+
+
+def _standard_json(text: str) -> object:
+    try:
+        return json.loads(text, parse_constant=int)
+    except ValueError as error:
+        return error
+
+
+def test_damaged_lines_are_told_apart_as_the_standard_library_does(spark):
+    def kind(line: str) -> str:
+        value = _standard_json(line)
+        if isinstance(value, ValueError):
+            return "malformed_json" if line.strip() else "blank"
+        return "record" if isinstance(value, dict) else "not_an_object"
+
+    lines = _mutations('{"a":-1.5e3,"b":{"a":["x\\n",{"c":null}]},"d":"y"}', 20000)
+    classified = classify_json_lines(frame(spark, "line string", zip(lines)), ["a", "d"])
+    assert dict(
+        rows(classified.select("line", "line_kind"))
+    ) == {line: kind(line) for line in lines}
+
+
+def test_damaged_arrays_are_told_apart_as_the_standard_library_does(spark):
+    def outcome(body: str) -> list[tuple[str, bool]]:
+        value = _standard_json(body)
+        is_sound = isinstance(value, list) and all(isinstance(item, dict) for item in value)
+        return [(body, False)] * len(value) if is_sound else [(body, True)]
+
+    bodies = _mutations(
+        '[{"price":-1.5e1,"till":[{"n":2}]},{"product":"a\\":1","quantity":10}]', 20000
+    )
+    files = frame(spark, "name string, body string", zip(bodies, bodies))
+    found = bag(split_json_arrays(files, SALES).select("name", "is_malformed"))
+    assert found == Counter(row for body in bodies for row in outcome(body))
+
+
 def test_json_fields_are_read_as_text(spark):
     expected = {
         '{"a":200}': "200",

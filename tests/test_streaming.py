@@ -1,5 +1,7 @@
 """The streaming jobs, fed out of order, in several runs, and stopped in the middle of a batch."""
 
+import os
+import time
 from datetime import UTC, datetime, timedelta
 
 import numpy as np
@@ -28,7 +30,11 @@ class Inbox:
 
     def deliver(self, *files: pa.Table) -> DataFrame:
         for file in files:
-            pq.write_table(file, self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
+            number = len(list(self._folder.iterdir()))
+            path = self._folder / f"{number}.parquet"
+            pq.write_table(file, path)
+            # Each file is dated a month before the last, as a late copy of an old one would be.
+            os.utime(path, (0, time.time() - number * 30 * 86400))
         return stream_files(self._spark, str(self._folder), self._schema, files_per_batch=1)
 
 
