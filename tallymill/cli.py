@@ -25,7 +25,9 @@ from tallymill.session import build_session
 from tallymill.sinks.datasets import sink_dataset
 from tallymill.sources.database import Database
 from tallymill.sources.json_arrays import scan_json_array
+from tallymill.sources.json_lines import stream_lines
 from tallymill.sources.tables import stream_whole_files
+from tallymill.streaming.logs import LogIngest
 from tallymill.streaming.sales import OrderFileIngest
 
 # The login comes from the environment, so that it shows in no process list or shell history.
@@ -55,6 +57,11 @@ def _load_order_files(spark: SparkSession, inbox: str, output_dir: str) -> None:
     OrderFileIngest(spark, output_dir).catch_up(stream_whole_files(spark, inbox))
 
 
+def _ingest_logs(spark: SparkSession, inbox: str, output_dir: str) -> None:
+    """Add the JSON Lines logs that have arrived since the last run to a table by day."""
+    LogIngest(spark, output_dir).catch_up(stream_lines(spark, inbox))
+
+
 def _query(
     spark: SparkSession,
     name: str,
@@ -85,6 +92,7 @@ _COMMANDS: dict[str, Callable] = {
     "order-report": run_order_report,
     "reconcile": run_reconciliation,
     "clean-logs": run_log_cleaning,
+    "ingest-logs": _ingest_logs,
     "repair-orders": run_orders_etl,
     "load-order-files": _load_order_files,
     "convert-json": convert_sales_json,

@@ -116,8 +116,10 @@ def join_lookup_last(
     return join_left(rows, latest_per_key(table, keys, sequence), keys)
 
 
-def attach_statistics(rows: DataFrame, statistics: DataFrame) -> DataFrame:
-    """Put the values of a one-row frame on every row, as constants and so without a join."""
+def attach_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Put its group's statistics on every row. Those of a whole table become constants."""
+    if by:
+        return join_left(rows, statistics, by)
     values = statistics.first()
     return rows.withColumns(
         {f.name: F.lit(values[f.name]).cast(f.dataType) for f in statistics.schema}

@@ -15,7 +15,7 @@ from tallymill.functions.numbers import truncate_int
 from tallymill.functions.times import format_time
 from tallymill.operators.aggregates import sums_of
 from tallymill.operators.columns import union_all
-from tallymill.operators.joins import attach_statistics, join_inner
+from tallymill.operators.joins import attach_statistics
 from tallymill.operators.quantiles import (
     FENCE_FACTOR,
     is_outlier,
@@ -57,8 +57,7 @@ def log_quality(
         quantile_after_median_fill(0.25).alias("q1"),
         quantile_after_median_fill(0.75).alias("q3"),
     )
-    fences = with_fences(quartiles, factor)
-    fenced = join_inner(latencies, fences, by) if by else attach_statistics(latencies, fences)
+    fenced = attach_statistics(latencies, with_fences(quartiles, factor), by)
     latency = F.coalesce("value", "median_ms")
     counts = {
         "total_records": F.col("frequency"),

@@ -5,14 +5,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import utc_day
 from tallymill.operators.aggregates import sums_of
-from tallymill.operators.joins import join_inner
-from tallymill.operators.quantiles import (
-    exact_median,
-    iqr_bounds,
-    is_outlier,
-    quantile,
-    rank_values,
-)
+from tallymill.operators.cleaning import flag_outliers
+from tallymill.operators.quantiles import exact_median, quantile, rank_values
 from tallymill.plans.logs.latency import SKETCH_ACCURACY
 from tallymill.plans.logs.requests import IS_CLIENT_ERROR, IS_SERVER_ERROR
 from tallymill.workspace import stage_table
@@ -54,8 +48,8 @@ def estimated_quantiles(requests: DataFrame) -> DataFrame:
 def own_outliers(timed: DataFrame) -> DataFrame:
     """The requests whose latency is outside the interquartile fences of their own endpoint."""
     latencies = stage_table(timed.select("log_id", "endpoint", "response_time_ms"))
-    fences = iqr_bounds(rank_values(latencies, "response_time_ms", ["endpoint"]), ["endpoint"])
-    return join_inner(latencies, fences, ["endpoint"]).where(is_outlier(F.col("response_time_ms")))
+    flagged = flag_outliers(latencies, "response_time_ms", by=["endpoint"])
+    return flagged.where("is_outlier").drop("is_outlier")
 
 
 def weekly_change(timed: DataFrame) -> DataFrame:

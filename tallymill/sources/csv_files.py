@@ -57,6 +57,9 @@ def _scan_cells(spark: SparkSession, path: str, header: StructType, multiline: b
     limit = _SPLITS_PER_TASK * size_setting(spark, "spark.sql.files.maxPartitionBytes")
     if not multiline or spark.read.load(path, "binaryFile").where(f"length > {limit}").isEmpty():
         reader = spark.read.options(header=True, multiLine=multiline, enforceSchema=False)
+        if multiline and spark.read.text(path, lineSep="\n").first().value.endswith("\r"):
+            # A line end that Spark detects by itself, it also rewrites inside quoted cells.
+            reader = reader.option("lineSep", "\r\n")
         return reader.csv(path, schema, **dialect)
 
     parsed = F.from_csv("record", F.lit(schema.toDDL()), dialect)

@@ -18,6 +18,7 @@ from tallymill.sources.strict_json import (
     with_any_value,
     with_object,
 )
+from tallymill.sources.tables import file_stream
 
 
 def classify_json_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -56,9 +57,9 @@ def parse_json_lines(
     return classify_json_lines(lines, fields).where(keep).drop("line", "line_kind")
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``file_name`` and ``line``. Large files are divided among tasks."""
-    lines = spark.read.text(path, lineSep="\n")
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text files that arrive in a folder, as a stream of ``file_name`` and ``line``."""
+    lines = file_stream(spark).text(path, lineSep="\n")
     return lines.selectExpr("_metadata.file_path AS file_name", "value AS line")
 
 
@@ -66,7 +67,7 @@ def scan_jsonl(
     spark: SparkSession, path: str, fields: Sequence[str], *, skip_malformed: bool = False
 ) -> DataFrame:
     """Read JSON Lines files as one text column per field; see `parse_json_lines`."""
-    lines = scan_lines(spark, path).select("line")
+    lines = spark.read.text(path, lineSep="\n").toDF("line")
     return parse_json_lines(lines, fields, skip_malformed=skip_malformed)
 
 

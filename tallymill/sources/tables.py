@@ -34,10 +34,11 @@ def stream_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read the Parquet files that arrive in a folder as a stream, in batches of bounded size."""
-    return _file_stream(spark, files_per_batch).schema(schema).parquet(path)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
-def _file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A stream reader that takes in every arriving file, in batches of bounded size."""
     # By default Spark ignores an arriving file that is dated a week before the newest one.
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
@@ -74,7 +75,7 @@ def scan_whole_files(spark: SparkSession, path: str, *, with_empty: bool = True)
 def stream_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty files that arrive in a folder, as a stream like `scan_whole_files`."""
     schema = "path string, modificationTime timestamp, length long, content binary"
-    return _as_text(_file_stream(spark).load(path, "binaryFile", schema))
+    return _as_text(file_stream(spark).load(path, "binaryFile", schema))
 
 
 def _as_text(files: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import truncate_int
 from tallymill.functions.times import utc_day, utc_hour
 from tallymill.operators.aggregates import sums_of
-from tallymill.operators.columns import keep_computed
+from tallymill.operators.columns import ensure_columns, keep_computed
 from tallymill.operators.joins import Lookup
 from tallymill.operators.quantiles import iqr_bounds, rank_values
 from tallymill.plans.logs.requests import (
@@ -16,7 +16,7 @@ from tallymill.plans.logs.requests import (
     timed_requests,
     valid_requests,
 )
-from tallymill.schemas import API_LOGS, LOG_FIELDS
+from tallymill.schemas import API_LOGS, LOG_FIELDS, LOG_LINES
 from tallymill.sinks.batches import BatchTable, RollingTable
 from tallymill.sources.json_lines import parse_json_lines
 from tallymill.sources.tables import spread
@@ -27,7 +27,8 @@ from tallymill.workspace import cached, materialize
 class LogIngest(StreamingJob):
     """Parses JSON log lines into a table by day, and keeps unusable ones in ``quarantine``.
 
-    Only the rules for single records apply: no median is filled in.
+    Only the rules for single records apply: no median is filled in. Lines from plain text files
+    have no ``line_id``, which then stays null.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -47,7 +48,8 @@ class LogIngest(StreamingJob):
             "status": truncate_int(F.col("status")),
             "line": F.expr("if(reason IS NULL, NULL, line)"),
         }
-        with cached(screen_lines(spread(rows)).withColumns(derived)) as screened:
+        lines = spread(ensure_columns(rows, LOG_LINES))
+        with cached(screen_lines(lines).withColumns(derived)) as screened:
             self._requests.add(batch, screened.where("reason IS NULL"))
             self.quarantine.add(batch, screened.where("reason IS NOT NULL"))
 

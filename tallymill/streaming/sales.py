@@ -74,7 +74,8 @@ class SegmentSales(StreamingJob):
         defaults = {"segment": UNKNOWN_SEGMENT, "listings": 1, "nameless": 1}
         with cached(joined.fillna(defaults)) as totals:
             buyers = with_values(totals, "customer_id").select("segment", "customer_id").distinct()
-            self._buyers.add(batch, buyers.join(self._buyers.read(), buyers.columns, "anti"))
+            known = self._buyers.read().join(broadcast_if_small(buyers), buyers.columns, "semi")
+            self._buyers.add(batch, buyers.join(known, buyers.columns, "anti"))
             sales = totals.selectExpr(
                 "segment",
                 "sales * listings AS total_sales",

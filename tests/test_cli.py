@@ -45,6 +45,15 @@ def test_an_inbox_is_loaded_file_by_file(spark, tmp_path):
     assert rows(found, "order_id") == [("P1", "P1.csv", 6.0), ("P2", "P2.csv", 6.0)]
 
 
+def test_arriving_logs_are_ingested_once(spark, tmp_path):
+    for day in ("2030-01-01", "2030-01-02"):
+        write(tmp_path / "inbox" / f"{day}.jsonl", f'{{"timestamp":"{day}"}}\n-- rotated --\n')
+        main(["ingest-logs", f"{tmp_path}/inbox", f"{tmp_path}/out"])
+    requests = spark.read.parquet(f"{tmp_path}/out/requests").selectExpr("string(day) AS day")
+    assert rows(requests, "day") == [("2030-01-01",), ("2030-01-02",)]
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 2
+
+
 def test_listing_and_running_queries(tmp_path, data_dir, capsys):
     main(["queries"])
     assert "\nhigh_value_orders: Every order" in capsys.readouterr().out

@@ -191,6 +191,20 @@ def test_a_null_fails_every_rule(spark):
         cleaning.require_rows(data.limit(0), "orders")
 
 
+def test_filling_with_the_median_of_valid_values(spark, either_path):
+    values = [("a", 1.0), ("a", 2.0), ("a", -9.0), ("a", None), (None, -1.0)]
+    data = frame(spark, "n long, g string, x double", [(n, *v) for n, v in enumerate(values)])
+    assert [row[2] for row in rows(cleaning.fill_median(data, "x"), "n")] == [1, 2, -9, 0, -1]
+    grouped = cleaning.fill_median(data, "x", ["g"], is_valid=F.col("x") > 0, fallback=7)
+    assert [row[2] for row in rows(grouped, "n")] == [1, 2, 1.5, 1.5, 7]
+
+
+def test_a_value_on_a_fence_or_null_is_no_outlier(spark):
+    data = frame(spark, "x double", zip([-1.5, 2, 3, 4, 7, None]))
+    flagged = cleaning.flag_outliers(data, "x")
+    assert rows(flagged.where("is_outlier IS NOT FALSE")) == [(-1.5, -1, 7, True)]
+
+
 def test_components_of_a_long_chain_a_star_and_random_links(spark, either_path):
     chance = random.Random(5)
     chain = list(pairwise(chance.sample(range(1000, 1150), 150)))

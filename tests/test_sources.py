@@ -79,7 +79,8 @@ def test_csv_stops_on_a_bad_record_whatever_is_selected(
 
 
 @pytest.mark.usefixtures("any_split_size")
-def test_csv_cells_survive_a_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_cells_survive_a_round_trip(spark, tmp_path, line_end):
     chance, written = random.Random(6), []
     for name in ("one.csv", "two.csv"):
         records = [
@@ -87,7 +88,7 @@ def test_csv_cells_survive_a_round_trip(spark, tmp_path):
             for n in range(60)
         ]
         out = io.StringIO(newline="")
-        csv.writer(out, lineterminator="\n").writerows([("a", "b"), *records])
+        csv.writer(out, lineterminator=line_end).writerows([("a", "b"), *records])
         write(tmp_path / name, out.getvalue())
         written += records
     assert bag(scan_csv_raw(spark, str(tmp_path), ["a", "b"])) == Counter(written)
@@ -101,6 +102,14 @@ def test_csv_stops_on_files_with_different_headers(spark, tmp_path):
         scan_csv_raw(spark, str(tmp_path), ["a", "b"]).collect()
 
 
+@pytest.mark.parametrize("line_ends", [("\r\n", "\n"), ("\n", "\r\n")])
+def test_files_of_one_folder_may_end_their_lines_differently(spark, tmp_path, line_ends):
+    write(tmp_path / "long.csv", line_ends[0].join(["a,b", '1,"2"', "3,4", "5,6", ""]))
+    write(tmp_path / "short.csv", line_ends[1].join(["a,b", "7,8", ""]))
+    cells = scan_csv_raw(spark, str(tmp_path), ["b"])
+    assert rows(cells, "b") == [("2",), ("4",), ("6",), ("8",)]
+
+
 def test_each_file_of_a_folder_has_its_own_header(spark, tmp_path):
     write(tmp_path / "one.csv", "a,b\n1,2\n")
     write(tmp_path / "two.csv", '\ufeff"b",c\r\n3,4\r\n5,6,7')
