@@ -17,7 +17,13 @@ from tallymill.functions.numbers import parse_as
 from tallymill.functions.text import MISSING_MARKERS, missing_to_null
 from tallymill.operators.columns import quoted, with_computed
 from tallymill.session import size_setting
-from tallymill.sources.csv_records import cells_in, records_in, scan_records, unquoted
+from tallymill.sources.csv_records import (
+    cells_in,
+    has_line_breaks_in_cells,
+    records_in,
+    scan_records,
+    unquoted,
+)
 from tallymill.sources.tables import require_columns, scan_whole_files
 
 # A file of up to this many input splits is still left to one task, which spares a shuffle.
@@ -36,7 +42,7 @@ def scan_csv_raw(
 
     It stops on a lacking column, on a file whose header differs from the others', and on a record
     with surplus cells; the cells that a short record lacks are null. Pass ``multiline=False`` if
-    no cell holds a line break: very large files can then be divided among tasks at no cost.
+    no cell holds a line break: that spares a search for them in very large or CRLF files.
     """
     layout = spark.read.csv(path, header=True, escape='"', multiLine=multiline)
     require_columns(layout, list(columns), path)
@@ -53,21 +59,28 @@ def scan_csv_raw(
 def _scan_cells(spark: SparkSession, path: str, header: StructType, multiline: bool) -> DataFrame:
     """All cells and, for a record that has too few or too many, its text as ``_uneven``."""
     schema = StructType([*header, StructField("_uneven", StringType())])
-    dialect = {"escape": '"', "columnNameOfCorruptRecord": "_uneven"}
-    limit = _SPLITS_PER_TASK * size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    if not multiline or spark.read.load(path, "binaryFile").where(f"length > {limit}").isEmpty():
-        reader = spark.read.options(header=True, multiLine=multiline, enforceSchema=False)
-        if multiline and spark.read.text(path, lineSep="\n").first().value.endswith("\r"):
-            # A line end that Spark detects by itself, it also rewrites inside quoted cells.
-            reader = reader.option("lineSep", "\r\n")
-        return reader.csv(path, schema, **dialect)
-
-    parsed = F.from_csv("record", F.lit(schema.toDDL()), dialect)
-    records = with_computed(scan_records(spark, path), cells=parsed)
-    names = F.array(*(F.col("cells")[name] for name in header.names))
-    differs = F.col("is_header") & ~names.eqNullSafe(F.lit(header.names))
+    reader = spark.read.options(
+        header=True, escape='"', enforceSchema=False, columnNameOfCorruptRecord="_uneven"
+    )
+    if multiline and _suits_multiline_reader(spark, path):
+        return reader.csv(path, schema, multiLine=True)
+    if not multiline or not has_line_breaks_in_cells(spark, path):
+        return reader.csv(path, schema)
+
+    split = with_computed(scan_records(spark, path), cells=cells_in(F.col("record")))
+    cells = [unquoted(F.get("cells", place)).alias(name) for place, name in enumerate(header.names)]
+    differs = F.col("is_header") & ~F.array(*cells).eqNullSafe(F.lit(header.names))
     is_sound = _stop_if(differs, f"A header in {path} differs: ", "record")
-    return records.where(F.when(is_sound, ~F.col("is_header"))).select("cells.*")
+    uneven = F.expr(f"if(size(cells) = {len(header)}, NULL, record) AS _uneven")
+    return split.where(F.when(is_sound, ~F.col("is_header"))).select(*cells, uneven)
+
+
+def _suits_multiline_reader(spark: SparkSession, path: str) -> bool:
+    """That reader gives each file to one task, and in CRLF files rewrites CRLF inside cells."""
+    limit = _SPLITS_PER_TASK * size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    first_line = spark.read.text(path, lineSep="\n").first().value
+    oversized = spark.read.load(path, "binaryFile").where(f"length > {limit}")
+    return not first_line.endswith("\r") and oversized.isEmpty()
 
 
 def scan_csv(

@@ -8,6 +8,7 @@ from tallymill.operators.joins import join_inner
 # A cell is an optional quoted part, then anything up to a comma or a line end.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)\r?+(?:\n|\z)"
+_QUOTE_PARITY = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
 
 
 def records_in(text: Column, *, starts_file: bool) -> Column:
@@ -28,6 +29,11 @@ def unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
+def has_line_breaks_in_cells(spark: SparkSession, path: str) -> bool:
+    """Whether any line of the files leaves a quote open. The search ends at the first one."""
+    return not spark.read.text(path).where(f"{_QUOTE_PARITY} = 1").isEmpty()
+
+
 def scan_records(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files of any size in parallel, as ``record`` and ``is_header``.
 
@@ -40,7 +46,7 @@ def scan_records(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS serial",
         "value AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+        f"{_QUOTE_PARITY} AS odd",
     )
     counts = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd"))
     blocks = counts.selectExpr(

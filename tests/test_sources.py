@@ -95,8 +95,9 @@ def test_csv_cells_survive_a_round_trip(spark, tmp_path, line_end):
 
 
 @pytest.mark.usefixtures("any_split_size")
-def test_csv_stops_on_files_with_different_headers(spark, tmp_path):
-    write(tmp_path / "one.csv", "a,b\n10,20\n")
+@pytest.mark.parametrize("cell", ["10", '"1\n0"'])
+def test_csv_stops_on_files_with_different_headers(spark, tmp_path, cell):
+    write(tmp_path / "one.csv", f"a,b\n{cell},20\n")
     write(tmp_path / "two.csv", "b,a\n20,10\n")
     with pytest.raises(Exception, match="header"):
         scan_csv_raw(spark, str(tmp_path), ["a", "b"]).collect()
@@ -110,6 +111,13 @@ def test_files_of_one_folder_may_end_their_lines_differently(spark, tmp_path, li
     assert rows(cells, "b") == [("2",), ("4",), ("6",), ("8",)]
 
 
+@pytest.mark.usefixtures("any_split_size")
+def test_csv_stops_on_surplus_cells_in_a_record_of_several_lines(spark, tmp_path):
+    path = write(tmp_path / "one.csv", 'a,b\n"1\n0",20,30\n')
+    with pytest.raises(Exception, match="surplus cells"):
+        scan_csv_raw(spark, path, ["a"]).collect()
+
+
 def test_each_file_of_a_folder_has_its_own_header(spark, tmp_path):
     write(tmp_path / "one.csv", "a,b\n1,2\n")
     write(tmp_path / "two.csv", '\ufeff"b",c\r\n3,4\r\n5,6,7')
