@@ -44,34 +44,39 @@ def scan_csv_raw(
     with surplus cells; the cells that a short record lacks are null. Pass ``multiline=False`` if
     no cell holds a line break: that spares a search for them in very large or CRLF files.
     """
-    layout = spark.read.csv(path, header=True, escape='"', multiLine=multiline)
-    require_columns(layout, list(columns), path)
-    records = _scan_cells(spark, path, layout.schema, multiline)
+    first_record = spark.read.csv(path, escape='"', multiLine=multiline).first()
+    header = [name or "" for name in first_record or ()]
+    require_columns(header, columns, path)
+    places = [f"_cell_{place}" for place in range(len(header))]
+    records = _scan_cells(spark, path, header, multiline).toDF(*places, "_uneven")
     # Spark counts a record's cells only if all columns are in use; the message sees to that.
-    record = F.concat_ws(",", *map(quoted, layout.columns))
-    is_long = F.size(cells_in(F.btrim("_uneven", F.lit("\r\n")))) > len(layout.columns)
+    record = F.concat_ws(",", *places)
+    is_long = F.size(cells_in(F.btrim("_uneven", F.lit("\r\n")))) > len(header)
     checked = records.where(_stop_if(is_long, f"A record of {path} has surplus cells: ", record))
-    return checked.select(
-        *(missing_to_null(F.col(quoted(name)), markers).alias(name) for name in columns)
-    )
+    cells = {name: F.col(places[header.index(name)]) for name in columns}
+    return checked.select(*(missing_to_null(cells[name], markers).alias(name) for name in columns))
 
 
-def _scan_cells(spark: SparkSession, path: str, header: StructType, multiline: bool) -> DataFrame:
-    """All cells and, for a record that has too few or too many, its text as ``_uneven``."""
-    schema = StructType([*header, StructField("_uneven", StringType())])
-    reader = spark.read.options(
-        header=True, escape='"', enforceSchema=False, columnNameOfCorruptRecord="_uneven"
-    )
-    if multiline and _suits_multiline_reader(spark, path):
-        return reader.csv(path, schema, multiLine=True)
-    if not multiline or not has_line_breaks_in_cells(spark, path):
-        return reader.csv(path, schema)
+def _scan_cells(spark: SparkSession, path: str, header: list[str], multiline: bool) -> DataFrame:
+    """A column per cell and a last one with the text of records that have too few or too many.
+
+    Spark's own readers are the quickest, and are used wherever they are right and parallel.
+    """
+    if len({name.lower() for name in header}) == len(header):
+        schema = StructType([StructField(name, StringType()) for name in (*header, "_uneven")])
+        reader = spark.read.options(
+            header=True, escape='"', enforceSchema=False, columnNameOfCorruptRecord="_uneven"
+        )
+        if multiline and _suits_multiline_reader(spark, path):
+            return reader.csv(path, schema, multiLine=True)
+        if not multiline or not has_line_breaks_in_cells(spark, path):
+            return reader.csv(path, schema)
 
     split = with_computed(scan_records(spark, path), cells=cells_in(F.col("record")))
-    cells = [unquoted(F.get("cells", place)).alias(name) for place, name in enumerate(header.names)]
-    differs = F.col("is_header") & ~F.array(*cells).eqNullSafe(F.lit(header.names))
+    cells = [unquoted(F.get("cells", place)) for place in range(len(header))]
+    differs = F.col("is_header") & ~F.array(*cells).eqNullSafe(F.lit(header))
     is_sound = _stop_if(differs, f"A header in {path} differs: ", "record")
-    uneven = F.expr(f"if(size(cells) = {len(header)}, NULL, record) AS _uneven")
+    uneven = F.expr(f"if(size(cells) = {len(header)}, NULL, record)")
     return split.where(F.when(is_sound, ~F.col("is_header"))).select(*cells, uneven)
 
 

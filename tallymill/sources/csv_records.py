@@ -8,6 +8,8 @@ from tallymill.operators.joins import join_inner
 # A cell is an optional quoted part, then anything up to a comma or a line end.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)\r?+(?:\n|\z)"
+_UNCLOSED = r'"(?:[^"]++|"")*+\z'
+_ENDS_OPEN = rf"\A(?:(?!{_UNCLOSED}){_CELL},)*+{_UNCLOSED}"
 _QUOTE_PARITY = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
 
 
@@ -30,8 +32,9 @@ def unquoted(cell: Column) -> Column:
 
 
 def has_line_breaks_in_cells(spark: SparkSession, path: str) -> bool:
-    """Whether any line of the files leaves a quote open. The search ends at the first one."""
-    return not spark.read.text(path).where(f"{_QUOTE_PARITY} = 1").isEmpty()
+    """Whether any line of the files ends inside a quoted cell. The search ends at the first one."""
+    line = F.col("value")
+    return not spark.read.text(path).where(line.contains('"') & line.rlike(_ENDS_OPEN)).isEmpty()
 
 
 def scan_records(spark: SparkSession, path: str) -> DataFrame:
@@ -39,7 +42,8 @@ def scan_records(spark: SparkSession, path: str) -> DataFrame:
 
     A task in the middle of a file cannot see whether it starts inside a quoted cell. But only a
     line with an odd number of quotes opens or closes a record of several lines, so a count of such
-    lines per block tells every line which record it belongs to.
+    lines per block tells every line which record it belongs to. A quote in an unquoted cell would
+    spoil that count, and stops the read.
     """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
@@ -68,5 +72,7 @@ def scan_records(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     texts = placed.where(is_whole).unionByName(stitched, allowMissingColumns=True)
-    records = records_in(F.col("line"), starts_file=False)
-    return texts.select(F.explode(records).alias("record"), "is_header")
+    stop = "raise_error(concat('A cell of ', file, ' has a quote but is not quoted: ', records[0]))"
+    return texts.withColumn("records", records_in(F.col("line"), starts_file=False)).selectExpr(
+        f"explode(if(size(records) > 1, {stop}, records)) AS record", "is_header"
+    )

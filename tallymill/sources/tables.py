@@ -1,5 +1,7 @@
 """Parquet tables and folders of whole files."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,13 +48,13 @@ def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) ->
 def scan_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet that another tool wrote, and cast its columns to the declared types."""
     stored = spark.read.parquet(path)
-    require_columns(stored, schema.names, path)
+    require_columns(stored.columns, schema.names, path)
     return conform_types(stored, schema)
 
 
-def require_columns(frame: DataFrame, names: list[str], path: str) -> None:
-    """Stop if what was read from ``path`` lacks any of the columns."""
-    lacking = [name for name in names if name not in frame.columns]
+def require_columns(present: Sequence[str], needed: Sequence[str], path: str) -> None:
+    """Stop if what was read from ``path`` lacks any of the needed columns."""
+    lacking = [name for name in needed if name not in present]
     if lacking:
         raise DataError(f"{path} lacks the columns {', '.join(lacking)}.")
 

@@ -118,6 +118,24 @@ def test_csv_stops_on_surplus_cells_in_a_record_of_several_lines(spark, tmp_path
         scan_csv_raw(spark, path, ["a"]).collect()
 
 
+@pytest.mark.usefixtures("any_split_size")
+@pytest.mark.parametrize("text", [',a,b\n0,1,"x\ny"\n', 'a,c,C,b,,\n1,2,3,"x\ny",,\n'])
+def test_csv_may_have_unnamed_and_repeated_extra_columns(spark, tmp_path, text):
+    assert rows(
+        scan_csv_raw(spark, write(tmp_path / "one.csv", text), ["a", "b"])
+    ) == [("1", "x\ny")]
+
+
+def test_a_stray_quote_in_csv_is_kept_or_refused_but_never_misread(spark, tmp_path):
+    def read(name: str, text: str) -> list[tuple]:
+        return rows(scan_csv_raw(spark, write(tmp_path / name, text), ["a"]), "a")
+
+    assert read("lf.csv", 'a\n12" arm\n"x\ny"\n') == [('12" arm',), ("x\ny",)]
+    assert read("crlf.csv", 'a\r\n12" arm\r\n"x,"\r\n') == [('12" arm',), ("x,",)]
+    with pytest.raises(Exception, match='is not quoted: 12" arm'):
+        read("both.csv", 'a\r\n12" arm\r\n"x\ny"\r\n')
+
+
 def test_each_file_of_a_folder_has_its_own_header(spark, tmp_path):
     write(tmp_path / "one.csv", "a,b\n1,2\n")
     write(tmp_path / "two.csv", '\ufeff"b",c\r\n3,4\r\n5,6,7')
