@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import attach_statistics
@@ -14,7 +14,7 @@ from tallymill.operators.quantiles import (
     rank_values,
     with_fences,
 )
-from tallymill.workspace import materialize, stage_table
+from tallymill.workspace import stage_table
 
 PERMILLES = (250, 500, 750, 950, 990, 999)
 
@@ -66,28 +66,34 @@ def fences_until_stable(requests: DataFrame) -> DataFrame:
     """Remove the outliers and take new fences until none is left; one row per repetition.
 
     Outages inflate the first fences, and this finds the range of normal operation. What remains
-    is always one stretch of the sorted latencies, so they are ranked only once.
+    is always one stretch of the sorted latencies, so they are ranked and stored only once, and each
+    repetition reads just the parts around its quartiles and beyond its fences.
     """
-    ranked = materialize(
+    ranked = stage_table(
         rank_values(requests, "response_time_ms")
         .where("value IS NOT NULL")
-        .select("value", "frequency", "first_rank")
+        .selectExpr("value", "frequency", "first_rank", "first_rank + frequency AS end_rank")
     )
-    start, remaining = 0, ranked.selectExpr("coalesce(sum(frequency), 0)").first()[0]
+    start, remaining = 0, ranked.selectExpr("coalesce(max(end_rank), 0)").first()[0]
     history = []
     while remaining:
-        stretch = ranked.where(f"first_rank >= {start} AND first_rank < {start + remaining}")
-        renumbered = stretch.selectExpr(
-            "value", "frequency", f"first_rank - {start} first_rank", f"{remaining}L value_count"
-        )
-        lower, upper = iqr_bounds(renumbered).first()
-        below, above = stretch.agg(
-            F.sum(F.when(F.col("value") < lower, F.col("frequency")).otherwise(0)),
-            F.sum(F.when(F.col("value") > upper, F.col("frequency")).otherwise(0)),
-        ).first()
+        stretch = ranked.where(f"first_rank >= {start} AND end_rank <= {start + remaining}")
+        lower, upper = _fences_of_stretch(stretch, start, remaining)
+        is_low, is_high = F.col("value") < lower, F.col("value") > upper
+        removed = dict(stretch.where(is_low | is_high).groupBy(is_low).sum("frequency").collect())
+        below, above = removed.get(True, 0), removed.get(False, 0)
         history.append((len(history) + 1, remaining, lower, upper, below + above))
         if not below + above:
             break
         start, remaining = start + below, remaining - below - above
     columns = [[row[place] for row in history] for place in range(len(_HISTORY))]
     return requests.sparkSession.createDataFrame(pa.table(columns, schema=_HISTORY))
+
+
+def _fences_of_stretch(stretch: DataFrame, start: int, count: int) -> Row:
+    quartile_ranks = (start + (count - 1) * quarters // 4 for quarters in (1, 3))
+    is_near = " OR ".join(f"(first_rank <= {r + 1} AND end_rank > {r})" for r in quartile_ranks)
+    renumbered = stretch.where(is_near).selectExpr(
+        "value", "frequency", f"first_rank - {start} AS first_rank", f"{count}L AS value_count"
+    )
+    return iqr_bounds(renumbered).first()

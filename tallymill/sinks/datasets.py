@@ -8,7 +8,7 @@ from tallymill import storage
 from tallymill.operators.ranking import Order, sort_rows
 
 _WRITTEN_BY_SPARK = re.compile(
-    r"part-\d+.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc|\w+=.*"
+    r"part-\d+.*\.(parquet|json)|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc|\w+=.*"
 )
 
 

@@ -21,14 +21,14 @@ def test_a_dataset_reads_back_and_is_replaced_by_a_rerun(spark, tmp_path, file_f
         assert set(rows(written)) == set(values)
 
 
-@pytest.mark.parametrize("target", ["", "notes.txt"])
-def test_a_dataset_never_replaces_other_files(spark, tmp_path, target):
-    write(tmp_path / "notes.txt", "keep me")
-    with pytest.raises(FileExistsError):
-        sink_dataset(spark.range(1), str(tmp_path / target))
-    with pytest.raises(FileExistsError):
-        sink_partitioned(spark.sql("SELECT 1 AS a, 2 AS b"), str(tmp_path / target), "a")
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+@pytest.mark.parametrize("name", ["notes.txt", "part-00000.csv"])
+def test_a_dataset_never_replaces_other_files(spark, tmp_path, name):
+    for target in (write(tmp_path / name, "keep me"), str(tmp_path)):
+        with pytest.raises(FileExistsError):
+            sink_dataset(spark.range(1), target)
+        with pytest.raises(FileExistsError):
+            sink_partitioned(spark.sql("SELECT 1 AS a, 2 AS b"), target, "a")
+    assert (tmp_path / name).read_text() == "keep me"
 
 
 def test_a_rolling_table_counts_each_batch_once_across_rewrites(spark, tmp_path):
