@@ -1,6 +1,7 @@
 """The results of the log jobs in DuckDB SQL, over views named like the tables."""
 
 from tallymill.functions.sql import fences, is_blank, money, number, quantile, time, trimmed
+from tallymill.plans.logs.latency import PERMILLES
 from tallymill.plans.logs.queries import FLATTENED_PATHS
 from tallymill.schemas import LOG_FIELDS
 
@@ -107,8 +108,8 @@ FROM ({_flagged(COLLECTED_REQUESTS, "day")}) GROUP BY ALL
 """
 
 LATENCY_EXACT_QUANTILES = f"""
-SELECT unnest([250, 500, 750, 950, 990, 999]) AS permille, count(latency) AS value_count,
-    unnest(quantile_cont(latency, [0.25, 0.5, 0.75, 0.95, 0.99, 0.999])) AS latency_ms
+SELECT unnest({list(PERMILLES)}) AS permille, count(latency) AS value_count,
+    unnest([{", ".join(quantile("latency", p / 1000) for p in PERMILLES)}]) AS latency_ms
 FROM ({COLLECTED_REQUESTS})
 """
 
@@ -130,8 +131,8 @@ SELECT endpoint, method, count(*) AS request_count,
     count(*) FILTER (status BETWEEN 400 AND 499) AS client_errors,
     count(*) FILTER (status BETWEEN 500 AND 599) AS server_errors,
     server_errors / request_count AS error_rate, count(latency) AS latency_count,
-    median(latency) AS median_ms, quantile_cont(latency, 0.95) AS p95_ms,
-    quantile_cont(latency, 0.99) AS p99_ms
+    {quantile("latency", 0.5)} AS median_ms, {quantile("latency", 0.95)} AS p95_ms,
+    {quantile("latency", 0.99)} AS p99_ms
 FROM ({COLLECTED_REQUESTS}) GROUP BY endpoint, method
 """
 

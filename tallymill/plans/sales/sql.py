@@ -161,9 +161,9 @@ WITH daily AS ({DAILY_CATEGORY_SALES}), calendar AS (
     FROM calendar LEFT JOIN daily USING (category, day)
 )
 SELECT category, day, exact::DOUBLE AS sales,
-    avg(exact) OVER (PARTITION BY category ORDER BY day ROWS 6 PRECEDING) AS average_7_days,
+    sum(exact) OVER week::DOUBLE / count(*) OVER week AS average_7_days,
     sum(exact) OVER (PARTITION BY category, last_day(day) ORDER BY day)::DOUBLE AS month_to_date
-FROM series
+FROM series WINDOW week AS (PARTITION BY category ORDER BY day ROWS 6 PRECEDING)
 """
 
 MONTHLY_TOP_PRODUCTS = f"""

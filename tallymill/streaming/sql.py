@@ -17,8 +17,9 @@ STREAM_LOG_DEDUP = "SELECT DISTINCT * FROM api_logs"
 STREAM_ENDPOINT_WINDOWS = f"""
 SELECT endpoint, date_trunc('hour', logged_at) AS hour_start, count(*) AS request_count,
     count(*) FILTER (status BETWEEN 500 AND 599) AS server_errors, count(latency) AS latency_count,
-    favg(latency) AS mean_ms, max(latency) AS max_ms
-FROM ({COLLECTED_REQUESTS}) GROUP BY ALL
+    (sum(exact)::DOUBLE + sum(latency - exact)) / count(latency) AS mean_ms, max(latency) AS max_ms
+FROM (SELECT *, coalesce(try_cast(latency AS DECIMAL(18, 6)), 0) exact FROM ({COLLECTED_REQUESTS}))
+GROUP BY ALL
 """
 
 STREAM_LATENCY_ALERTS = f"""
