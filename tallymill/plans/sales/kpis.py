@@ -62,7 +62,7 @@ def sales_kpis(report: SalesReport) -> DataFrame:
 
 
 def insights(report: SalesReport, templates: Mapping[str, str] = ENGLISH_INSIGHTS) -> DataFrame:
-    """The best day, category and product, each as figures and as a sentence.
+    """The best day, category and product, in that order, each as figures and as a sentence.
 
     ``templates`` has a sentence for each kind, with the fields ``{subject}`` and ``{amount}``.
     """
@@ -84,9 +84,10 @@ def insights(report: SalesReport, templates: Mapping[str, str] = ENGLISH_INSIGHT
         )
         for position, (section, kind) in enumerate(_INSIGHT_OF_SECTION.items())
     )
-    return facts.withColumn("insight", F.coalesce(*variants)).select(
+    stated = facts.withColumn("insight", F.coalesce(*variants)).select(
         "insight.position", "insight.kind", "subject", "amount", "amount_text", "insight.sentence"
     )
+    return stated.orderBy("position").limit(len(_INSIGHT_OF_SECTION))
 
 
 def chart_series(report: SalesReport) -> DataFrame:
@@ -118,7 +119,7 @@ def run_kpi_report(
     content = {
         "summary": kpis.first(),
         **report.content(),
-        "insights": [row.sentence for row in sorted(insights(report, templates).collect())],
+        "insights": [row.sentence for row in insights(report, templates).collect()],
         "artifacts": {"chart_series": _CHART_FOLDER},
     }
     sink_report_json(spark, f"{output_dir}/report.json", content)
