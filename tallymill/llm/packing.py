@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tallymill.llm.tokens import TOKEN, TextEncoder
 from tallymill.llm.words import bounds_of, places_in_runs, sliced_batches
 from tallymill.operators.ranking import with_position
+from tallymill.session import session_settings
 from tallymill.sources.tables import spread
 from tallymill.workspace import stage_table
 
@@ -73,14 +74,12 @@ def place_pieces(
     """
     others = pieces.drop("sequence_id", "offset")
     turn = F.struct(*order, F.xxhash64("doc_id"), "doc_id", "start", "length")
-    stored = stage_table(
-        others.select(
-            F.monotonically_increasing_id().alias("serial"),
-            turn.alias("turn"),
-            "length",
-            F.struct("*").alias("piece"),
+    serial = F.monotonically_increasing_id().alias("serial")
+    # Half the bytes of token ids are zeros, which the default codec makes little of.
+    with session_settings(pieces.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        stored = stage_table(
+            others.select(serial, turn.alias("turn"), "length", F.struct("*").alias("piece"))
         )
-    )
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("length", "descending"), ("position", "ascending")])

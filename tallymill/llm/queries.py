@@ -1,15 +1,19 @@
 """Each corpus operator, applied with its production settings to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm import mixing, recipe
+from tallymill.llm.cross_entropy import cross_entropy_difference
+from tallymill.llm.language import fit_language_model, identify_languages
 from tallymill.llm.near_duplicates import Likeness, near_duplicate_groups
+from tallymill.llm.neighbours import quantized, top_inner_products
 from tallymill.llm.packing import place_pieces
 from tallymill.llm.quality import assess_quality
 from tallymill.llm.recipe import load_corpus_table
 from tallymill.llm.sharding import write_shards
-from tallymill.operators.joins import join_inner
+from tallymill.llm.toxicity import fit_toxicity_model, score_toxicity
+from tallymill.operators.joins import broadcast_if_small, join_inner
 from tallymill.sources.tables import spread
 from tallymill.workspace import output_folder
 
@@ -53,10 +57,27 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the training sequences."""
     documents = load_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    placed = place_pieces(recipe.checksummed_pieces(documents), recipe.WINDOW)
+    placed = place_pieces(recipe.checksummed_pieces(documents).drop("ids"), recipe.WINDOW)
     return placed.select(*recipe.PIECE_COLUMNS)
 
 
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's cross-entropy difference, with those labelled as good for the target."""
+    documents = load_corpus_table(spark, data_dir, "documents")
+    good = load_corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    target = documents.join(broadcast_if_small(good), "doc_id", "left_semi")
+    return cross_entropy_difference(documents, target)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, by a model that a fifth of them are held out from."""
+    documents = load_corpus_table(spark, data_dir, "documents")
+    marked = documents.select("doc_id", "text", "lang", _in_fold(0, of=5).alias("held_out"))
+    model = fit_language_model(marked.where("NOT held_out"))
+    identified = identify_languages(spread(marked), model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, what line cleaning removes from it, and whether it is kept."""
     documents = load_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -73,3 +94,24 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "lost_chars",
         "crc32(binary(clean_text)) AS clean_crc32",
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest quantized inner product."""
+    embeddings = load_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), 256).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that a third of the labels are held out from."""
+    documents = load_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _in_fold(1, of=3)
+    model = fit_toxicity_model(documents, load_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(spread(documents), model).select(
+        "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.7) AS predicted")
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold

@@ -33,7 +33,7 @@ def curriculum_targets(sizes: DataFrame) -> DataFrame:
 
 
 def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents' pieces with ``ids_crc32`` for ``ids``. The folder defaults to $TOKENIZER_DIR."""
+    """The documents' pieces with their ``ids_crc32``. The folder defaults to $TOKENIZER_DIR."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = packing.cut_into_pieces(documents, tokenizer, WINDOW, END_ID)
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

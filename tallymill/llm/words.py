@@ -83,6 +83,20 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.add.reduceat(placed, bounds_of(steps)[:-1])
 
 
+def plain_texts(texts: pa.Array) -> pa.Array:
+    """Valid UTF-8 texts in lower case, with spaces in place of punctuation and symbols."""
+    lowered = pc.utf8_lower(texts.fill_null(""))
+    return pc.replace_substring_regex(lowered, r"[^\p{L}\p{M}\p{N} ]+ ?", " ")
+
+
+def find_in(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The index of each wanted value among the sorted known ones, or -1."""
+    if not len(known):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return np.where(known[at] == wanted, at, -1)
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of every word, in reading order."""
     split = pc.ascii_split_whitespace(texts.fill_null(""))
