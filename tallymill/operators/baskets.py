@@ -9,7 +9,7 @@ Kaushik, "A primitive operator for similarity joins in data cleaning", 2006): tw
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import Lookup
+from tallymill.operators.joins import Lookup, join_in_tiles
 from tallymill.operators.ranking import largest_first, top_per_group
 from tallymill.workspace import materialize, materialize_and_measure
 
@@ -34,7 +34,7 @@ def frequent_pairs(
     in_small = materialize(_count_by_expanding(is_large.join(items, "left_anti")))
     large_items = materialize(is_large.join(items, "inner"))
     candidates = in_small.select(_PAIR).union(_candidates(large_items, min_baskets, small_basket))
-    in_large = _count_by_lookup(materialize(candidates.distinct()), large_items)
+    in_large = _count_by_lookup(materialize(candidates.distinct()), large_items, small_basket)
     totals = in_small.union(in_large).groupBy(_PAIR).agg(F.sum("baskets").alias("baskets"))
     return totals.where(f"baskets >= {min_baskets}")
 
@@ -67,7 +67,7 @@ def _candidates(large_items: DataFrame, min_baskets: int, block_size: int) -> Da
     return pairs.where("item_a < item_b").select(_PAIR)
 
 
-def _count_by_lookup(pairs: DataFrame, large_items: DataFrame) -> DataFrame:
+def _count_by_lookup(pairs: DataFrame, large_items: DataFrame, block_size: int) -> DataFrame:
     """Walk the large baskets of each pair's rarer item, and look for the other item in them."""
     frequency = Lookup(large_items.groupBy("item").count(), ["item"])
     with_a = frequency.join(pairs.toDF("item", "item_b"), "inner").toDF("item_a", "item", "count_a")
@@ -77,7 +77,7 @@ def _count_by_lookup(pairs: DataFrame, large_items: DataFrame) -> DataFrame:
         "if(count_a <= count_b, item_b, item_a) AS sought",
     )
     return (
-        walks.join(large_items.select("item", "basket"), "item")
+        join_in_tiles(materialize(walks), large_items.select("item", "basket"), "item", block_size)
         .join(large_items.selectExpr("basket", "item AS sought"), ["basket", "sought"], "left_semi")
         .selectExpr("least(item, sought) AS item_a", "greatest(item, sought) AS item_b")
         .groupBy(_PAIR)

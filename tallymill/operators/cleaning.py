@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.errors import DataError
 from tallymill.operators.columns import keep_computed
 from tallymill.operators.joins import attach_statistics
-from tallymill.operators.quantiles import (
-    FENCE_FACTOR,
-    exact_median,
-    iqr_bounds,
-    is_outlier,
-    rank_values,
-)
+from tallymill.operators.quantiles import FENCE_FACTOR, iqr_bounds, is_outlier, rank_values
 
 
 def require_rows(frame: DataFrame, description: str) -> DataFrame:
@@ -46,25 +40,6 @@ def fill_invalid(frame: DataFrame, fills: Mapping[str, object]) -> DataFrame:
     )
 
 
-def fill_median(
-    frame: DataFrame,
-    column: str,
-    by: Sequence[str] = (),
-    *,
-    is_valid: Column | None = None,
-    fallback: float | None = None,
-) -> DataFrame:
-    """Replace nulls, and values that fail ``is_valid``, with the exact median of their group.
-
-    That is the median of the other values; a group that has none takes the ``fallback``.
-    """
-    kept = F.col(column) if is_valid is None else F.when(is_valid, F.col(column))
-    valid = frame.withColumn(column, kept)
-    medians = exact_median(valid, column, by).selectExpr(*by, "median AS _median")
-    filled = F.coalesce(column, "_median", F.lit(fallback))
-    return attach_statistics(valid, medians, by).withColumn(column, filled).drop("_median")
-
-
 def flag_outliers(
     frame: DataFrame, column: str, by: Sequence[str] = (), factor: float = FENCE_FACTOR
 ) -> DataFrame:

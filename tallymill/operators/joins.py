@@ -14,8 +14,8 @@ from tallymill.operators.columns import quoted
 from tallymill.session import broadcast_limit, shuffle_partitions
 from tallymill.workspace import materialize_and_measure
 
-# At most this many keys are treated as hot, and each is spread over at most this many tasks.
-MAX_SPREAD = 1000
+# A hot key is divided into shares this many times smaller than what a task gets on average.
+SHARES_PER_TASK = 4
 HOT_KEY_SAMPLE = 0.05
 
 
@@ -46,23 +46,46 @@ class Lookup:
         return joined.drop(*self._keys.values(), "_salt", "_table_salt")
 
     def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        spread = min(shuffle_partitions(rows.sparkSession) * 4, MAX_SPREAD)
-        own_hash = f"xxhash64({', '.join(map(quoted, self._keys))})"
-        table_hash = f"xxhash64({', '.join(self._keys.values())})"
-        # The sample only decides which keys are spread; all rows are joined either way.
-        keys = rows.selectExpr(f"{own_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0)
-        hot = keys.freqItems(["key"], 1 / spread).first()[0]
-        listed = ", ".join(map(str, hot)) or "NULL"
+        own_hash, table_hash = F.xxhash64(*map(quoted, self._keys)), F.xxhash64(*self._keys.values())
+        hot, is_crowded = _hot_keys(rows.select(own_hash.alias("_hot")))
+        if is_crowded:
+            rows = rows.repartition(SHARES_PER_TASK * shuffle_partitions(rows.sparkSession))
+
+        def with_shares(side: DataFrame, key_hash: Column, salt: str) -> DataFrame:
+            marked = side.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
+            return marked.selectExpr("* EXCEPT (_hot, _shares)", salt.format("coalesce(_shares, 1)"))
+
         # The salt is the row's partition: unlike a random one it is the same when a task is
         # rerun, and unlike a hash of the row it also divides identical rows.
-        salt = f"if({own_hash} IN ({listed}), spark_partition_id() % {spread}, 0) AS _salt"
-        last_salt = f"if({table_hash} IN ({listed}), {spread - 1}, 0)"
         return (
-            rows.selectExpr("*", salt),
-            self._table.selectExpr("*", f"explode(sequence(0, {last_salt})) AS _table_salt"),
+            with_shares(rows, own_hash, "spark_partition_id() % {} AS _salt"),
+            with_shares(self._table, table_hash, "explode(sequence(0, {} - 1)) AS _table_salt"),
         )
 
 
+def _hot_keys(keys: DataFrame) -> tuple[DataFrame, bool]:
+    """The keys that need several ``_shares``, and whether one of them is crowded into few partitions.
+
+    There cannot be more of them than shares. The sample only decides which keys are spread; all rows
+    are joined either way.
+    """
+    shares = SHARES_PER_TASK * shuffle_partitions(keys.sparkSession)
+    sample = keys.sample(HOT_KEY_SAMPLE, seed=0).withColumn("part", F.spark_partition_id())
+    counts, measured = materialize_and_measure(
+        sample.groupBy("_hot", "part")
+        .count()
+        .groupBy("_hot")
+        .agg(F.sum("count").alias("rows"), F.max("count").alias("together")),
+        rows=F.expr("coalesce(sum(rows), 1)"),
+    )
+    share = max(measured["rows"] / shares, 1)
+    hot, found = materialize_and_measure(
+        counts.where(f"rows > {share}"),
+        crowded=F.expr(f"count_if(together > {SHARES_PER_TASK * share})"),
+    )
+    return hot.selectExpr("_hot", f"ceil(rows / double({share})) AS _shares"), found["crowded"] > 0
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a join side once, and mark it for broadcast if it is measured to be small enough.
 
@@ -116,6 +139,31 @@ def join_lookup_last(
     return join_left(rows, latest_per_key(table, keys, sequence), keys)
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_side: int) -> DataFrame:
+    """An inner join of distinct rows on a non-null key that both sides may repeat very often.
+
+    Each side's rows for a key are dealt into blocks of about ``tile_side``, and every pair of blocks
+    is a join key of its own. Both frames are read several times.
+    """
+    sizes = (
+        side.groupBy(key).agg(F.ceil(F.count("*") / tile_side).alias(name))
+        for side, name in ((left, "_rows"), (right, "_columns"))
+    )
+    grid = Lookup(next(sizes).join(next(sizes), key), [key])
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        return grid.join(side, "inner").select(
+            *map(quoted, side.columns),
+            F.pmod(F.xxhash64(*map(quoted, side.columns)), F.col(own)).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+        )
+
+    across = tiled(left, "_rows", "_columns").hint("merge")
+    return across.join(tiled(right, "_columns", "_rows"), [key, "_rows", "_columns"]).drop(
+        "_rows", "_columns"
+    )
+
+
 def attach_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Put its group's statistics on every row. Those of a whole table become constants."""
     if by:

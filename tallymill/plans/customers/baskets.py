@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import with_values
 from tallymill.operators.baskets import frequent_pairs
-from tallymill.operators.joins import Lookup
+from tallymill.operators.joins import Lookup, join_inner
+from tallymill.operators.ranking import with_position
 from tallymill.workspace import materialize
 
 
@@ -14,16 +15,17 @@ def product_pairs(lines: DataFrame, min_orders: int = 3) -> DataFrame:
 
     ``lift`` is how many times more often that happens than if products were chosen independently.
     """
-    named = with_values(lines, "order_id", "product")
-    items = materialize(named.selectExpr("order_id AS basket", "product AS item").distinct())
-    order_count = items.agg(F.count_distinct("basket")).scalar()
-    popular = Lookup(items.groupBy("item").count().where(f"count >= {min_orders}"), ["item"])
+    bought = materialize(with_values(lines, "order_id", "product").select("order_id", "product").distinct())
+    order_count = bought.agg(F.count_distinct("order_id")).scalar()
+    # Pairs are shuffled as the products' numbers, which are in the order of their names.
+    counts = bought.groupBy("product").count().where(f"count >= {min_orders}")
+    popular = with_position(counts, ["product"]).withColumnRenamed("position", "item")
+    items = join_inner(bought, popular, ["product"]).selectExpr("order_id AS basket", "item")
 
-    pairs = materialize(frequent_pairs(materialize(popular.join(items, "left_semi")), min_orders))
+    pairs, names = materialize(frequent_pairs(materialize(items), min_orders)), Lookup(popular, ["item"])
     for side in "ab":
-        pairs = popular.join(pairs.withColumnRenamed(f"item_{side}", "item")).withColumnsRenamed(
-            {"item": f"product_{side}", "count": f"orders_{side}"}
-        )
+        named = names.join(pairs.withColumnRenamed(f"item_{side}", "item")).drop("item")
+        pairs = named.withColumnsRenamed({"product": f"product_{side}", "count": f"orders_{side}"})
     return pairs.withColumn("all_orders", order_count).selectExpr(
         "product_a",
         "product_b",

@@ -133,6 +133,21 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark, as_
     assert _largest_partition(joined) < 12000
 
 
+def test_a_hot_key_is_spread_though_its_identical_rows_start_in_one_partition(spark, as_if_large):
+    lines = spark.range(40000).selectExpr("if(id % 2 = 0, 0, id % 500) AS key").repartition("key")
+    joined = joins.join_left(lines, spark.range(500).selectExpr("id AS key", "id"), ["key"])
+    assert joined.where("key = id").count() == 40000
+    assert _largest_partition(joined) < 10000
+
+
+def test_an_item_in_many_pairs_and_many_baskets_is_joined_by_many_tasks(spark, as_if_large):
+    walks = spark.range(310).selectExpr("if(id < 300, 0, id) AS item", "id AS sought")
+    baskets = spark.range(305).selectExpr("if(id < 300, 0, id) AS item", "id AS basket")
+    joined = joins.join_in_tiles(walks, baskets, "item", tile_side=30)
+    assert bag(joined) == bag(walks.join(baskets, "item"))
+    assert _largest_partition(joined) < 300 * 300 / 4
+
+
 def test_statistics_are_attached_with_their_types(spark):
     data = frame(spark, "x double", [(1.0,), (3.0,)])
     attached = joins.attach_statistics(data, data.selectExpr("avg(x) mean", "double(NULL) none"))
@@ -191,14 +206,6 @@ def test_a_null_fails_every_rule(spark):
         cleaning.require_rows(data.limit(0), "orders")
 
 
-def test_filling_with_the_median_of_valid_values(spark, either_path):
-    values = [("a", 1.0), ("a", 2.0), ("a", -9.0), ("a", None), (None, -1.0)]
-    data = frame(spark, "n long, g string, x double", [(n, *v) for n, v in enumerate(values)])
-    assert [row[2] for row in rows(cleaning.fill_median(data, "x"), "n")] == [1, 2, -9, 0, -1]
-    grouped = cleaning.fill_median(data, "x", ["g"], is_valid=F.col("x") > 0, fallback=7)
-    assert [row[2] for row in rows(grouped, "n")] == [1, 2, 1.5, 1.5, 7]
-
-
 def test_a_value_on_a_fence_or_null_is_no_outlier(spark):
     data = frame(spark, "x double", zip([-1.5, 2, 3, 4, 7, None]))
     flagged = cleaning.flag_outliers(data, "x")
