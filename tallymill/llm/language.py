@@ -17,7 +17,7 @@ from tallymill.sources.tables import spread
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 20_000
-TRAINING = Ftrl(alpha=2.0, beta=0.2, l1=0.01, l2=0.01, epochs=2)
+TRAINING = Ftrl(alpha=0.5, beta=1.0, l1=0.1, l2=0.1, epochs=2)
 
 _LONGEST_GRAM = 3
 _CELL_BITS = 20
