@@ -29,27 +29,28 @@ FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
 """
 
 BASE_QUALITY_MEASURES = f"""
-WITH parts AS (
-    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, {_WORD}) AS words,
-        list_filter(string_split(whole, chr(10)), lambda line: regexp_matches(line, {_WORD})) AS lines
+WITH parts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row, doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, {_WORD}) AS words,
+        list_filter(string_split(whole, chr(10)), lambda it: regexp_matches(it, {_WORD})) AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, n, word || ' ' || lead(word, 1) OVER reading || ' ' || lead(word, 2) OVER reading AS three
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS n FROM parts)
-    WINDOW reading AS (PARTITION BY doc_id ORDER BY n)
+    SELECT row, n, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS three
+    FROM (SELECT row, unnest(words) AS word, generate_subscripts(words, 1) AS n FROM parts)
+    WINDOW text AS (PARTITION BY row ORDER BY n)
 ), repeats AS (
-    SELECT doc_id, count(DISTINCT n + step) AS covered
+    SELECT row, count(DISTINCT n + step) AS covered
     FROM (
         SELECT * FROM windows WHERE three IS NOT NULL
-        QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1
+        QUALIFY count(*) OVER (PARTITION BY row, three) > 1
     ), range(3) steps(step)
-    GROUP BY doc_id
+    GROUP BY row
 )
 SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
     len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
     len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(covered, 0) AS n_repeat_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
-FROM parts LEFT JOIN repeats USING (doc_id)
+FROM parts LEFT JOIN repeats USING (row)
 """
 
 NEAREST_EMBEDDINGS = """

@@ -25,6 +25,8 @@ def stored_steps(spark: SparkSession) -> Iterator[Store]:
     """Give a function that computes a frame into the shared folder and returns it from there.
 
     The tables are removed when the block ends, so its result must be materialized inside it.
+    Store an aggregate before joining it back to its rows: Spark divides a hot key only where both
+    sides of a join come straight from a shuffle.
     """
     with session_settings(spark, _STEP_SETTINGS), ExitStack() as tables:
         yield lambda frame: tables.enter_context(staged(frame))

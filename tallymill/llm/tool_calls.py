@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from tallymill.llm.json_values import canonical_json, parse_json, violations
-from tallymill.llm.steps import stored_steps
+from tallymill.llm.steps import Store, stored_steps
 from tallymill.operators.ranking import with_running_totals
 from tallymill.sources.tables import spread
 from tallymill.workspace import materialize
@@ -49,7 +49,7 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
         spot = "struct(turn IS NULL AS undated, turn, origin, rank, serial) AS spot"
         outline = entries.selectExpr("conv_id", "call_id", "kind", "needs", "fault", spot)
         numbered = with_running_totals(
-            _linked(outline), ["conv_id"], ["anchor", "follows"], {"entries": F.lit(1)}
+            _linked(outline, store), ["conv_id"], ["anchor", "follows"], {"entries": F.lit(1)}
         )
         places = numbered.selectExpr("serial", "entries_before AS position", "status")
         return materialize(
@@ -59,7 +59,7 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
         )
 
 
-def _linked(outline: DataFrame) -> DataFrame:
+def _linked(outline: DataFrame, store: Store) -> DataFrame:
     """Each entry's ``status``, and its ``anchor``: its own spot, or that of the call it ``follows``."""
 
     def key(call_id: str) -> Column:
@@ -69,11 +69,11 @@ def _linked(outline: DataFrame) -> DataFrame:
     keyed = outline.withColumns({"key": key("call_id"), "serial": F.col("spot.serial")})
     calls = keyed.where("kind = 'call'").groupBy("key").agg(F.min("spot").alias("called"))
     results = keyed.where("kind = 'result'").groupBy("key").agg(F.min("spot").alias("answered"))
-    links = calls.join(results.hint("shuffle_hash"), "key", "left")
+    links = store(calls.join(results.hint("shuffle_hash"), "key", "left"))
     unmet = (
         keyed.withColumn("needed", F.explode("needs"))
         .withColumn("key", key("needed"))
-        .join(calls, "key", "left")
+        .join(links, "key", "left")
         .where("called IS NULL OR called > spot")
         .selectExpr("serial", "true AS unmet")
         .distinct()
