@@ -80,8 +80,8 @@ def cross_entropy_difference(
         )
         totals = gains.groupBy("serial").agg(*(F.sum(m).alias(f"rare_{m}") for m in _MODELS))
         bits = (
-            f"try_divide({model} + coalesce(rare_{model}, 0), n_tokens * {_PER_BIT}) AS {model}_bits"
-            for model in _MODELS
+            f"try_divide({name} + coalesce(rare_{name}, 0), n_tokens * {_PER_BIT}) AS {name}_bits"
+            for name in _MODELS
         )
         scores = begun.join(totals, "serial", "left").selectExpr("doc_id", "n_tokens", *bits)
         return materialize(scores.selectExpr("*", "target_bits - background_bits AS difference"))
@@ -117,7 +117,7 @@ def _bigram_counts(texts: DataFrame, vocabulary: Broadcast, name: str) -> DataFr
 
 
 def _margins(counts: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By model and token: its unigram probability, and the count and share it leaves to unigrams."""
+    """By model and token: its unigram probability, and the count and share it sets aside."""
 
     def sums(token: str, *measures: str) -> np.ndarray:
         summed = [F.expr(measure.format(model)) for measure in measures for model in _MODELS]

@@ -1,8 +1,9 @@
 """Logistic regression by FTRL-proximal (McMahan et al., "Ad click prediction", 2013).
 
-Examples are dealt into shards of bounded size. In each epoch every shard learns online from the same
-state, and their states are averaged (McDonald, Hall and Mann, "Distributed training strategies for
-the structured perceptron", 2010). Only states move, and the number of features bounds their size.
+Examples are dealt into shards of bounded size. In each epoch every shard learns online from the
+same state, and their states are averaged (McDonald, Hall and Mann, "Distributed training strategies
+for the structured perceptron", 2010). Only states move, and the number of features bounds their
+size.
 """
 
 from dataclasses import dataclass
@@ -64,8 +65,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
 def fit_weights(examples: DataFrame, features: int, classes: int, settings: Ftrl) -> np.ndarray:
     """A weight per feature and class.
 
-    An example has a ``draw`` that orders it, a ``label`` from 0, and distinct ``features`` with their
-    ``values``. The result does not depend on how the examples are partitioned.
+    An example has a ``draw`` that orders it, a ``label`` from 0, and distinct ``features`` with
+    their ``values``. The result does not depend on how the examples are partitioned.
     """
     context = examples.sparkSession.sparkContext
     state = np.zeros((features, 2, classes), np.float32)

@@ -27,7 +27,9 @@ def parse_json(text: str) -> Any:
 
 def canonical_json(value: Any) -> str:
     """One text for equal values: sorted keys, no white space and no needless escapes."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return json.dumps(
+        value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False
+    )
 
 
 def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
@@ -52,7 +54,9 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
         for index, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{index}]")
     elif "object" in kinds:
-        yield from (f"{path}.{key}: required" for key in schema.get("required", ()) if key not in value)
+        yield from (
+            f"{path}.{key}: required" for key in schema.get("required", ()) if key not in value
+        )
         for key in sorted(value):
             own = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
             yield from violations(value[key], own, f"{path}.{key}")

@@ -30,7 +30,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """An ``idf`` for each of 2^20 hash cells, and at most 2^22 ``weights`` for the listed ``cells``."""
+    """An ``idf`` for each of 2^20 hash cells, and at most 2^22 ``weights`` for some ``cells``."""
 
     languages: list[str]
     idf: np.ndarray
@@ -44,8 +44,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``. Rows without an id, a language or a letter teach nothing.
 
-    Document frequencies are counted over all rows. The weights are fitted on four fifths of a sample
-    of at most ``max_examples`` whole texts, and the temperature on the other fifth.
+    Document frequencies are counted over all rows. The weights are fitted on four fifths of a
+    sample of at most ``max_examples`` whole texts, and the temperature on the other fifth.
     """
     usable = documents.select("doc_id", "lang", "text").dropna().where(_has_letter())
     with stored_steps(documents.sparkSession) as store:
@@ -57,7 +57,9 @@ def fit_language_model(
         languages = list(first_draws)
         idf, cells = _gram_statistics(usable, _MAX_WEIGHTS // len(languages))
 
-        numbered = sample.withColumn("label", F.array_position(F.lit(languages), F.col("label")) - 1)
+        numbered = sample.withColumn(
+            "label", F.array_position(F.lit(languages), F.col("label")) - 1
+        )
         # Each language keeps at least its first example for learning.
         is_first = F.col("draw").isin(*first_draws.values())
         calibrates = (F.xxhash64("draw") % _CALIBRATION_PARTS == 0) & ~is_first
@@ -71,8 +73,8 @@ def fit_language_model(
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add or replace ``lang_pred`` and its probability, ``score``, from the whole text alone.
 
-    A text that is null or has no letter gets ``und`` and 0, as do all texts under a model that saw no
-    examples. A tie goes to the first language by code point. Equal texts get equal answers.
+    A text that is null or has no letter gets ``und`` and 0, as do all texts under a model that saw
+    no examples. A tie goes to the first language by code point. Equal texts get equal answers.
     """
 
     @F.arrow_udf("best int, score double")
@@ -93,7 +95,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows, unchanged, whose text is in a known language with at least that probability."""
     guessed = identify_languages(documents.select("text", F.struct("*").alias("row")), model)
     is_sure = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)

@@ -1,9 +1,10 @@
 """Mixing sources by weights that change in the course of training.
 
-A source's schedule lists its weight at evenly spaced times from 0 to 1, with straight lines between.
-The area under it decides how many words the source supplies, and the area up to a time decides how
-many of them are due by then. Inverting that demand gives each document its time, and a range sort by
-time gives the training order. Sources are rows throughout, so there may be any number of them.
+A source's schedule lists its weight at evenly spaced times from 0 to 1, with straight lines
+between. The area under it decides how many words the source supplies, and the area up to a time
+decides how many of them are due by then. Inverting that demand gives each document its time, and a
+range sort by time gives the training order. Sources are rows throughout, so there may be any number
+of them.
 """
 
 from collections.abc import Sequence
@@ -39,8 +40,9 @@ def source_targets(
 ) -> DataFrame:
     """Share ``volume`` times all words among the sources: ``source_size`` and ``target`` for each.
 
-    No source supplies more than ``max_epochs`` times its size; the others share its excess by weight.
-    Null is a source like any other. One without a ``schedule``, or with only zeros, gets nothing.
+    No source supplies more than ``max_epochs`` times its size; the others share its excess by
+    weight. Null is a source like any other. One without a ``schedule``, or with only zeros, gets
+    nothing.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     valid = "size(schedule) > 1 AND forall(schedule, w -> w >= 0 AND w < double('inf'))"
@@ -78,9 +80,10 @@ _AREAS = """aggregate(sequence(1, size(schedule) - 1), array(0D), (areas, n) ->
 def training_order(sizes: DataFrame, targets: DataFrame, *, seed: int = 0) -> DataFrame:
     """A row for each use of a document: ``position``, id, source, size, ``epoch`` and ``time``.
 
-    A source goes through all its documents, in a new seeded order each epoch, before it repeats one.
-    Documents stay whole however long they are, so a source misses its target by at most half of one.
-    Those without words are never used. Ties in time go by source and id. No rows give no rows.
+    A source goes through all its documents, in a new seeded order each epoch, before it repeats
+    one. Documents stay whole however long they are, so a source misses its target by at most half
+    of one. Those without words are never used. Ties in time go by source and id. No rows give no
+    rows.
     """
     lookup = Lookup(targets.where("target > 0"), ["source"])
     uses = lookup.join(sizes.where("size > 0"), "inner").selectExpr(

@@ -4,8 +4,9 @@ After Lu, Shen, Chen and Ooi, "Efficient processing of k nearest neighbor joins
 2012. Queries and data belong to the cell of their nearest pivot. A few witnesses summarise each
 cell's data, and give every query a score that its k best are sure to reach. With that, a cell's
 radius bounds how far a row may lie from the cell and still matter to one of its queries. Rows are
-copied only to the groups of cells that need them, and each group is solved in tiles of bounded size.
-Where no bound bites, as with evenly spread vectors of many dimensions, all tiles are computed.
+copied only to the groups of cells that need them, and each group is solved in tiles of bounded
+size. Where no bound bites, as with evenly spread vectors of many dimensions, all tiles are
+computed.
 """
 
 from collections.abc import Iterator
@@ -53,8 +54,8 @@ def top_inner_products(
 
     Both tables have a ``vec_id`` and a ``vector`` of whole numbers; other columns are ignored. A
     query never matches its own id, and ties go to the smaller id. Rows with a null anywhere take no
-    part, repeated rows count once, and short vectors are filled with zeros. If either table is empty,
-    so is the result. Vectors so long that a score might not fit 64 bits are refused.
+    part, repeated rows count once, and short vectors are filled with zeros. If either table is
+    empty, so is the result. Vectors so long that a score might not fit 64 bits are refused.
     """
     if k < 1:
         raise ValueError("At least one match must be asked for.")
@@ -66,14 +67,18 @@ def top_inner_products(
         measures = queries.union(vectors).selectExpr("max(size(vector))", f"max({squared})")
         width, longest = measures.first()
         if longest >= 2**63:
-            raise DataError("The vectors are so long that their inner products may not fit a bigint.")
+            raise DataError(
+                "The vectors are so long that their inner products may not fit a bigint."
+            )
 
         drawn = queries.orderBy(F.xxhash64("vec_id", "vector")).limit(pivots).toArrow()
         centres = np.unique(_matrix(drawn["vector"], width), axis=0)
         asked = store(_placed_queries(queries, centres, _witnesses(vectors, centres, k), k))
         cells = _cell_summaries(asked)
         group_of_cell = np.zeros(len(centres), np.int32)
-        group_of_cell[cells["cell"]] = _groups(centres[cells["cell"]], cells["queries"], tile_queries)
+        group_of_cell[cells["cell"]] = _groups(
+            centres[cells["cell"]], cells["queries"], tile_queries
+        )
 
         routed = store(_routed(vectors, centres, cells, group_of_cell, _TOLERANCE * (longest + 1)))
         tiles = _tiles(
@@ -86,7 +91,9 @@ def top_inner_products(
         kind = np.float64 if longest < 2**53 else np.int64
         matches = tiles.applyInArrow(lambda a, b: _best_in_tile(a, b, k, width, kind), _MATCH)
         best = top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
-        return materialize(best.selectExpr("query_id", "int(position + 1) AS rank", "vec_id", "score"))
+        return materialize(
+            best.selectExpr("query_id", "int(position + 1) AS rank", "vec_id", "score")
+        )
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -121,7 +128,9 @@ def _witnesses(vectors: DataFrame, centres: np.ndarray, k: int) -> pa.Table:
     return top_per_group(placed, ["cell"], [F.desc("score"), "vec_id"], k + 1).toArrow()
 
 
-def _placed_queries(queries: DataFrame, centres: np.ndarray, witnesses: pa.Table, k: int) -> DataFrame:
+def _placed_queries(
+    queries: DataFrame, centres: np.ndarray, witnesses: pa.Table, k: int
+) -> DataFrame:
     """Add the ``cell``, the ``distance`` to its pivot, the ``sure`` score, and the ``slack``.
 
     A row x reaches the sure score only if its squared distance is at most |x|^2 plus the slack.
@@ -187,12 +196,15 @@ def _routed(
         points = _matrix(vector, centres.shape[1])
         lengths = (points**2).sum(axis=1, keepdims=True)
         squared = _squared_distances(points, centres)
-        # A cell's queries lie within its radius, and beyond the plane between it and the row's cell.
+        # A cell's queries lie within its radius, and beyond the plane between it and the row's
+        # cell.
         farther = squared[:, asking] - squared.min(axis=1, keepdims=True) - tolerance
         to_plane = farther / (2 * between[squared.argmin(axis=1)])
         gap = np.maximum(np.sqrt(squared[:, asking]) - cells["radius"], to_plane).clip(0)
         best = points @ centres[asking].T + np.sqrt(lengths) * cells["radius"]
-        matters = (gap**2 <= lengths + cells["slack"] + tolerance) & (best + tolerance >= cells["sure"])
+        matters = (gap**2 <= lengths + cells["slack"] + tolerance) & (
+            best + tolerance >= cells["sure"]
+        )
         rows, needing = np.nonzero(matters.astype(np.float32) @ membership)
         return as_lists(rows, needing.astype(np.int32), len(points))
 
@@ -213,7 +225,9 @@ def _best_in_tile(asking: pa.Table, offered: pa.Table, k: int, width: int, kind:
     return pa.table([row[matches[2] > _TAKEN] for row in matches], ["query_id", "vec_id", "score"])
 
 
-def _tiles(queries: DataFrame, rows: DataFrame, tile_queries: int, tile_rows: int) -> PandasCogroupedOps:
+def _tiles(
+    queries: DataFrame, rows: DataFrame, tile_queries: int, tile_rows: int
+) -> PandasCogroupedOps:
     """Set blocks of each group's queries against blocks of its rows. Equal vectors spread by id."""
     heights = queries.groupBy("group").agg(F.ceil(F.count("*") / tile_queries).alias("height"))
     widths = rows.groupBy("group").agg(F.ceil(F.count("*") / tile_rows).alias("width"))

@@ -1,4 +1,4 @@
-"""Line-first cleaning: remove the lines that are not prose, then judge a document by what is lost."""
+"""Line-first cleaning: remove lines that are not prose, then judge a document by what is lost."""
 
 import re
 from dataclasses import dataclass
@@ -93,7 +93,7 @@ def line_fault(line: Column, rules: QualityRules = QualityRules()) -> Column:
 def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add to every row its cleaned text, its measures and the verdict, without a shuffle.
 
-    - Of the original text: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a
+    - Of the text: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a
       word that equal an earlier one) and ``n_repeat_words`` (words in repeated three-word windows).
     - ``base_failed``: it has too few words, or too many of them are repeated.
     - ``clean_text`` without the failing lines, ``n_removed_lines`` and their ``lost_chars``.

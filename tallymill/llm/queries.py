@@ -107,7 +107,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that a third of the labels are held out from."""
     documents = load_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = _in_fold(1, of=3)
-    model = fit_toxicity_model(documents, load_corpus_table(spark, data_dir, "labels").where(~held_out))
+    model = fit_toxicity_model(
+        documents, load_corpus_table(spark, data_dir, "labels").where(~held_out)
+    )
     return score_toxicity(spread(documents), model).select(
         "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.7) AS predicted")
     )

@@ -42,8 +42,9 @@ def estimate_similarity(
 ) -> np.ndarray:
     """The likeliest Jaccard similarity of each pair of sketches of non-empty sets.
 
-    The likelihood joins the sizes with the numbers of registers that are greater, smaller and equal,
-    which tells more than the equal ones alone. It is concave, so a ternary search finds its peak.
+    The likelihood joins the sizes with the numbers of registers that are greater, smaller and
+    equal, which tells more than the equal ones alone. It is concave, so a ternary search finds its
+    peak.
     """
     greater, smaller = (left > right).sum(axis=1), (left < right).sum(axis=1)
     counts = np.stack([greater, smaller, left.shape[1] - greater - smaller])

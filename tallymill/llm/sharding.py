@@ -22,8 +22,9 @@ def shuffle_into_shards(
     The shards' row counts are at most one apart. The rows and the seed decide the order, whatever
     the partitioning. Sources and equal texts play no part in it, so neither can crowd a bucket.
 
-    Null ids, null or empty texts and repeated rows are placed like any other row. A text larger than
-    a bucket stays whole. Input columns named ``shard`` or ``slot`` are replaced. No rows give no rows.
+    Null ids, null or empty texts and repeated rows are placed like any other row. A text larger
+    than a bucket stays whole. Input columns named ``shard`` or ``slot`` are replaced. No rows give
+    no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -42,7 +43,9 @@ def shuffle_into_shards(
         .repartitionById(buckets, "bucket")
         .withColumn("places", F.shuffle(F.expr("sequence(0, int(count) - 1)"), seed))
     )
-    ranked = with_position_in_group(scattered.repartitionById(buckets, "bucket"), ["bucket"], ["draw"])
+    ranked = with_position_in_group(
+        scattered.repartitionById(buckets, "bucket"), ["bucket"], ["draw"]
+    )
     return (
         ranked.join(permutations.hint("shuffle_hash"), "bucket")
         .selectExpr("row", "rows_total", "rows_before + places[int(position)] AS place")

@@ -1,4 +1,4 @@
-"""The exact results of the corpus queries by brute force, in DuckDB SQL over views of the tables."""
+"""The results of corpus queries by brute force, in DuckDB SQL over views of the tables."""
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _LOWER = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -63,7 +63,8 @@ WITH vectors AS (
     FROM vectors query JOIN vectors other ON other.vec_id <> query.vec_id
     WHERE query.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scores QUALIFY rank <= 5
 """

@@ -1,9 +1,9 @@
 """Conversations with tool use as ordered, checked and canonical JSON entries.
 
-A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls``, a JSON array of
-objects with ``id``, ``name``, ``arguments`` and perhaps ``depends_on``, a list of call ids. A message
-of the role ``tool`` answers the call in its ``tool_call_id``. No step gathers a conversation, so one
-may be of any length.
+A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls``, a JSON array
+of objects with ``id``, ``name``, ``arguments`` and perhaps ``depends_on``, a list of call ids. A
+message of the role ``tool`` answers the call in its ``tool_call_id``. No step gathers a
+conversation, so one may be of any length.
 """
 
 import heapq
@@ -26,23 +26,26 @@ from tallymill.workspace import materialize
 Tools = Mapping[str, Mapping]
 
 _CONTENT = ("role", "text", "tool_calls", "tool_call_id")
-_ENTRY = "kind string, call_id string, needs array<string>, fault string, detail string, json string"
+_ENTRY = (
+    "kind string, call_id string, needs array<string>, fault string, detail string, json string"
+)
 
 
 def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
     """One row per message, call and result. ``tools`` maps names to the schemas of their arguments.
 
     The columns are ``conv_id``, ``position`` from 0, ``turn``, ``kind``, ``call_id``, ``status``,
-    ``detail`` and ``json``. Turns keep their order, a call follows those it depends on, and a result
-    directly follows its call. Nothing is dropped; the status is ``ok`` or the first that applies of:
+    ``detail`` and ``json``. Turns keep their order, a call follows those it depends on, and a
+    result directly follows its call. Nothing is dropped; the status is ``ok`` or the first that
+    applies of:
 
     - calls: ``malformed``, ``cyclic``, ``unknown_tool``, ``invalid_arguments`` (see ``detail``),
       ``duplicate`` (the id was used before), ``unmet_dependency`` and ``unanswered``;
     - results: ``orphan`` (no call has the id) and ``duplicate``.
 
     Null is a conversation id like any other, null turns come last, and a null role or text is JSON
-    null. Equal turns go in a fixed order by content, and repeated rows stay. Texts are never cut. The
-    two tool columns may be absent, other columns are ignored, and no rows give no rows.
+    null. Equal turns go in a fixed order by content, and repeated rows stay. Texts are never cut.
+    The two tool columns may be absent, other columns are ignored, and no rows give no rows.
     """
     with stored_steps(messages.sparkSession) as store:
         entries = store(_entries(messages, tools))
@@ -60,7 +63,7 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
 
 
 def _linked(outline: DataFrame, store: Store) -> DataFrame:
-    """Each entry's ``status``, and its ``anchor``: its own spot, or that of the call it ``follows``."""
+    """Each entry's ``status`` and ``anchor``: its own spot, or that of the call it ``follows``."""
 
     def key(call_id: str) -> Column:
         # Entries without a call id get keys of their own, so that they match nothing and spread.
@@ -119,7 +122,11 @@ def _entries(messages: DataFrame, tools: Tools) -> DataFrame:
 
 
 def _split(
-    tools: Tools, role: str | None, text: str | None, tool_calls: str | None, tool_call_id: str | None
+    tools: Tools,
+    role: str | None,
+    text: str | None,
+    tool_calls: str | None,
+    tool_call_id: str | None,
 ) -> Iterator[dict]:
     """One message's entries: its text, unless it has only calls, and then its calls."""
     said = {"role": role, "content": text}

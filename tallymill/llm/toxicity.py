@@ -1,8 +1,8 @@
 """Toxicity by sparse logistic regression over hashed words, word pairs and skip-grams.
 
 A few words make a text toxic however long it is, so features tell presence and are not divided by
-length. Hashes keep all 64 bits, so that no harmless phrase inherits the weight of an insult. The model
-stays small because L1 leaves few weights, not because features share them.
+length. Hashes keep all 64 bits, so that no harmless phrase inherits the weight of an insult. The
+model stays small because L1 leaves few weights, not because features share them.
 """
 
 from collections.abc import Iterator
@@ -110,7 +110,9 @@ def _with_features(sample: DataFrame, candidates: np.ndarray) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def features(text: pa.Array) -> pa.Array:
-        return by_slices(lambda part: as_lists(*_features_among(part, shared.value), len(part)), text)
+        return by_slices(
+            lambda part: as_lists(*_features_among(part, shared.value), len(part)), text
+        )
 
     listed = F.array_append(features("text"), len(candidates))
     return spread(sample).select("draw", "label", listed.alias("features"))
