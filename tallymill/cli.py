@@ -18,6 +18,7 @@ from tallymill.plans.orders.table import export_order_table, reload_order_table
 from tallymill.plans.repair.etl import run_orders_etl
 from tallymill.plans.sales.exports import backfill_months, convert_sales_json
 from tallymill.plans.sales.kpis import JAPANESE_INSIGHTS, run_kpi_report
+from tallymill.plans.sales.products import run_product_report
 from tallymill.plans.sales.reconciliation import run_reconciliation
 from tallymill.plans.sales.report import run_sales_report
 from tallymill.schemas import SALES
@@ -26,8 +27,7 @@ from tallymill.sinks.datasets import sink_dataset
 from tallymill.sources.database import Database
 from tallymill.sources.json_arrays import scan_json_array
 from tallymill.sources.json_lines import stream_lines
-from tallymill.sources.tables import stream_whole_files
-from tallymill.streaming.logs import LogIngest
+from tallymill.streaming.logs import TARGET_FILE_BYTES, LogIngest
 from tallymill.streaming.sales import OrderFileIngest
 
 # The login comes from the environment, so that it shows in no process list or shell history.
@@ -54,7 +54,7 @@ def _backfill(
 
 def _load_order_files(spark: SparkSession, inbox: str, output_dir: str) -> None:
     """Repair and load the order CSV files that have arrived in a folder since the last run."""
-    OrderFileIngest(spark, output_dir).catch_up(stream_whole_files(spark, inbox))
+    OrderFileIngest(spark, output_dir).load_folder(inbox)
 
 
 def _ingest_logs(spark: SparkSession, inbox: str, output_dir: str) -> None:
@@ -62,6 +62,13 @@ def _ingest_logs(spark: SparkSession, inbox: str, output_dir: str) -> None:
     LogIngest(spark, output_dir).catch_up(stream_lines(spark, inbox))
 
 
+def _compact_logs(
+    spark: SparkSession, output_dir: str, target_bytes: int = TARGET_FILE_BYTES
+) -> None:
+    """Merge the small files that ingest-logs has left in each day of its table."""
+    LogIngest(spark, output_dir).compact(target_bytes)
+
+
 def _query(
     spark: SparkSession,
     name: str,
@@ -88,11 +95,13 @@ def _database(url: str) -> Database:
 _COMMANDS: dict[str, Callable] = {
     "sales-report": run_sales_report,
     "kpi-report": run_kpi_report,
+    "product-report": run_product_report,
     "customer-report": run_customer_report,
     "order-report": run_order_report,
     "reconcile": run_reconciliation,
     "clean-logs": run_log_cleaning,
     "ingest-logs": _ingest_logs,
+    "compact-logs": _compact_logs,
     "repair-orders": run_orders_etl,
     "load-order-files": _load_order_files,
     "convert-json": convert_sales_json,
@@ -107,9 +116,12 @@ _ARGUMENTS = {
     "database": {"type": _database, "help": "a JDBC address"},
     "date_formats": {"nargs": "+", "help": "further date patterns, such as dd.MM.yyyy"},
     "file_format": {"choices": ["parquet", "json"], "help": "how lists of rows are written"},
+    "lenient": {"action": "store_true", "help": "read past surplus cells and bad numbers"},
     "multiline": {"action": argparse.BooleanOptionalAction, "help": "cells may hold line breaks"},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "see the command 'queries'"},
     "skip_malformed": {"action": "store_true", "help": "pass over broken JSON instead of stopping"},
+    "target_bytes": {"type": int, "help": "the size that files should have"},
+    "time_formats": {"nargs": "+", "help": "further time patterns, such as 'yyyy/MM/dd HH:mm:ss'"},
     "threshold": {"type": Decimal, "help": "the amount from which an order is of high value"},
 }
 

@@ -19,14 +19,24 @@ def parse_number(text: Column) -> Column:
     return F.when(_is_plain(text, decimals=30), text.cast("double")).otherwise(finite)
 
 
-def parse_decimal(text: Column, kind: DecimalType, *, exact: bool = True) -> Column:
-    """A number as a decimal; null if it is too large or, with ``exact``, would be rounded."""
+def parse_decimal(text: Column, kind: DecimalType) -> Column:
+    """A number as a decimal; null if it is too large or would be rounded."""
     # Casting 1e-999999999 would take forever, and 1e-9999 is just as far out of reach.
     tamed = F.regexp_replace(_bare_number(text), r"(?<=[eE])([+-]?)0*+\d{5,}", "$19999")
     value = tamed.try_cast(kind)
-    if exact:
-        value = F.when(_significant_digits(text) == _significant_digits(value), value)
-    return F.when(_is_plain(text, kind.scale), text.try_cast(kind)).otherwise(value)
+    exact = F.when(_significant_digits(text) == _significant_digits(value), value)
+    return F.when(_is_plain(text, kind.scale), text.try_cast(kind)).otherwise(exact)
+
+
+def decimals_needed(text: Column) -> Column:
+    """How many decimals hold a number exactly, as a double; null if it is no number."""
+    number = _bare_number(text)
+    whole, fraction, exponent = (
+        F.regexp_extract(number, r"\A[+-]?(\d*)\.?(\d*)[eE]?(.*)", group) for group in (1, 2, 3)
+    )
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    beyond = F.length(digits) - F.length(whole) - F.coalesce(exponent.try_cast("double"), F.lit(0))
+    return F.when(number.isNotNull(), F.when((digits != "") & (beyond > 0), beyond).otherwise(0))
 
 
 def parse_whole(text: Column) -> Column:
@@ -34,12 +44,12 @@ def parse_whole(text: Column) -> Column:
     return parse_decimal(text, DecimalType(19, 0)).try_cast("long")
 
 
-def parse_as(text: Column, kind: DataType, *, exact: bool = True) -> Column:
+def parse_as(text: Column, kind: DataType) -> Column:
     """Text as a value of a declared type, by the rules above; null if it is none."""
     if isinstance(kind, LongType):
         return parse_whole(text)
     if isinstance(kind, DecimalType):
-        return parse_decimal(text, kind, exact=exact)
+        return parse_decimal(text, kind)
     return parse_number(text) if isinstance(kind, DoubleType) else text.try_cast(kind)
 
 

@@ -1,11 +1,12 @@
 """Strict date and time parsing. Everything is in UTC, whatever the session's time zone is."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import matches_trimmed, trimmed
+from tallymill.functions.text import SPACE, matches_trimmed, trimmed
 
 # The parts of an ISO 8601 time. Spark's casts alone would also take "2024" or "2024-1-2 junk".
 DAY = r"\d{4}-\d\d-\d\d"
@@ -22,8 +23,11 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{DAY}\z"), text.try_cast("date"))
 
 
-def parse_timestamp_utc(text: Column) -> Column:
-    """The instant of an ISO day or time, which may be padded; no zone means UTC. Else null."""
+def parse_timestamp_utc(text: Column, formats: Sequence[str] = ()) -> Column:
+    """The instant of an ISO day or time, or of text in one of ``formats``; otherwise null.
+
+    The text may be padded, and no zone means UTC.
+    """
     lacking = (
         F.when(matches_trimmed(text, DAY + CLOCK + ZONE), "")
         .when(matches_trimmed(text, DAY + CLOCK), "Z")
@@ -31,7 +35,20 @@ def parse_timestamp_utc(text: Column) -> Column:
     )
     is_complete = text.rlike(rf"\A{DAY}{CLOCK}{ZONE}\z")
     completed = F.when(is_complete, text).otherwise(F.concat(trimmed(text), lacking))
-    return completed.try_cast("timestamp_ltz")
+    others = (parse_time_in(text, pattern) for pattern in formats)
+    return F.coalesce(completed.try_cast("timestamp_ltz"), *others)
+
+
+def parse_time_in(text: Column, pattern: str) -> Column:
+    """The instant of text that wholly fits a Spark time pattern; no zone means UTC. Else null."""
+    fields = re.sub(r"'[^']*'", "", pattern)
+    zone, zone_field = ("", "") if re.search("[OVXZxz]", fields) else (" Z", " X")
+    instant = F.try_to_timestamp(F.concat(trimmed(text), F.lit(zone)), F.lit(pattern + zone_field))
+    # Spark's parser is slow to fail, and takes a year with a sign. A look at the outline comes
+    # first.
+    marks = re.findall(r"[^A-Za-z]", re.sub(r"\[.*\]", "", fields))
+    outline = "".join(f"[^{re.escape(mark)}]*+{re.escape(mark)}" for mark in marks)
+    return F.when(text.rlike(rf"\A{SPACE}*+(?![+-]){outline}"), instant)
 
 
 def parse_date(text: Column, formats: Sequence[str] = ()) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.columns import quoted
+from tallymill.operators.columns import quoted, union_all
 
 
 def sales_measures(price: str = "price") -> list[Column]:
@@ -32,6 +32,12 @@ def sums_of(*columns: str) -> list[Column]:
     return [F.expr(f"coalesce(sum({quoted(name)}), 0) AS {quoted(name)}") for name in columns]
 
 
+def added_up(keys: list[str], *figures: DataFrame) -> DataFrame:
+    """Sum all columns but the keys over several frames of partial figures."""
+    stacked = union_all(figures, fill_lacking=True)
+    return stacked.groupBy(keys).agg(*sums_of(*(c for c in stacked.columns if c not in keys)))
+
+
 def totals_by_each(
     frame: DataFrame, labels: Mapping[str, Column], measures: Sequence[Column]
 ) -> DataFrame:

@@ -46,14 +46,18 @@ class Lookup:
         return joined.drop(*self._keys.values(), "_salt", "_table_salt")
 
     def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        own_hash, table_hash = F.xxhash64(*map(quoted, self._keys)), F.xxhash64(*self._keys.values())
+        own_hash, table_hash = F.xxhash64(*map(quoted, self._keys)), F.xxhash64(
+            *self._keys.values()
+        )
         hot, is_crowded = _hot_keys(rows.select(own_hash.alias("_hot")))
         if is_crowded:
             rows = rows.repartition(SHARES_PER_TASK * shuffle_partitions(rows.sparkSession))
 
         def with_shares(side: DataFrame, key_hash: Column, salt: str) -> DataFrame:
             marked = side.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
-            return marked.selectExpr("* EXCEPT (_hot, _shares)", salt.format("coalesce(_shares, 1)"))
+            return marked.selectExpr(
+                "* EXCEPT (_hot, _shares)", salt.format("coalesce(_shares, 1)")
+            )
 
         # The salt is the row's partition: unlike a random one it is the same when a task is
         # rerun, and unlike a hash of the row it also divides identical rows.
@@ -64,10 +68,10 @@ class Lookup:
 
 
 def _hot_keys(keys: DataFrame) -> tuple[DataFrame, bool]:
-    """The keys that need several ``_shares``, and whether one of them is crowded into few partitions.
+    """The keys that need several ``_shares``, and whether one is crowded into few partitions.
 
-    There cannot be more of them than shares. The sample only decides which keys are spread; all rows
-    are joined either way.
+    There cannot be more of them than shares. The sample only decides which keys are spread; all
+    rows are joined either way.
     """
     shares = SHARES_PER_TASK * shuffle_partitions(keys.sparkSession)
     sample = keys.sample(HOT_KEY_SAMPLE, seed=0).withColumn("part", F.spark_partition_id())
@@ -142,8 +146,8 @@ def join_lookup_last(
 def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_side: int) -> DataFrame:
     """An inner join of distinct rows on a non-null key that both sides may repeat very often.
 
-    Each side's rows for a key are dealt into blocks of about ``tile_side``, and every pair of blocks
-    is a join key of its own. Both frames are read several times.
+    Each side's rows for a key are dealt into blocks of about ``tile_side``, and every pair of
+    blocks is a join key of its own. Both frames are read several times.
     """
     sizes = (
         side.groupBy(key).agg(F.ceil(F.count("*") / tile_side).alias(name))

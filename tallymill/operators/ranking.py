@@ -10,6 +10,8 @@ from tallymill.workspace import materialize, materialize_and_measure
 
 Order = Sequence[Column | str]
 
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def ascending(*columns: str) -> list[Column]:
     """The order of dates, times and ids: ascending, with nulls last rather than first."""

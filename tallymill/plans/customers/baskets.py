@@ -15,14 +15,18 @@ def product_pairs(lines: DataFrame, min_orders: int = 3) -> DataFrame:
 
     ``lift`` is how many times more often that happens than if products were chosen independently.
     """
-    bought = materialize(with_values(lines, "order_id", "product").select("order_id", "product").distinct())
+    bought = materialize(
+        with_values(lines, "order_id", "product").select("order_id", "product").distinct()
+    )
     order_count = bought.agg(F.count_distinct("order_id")).scalar()
     # Pairs are shuffled as the products' numbers, which are in the order of their names.
     counts = bought.groupBy("product").count().where(f"count >= {min_orders}")
     popular = with_position(counts, ["product"]).withColumnRenamed("position", "item")
     items = join_inner(bought, popular, ["product"]).selectExpr("order_id AS basket", "item")
 
-    pairs, names = materialize(frequent_pairs(materialize(items), min_orders)), Lookup(popular, ["item"])
+    pairs, names = materialize(frequent_pairs(materialize(items), min_orders)), Lookup(
+        popular, ["item"]
+    )
     for side in "ab":
         named = names.join(pairs.withColumnRenamed(f"item_{side}", "item")).drop("item")
         pairs = named.withColumnsRenamed({"product": f"product_{side}", "count": f"orders_{side}"})

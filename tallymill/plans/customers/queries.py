@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import Lookup
 from tallymill.plans.customers import baskets, master, order_lines, segments
 from tallymill.sources.tables import load_table
 from tallymill.workspace import output_folder
@@ -16,33 +17,41 @@ def _master(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "customer_master")
 
 
+def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.count_listings(_master(spark, data_dir))
+
+
+def _lookup(spark: SparkSession, data_dir: str) -> Lookup:
+    return segments.master_lookup(_listings(spark, data_dir))
+
+
 def segment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, orders and buyers per customer segment, with and without unknown customers."""
     totals = segments.customer_totals(_lines(spark, data_dir))
-    return segments.segment_sales(totals, _master(spark, data_dir))
+    return segments.segment_sales(totals, _listings(spark, data_dir))
 
 
 def customer_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of customers, lines, joined rows and orphans: what the join loses or multiplies."""
     totals = segments.customer_totals(_lines(spark, data_dir))
-    return segments.join_audit(totals, _master(spark, data_dir))
+    return segments.join_audit(totals, _listings(spark, data_dir))
 
 
 def orphan_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the order lines that have no customer name after the join."""
     path = f"{output_folder(spark, output_dir)}/orphan_orders"
-    return segments.publish_orphans(_lines(spark, data_dir), _master(spark, data_dir), path)
+    return segments.publish_orphans(_lines(spark, data_dir), _lookup(spark, data_dir), path)
 
 
 def segment_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and units for every pair of customer segment and product."""
-    pairs = segments.sales_by_segment_and_product(_lines(spark, data_dir), _master(spark, data_dir))
+    pairs = segments.sales_by_segment_and_product(_lines(spark, data_dir), _lookup(spark, data_dir))
     return pairs.withColumn("total_sales", F.col("total_sales").cast("double"))
 
 
 def top_product_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one best-selling product of each customer segment."""
-    return segments.best_product_per_segment(_lines(spark, data_dir), _master(spark, data_dir))
+    return segments.best_product_per_segment(_lines(spark, data_dir), _lookup(spark, data_dir))
 
 
 def orders_without_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,31 +5,33 @@ where null matches null and an id listed twice counts its lines twice. That join
 both sides are reduced per customer first, and totals are multiplied by the number of listings.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import line_total, ratio, round_money
 from tallymill.operators.aggregates import sales_measures, with_values
-from tallymill.operators.joins import Lookup, join_inner
+from tallymill.operators.joins import Lookup
 from tallymill.operators.ranking import (
     ascending,
     largest_first,
     top_per_group,
-    with_position,
     with_position_in_group,
 )
 from tallymill.schemas import CUSTOMERS, ORDER_LINES
 from tallymill.sinks.datasets import sink_sorted
 from tallymill.sinks.reports import sink_report_json
-from tallymill.sources.csv_files import scan_csv
+from tallymill.sources.csv_files import scan_csv, scan_csv_raw
+from tallymill.sources.exact_numbers import compute_exactly, exact_arithmetic
 from tallymill.workspace import materialize, staged
 
 UNKNOWN_SEGMENT = "Unknown"
 
 
-def count_listings(customers: DataFrame, *also_by: str) -> DataFrame:
-    """Per ``customer_id``, its master rows (``listings``) and those of them that are nameless."""
-    return customers.groupBy("customer_id", *also_by).agg(
+def count_listings(customers: DataFrame) -> DataFrame:
+    """Per ``customer_id`` and ``segment``, the master rows (``listings``) and the ``nameless``."""
+    return customers.groupBy("customer_id", "segment").agg(
         F.expr("count(*) AS listings"), F.expr("count_if(customer_name IS NULL) AS nameless")
     )
 
@@ -49,13 +51,13 @@ def with_listings(totals: DataFrame, listings: DataFrame) -> DataFrame:
     return totals.join(listed, F.expr("customer_id <=> listed_id"), "left").drop("listed_id")
 
 
-def segment_sales(totals: DataFrame, customers: DataFrame) -> DataFrame:
+def segment_sales(totals: DataFrame, listings: DataFrame) -> DataFrame:
     """Rank segments by the `customer_totals` of their customers, in two ways.
 
     ``join_kind`` 'inner' covers listed customers with a segment; 'left' covers all lines, and
     counts the rest as 'Unknown'.
     """
-    memberships = with_listings(totals, count_listings(customers, "segment")).selectExpr(
+    memberships = with_listings(totals, listings).selectExpr(
         "* EXCEPT (segment, listings)",
         "coalesce(listings, 1) AS copies",
         f"stack(2, 'inner', segment, 'left', coalesce(segment, '{UNKNOWN_SEGMENT}'))"
@@ -82,11 +84,11 @@ def segment_sales(totals: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def join_audit(totals: DataFrame, customers: DataFrame) -> DataFrame:
+def join_audit(totals: DataFrame, listings: DataFrame) -> DataFrame:
     """One row that shows what the join loses or multiplies, from the `customer_totals`."""
     per_customer = (
         totals.select("customer_id", "line_count")
-        .unionByName(count_listings(customers), allowMissingColumns=True)
+        .unionByName(listings, allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(*(F.sum(name).alias(name) for name in ("line_count", "listings", "nameless")))
     )
@@ -100,24 +102,29 @@ def join_audit(totals: DataFrame, customers: DataFrame) -> DataFrame:
     return per_customer.selectExpr(*(f"coalesce(sum({v}), 0) AS {k}" for k, v in counts.items()))
 
 
-def sales_by_segment_and_product(lines: DataFrame, customers: DataFrame) -> DataFrame:
+def master_lookup(listings: DataFrame) -> Lookup:
+    """The `count_listings`, ready for any number of joins with order lines."""
+    return Lookup(listings, ["customer_id"])
+
+
+def sales_by_segment_and_product(lines: DataFrame, master: Lookup) -> DataFrame:
     """Exact ``total_sales`` and ``total_quantity`` per segment and product of listed customers."""
-    segments = count_listings(with_values(customers, "segment"), "segment").drop("nameless")
     return (
-        join_inner(with_values(lines, "product"), segments, ["customer_id"])
+        with_values(master.join(with_values(lines, "product"), "inner"), "segment")
         .groupBy("segment", "product")
         .agg(
             F.expr("coalesce(sum(quantity * listings * unit_price), 0) AS total_sales"),
-            F.expr("coalesce(sum(quantity * listings), 0) AS total_quantity"),
+            F.expr("bigint(coalesce(sum(quantity * listings), 0)) AS total_quantity"),
         )
     )
 
 
-def best_product_per_segment(lines: DataFrame, customers: DataFrame) -> DataFrame:
+def best_product_per_segment(lines: DataFrame, master: Lookup) -> DataFrame:
     """Each segment's best-selling product, the smaller name on a tie, ranked by those sales."""
-    pairs = sales_by_segment_and_product(lines, customers)
+    pairs = sales_by_segment_and_product(lines, master)
     best = top_per_group(pairs, ["segment"], largest_first("total_sales", "product"), 1)
-    ranked = with_position(best.drop("position"), largest_first("total_sales", "segment"))
+    # All these rows have position 0, so they form one short group.
+    ranked = with_position_in_group(best, ["position"], largest_first("total_sales", "segment"))
     return ranked.select(
         "segment",
         "position",
@@ -127,15 +134,10 @@ def best_product_per_segment(lines: DataFrame, customers: DataFrame) -> DataFram
     )
 
 
-def name_lookup(customers: DataFrame) -> Lookup:
-    """The master, reduced to what `orphan_lines` needs."""
-    return Lookup(count_listings(customers).drop("listings"), ["customer_id"])
-
-
-def orphan_lines(lines: DataFrame, names: Lookup) -> DataFrame:
+def orphan_lines(lines: DataFrame, master: Lookup) -> DataFrame:
     """Lines that the join leaves without a name: once if unlisted, else once per nameless row."""
     return (
-        names.join(lines)
+        master.join(lines)
         .where("coalesce(nameless, 1) > 0")
         .withColumn("copy", F.expr("explode(sequence(1, coalesce(nameless, 1)))"))
         .select(
@@ -149,25 +151,25 @@ def orphan_lines(lines: DataFrame, names: Lookup) -> DataFrame:
 
 
 def publish_orphans(
-    lines: DataFrame, customers: DataFrame, path: str, file_format: str = "parquet"
+    lines: DataFrame, master: Lookup, path: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Write the `orphan_lines` by date and order id, and return them."""
-    orphans = materialize(orphan_lines(lines, name_lookup(customers)))
+    orphans = materialize(orphan_lines(lines, master))
     return sink_sorted(orphans, path, ascending("order_date", "order_id"), file_format=file_format)
 
 
 def publish_customer_report(
-    lines: DataFrame, customers: DataFrame, output_dir: str, file_format: str = "parquet"
+    lines: DataFrame, listings: DataFrame, output_dir: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Write ``report.json`` and the ``orphan_orders`` into a folder; return the segment sales."""
-    totals = materialize(customer_totals(lines))
-    segments = materialize(segment_sales(totals, customers))
-    publish_orphans(lines, customers, f"{output_dir}/orphan_orders", file_format)
+    totals, master = materialize(customer_totals(lines)), master_lookup(listings)
+    segments = materialize(segment_sales(totals, listings))
+    publish_orphans(lines, master, f"{output_dir}/orphan_orders", file_format)
     content = {
-        "summary": join_audit(totals, customers).first(),
+        "summary": join_audit(totals, listings).first(),
         "segment_sales_inner": segments.where("join_kind = 'inner'").drop("join_kind"),
         "segment_sales_left": segments.where("join_kind = 'left'").drop("join_kind"),
-        "top_products_by_segment_inner": best_product_per_segment(lines, customers),
+        "top_products_by_segment_inner": best_product_per_segment(lines, master),
     }
     sink_report_json(lines.sparkSession, f"{output_dir}/report.json", content)
     return segments
@@ -182,9 +184,16 @@ def run_customer_report(
     file_format: str = "parquet",
     multiline: bool = True,
 ) -> DataFrame:
-    """Report sales per segment from a customer CSV and an order CSV, and list the orphans."""
-    with (
-        staged(scan_csv(spark, customers_csv, CUSTOMERS, multiline=multiline)) as customers,
-        staged(scan_csv(spark, orders_csv, ORDER_LINES, multiline=multiline)) as lines,
-    ):
-        return publish_customer_report(lines, customers, output_dir, file_format)
+    """Report sales per segment from a customer CSV and an order CSV, and list the orphans.
+
+    Quantities and prices may have any decimals. Each file is parsed once.
+    """
+    listings = materialize(
+        count_listings(scan_csv(spark, customers_csv, CUSTOMERS, multiline=multiline))
+    )
+    cells = scan_csv_raw(spark, orders_csv, ORDER_LINES.names, multiline=multiline)
+    with ExitStack() as tables, exact_arithmetic(spark):
+        lines = compute_exactly(
+            cells, ORDER_LINES, lambda typed: tables.enter_context(staged(typed))
+        )
+        return publish_customer_report(lines, listings, output_dir, file_format)

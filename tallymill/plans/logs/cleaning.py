@@ -4,7 +4,8 @@ The order matters. The median comes from the rows that are kept, and the quartil
 latencies after that median has been filled in.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ from tallymill.schemas import LOG_FIELDS
 from tallymill.sinks.datasets import sink_dataset, sink_partitioned
 from tallymill.sinks.reports import sink_report_json
 from tallymill.sources.json_lines import scan_jsonl
-from tallymill.workspace import materialize, stage_table
+from tallymill.workspace import materialize, staged
 
 _LISTS = {"anomalies": "is_anomaly", "outliers": "is_outlier"}
 _STATISTICS = ("median_ms", "lower_bound", "upper_bound")
@@ -83,46 +84,59 @@ class CleanedLogs:
     requests: DataFrame
     quality: DataFrame
 
-    def write(self, path: str, flag: str = "true", file_format: str = "parquet") -> DataFrame:
-        """Write all requests, or those with a flag, in time order, and return what was written."""
+    def write(
+        self, output_dir: str, lists: Mapping[str, str], file_format: str = "parquet"
+    ) -> dict[str, DataFrame]:
+        """Write named lists of the requests that meet a condition, in time order; return them.
+
+        One sort serves all lists, since a filter keeps the order.
+        """
         order = ascending("logged_at", "endpoint", "method", "status", "response_time_ms")
-        rows = sort_rows(self.requests.where(flag), order).select(
-            format_time(F.col("logged_at")).alias("timestamp"),
-            "endpoint",
-            "method",
-            truncate_int(F.col("status")).alias("status"),
-            round_money("response_time_ms").alias("response_time_ms"),
-            *_LISTS.values(),
+        listed = self.requests.where(" OR ".join(lists.values()))
+        rows = materialize(
+            sort_rows(listed, order).select(
+                format_time(F.col("logged_at")).alias("timestamp"),
+                "endpoint",
+                "method",
+                truncate_int(F.col("status")).alias("status"),
+                round_money("response_time_ms").alias("response_time_ms"),
+                *_LISTS.values(),
+            )
         )
-        return sink_dataset(rows, path, file_format=file_format)
+        return {
+            name: sink_dataset(
+                rows.where(condition), f"{output_dir}/{name}", file_format=file_format
+            )
+            for name, condition in lists.items()
+        }
 
     def write_flagged(self, output_dir: str, file_format: str = "parquet") -> DataFrame:
         """Write the ``anomalies`` and the ``outliers``; return both, told apart by ``section``."""
-        lists = {
-            name: self.write(f"{output_dir}/{name}", flag, file_format)
-            for name, flag in _LISTS.items()
-        }
+        lists = self.write(output_dir, _LISTS, file_format)
         return union_all(
             rows.selectExpr(f"'{name}' AS section", "*") for name, rows in lists.items()
         )
 
 
-def clean_logs(records: DataFrame, factor: float = FENCE_FACTOR) -> CleanedLogs:
-    """Clean records of five text fields. They are parsed once, however many outputs follow."""
-    requests = stage_table(valid_requests(records.select(*LOG_FIELDS)))
-    quality = materialize(log_quality(requests, factor=factor))
-    measured = attach_statistics(requests, quality.select(*_STATISTICS))
-    filled = measured.withColumn("response_time_ms", F.coalesce("response_time_ms", "median_ms"))
-    flagged = filled.select(
-        "logged_at",
-        "endpoint",
-        "method",
-        "status",
-        "response_time_ms",
-        is_anomaly().alias("is_anomaly"),
-        is_outlier(F.col("response_time_ms")).alias("is_outlier"),
-    )
-    return CleanedLogs(flagged, quality)
+@contextmanager
+def clean_logs(
+    records: DataFrame, factor: float = FENCE_FACTOR, time_formats: Sequence[str] = ()
+) -> Iterator[CleanedLogs]:
+    """Clean records of five text fields. They are parsed once for all outputs of the block."""
+    with staged(valid_requests(records.select(*LOG_FIELDS), time_formats)) as requests:
+        quality = materialize(log_quality(requests, factor=factor))
+        measured = attach_statistics(requests, quality.select(*_STATISTICS))
+        latency = F.coalesce("response_time_ms", "median_ms")
+        flagged = measured.withColumn("response_time_ms", latency).select(
+            "logged_at",
+            "endpoint",
+            "method",
+            "status",
+            "response_time_ms",
+            is_anomaly().alias("is_anomaly"),
+            is_outlier(F.col("response_time_ms")).alias("is_outlier"),
+        )
+        yield CleanedLogs(flagged, quality)
 
 
 def run_log_cleaning(
@@ -131,21 +145,23 @@ def run_log_cleaning(
     output_dir: str,
     *,
     skip_malformed: bool = False,
+    time_formats: Sequence[str] = (),
     file_format: str = "parquet",
 ) -> DataFrame:
     """Clean JSON Lines logs into a folder, and return the cleaned logs.
 
     The folder gets ``cleaned_logs``, ``anomalies``, ``outliers`` and ``summary.json``. A line that
-    is no JSON object stops the job, unless ``skip_malformed`` is set.
+    is no JSON object stops the job, unless ``skip_malformed`` is set. ``time_formats`` are Spark
+    time patterns to accept besides ISO.
     """
-    logs = clean_logs(scan_jsonl(spark, logs_path, LOG_FIELDS, skip_malformed=skip_malformed))
-    cleaned = logs.write(f"{output_dir}/cleaned_logs", file_format=file_format)
-    logs.write_flagged(output_dir, file_format)
+    records = scan_jsonl(spark, logs_path, LOG_FIELDS, skip_malformed=skip_malformed)
+    with clean_logs(records, time_formats=time_formats) as logs:
+        lists = logs.write(output_dir, {"cleaned_logs": "true", **_LISTS}, file_format)
     counts = log_quality_summary(logs.quality).first().asDict()
     bounds = {"lower": counts.pop("lower_bound"), "upper": counts.pop("upper_bound")}
     content = {"summary": counts, "response_time_bounds": bounds}
     sink_report_json(spark, f"{output_dir}/summary.json", content)
-    return cleaned
+    return lists["cleaned_logs"]
 
 
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """The log jobs, run on a folder of Parquet tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import utc_day
-from tallymill.plans.logs import cleaning, drift, endpoints, latency
+from tallymill.plans.logs import arrivals, cleaning, drift, endpoints, latency
 from tallymill.plans.logs.requests import timed_requests, typed_records, valid_requests
 from tallymill.schemas import LOG_FIELDS
 from tallymill.sources.json_lines import flatten_json_lines, parse_json_lines
@@ -68,8 +70,8 @@ def api_log_flagged_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write and return the anomalous requests and the latency outliers of the cleaned logs."""
-    logs = cleaning.clean_logs(_records(spark, data_dir))
-    return logs.write_flagged(output_folder(spark, output_dir))
+    with cleaning.clean_logs(_records(spark, data_dir)) as logs:
+        return logs.write_flagged(output_folder(spark, output_dir))
 
 
 def api_log_quarantine(
@@ -125,3 +127,17 @@ def daily_errors_and_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's API errors beside its revenue and that of a week earlier."""
     orders = load_table(spark, data_dir, "sales_orders")
     return endpoints.errors_beside_revenue(_requests(spark, data_dir), orders)
+
+
+def read_log_time_formats(
+    spark: SparkSession, data_dir: str, formats: Mapping[str, str] = arrivals.GATEWAY_FORMATS
+) -> DataFrame:
+    """Each receipt's time as a UTC instant, with the format in which its gateway wrote it."""
+    read = arrivals.read_receipt_times(load_table(spark, data_dir, "api_log_receipts"), formats)
+    return read.select("receipt_id", "gateway", "time_format", "received_utc")
+
+
+def log_arrival_delays(spark: SparkSession, data_dir: str, final_share: float = 0.99) -> DataFrame:
+    """How late each day's log rows arrived, and from when its figures could be called final."""
+    receipts = arrivals.timed_receipts(load_table(spark, data_dir, "api_log_receipts"))
+    return arrivals.arrival_delays(_requests(spark, data_dir), receipts, final_share)

@@ -1,5 +1,7 @@
 """The rules for a single log record. They need no statistics, so streams use them too."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +28,14 @@ def typed_records(records: DataFrame) -> DataFrame:
     return _with_numbers(timed).withColumnRenamed("timestamp", "logged_at")
 
 
-def valid_requests(records: DataFrame) -> DataFrame:
+def valid_requests(records: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """The typed records that have a valid time, with defaults for status, endpoint and method.
 
     Each of those three has a flag ``<field>_invalid``. A lacking latency stays null.
+    ``time_formats`` are Spark time patterns to accept besides ISO.
     """
-    timed = drop_invalid_time(records, "logged_at", parse_timestamp_utc(F.col("timestamp")))
-    return _with_defaults(timed.drop("timestamp"))
+    instant = parse_timestamp_utc(F.col("timestamp"), time_formats)
+    return _with_defaults(drop_invalid_time(records, "logged_at", instant).drop("timestamp"))
 
 
 def timed_requests(records: DataFrame) -> DataFrame:

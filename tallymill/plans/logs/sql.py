@@ -168,3 +168,50 @@ FROM (
     FROM ({COLLECTED_REQUESTS}) GROUP BY day
 )
 """
+
+
+def _listed_time(shape: str, pattern: str) -> str:
+    local = f"try_strptime(regexp_replace(text, ' [+-][0-9]{{4}}$', ''), '{pattern}')"
+    return f"if(regexp_full_match(text, '{shape.replace('0', '[0-9]')}'), {local}, NULL)"
+
+
+_RECEIPTS = f"""(
+    SELECT *, {time("received_at")} AS iso,
+        {_listed_time("00/[A-Za-z]{3}/0000:00:00:00 [+-]0000", "%d/%b/%Y:%H:%M:%S")}
+            - to_minutes(try_cast(text[-5:-3] AS INT) * 60 + try_cast(text[-5] || text[-2:] AS INT))
+            AS access_log,
+        {_listed_time("0000/00/00 00:00:00", "%Y/%m/%d %H:%M:%S")} AS slashed,
+        {_listed_time("00/00/0000 00:00:00 [AaPp][Mm]", "%m/%d/%Y %I:%M:%S %p")} AS twelve_hour,
+        coalesce(iso, access_log, slashed, twelve_hour) AS received_utc
+    FROM (SELECT *, {trimmed("received_at")} AS text FROM api_log_receipts)
+)"""
+
+READ_LOG_TIME_FORMATS = f"""
+SELECT receipt_id, gateway,
+    CASE WHEN iso IS NOT NULL THEN 'iso' WHEN access_log IS NOT NULL THEN 'access_log'
+        WHEN slashed IS NOT NULL THEN 'slashed' WHEN twelve_hour IS NOT NULL THEN 'twelve_hour'
+        WHEN text <> '' THEN 'unreadable' ELSE 'missing' END AS time_format,
+    received_utc
+FROM {_RECEIPTS}
+"""
+
+REQUEST_ARRIVALS = f"""
+SELECT *, (day + 1)::TIMESTAMP AS day_end FROM (SELECT DISTINCT * FROM ({COLLECTED_REQUESTS}))
+LEFT JOIN (SELECT log_id, min(received_utc) AS arrival FROM {_RECEIPTS} GROUP BY log_id)
+USING (log_id)
+"""
+
+LOG_ARRIVAL_DELAYS = f"""
+SELECT day, count(*) AS request_count, count(arrival) AS timed_count,
+    {quantile("delay", 0.5)} / 1e6 AS median_delay_s,
+    {quantile("delay", 0.99)} / 1e6 AS p99_delay_s,
+    max(delay) / 1e6 AS max_delay_s, count(*) FILTER (arrival >= day_end) AS late_count,
+    list_sort(list(greatest(arrival, day_end)) FILTER (arrival IS NOT NULL))[
+        (99 * count(arrival) + 99) // 100
+    ] AS final_at,
+    max(arrival) AS complete_at
+FROM (
+    SELECT *, (epoch_us(arrival) - epoch_us(logged_at))::DOUBLE AS delay FROM ({REQUEST_ARRIVALS})
+)
+GROUP BY day
+"""

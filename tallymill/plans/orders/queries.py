@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.orders import analysis, feed, report
+from tallymill.plans.orders.consolidation import consolidate_orders
 from tallymill.sinks.datasets import sink_dataset
-from tallymill.sources.tables import load_table
+from tallymill.sources.tables import load_table, spread
 from tallymill.workspace import output_folder
 
 
@@ -46,6 +47,27 @@ def order_table_upsert(
     return store.merge(load_table(spark, data_dir, "sales_order_feed"))
 
 
+def daily_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the feed changes each day's sales: by new orders, corrected amounts and moved orders."""
+    return feed.restate_days(
+        _orders(spark, data_dir), load_table(spark, data_dir, "sales_order_feed")
+    )
+
+
+def orders_consolidation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the orders of all four sources as one table, with segments and amounts."""
+    return consolidate_orders(
+        lines=load_table(spark, data_dir, "order_lines"),
+        hand_kept=load_table(spark, data_dir, "raw_orders"),
+        branch_files=spread(load_table(spark, data_dir, "order_csv_files")),
+        database=_orders(spark, data_dir),
+        master=load_table(spark, data_dir, "customer_master"),
+        output_dir=output_folder(spark, output_dir),
+    )
+
+
 def payment_mix_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment method's share of revenue and its monthly growth, in every region."""
     return analysis.payment_mix(_orders(spark, data_dir))

@@ -53,6 +53,22 @@ WITH newest AS ({NEWEST_ACCEPTABLE})
 SELECT * FROM newest UNION ALL SELECT *, NULL FROM sales_orders ANTI JOIN newest USING (order_id)
 """
 
+DAILY_SALES_RESTATEMENT = f"""
+WITH final AS ({ORDER_TABLE_UPSERT}), sides AS (
+    SELECT order_date, old.order_amount AS was, new.order_amount AS now,
+        order_id IN (SELECT order_id FROM sales_orders) AS existed
+    FROM sales_orders old FULL JOIN final new USING (order_id, order_date)
+), days AS (
+    SELECT order_date, sum(was) AS sales_before, sum(now) FILTER (NOT existed) AS new_sales,
+        sum(now - was) AS corrected_sales,
+        sum(now) FILTER (existed AND was IS NULL) AS moved_in_sales,
+        sum(was) FILTER (now IS NULL) AS moved_out_sales, sum(now) AS sales_after,
+        count(*) FILTER (was IS DISTINCT FROM now) AS changed_orders
+    FROM sides GROUP BY order_date
+)
+SELECT order_date, coalesce(COLUMNS('sales'), 0)::DECIMAL(20, 2), changed_orders FROM days
+"""
+
 ORDER_FEED_REJECTS = """
 WITH cells AS (SELECT COLUMNS(*)::VARCHAR, order_id AS id FROM sales_order_feed)
 SELECT feed_seq::BIGINT AS feed_seq, column_name, 'null' AS reason, id AS order_id

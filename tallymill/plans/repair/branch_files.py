@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.money import sum_to_the_cent
 from tallymill.functions.numbers import parse_number
-from tallymill.operators.joins import join_inner
+from tallymill.operators.joins import broadcast_if_small, join_inner
 from tallymill.plans.repair.rules import fill_orders, fill_values, parse_orders, repair_statistics
 from tallymill.schemas import ORDER_COLUMNS
 from tallymill.sinks.batches import BatchTable
 from tallymill.sources.csv_files import split_csv_files
-from tallymill.workspace import materialize, staged
+from tallymill.sources.tables import spread
+from tallymill.workspace import materialize, materialize_and_measure, staged
 
 _ORDERS = (
     "order_id string, order_date string, customer_id string, product string, quantity bigint,"
@@ -42,6 +43,18 @@ def validate_files(files: DataFrame, key: str = "file_id") -> DataFrame:
     return counts.selectExpr("*", f"{faults} = 0 AS is_valid")
 
 
+def parse_files(files: DataFrame) -> DataFrame:
+    """The records of each file's ``body``, typed and flagged for repair."""
+    return parse_orders(split_csv_files(files, ORDER_COLUMNS))
+
+
+def repair_by_file(records: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The repaired rows of the `parse_files` that lack no column, and their fill values."""
+    usable = records.where("lacking_columns = 0")
+    fills = materialize(fill_values(repair_statistics(usable, key), key))
+    return fill_orders(join_inner(usable, fills, key)), fills
+
+
 class OrderFileLoader:
     """Adds arriving files to one clean table, each repaired with its own medians.
 
@@ -66,19 +79,31 @@ class OrderFileLoader:
         return self._outcomes.read()
 
     def load(self, files: DataFrame) -> None:
-        """Load the files that no earlier run handled. One that lacks a column is rejected."""
+        """Load the files that no earlier run handled. One that lacks a column is rejected.
+
+        The new keys are found first. Their range reaches the scan, so old bodies are not even read.
+        """
         finished = self._outcomes.batches()
-        handled = self._outcomes.read(finished)
-        new_files = files.select(self._key, "body").join(handled, self._key, "left_anti")
-        with staged(parse_orders(split_csv_files(new_files, ORDER_COLUMNS))) as records:
-            if not records.isEmpty():
-                self._store(records, run=max(finished, default=-1) + 1)
+        new_keys, span = materialize_and_measure(
+            files.select(self._key).join(self._outcomes.read(finished), self._key, "left_anti"),
+            first=F.min(self._key),
+            last=F.max(self._key),
+        )
+        if span.get("first") is None:
+            return
+        in_range = spread(
+            files.select(self._key, "body").where(
+                F.col(self._key).between(span["first"], span["last"])
+            )
+        )
+        new_files = in_range.join(broadcast_if_small(new_keys), self._key, "left_semi")
+        with staged(parse_files(new_files)) as records:
+            self._store(records, run=max(finished, default=-1) + 1)
 
     def _store(self, records: DataFrame, run: int) -> None:
         key = [self._key]
-        usable = records.where("lacking_columns = 0")
-        fills = materialize(fill_values(repair_statistics(usable, key), key))
-        self._orders.write(run, fill_orders(join_inner(usable, fills, key)))
+        repaired, fills = repair_by_file(records, key)
+        self._orders.write(run, repaired)
 
         read = records.groupBy(key).agg(
             F.expr("if(max(lacking_columns) = 0, 'loaded', 'rejected') AS outcome"),

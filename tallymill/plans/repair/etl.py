@@ -21,7 +21,7 @@ from tallymill.schemas import ORDER_COLUMNS
 from tallymill.sinks.datasets import sink_parquet
 from tallymill.sinks.reports import sink_report_json
 from tallymill.sources.csv_files import scan_csv_raw
-from tallymill.workspace import materialize, stage_table
+from tallymill.workspace import materialize, staged
 
 
 @dataclass(frozen=True)
@@ -67,12 +67,13 @@ def load_repaired(raw: DataFrame, output_path: str, date_formats: Sequence[str]
 
     The cells are parsed once; the medians, the sort and the preview read the parsed copy.
     """
-    parsed = stage_table(parse_orders(raw, date_formats))
-    statistics = materialize(repair_statistics(parsed))
-    cleaned = fill_orders(attach_statistics(parsed, fill_values(statistics)))
-    order = ascending("order_date", "order_id", "row_no")
-    stored = sink_parquet(cleaned.sort(*order).select(*CLEANED_COLUMNS), output_path)
-    return EtlResult(stored, etl_summary(statistics, stored), sample_rows(cleaned), output_path)
+    with staged(parse_orders(raw, date_formats)) as parsed:
+        statistics = materialize(repair_statistics(parsed))
+        cleaned = fill_orders(attach_statistics(parsed, fill_values(statistics)))
+        order = ascending("order_date", "order_id", "row_no")
+        stored = sink_parquet(cleaned.sort(*order).select(*CLEANED_COLUMNS), output_path)
+        preview = materialize(sample_rows(cleaned))
+    return EtlResult(stored, etl_summary(statistics, stored), preview, output_path)
 
 
 def run_orders_etl(
@@ -88,9 +89,8 @@ def run_orders_etl(
 
     ``date_formats`` are Spark date patterns to accept besides ISO and ``YYYY/MM/DD``.
     """
-    raw = scan_csv_raw(spark, input_csv, ORDER_COLUMNS, multiline=multiline)
-    in_file_order = raw.withColumn("row_no", F.monotonically_increasing_id())
-    result = load_repaired(in_file_order, output_parquet, date_formats)
+    raw = scan_csv_raw(spark, input_csv, ORDER_COLUMNS, multiline=multiline, place_column="row_no")
+    result = load_repaired(raw, output_parquet, date_formats)
     beside_output = f"{output_parquet.rstrip('/')}.report.json"
     sink_report_json(spark, report_path or beside_output, result.content())
     return result

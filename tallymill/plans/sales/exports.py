@@ -9,8 +9,7 @@ from tallymill.functions.times import format_month, parse_day
 from tallymill.operators.aggregates import sales_measures
 from tallymill.schemas import SALES
 from tallymill.sinks.datasets import sink_dataset, sink_partitioned
-from tallymill.sources.json_arrays import split_json_arrays
-from tallymill.sources.tables import scan_whole_files
+from tallymill.sources.json_arrays import split_json_arrays, split_json_files
 from tallymill.workspace import staged
 
 UNDATED = "undated"
@@ -24,7 +23,7 @@ def convert_sales_json(
     The rows go to the Parquet table ``sales``, each with its ``file_name``. Files that are no
     complete array of objects give no rows, and are named in the JSON Lines list ``skipped_files``.
     """
-    with staged(split_json_arrays(scan_whole_files(spark, json_path), SALES)) as parsed:
+    with staged(split_json_files(spark, json_path, SALES)) as parsed:
         rows = parsed.where("NOT is_malformed").drop("is_malformed")
         skipped = parsed.where("is_malformed").select("file_name").hint("rebalance")
         return (
@@ -65,6 +64,11 @@ def store_by_month(lines: DataFrame, table_path: str) -> DataFrame:
     return sink_partitioned(_with_month(lines), table_path, "month")
 
 
+def is_stored(spark: SparkSession, table_path: str) -> bool:
+    """Whether `store_by_month` has run to its end at this path."""
+    return storage.is_file(spark, f"{table_path}/_SUCCESS")
+
+
 def backfill_months(
     lines: DataFrame, table_path: str, first_month: str, last_month: str
 ) -> DataFrame:

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import money_text, round_money, sum_to_the_cent
 from tallymill.operators.cleaning import require_rows
 from tallymill.operators.ranking import largest_first, top_rows
-from tallymill.plans.sales.report import SalesReport, build_sales_report
-from tallymill.schemas import SALES
+from tallymill.plans.sales.report import SalesReport, report_on_csv
 from tallymill.sinks.datasets import sink_partitioned
 from tallymill.sinks.reports import sink_report_json
-from tallymill.sources.csv_files import scan_csv
 from tallymill.workspace import materialize
 
 ENGLISH_INSIGHTS = {
@@ -113,7 +111,7 @@ def run_kpi_report(
 
     The folder gets ``report.json`` and ``chart_series``. The headline figures are returned.
     """
-    report = build_sales_report(scan_csv(spark, sales_csv, SALES, multiline=multiline))
+    report = report_on_csv(spark, sales_csv, multiline)
     kpis = materialize(sales_kpis(report))
     sink_partitioned(chart_series(report), f"{output_dir}/{_CHART_FOLDER}", "chart")
     content = {

@@ -63,9 +63,10 @@ def sales_month_backfill(
     first_month: str = "2025-07",
     last_month: str = "2026-01",
 ) -> DataFrame:
-    """Store the sales by month, replace a range of months from the JSON copy, and total them."""
+    """Store the sales by month once, replace some months from the JSON copy, and total them."""
     path = f"{output_folder(spark, output_dir)}/sales_by_month"
-    exports.store_by_month(_sales(spark, data_dir), path)
+    if not exports.is_stored(spark, path):
+        exports.store_by_month(_sales(spark, data_dir), path)
     table = exports.backfill_months(_json_copy(spark, data_dir), path, first_month, last_month)
     return exports.month_totals(table, first_month, last_month)
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import round_money
+from tallymill.functions.numbers import truncate_int
 from tallymill.operators.aggregates import sales_measures, totals_by_each
 from tallymill.operators.columns import project_rename
 from tallymill.operators.ranking import largest_first, top_rows, with_position_in_group
 from tallymill.schemas import SALES
 from tallymill.sinks.reports import sink_report_json
-from tallymill.sources.csv_files import scan_csv
+from tallymill.sources.csv_files import scan_csv_raw
+from tallymill.sources.exact_numbers import compute_exactly
 from tallymill.workspace import materialize, materialize_and_measure
 
 TOP_PRODUCTS = 3
@@ -70,11 +72,17 @@ def build_sales_report(lines: DataFrame, top_products: int = TOP_PRODUCTS) -> Sa
         "position",
         "label",
         round_money("sales").alias("sales"),
-        F.expr("if(section = 'top_products', quantity, NULL) AS quantity"),
+        truncate_int(F.expr("if(section = 'top_products', quantity, NULL)")).alias("quantity"),
     )
     return SalesReport(materialize(sections), measured["line_count"])
 
 
+def report_on_csv(spark: SparkSession, sales_csv: str, multiline: bool = True) -> SalesReport:
+    """`build_sales_report` for a CSV, whose quantities and prices may have any decimals."""
+    cells = scan_csv_raw(spark, sales_csv, SALES.names, multiline=multiline)
+    return compute_exactly(cells, SALES, build_sales_report)
+
+
 def publish_sales_report(lines: DataFrame, report_path: str) -> SalesReport:
     """Compute the report and write it as one JSON document."""
     report = build_sales_report(lines)
@@ -86,4 +94,6 @@ def run_sales_report(
     spark: SparkSession, sales_csv: str, report_path: str, *, multiline: bool = True
 ) -> SalesReport:
     """Turn a sales CSV into the JSON report. Stops on a lacking column or a bad number."""
-    return publish_sales_report(scan_csv(spark, sales_csv, SALES, multiline=multiline), report_path)
+    report = report_on_csv(spark, sales_csv, multiline)
+    sink_report_json(spark, report_path, report.content())
+    return report

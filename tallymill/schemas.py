@@ -48,9 +48,11 @@ RAW_ORDERS = _schema(row_no=WHOLE, **dict.fromkeys(ORDER_COLUMNS, TEXT))
 WHOLE_FILES = _schema(file_id=WHOLE, file_name=TEXT, body=TEXT)
 LOG_LINES = _schema(line_id=WHOLE, file_name=TEXT, line=TEXT)
 API_LOGS = _schema(log_id=WHOLE, **dict.fromkeys(LOG_FIELDS, TEXT))
+LOG_RECEIPTS = _schema(receipt_id=WHOLE, log_id=WHOLE, gateway=TEXT, received_at=TEXT)
 
 TABLES = {
     "api_log_lines": LOG_LINES,
+    "api_log_receipts": LOG_RECEIPTS,
     "api_logs": API_LOGS,
     "customer_master": CUSTOMER_MASTER,
     "order_csv_files": WHOLE_FILES,

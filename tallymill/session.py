@@ -60,8 +60,8 @@ def broadcast_limit(spark: SparkSession) -> int:
     return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def size_setting(spark: SparkSession, name: str) -> int:
-    """A setting such as ``10MB``, in bytes."""
-    setting = spark.conf.get(name).strip().lower()
+def size_setting(spark: SparkSession, name: str, default: str | None = None) -> int:
+    """A setting such as ``10MB``, in bytes. The library's own settings need a default."""
+    setting = (spark.conf.get(name, default) if default else spark.conf.get(name)).strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

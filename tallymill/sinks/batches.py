@@ -9,11 +9,12 @@ import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill import storage
 from tallymill.operators.columns import empty_frame
-from tallymill.sinks.datasets import sink_dataset, sink_partitioned
+from tallymill.sinks.datasets import sink_dataset, write_partitioned
 
 REWRITE_EVERY = 16
 
@@ -27,11 +28,13 @@ class BatchTable:
         path: str,
         schema: StructType | str,
         divided_by: str | None = None,
+        rebalance: bool = True,
     ):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._divided_by = divided_by
+        self._rebalance = rebalance
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -45,20 +48,34 @@ class BatchTable:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store a batch in place of any earlier attempt at it."""
-        folder = f"{self._path}/batch={batch}"
+        typed, folder = rows.to(self._schema), f"{self._path}/batch={batch}"
         if self._divided_by:
-            sink_partitioned(rows.to(self._schema), folder, self._divided_by)
+            write_partitioned(typed, folder, self._divided_by, rebalance=self._rebalance)
         else:
-            sink_dataset(rows.to(self._schema), folder)
+            sink_dataset(typed, folder)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""
         chosen = self.batches() if batches is None else batches
-        if not chosen:
-            return empty_frame(self._spark, self._schema)
+        return self._read([f"batch={batch}" for batch in chosen])
+
+    def divisions(self, batch: int) -> list[str]:
+        """The values of the dividing column that a batch has folders for."""
+        folders = storage.find(self._spark, self._path, f"batch={batch}/{self._divided_by}=*")
+        return [folder.rsplit("=", 1)[-1] for folder in folders]
+
+    def read_divisions(self, parts: Sequence[tuple[int, str]], *further: str) -> DataFrame:
+        """The rows of some pairs of batch and division, with ``further`` file metadata."""
+        folders = [f"batch={batch}/{self._divided_by}={name}" for batch, name in parts]
+        return self._read(folders, *further)
+
+    def _read(self, folders: Sequence[str], *further: str) -> DataFrame:
+        if not folders:
+            nulls = (F.lit(None).alias(name) for name in further)
+            return empty_frame(self._spark, self._schema).select("*", *nulls)
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        folders = (f"{self._path}/batch={batch}" for batch in chosen)
-        return reader.parquet(*folders).select(self._schema.names)
+        stored = reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
+        return stored.select(*self._schema.names, *(f"_metadata.{name}" for name in further))
 
     def read_last(self, before: float = math.inf) -> DataFrame:
         """The last complete batch alone: for a small result that every batch writes in full."""
@@ -92,10 +109,6 @@ class RollingTable:
         copy, pending = self._parts()
         return max(copy + pending, default=None)
 
-    def replace(self, batch: int, rows: DataFrame) -> None:
-        """Make the rows the table's whole content as of a batch."""
-        self._copies.add(batch, rows)
-
     def apply(self, batch: int, changes: DataFrame) -> None:
         """Take in the changes of a batch, unless that batch already counts."""
         copy, pending = self._parts()
@@ -105,18 +118,13 @@ class RollingTable:
             self._changes.add(batch, changes)
         else:
             outstanding = self._changes.read(pending).unionByName(changes) if pending else changes
-            self.replace(batch, self._merge(self._copies.read(copy), outstanding))
-
-    def read(
-        self, before: float = math.inf, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The current content, or the content as it was ``before`` a batch.
+            self._copies.add(batch, self._merge(self._copies.read(copy), outstanding))
 
-        ``only`` narrows the table to some keys before anything is merged.
-        """
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The current content, or the content as it was ``before`` a batch."""
         copy, pending = self._parts(before)
-        stored = only(self._copies.read(copy))
-        return self._merge(stored, only(self._changes.read(pending))) if pending else stored
+        stored = self._copies.read(copy)
+        return self._merge(stored, self._changes.read(pending)) if pending else stored
 
     def _parts(self, before: float = math.inf) -> tuple[list[int], list[int]]:
         """The last full copy, if there is one, and the batches of changes after it."""

@@ -32,20 +32,30 @@ def sink_parquet(frame: DataFrame, path: str) -> DataFrame:
     return sink_dataset(frame, path, compression="none")
 
 
-def sink_partitioned(
-    frame: DataFrame, path: str, column: str, *, keep_other_folders: bool = False
-) -> DataFrame:
-    """Write Parquet with one folder per value of a column, and read the whole table back.
+def write_partitioned(
+    frame: DataFrame,
+    path: str,
+    column: str,
+    *,
+    keep_other_folders: bool = False,
+    rebalance: bool = True,
+) -> None:
+    """Write Parquet with one folder per value of a column.
 
-    Rows are rebalanced first: a rare value gets one file, and a frequent one many tasks. With
+    With ``rebalance``, a rare value gets one file and a frequent one many tasks. With
     ``keep_other_folders``, only the folders of values that occur in the frame are replaced.
     """
-    spark = frame.sparkSession
-    require_replaceable(spark, path)
+    require_replaceable(frame.sparkSession, path)
     mode = "dynamic" if keep_other_folders else "static"
-    writer = frame.hint("rebalance", column).write.option("partitionOverwriteMode", mode)
+    arranged = frame.hint("rebalance", column) if rebalance else frame
+    writer = arranged.write.option("partitionOverwriteMode", mode)
     writer.parquet(path, mode="overwrite", partitionBy=column)
-    return spark.read.schema(frame.schema).parquet(path).select(frame.columns)
+
+
+def sink_partitioned(frame: DataFrame, path: str, column: str, **options: bool) -> DataFrame:
+    """`write_partitioned`, and read the whole table back."""
+    write_partitioned(frame, path, column, **options)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:

@@ -16,19 +16,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallymill.functions.numbers import parse_as
 from tallymill.functions.text import MISSING_MARKERS, missing_to_null
 from tallymill.operators.columns import quoted, with_computed
-from tallymill.session import size_setting
-from tallymill.sources.csv_records import (
-    cells_in,
-    has_line_breaks_in_cells,
-    records_in,
-    scan_records,
-    unquoted,
-)
+from tallymill.sources.csv_records import cells_in, first_header, records_in, scan_records, unquoted
 from tallymill.sources.tables import require_columns, scan_whole_files
 
-# A file of up to this many input splits is still left to one task, which spares a shuffle.
-_SPLITS_PER_TASK = 8
-
 
 def scan_csv_raw(
     spark: SparkSession,
@@ -37,55 +27,32 @@ def scan_csv_raw(
     *,
     multiline: bool = True,
     markers: Sequence[str] = MISSING_MARKERS,
+    place_column: str | None = None,
 ) -> DataFrame:
     """Read the named columns as text, so that bad values survive for repair.
 
     It stops on a lacking column, on a file whose header differs from the others', and on a record
-    with surplus cells; the cells that a short record lacks are null. Pass ``multiline=False`` if
-    no cell holds a line break: that spares a search for them in very large or CRLF files.
+    with surplus cells; the cells that a short record lacks are null. A ``place_column`` sorts the
+    rows by file name and then as they stand in the file. For ``multiline``, see `scan_records`.
     """
-    first_record = spark.read.csv(path, escape='"', multiLine=multiline).first()
-    header = [name or "" for name in first_record or ()]
+    scanned = scan_records(spark, path, multiline=multiline)
+    header = first_header(scanned, path)
     require_columns(header, columns, path)
-    places = [f"_cell_{place}" for place in range(len(header))]
-    records = _scan_cells(spark, path, header, multiline).toDF(*places, "_uneven")
-    # Spark counts a record's cells only if all columns are in use; the message sees to that.
-    record = F.concat_ws(",", *places)
-    is_long = F.size(cells_in(F.btrim("_uneven", F.lit("\r\n")))) > len(header)
-    checked = records.where(_stop_if(is_long, f"A record of {path} has surplus cells: ", record))
-    cells = {name: F.col(places[header.index(name)]) for name in columns}
-    return checked.select(*(missing_to_null(cells[name], markers).alias(name) for name in columns))
-
-
-def _scan_cells(spark: SparkSession, path: str, header: list[str], multiline: bool) -> DataFrame:
-    """A column per cell and a last one with the text of records that have too few or too many.
 
-    Spark's own readers are the quickest, and are used wherever they are right and parallel.
-    """
-    if len({name.lower() for name in header}) == len(header):
-        schema = StructType([StructField(name, StringType()) for name in (*header, "_uneven")])
-        reader = spark.read.options(
-            header=True, escape='"', enforceSchema=False, columnNameOfCorruptRecord="_uneven"
+    records = with_computed(scanned, cells=cells_in(F.col("record")))
+    names = F.array(*(unquoted(F.get("cells", place)) for place in range(len(header))))
+    differs = F.col("is_header") & ~names.eqNullSafe(F.lit(header))
+    is_data = (
+        F.when(differs, _stop(f"A header in {path} differs: ", "record"))
+        .when(
+            F.size("cells") > len(header),
+            _stop(f"A record of {path} has surplus cells: ", "record"),
         )
-        if multiline and _suits_multiline_reader(spark, path):
-            return reader.csv(path, schema, multiLine=True)
-        if not multiline or not has_line_breaks_in_cells(spark, path):
-            return reader.csv(path, schema)
-
-    split = with_computed(scan_records(spark, path), cells=cells_in(F.col("record")))
-    cells = [unquoted(F.get("cells", place)) for place in range(len(header))]
-    differs = F.col("is_header") & ~F.array(*cells).eqNullSafe(F.lit(header))
-    is_sound = _stop_if(differs, f"A header in {path} differs: ", "record")
-    uneven = F.expr(f"if(size(cells) = {len(header)}, NULL, record)")
-    return split.where(F.when(is_sound, ~F.col("is_header"))).select(*cells, uneven)
-
-
-def _suits_multiline_reader(spark: SparkSession, path: str) -> bool:
-    """That reader gives each file to one task, and in CRLF files rewrites CRLF inside cells."""
-    limit = _SPLITS_PER_TASK * size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    first_line = spark.read.text(path, lineSep="\n").first().value
-    oversized = spark.read.load(path, "binaryFile").where(f"length > {limit}")
-    return not first_line.endswith("\r") and oversized.isEmpty()
+        .otherwise(~F.col("is_header"))
+    )
+    place = [F.col("place").alias(place_column)] if place_column else []
+    picked = (F.get("cells", header.index(name)).alias(name) for name in columns)
+    return _as_text(records.where(is_data).select(*place, *picked), columns, markers)
 
 
 def scan_csv(
@@ -96,7 +63,7 @@ def scan_csv(
     multiline: bool = True,
     markers: Sequence[str] = MISSING_MARKERS,
 ) -> DataFrame:
-    """Like `scan_csv_raw`, with declared types. It also stops on a cell that is not of its type."""
+    """Like `scan_csv_raw`, with declared types. It stops on a cell that its type cannot hold."""
     cells = scan_csv_raw(spark, path, schema.names, multiline=multiline, markers=markers)
     typed = {f.name: _typed_or_stop(f, path) for f in schema if f.dataType != StringType()}
     return with_computed(cells, **typed).select(*map(quoted, schema.names)) if typed else cells
@@ -104,9 +71,8 @@ def scan_csv(
 
 def _typed_or_stop(field: StructField, path: str) -> Column:
     cell, kind = F.col(quoted(field.name)), field.dataType
-    value = parse_as(cell, kind, exact=False)
-    complaint = F.lit(f"A {field.name} in {path} is no {kind.simpleString()}: ")
-    return F.when(cell.isNotNull(), F.coalesce(value, F.raise_error(F.concat(complaint, cell))))
+    stop = _stop(f"A {field.name} in {path} is no {kind.simpleString()}: ", cell)
+    return F.when(cell.isNotNull(), F.coalesce(parse_as(cell, kind), stop))
 
 
 def split_csv_files(
@@ -122,7 +88,7 @@ def split_csv_files(
     header = F.transform(cells_in(F.expr("coalesce(get(_lines, 0), '')")), unquoted)
     places = F.array(*(F.array_position("_header", name) for name in columns))
     headed = (
-        files.select(*kept, records_in(F.col("body"), starts_file=True).alias("_lines"))
+        files.select(*kept, records_in(F.col("body")).alias("_lines"))
         .withColumn("_header", header)
         .withColumns({"_places": places.cast("array<int>"), "_width": F.array_size("_header")})
     )
@@ -140,6 +106,10 @@ def split_csv_files(
         "array_size(_cells) - _width AS surplus_cells",
         *(f"get(_cells, _places[{i}] - 1) AS {quoted(name)}" for i, name in enumerate(columns)),
     )
+    return _as_text(picked, columns, markers)
+
+
+def _as_text(picked: DataFrame, columns: Sequence[str], markers: Sequence[str]) -> DataFrame:
     cells = {name: F.col(quoted(name)) for name in columns}
     texts = with_computed(picked, **{name: unquoted(cell) for name, cell in cells.items()})
     return texts.withColumns({name: missing_to_null(cell, markers) for name, cell in cells.items()})
@@ -153,13 +123,13 @@ def scan_csv_files(
     A column that a header lacks is null. A record with surplus cells stops the read, since its
     cells may have shifted, unless ``drop_surplus`` is set.
     """
-    files = scan_whole_files(spark, path, with_empty=False)
+    files = scan_whole_files(spark, path)
     records = split_csv_files(files, columns).where("is_record")
     if not drop_surplus:
-        is_long = F.col("surplus_cells") > 0
-        records = records.where(_stop_if(is_long, "A record has surplus cells in ", "file_name"))
+        stop = _stop("A record has surplus cells in ", "file_name")
+        records = records.where(F.when(F.col("surplus_cells") > 0, stop).otherwise(True))
     return records.select("file_name", *map(quoted, columns))
 
 
-def _stop_if(fault: Column, complaint: str, detail: Column | str) -> Column:
-    return F.when(fault, F.raise_error(F.concat(F.lit(complaint), detail))).otherwise(True)
+def _stop(complaint: str, detail: Column | str) -> Column:
+    return F.raise_error(F.concat(F.lit(complaint), detail))

@@ -1,78 +1,166 @@
-"""Where CSV records and cells begin and end, given that quoted cells may hold anything."""
+"""Where CSV records and cells begin and end, given that quoted cells may hold anything.
+
+A quote opens a cell only at its start, and is plain text elsewhere. LF or CRLF ends a record, and
+an empty line is none. Every reader goes by this one grammar, whatever the size of a file.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_inner
+from tallymill.operators.ranking import EARLIER_ROWS
+from tallymill.session import size_setting
+from tallymill.sources.csv_blocks import PART, Start, edge_parts, record_parts
+from tallymill.workspace import materialize, staged
+
+# More than this between a quote and its partner is taken for a quote that lacks one.
+MAX_RECORD_BYTES = "spark.tallymill.maxRecordBytes"
 
 # A cell is an optional quoted part, then anything up to a comma or a line end.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)\r?+(?:\n|\z)"
+_CELL_IN_RECORD = r'(?:"(?:[^"]++|"")*+")?+[^,]*+'
 _UNCLOSED = r'"(?:[^"]++|"")*+\z'
 _ENDS_OPEN = rf"\A(?:(?!{_UNCLOSED}){_CELL},)*+{_UNCLOSED}"
-_QUOTE_PARITY = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
+
+_PLACE = ("file", "block", "number")
 
 
-def records_in(text: Column, *, starts_file: bool) -> Column:
-    """The records of CSV text, without line ends, empty lines and a file's byte order mark."""
-    pattern = rf"(?:\A\x{{FEFF}})?+{_RECORD}" if starts_file else _RECORD
+def records_in(text: Column) -> Column:
+    """The records of a whole file's text, without line ends, empty lines and a byte order mark."""
+    pattern = rf"(?:\A\x{{FEFF}})?+{_RECORD}"
     return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
 
 
 def cells_in(record: Column) -> Column:
     """The cells of a record, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL_IN_RECORD})"), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def unquoted(cell: Column) -> Column:
     """The text of a cell."""
-    inner = F.regexp_replace(cell, r'\A"|"\z', "")
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    inner, rest = (F.regexp_extract(cell, r'(?s)\A"((?:[^"]++|"")*+)"?(.*)', n) for n in (1, 2))
+    text = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+    return F.when(cell.startswith('"'), text).otherwise(cell)
 
 
-def has_line_breaks_in_cells(spark: SparkSession, path: str) -> bool:
-    """Whether any line of the files ends inside a quoted cell. The search ends at the first one."""
-    line = F.col("value")
-    return not spark.read.text(path).where(line.contains('"') & line.rlike(_ENDS_OPEN)).isEmpty()
-
+def scan_records(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+    """Read CSV files of any size in parallel: ``record``, ``is_header`` and a sortable ``place``.
 
-def scan_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of any size in parallel, as ``record`` and ``is_header``.
+    A task in the middle of a file cannot see whether its block starts inside a quoted cell. So a
+    first pass reads the edges of each block both ways, and the ways that fit together are chosen.
+    Only the records that cross an edge are shuffled. A quote that is never closed stops the read.
 
-    A task in the middle of a file cannot see whether it starts inside a quoted cell. But only a
-    line with an odd number of quotes opens or closes a record of several lines, so a count of such
-    lines per block tells every line which record it belongs to. A quote in an unquoted cell would
-    spoil that count, and stops the read.
+    ``multiline=False`` promises that each file starts with its header and that no cell holds a line
+    break. That spares the first pass; a line break in a cell then stops the read.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS serial",
-        "value AS line",
-        f"{_QUOTE_PARITY} AS odd",
-    )
-    counts = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd"))
-    blocks = counts.selectExpr(
-        "file", "block", "sum(odd) OVER (PARTITION BY file ORDER BY block) - odd AS carried"
+    text = spark.read.text(path, lineSep="\n")
+    limit = size_setting(spark, MAX_RECORD_BYTES, "32m") if multiline else 0
+    settings = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    may_be_divided = F.col("_metadata.file_size") > min(size_setting(spark, s) for s in settings)
+
+    lines, unusual_starts, crossing = _lines(text), {}, None
+    if multiline and not text.where(may_be_divided).isEmpty():
+        divided = _with_fixed_blocks(_lines(text.where(may_be_divided)))
+        unusual_starts, crossing = _settle_edges(divided, limit)
+        lines = _lines(text.where(~may_be_divided))
+    shared = spark.sparkContext.broadcast(unusual_starts)
+
+    def starts(file: str, block: int) -> list[Start]:
+        return [shared.value.get((file, block), (False, int(block > 0)))]
+
+    def parts_of(some_lines: DataFrame) -> DataFrame:
+        return some_lines.mapInArrow(lambda batches: record_parts(batches, starts, limit), PART)
+
+    records = parts_of(lines).selectExpr(*_PLACE, "if(is_ended, string(text), NULL) AS text")
+    if crossing is not None:
+        within = parts_of(divided).where("is_begun AND is_ended")
+        records = records.union(within.selectExpr(*_PLACE, "string(text)")).union(crossing)
+    fault = "a quote that is not closed" if multiline else "a line break in a cell"
+    stop = f"raise_error(concat('A record of ', file, ' has {fault}.'))"
+    without_line_end = "if(endswith(text, '\\r'), left(text, length(text) - 1), text)"
+    return records.selectExpr(
+        f"coalesce({without_line_end}, {stop}) AS record",
+        "number = 0 AS is_header",
+        f"struct({', '.join(_PLACE)}) AS place",
     )
-    so_far = "OVER (PARTITION BY file, block ORDER BY serial ROWS UNBOUNDED PRECEDING)"
-    placed = join_inner(lines, blocks, ["file", "block"]).selectExpr(
-        "*",
-        f"carried + sum(odd) {so_far} - odd AS odd_before",
-        f"block = 0 AND count_if(line NOT IN ('', '\\r')) {so_far} = 1 AS is_header",
+
+
+def first_header(records: DataFrame, path: str) -> list[str]:
+    """The cells of some header among the `scan_records` of a path; none if its files are empty."""
+    text = records.sparkSession.read.text(path, lineSep="\n")
+    # A header is nearly always one line, which takes no Python worker to read.
+    starts = text.where("_metadata.file_block_start = 0 AND value NOT IN ('', '\\r')")
+    line = F.when(~F.col("value").rlike(_ENDS_OPEN), F.regexp_replace("value", r"\r\z", ""))
+    for source, record in ((starts, line), (records.where("is_header"), F.col("record"))):
+        first = source.select(F.transform(cells_in(record), unquoted)).first()
+        if first and first[0]:
+            return first[0]
+    return []
+
+
+def _lines(text: DataFrame) -> DataFrame:
+    line = F.col("value")
+    return text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        line.cast("binary").alias("line"),
+        (line.contains('"') & line.rlike(_ENDS_OPEN)).alias("opens"),
+        (~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_OPEN)).alias("stays"),
     )
-    is_whole = F.expr("odd = 0 AND odd_before % 2 = 0")
-    stitched = (
-        placed.where(~is_whole)
-        .groupBy("file", F.expr("odd_before DIV 2"))
-        .agg(
-            F.expr("array_join(sort_array(collect_list((block, serial, line))).line, '\\n') line"),
-            F.expr("bool_or(is_header) AS is_header"),
+
+
+def _with_fixed_blocks(lines: DataFrame) -> DataFrame:
+    """Plan a scan once. Spark would cut the files anew for each pass, by the cores it then has."""
+    spark, scan = lines.sparkSession, lines._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark)
+
+
+def _settle_edges(lines: DataFrame, limit: int) -> tuple[dict[tuple[str, int], Start], DataFrame]:
+    """The blocks that start in a cell or hold a late header, and the records that cross an edge."""
+    with staged(lines.mapInArrow(lambda batches: edge_parts(batches, limit), PART)) as parts:
+        blocks = materialize(_true_starts(parts))
+        unusual = blocks.where("starts_open OR (block > 0 AND shift = 0)").collect()
+        pieces = (
+            parts.where("NOT (is_begun AND is_ended)")
+            .join(blocks, ["file", "block", "starts_open"])
+            .withColumn("owner", F.expr("if(is_begun, block, last_opener)"))
+        )
+        fits = f"every(text IS NOT NULL) AND sum(length(text) + 1L) - 1 <= {limit}"
+        soundness = pieces.groupBy("file", "owner").agg(
+            F.expr(f"any(is_ended) AND {fits} AS is_sound")
+        )
+        in_order = "sort_array(collect_list(if(is_sound, (block, string(text) AS it), NULL))).it"
+        crossing = (
+            pieces.join(soundness, ["file", "owner"])
+            .groupBy("file", "owner")
+            .agg(
+                F.expr("max(if(is_begun, number + shift, NULL)) AS number"),
+                F.expr(f"if(any(is_sound), array_join({in_order}, '\\n'), NULL) AS text"),
+            )
         )
+        starts = {(row.file, row.block): (row.starts_open, row.shift) for row in unusual}
+        return starts, materialize(crossing)
+
+
+def _true_starts(parts: DataFrame) -> DataFrame:
+    """Follow each file from block to block. Like a line, a block keeps, flips or sets the state."""
+    blocks = parts.groupBy("file", "block").agg(
+        F.expr("any(NOT starts_open) AS has_text"),
+        F.expr("any(NOT starts_open AND NOT is_ended) AS opens"),
+        F.expr("any(starts_open AND NOT is_ended) AS stays"),
+        F.expr("any(starts_open AND is_begun AND NOT is_ended) AS reopens"),
     )
-    texts = placed.where(is_whole).unionByName(stitched, allowMissingColumns=True)
-    stop = "raise_error(concat('A cell of ', file, ' has a quote but is not quoted: ', records[0]))"
-    return texts.withColumn("records", records_in(F.col("line"), starts_file=False)).selectExpr(
-        f"explode(if(size(records) > 1, {stop}, records)) AS record", "is_header"
+    earlier = f"OVER (PARTITION BY file ORDER BY block {EARLIER_ROWS})"
+    last_set = f"last(if(opens = stays, opens <> flipped, NULL), true) {earlier}"
+    return (
+        blocks.selectExpr("*", f"count_if(opens AND NOT stays) {earlier} % 2 = 1 AS flipped")
+        .selectExpr("*", f"coalesce({last_set}, false) <> flipped AS starts_open")
+        .selectExpr(
+            "file",
+            "block",
+            "starts_open",
+            f"int(count_if(has_text) {earlier} > 0) AS shift",
+            f"max(if(if(starts_open, reopens, opens), block, NULL)) {earlier} AS last_opener",
+        )
     )

@@ -6,8 +6,15 @@ from pyspark.sql.types import StructType
 
 from tallymill.functions.numbers import parse_as
 from tallymill.operators.columns import quoted, with_computed
+from tallymill.operators.joins import join_anti
+from tallymill.session import size_setting
+from tallymill.sources.json_chunks import smaller_arrays
 from tallymill.sources.strict_json import protect_numbers, with_object_array
-from tallymill.sources.tables import scan_whole_files
+from tallymill.sources.tables import empty_files, scan_whole_files
+from tallymill.workspace import stage_table
+
+# Parsing an array takes many times its size in memory, so it gets only this part of a task's input.
+_ARRAYS_PER_TASK = 16
 
 
 def split_json_arrays(files: DataFrame, schema: StructType) -> DataFrame:
@@ -28,18 +35,39 @@ def split_json_arrays(files: DataFrame, schema: StructType) -> DataFrame:
     return with_computed(records, is_malformed=F.col("is_malformed"), **typed)
 
 
+def split_json_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """`split_json_arrays` for files of any size, with their ``file_name``.
+
+    A large file is first cut between its elements into smaller arrays, which many tasks parse in
+    the same way as small files. It counts only if all of them are sound.
+    """
+    limit = size_setting(spark, "spark.sql.files.maxPartitionBytes") // _ARRAYS_PER_TASK
+    small = scan_whole_files(spark, path, limit).union(empty_files(spark, path))
+    records = split_json_arrays(small, schema)
+    large = spark.read.text(path, lineSep="}").where(f"_metadata.file_size > {limit}")
+    if large.isEmpty():
+        return records
+    with smaller_arrays(large) as arrays:
+        parsed = stage_table(split_json_arrays(arrays, schema))
+    malformed = parsed.where("is_malformed").distinct()
+    return records.union(join_anti(parsed, malformed, ["file_name"])).union(malformed)
+
+
 def parse_json_arrays(
     files: DataFrame, schema: StructType, *, skip_malformed: bool = False
 ) -> DataFrame:
     """The records of `split_json_arrays`. A malformed file stops the job unless it is skipped."""
-    stop = "raise_error(concat(file_name, ' is no complete JSON array of objects'))"
-    keep = "NOT is_malformed" if skip_malformed else f"if(is_malformed, {stop}, true)"
-    return split_json_arrays(files, schema).where(keep).drop("is_malformed")
+    return _sound_records(split_json_arrays(files, schema), skip_malformed)
 
 
 def scan_json_array(
     spark: SparkSession, path: str, schema: StructType, *, skip_malformed: bool = False
 ) -> DataFrame:
     """Read a JSON array file, or a folder of them, as a table with the declared schema."""
-    files = scan_whole_files(spark, path)
-    return parse_json_arrays(files, schema, skip_malformed=skip_malformed).drop("file_name")
+    return _sound_records(split_json_files(spark, path, schema), skip_malformed).drop("file_name")
+
+
+def _sound_records(records: DataFrame, skip_malformed: bool) -> DataFrame:
+    stop = "raise_error(concat(file_name, ' is no complete JSON array of objects'))"
+    keep = "NOT is_malformed" if skip_malformed else f"if(is_malformed, {stop}, true)"
+    return records.where(keep).drop("is_malformed")

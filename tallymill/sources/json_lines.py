@@ -15,8 +15,10 @@ from tallymill.operators.columns import keep_computed, quoted, with_computed
 from tallymill.sources.strict_json import (
     is_object_member,
     text_members,
+    unwrap_numbers,
     with_any_value,
     with_object,
+    wrap_numbers,
 )
 from tallymill.sources.tables import file_stream
 
@@ -75,7 +77,8 @@ def flatten_json_lines(lines: DataFrame, paths: Sequence[str], separator: str =
     """Replace ``line`` by a text column per dotted key path, one row per record.
 
     A column is named by its path joined with ``separator``. It is null where the path is absent,
-    passes through something that is no object, or ends at null or at an object.
+    passes through something that is no object, or ends at null or at an object. Numbers stay
+    exactly as they were written, inside arrays too.
     """
     keys = [tuple(path.split(".")) for path in paths]
     nodes = {key[:depth] for key in keys for depth in range(1, len(key) + 1)}
@@ -85,7 +88,8 @@ def flatten_json_lines(lines: DataFrame, paths: Sequence[str], separator: str =
         return [node[-1] for node in names if node[:-1] == parent]
 
     # Level by level, each node gets a column with its members, which is null for a non-object.
-    records = keep_computed(_with_members(lines, children(())), "_members")
+    wrapped = with_computed(lines, line=wrap_numbers(F.col("line")))
+    records = keep_computed(_with_members(wrapped, children(())), "_members")
     texts, members = {(): F.col("_text")}, {(): F.col("_members")}
     for depth in range(1, max(map(len, keys)) + 1):
         level = {}
@@ -97,9 +101,10 @@ def flatten_json_lines(lines: DataFrame, paths: Sequence[str], separator: str =
             level[name] = F.when(is_object_member(texts[parent], node[-1], texts[node]), inside)
             members[node] = F.col(name)
         records = with_computed(records, **level)
+    leaves = {key: F.when(members[key].isNull(), unwrap_numbers(texts[key])) for key in keys}
     return records.select(
         *(quoted(name) for name in lines.columns if name != "line"),
-        *(F.when(members[key].isNull(), texts[key]).alias(separator.join(key)) for key in keys),
+        *(leaf.alias(separator.join(key)) for key, leaf in leaves.items()),
     )
 
 

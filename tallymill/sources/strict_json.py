@@ -6,6 +6,7 @@ pair whose second holds the text's own hash. The parser finds that seal in secon
 text is exactly one standard value of the expected kind.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,9 @@ _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 _UP_TO_NUMBER = rf'\G(?:{_STRING}|[^":]++|:(?!\s*+-?+\d))*+:\s*+'
 _NUMBER_BEYOND_DOUBLES = r":\s*+-?+\d(?:[\d.]{15}|[\d.]*+[eE])"
 
+# No text can hold this by chance or by design, as it is drawn anew in every process.
+_WAS_NUMBER = uuid.uuid4().hex
+
 
 def text_members(keys: Iterable[str]) -> str:
     """The type of an object whose members are all read as text."""
@@ -78,3 +82,16 @@ def protect_numbers(text: Column) -> Column:
     """JSON text whose numeric members are in quotes if a double could lose digits of any."""
     in_quotes = F.regexp_replace(text, f"({_UP_TO_NUMBER})({_NUMBER})", '$1"$2"')
     return F.when(text.rlike(_NUMBER_BEYOND_DOUBLES), in_quotes).otherwise(text)
+
+
+def wrap_numbers(text: Column) -> Column:
+    """JSON text with each number in a marked string, which a parser hands on letter for letter."""
+    value = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})(?!\s*+:)'
+    return F.regexp_replace(text, value, f'$1"#{_WAS_NUMBER}$2"')
+
+
+def unwrap_numbers(member: Column) -> Column:
+    """A member of text from `wrap_numbers`, with its numbers as they were written."""
+    wrapped = rf'"#{_WAS_NUMBER}([^"]*)"|\A#{_WAS_NUMBER}'
+    plain = F.regexp_replace(member, wrapped, "$1")
+    return F.when(member.contains(_WAS_NUMBER), plain).otherwise(member)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -59,19 +58,28 @@ def require_columns(present: Sequence[str], needed: Sequence[str], path: str) ->
         raise DataError(f"{path} lacks the columns {', '.join(lacking)}.")
 
 
-def scan_whole_files(spark: SparkSession, path: str, *, with_empty: bool = True) -> DataFrame:
-    """One row per UTF-8 file: its path as ``file_name`` and its text as ``body``.
+def scan_whole_files(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
+    """A row per non-empty UTF-8 file of at most so many bytes: its ``file_name`` and ``body``."""
+    files = spark.read.load(path, "binaryFile")
+    return _as_text(files if max_bytes is None else files.where(f"length <= {max_bytes}"))
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like `scan_whole_files`, for the files of zero bytes, such as uploads that failed at once.
 
-    Spark's scans pass over files of zero bytes, which would hide an upload that failed at once.
-    They are found as the listed files that a scan of names alone does not visit.
+    Spark lists such files but passes over them. Its listing is handed to the executors, which take
+    away the names that a scan visits.
     """
     files = spark.read.load(path, "binaryFile")
-    visited = _as_text(files)
-    if not with_empty or files.count() == len(listed := files.inputFiles()):
-        return visited
-    names = spark.createDataFrame(pa.table({"file_name": listed}))
-    empty = materialize(names.join(visited.select("file_name"), "file_name", "left_anti"))
-    return visited.union(empty.withColumn("body", F.lit("")))
+    visited, listing = _as_text(files), files._jdf.inputFiles()
+    if len(listing) == files.count():
+        return visited.limit(0)
+    java = spark._jvm
+    as_text = java.org.apache.spark.sql.Encoders.STRING()
+    in_place = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing)
+    listed = spark._jsparkSession.createDataset(in_place, as_text)
+    names = DataFrame(listed.toDF(), spark).toDF("file_name")
+    return materialize(names.join(visited, "file_name", "left_anti")).withColumn("body", F.lit(""))
 
 
 def stream_whole_files(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
-from itertools import islice
+from itertools import batched
 
 from pyspark.sql import SparkSession
 
@@ -44,15 +44,35 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._made_here)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def write_text(spark: SparkSession, path: str, pieces: Iterable[str]) -> None:
     """Stream text into one UTF-8 file, making its parent folders.
 
-    The file is opened once the first chunk is ready, so an early failure leaves an older one whole.
+    The file is written beside its place and then renamed, so a failure leaves an older one whole.
     """
     file_system, location = _locate(spark, path)
-    remaining = iter(pieces)
-    chunk = list(islice(remaining, _PIECES_PER_WRITE))
-    with closing(file_system.create(location, True)) as stream:
-        while chunk:
-            stream.write("".join(chunk).encode())
-            chunk = list(islice(remaining, _PIECES_PER_WRITE))
+    if file_system.isDirectory(location):
+        raise FileExistsError(f"{path} is a folder; choose another path.")
+    parent = file_system.makeQualified(location).getParent().toString()
+    beside = TemporaryFolder(spark, parent, ".unfinished")
+    try:
+        _, draft = _locate(spark, f"{beside.path}/text")
+        with closing(file_system.create(draft)) as stream:
+            for chunk in batched(pieces, _PIECES_PER_WRITE):
+                stream.write("".join(chunk).encode())
+        # Some file systems rename onto an existing file only when told so through another
+        # interface.
+        if not file_system.rename(draft, location):
+            hadoop = spark._jvm.org.apache.hadoop.fs
+            options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+            context.rename(draft, location, options)
+    finally:
+        beside.remove()

@@ -1,13 +1,15 @@
 """Streaming jobs on API logs."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import truncate_int
 from tallymill.functions.times import utc_day, utc_hour
-from tallymill.operators.aggregates import sums_of
+from tallymill.operators.aggregates import added_up, sums_of
 from tallymill.operators.columns import ensure_columns, keep_computed
-from tallymill.operators.joins import Lookup
+from tallymill.operators.joins import Lookup, broadcast_if_small
 from tallymill.operators.quantiles import iqr_bounds, rank_values
 from tallymill.plans.logs.requests import (
     IS_SERVER_ERROR,
@@ -18,11 +20,17 @@ from tallymill.plans.logs.requests import (
 )
 from tallymill.schemas import API_LOGS, LOG_FIELDS, LOG_LINES
 from tallymill.sinks.batches import BatchTable, RollingTable
+from tallymill.sinks.divided import DividedTable
 from tallymill.sources.json_lines import parse_json_lines
 from tallymill.sources.tables import spread
 from tallymill.streaming.job import StreamingJob
 from tallymill.workspace import cached, materialize
 
+TARGET_FILE_BYTES = 128 << 20
+
+# Time in units of 2^37 microseconds, about 38 hours, has this many bits.
+_PERIOD_BITS = 27
+
 
 class LogIngest(StreamingJob):
     """Parses JSON log lines into a table by day, and keeps unusable ones in ``quarantine``.
@@ -38,7 +46,9 @@ class LogIngest(StreamingJob):
             " status long, response_time_ms double, is_anomaly boolean"
         )
         unusable = "line_id long, file_name string, reason string, line string"
-        self._requests = BatchTable(spark, f"{path}/requests", requests, divided_by="day")
+        self._requests = DividedTable(
+            spark, f"{path}/requests", requests, "day", rewrite_every=math.inf
+        )
         self.quarantine = BatchTable(spark, f"{path}/quarantine", unusable, divided_by="reason")
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
@@ -56,6 +66,26 @@ class LogIngest(StreamingJob):
     def result(self) -> DataFrame:
         return self._requests.read()
 
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+        """Merge the files of each day that has more than its size needs. No row changes.
+
+        Returns each day's control totals, with its ``files_before`` and ``files_after``.
+        """
+        before = materialize(self._requests.files())
+        needed = before.selectExpr(
+            "string(day)", f"ceil(bytes / {target_bytes}) AS needed", "files"
+        )
+        self._requests.compact(dict(needed.where("files > needed").drop("files").collect()))
+        totals = self.result().groupBy("day").agg(
+            F.count("*").alias("request_count"),
+            F.count_if("is_anomaly").alias("anomaly_count"),
+            F.min("line_id").alias("first_line_id"),
+            F.max("line_id").alias("last_line_id"),
+        )
+        return totals.join(before.selectExpr("day", "files AS files_before"), "day").join(
+            self._requests.files().selectExpr("day", "files AS files_after"), "day"
+        )
+
 
 class LogDeduplication(StreamingJob):
     """Stores the first delivery of each ``log_id``, however long after it a repeat comes.
@@ -174,19 +204,21 @@ class LatencyAlerts(StreamingJob):
 class ErrorBursts(StreamingJob):
     """Groups server errors into incidents: runs on one endpoint without a longer gap.
 
-    Runs of any length are kept, as a late error may extend one or join two. For the endpoints in
-    a batch, the stored list of bursts is then replaced by their runs that are long enough.
+    Runs of any length are kept, as a late error may extend one or join two. Time is halved again
+    and again, and each run is stored under the shortest of those periods that holds all of it. So a
+    batch reads only the periods around its own errors, and writes only the runs that it adds or
+    ends.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 300, min_errors: int = 3):
         super().__init__(spark, path)
         self._gap = gap_seconds * 1_000_000
         self._min_errors = min_errors
-        run = "endpoint string, first_error_at timestamp, last_error_at timestamp, error_count long"
-        self._runs = RollingTable(
-            spark, f"{path}/runs", run, lambda old, new: self._joined(old.unionByName(new))
+        run = (
+            "endpoint string, first_error_at timestamp, last_error_at timestamp, error_count long,"
+            " period long, change long"
         )
-        self._bursts = BatchTable(spark, f"{path}/bursts", run)
+        self._runs = DividedTable(spark, f"{path}/runs", run, "period", _net_changes)
 
     def _joined(self, runs: DataFrame) -> DataFrame:
         """Join the runs of an endpoint that overlap or lie within the gap of each other."""
@@ -206,16 +238,45 @@ class ErrorBursts(StreamingJob):
         single = errors.selectExpr(
             "endpoint", "logged_at first_error_at", "logged_at last_error_at", "1L error_count"
         )
-        with cached(self._joined(single)) as new_runs:
-            self._runs.apply(batch, new_runs)
-            touched = new_runs.select("endpoint").distinct()
-            runs = self._runs.read(only=lambda stored: stored.join(touched, "endpoint", "semi"))
-            untouched = self._bursts.read_last(before=batch).join(touched, "endpoint", "anti")
-            long_enough = runs.where(f"error_count >= {self._min_errors}")
-            self._bursts.add(batch, untouched.unionByName(long_enough))
+        new_runs = materialize(self._joined(single))
+        endpoints = broadcast_if_small(new_runs.select("endpoint").distinct())
+        nearby = self._runs.read(
+            self._runs.divisions_of(self._periods_around(new_runs)),
+            before=batch,
+            only=lambda stored: stored.join(endpoints, "endpoint", "semi"),
+        )
+        joined = self._joined(nearby.select(new_runs.columns).union(new_runs))
+        first, last = _unit("first_error_at"), _unit("last_error_at")
+        halvings = f"if({first} = {last}, 0, length(bin({first} ^ {last})))"
+        added = joined.selectExpr("*", f"{_period(first, halvings)} AS period", "1L AS change")
+        self._runs.add(batch, _net_changes(added.union(nearby.withColumn("change", F.lit(-1)))))
+
+    def _periods_around(self, runs: DataFrame) -> DataFrame:
+        """Every ``period``, of any length, that reaches to within the gap of one of the runs."""
+        first, last = _unit("first_error_at", -self._gap), _unit("last_error_at", self._gap)
+        return (
+            runs.selectExpr(f"explode(sequence({first}, {last})) AS unit")
+            .selectExpr("unit", f"explode(sequence(0, {_PERIOD_BITS})) AS level")
+            .selectExpr(f"{_period('unit', 'level')} AS period")
+        )
 
     def result(self) -> DataFrame:
-        return self._bursts.read_last()
+        long_enough = f"error_count >= {self._min_errors}"
+        return self._runs.read(only=lambda runs: runs.where(long_enough)).drop("period", "change")
+
+
+def _unit(instant: str, shift: int = 0) -> str:
+    return f"shiftrightunsigned(unix_micros({instant}) + {shift}, {64 - _PERIOD_BITS})"
+
+
+def _period(unit: str, level: str) -> str:
+    """The number of the period of 2^level units around a unit, as in a binary heap."""
+    return f"shiftright({unit} + {1 << _PERIOD_BITS}, {level})"
+
+
+def _net_changes(runs: DataFrame) -> DataFrame:
+    """A run is added with a ``change`` of 1 and ended with one of -1."""
+    return added_up([name for name in runs.columns if name != "change"], runs).where("change <> 0")
 
 
 def _spans(runs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ that were added to its table since.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources.tables import load_table, stream_table
-from tallymill.streaming import logs, sales
+from tallymill.streaming import day_close, logs, sales
 from tallymill.workspace import output_folder
 
 
@@ -52,6 +52,15 @@ def stream_error_bursts(
     return job.catch_up(stream_table(spark, data_dir, "api_logs"))
 
 
+def stream_log_day_close(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each day's requests that had arrived when it closed, apart from late and unconfirmed ones."""
+    streams = (stream_table(spark, data_dir, name) for name in ("api_logs", "api_log_receipts"))
+    job = day_close.DayClose(spark, output_folder(spark, output_dir))
+    return job.catch_up(day_close.requests_and_receipts(*streams))
+
+
 def stream_daily_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

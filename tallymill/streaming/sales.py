@@ -3,29 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.aggregates import sales_by, sums_of, with_values
-from tallymill.operators.columns import union_all
+from tallymill.operators.aggregates import added_up, sales_by, with_values
 from tallymill.operators.joins import broadcast_if_small
 from tallymill.plans.customers.segments import (
     UNKNOWN_SEGMENT,
     count_listings,
     customer_totals,
-    name_lookup,
+    master_lookup,
     orphan_lines,
     with_listings,
 )
-from tallymill.plans.orders.feed import OrderStore, is_acceptable
+from tallymill.plans.orders.feed import OrderStore
 from tallymill.plans.orders.report import HIGH_VALUE, is_high_value
 from tallymill.plans.repair.branch_files import OrderFileLoader
-from tallymill.sinks.batches import REWRITE_EVERY, BatchTable
+from tallymill.sinks.batches import BatchTable
+from tallymill.sinks.divided import DividedTable
+from tallymill.sources.tables import empty_files, stream_whole_files
 from tallymill.streaming.job import StreamingJob
-from tallymill.workspace import cached
+from tallymill.workspace import cached, materialize
 
-
-def _added_up(keys: list[str], *figures: DataFrame) -> DataFrame:
-    """Sum all columns but the keys over several frames of partial figures."""
-    stacked = union_all(figures, fill_lacking=True)
-    return stacked.groupBy(keys).agg(*sums_of(*(c for c in stacked.columns if c not in keys)))
+_BUYER_BUCKETS = 64
 
 
 class DailySales(StreamingJob):
@@ -39,7 +36,7 @@ class DailySales(StreamingJob):
     def take_in(self, rows: DataFrame, batch: int) -> None:
         keys = ["date", "category"]
         so_far = self._totals.read_last(before=batch)
-        self._totals.add(batch, _added_up(keys, so_far, sales_by(rows, keys)))
+        self._totals.add(batch, added_up(keys, so_far, sales_by(rows, keys)))
 
     def result(self) -> DataFrame:
         return self._totals.read_last().withColumn("sales", F.col("sales").cast("double"))
@@ -49,13 +46,17 @@ class SegmentSales(StreamingJob):
     """Keeps sales, orders, buyers and orphans per segment of a fixed customer master.
 
     Orphan lines are added to ``orphans``. To count buyers exactly, each pair of segment and
-    customer is stored in the batch in which it first appears.
+    customer is stored once, in buckets by customer; a batch looks only into those of its own.
+    Keep the number of ``buckets`` the same for as long as the job's folder is used.
     """
 
-    def __init__(self, spark: SparkSession, path: str, customers: DataFrame):
+    def __init__(
+        self, spark: SparkSession, path: str, customers: DataFrame, buckets: int = _BUYER_BUCKETS
+    ):
         super().__init__(spark, path)
-        self._listings = broadcast_if_small(count_listings(customers, "segment"))
-        self._names = name_lookup(customers)
+        listings = materialize(count_listings(customers))
+        self._listings, self._master = broadcast_if_small(listings), master_lookup(listings)
+        self._bucket = F.pmod(F.xxhash64("customer_id"), buckets).alias("bucket")
         figures = (
             "segment string, total_sales decimal(38,6), order_count long, unique_customers long,"
             " orphan_count long"
@@ -65,26 +66,33 @@ class SegmentSales(StreamingJob):
             " line_total double"
         )
         self._figures = BatchTable(spark, f"{path}/figures", figures)
-        self._buyers = BatchTable(spark, f"{path}/buyers", "segment string, customer_id string")
+        buyers = "segment string, customer_id string, bucket long"
+        self._buyers = DividedTable(spark, f"{path}/buyers", buyers, "bucket")
         self.orphans = BatchTable(spark, f"{path}/orphans", orphans)
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
-        self.orphans.add(batch, orphan_lines(rows, self._names))
+        self.orphans.add(batch, orphan_lines(rows, self._master))
         joined = with_listings(customer_totals(rows), self._listings)
         defaults = {"segment": UNKNOWN_SEGMENT, "listings": 1, "nameless": 1}
         with cached(joined.fillna(defaults)) as totals:
-            buyers = with_values(totals, "customer_id").select("segment", "customer_id").distinct()
-            known = self._buyers.read().join(broadcast_if_small(buyers), buyers.columns, "semi")
-            self._buyers.add(batch, buyers.join(known, buyers.columns, "anti"))
+            new_buyers = self._store_new_buyers(with_values(totals, "customer_id"), batch)
             sales = totals.selectExpr(
                 "segment",
                 "sales * listings AS total_sales",
                 "order_count * listings AS order_count",
                 "line_count * nameless AS orphan_count",
             )
-            new_buyers = self._buyers.read([batch]).selectExpr("segment", "1 AS unique_customers")
             so_far = self._figures.read_last(before=batch)
-            self._figures.add(batch, _added_up(["segment"], so_far, sales, new_buyers))
+            self._figures.add(batch, added_up(["segment"], so_far, sales, new_buyers))
+
+    def _store_new_buyers(self, totals: DataFrame, batch: int) -> DataFrame:
+        buyers = materialize(totals.select("segment", "customer_id", self._bucket).distinct())
+        own, key = broadcast_if_small(buyers), buyers.columns
+        known = self._buyers.read(self._buyers.divisions_of(buyers), batch).join(own, key, "semi")
+        new = materialize(buyers.join(known, key, "anti"))
+        if not new.isEmpty():
+            self._buyers.add(batch, new)
+        return new.selectExpr("segment", "1 AS unique_customers")
 
     def result(self) -> DataFrame:
         figures = self._figures.read_last()
@@ -103,11 +111,11 @@ class OrderUpserts(StreamingJob):
     ):
         super().__init__(spark, path)
         self._threshold = threshold
-        self.store = OrderStore(spark, path, REWRITE_EVERY)
+        self.store = OrderStore(spark, path)
         days = "order_date date, order_count long, sales decimal(38,2), high_value_order_count long"
         self._days = BatchTable(spark, f"{path}/days", days)
         self.store.start_with(orders)
-        self._days.add(0, _added_up(["order_date"], self._figures(self.store.orders.read(1), +1)))
+        self._days.add(0, added_up(["order_date"], self._figures(self.store.orders(before=1), +1)))
 
     def _figures(self, orders: DataFrame, sign: int) -> DataFrame:
         return orders.select(
@@ -119,17 +127,14 @@ class OrderUpserts(StreamingJob):
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
         number = batch + 1
-        self.store.rejected.add(number, rows.where(~is_acceptable()))
-        with cached(self.store.changes(rows, number)) as changes:
-            self.store.orders.apply(number, changes.drop("replaced"))
-            replaced = changes.where("replaced IS NOT NULL").select("replaced.*")
-            days = _added_up(
-                ["order_date"],
-                self._days.read_last(before=number),
-                self._figures(changes, +1),
-                self._figures(replaced, -1),
-            )
-            self._days.add(number, days.where("order_count > 0"))
+        changes = self.store.take_in(rows, number)
+        days = added_up(
+            ["order_date"],
+            self._days.read_last(before=number),
+            self._figures(changes, +1),
+            self._figures(changes.where("replaced IS NOT NULL").select("replaced.*"), -1),
+        )
+        self._days.add(number, days.where("order_count > 0"))
 
     def result(self) -> DataFrame:
         return self._days.read_last().withColumn("sales", F.col("sales").cast("double"))
@@ -143,7 +148,14 @@ class OrderFileIngest(StreamingJob):
         self.loader = OrderFileLoader(spark, path, key="file_name", key_type="string")
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
-        self.loader.load(rows)
+        with cached(rows) as files:
+            self.loader.load(files)
+
+    def load_folder(self, inbox: str) -> DataFrame:
+        """Catch up with a folder, and reject its files of zero bytes, which no stream delivers."""
+        self.catch_up(stream_whole_files(self.spark, inbox))
+        self.loader.load(empty_files(self.spark, inbox))
+        return self.result()
 
     def result(self) -> DataFrame:
         return self.loader.outcomes()

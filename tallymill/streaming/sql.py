@@ -2,7 +2,7 @@
 
 from tallymill.functions.sql import fences
 from tallymill.plans.customers.sql import JOINED_LINES
-from tallymill.plans.logs.sql import COLLECTED_REQUESTS, REQUESTS_IN_LINES
+from tallymill.plans.logs.sql import COLLECTED_REQUESTS, REQUEST_ARRIVALS, REQUESTS_IN_LINES
 from tallymill.plans.orders.sql import ORDER_TABLE_UPSERT
 
 STREAM_API_LOG_INGEST = f"""
@@ -69,3 +69,12 @@ SELECT order_date, count(*) AS order_count, sum(order_amount)::DOUBLE AS sales,
     count(*) FILTER (order_amount >= 500) AS high_value_order_count
 FROM ({ORDER_TABLE_UPSERT}) GROUP BY order_date
 """
+
+STREAM_LOG_DAY_CLOSE = f"""
+SELECT day,
+    CASE WHEN arrival IS NULL THEN 'unconfirmed'
+        WHEN arrival < day_end + INTERVAL 6 HOUR THEN 'on_time' ELSE 'late' END AS state,
+    count(*) AS request_count, count(*) FILTER (status BETWEEN 500 AND 599) AS server_errors,
+    fsum(latency) / count(latency) AS mean_ms
+FROM ({REQUEST_ARRIVALS}) GROUP BY ALL
+"""

@@ -59,6 +59,17 @@ def either_path(request) -> None:
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture(params=["128m", "1"], ids=["whole", "divided"])
+def any_split_size(request, spark) -> Iterator[None]:
+    """Run a test with each file in one task, and again with files cut at every byte."""
+    settings = {
+        "spark.sql.files.maxPartitionBytes": request.param,
+        "spark.sql.files.maxPartitionNum": "8",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture
 def database(spark) -> Database:
     """An empty database inside the test's own process."""

@@ -48,6 +48,14 @@ CLOCKS = [
     "",
 ]
 TIMES = [*(day + clock for day in DAYS[:3] for clock in CLOCKS), None, "", "2025-07-01T24:00:00Z"]
+RECEIPT_TIMES = [
+    "01/Jul/2025:09:00:00 +0900",
+    " 01/jul/2025:05:30:00 -0030\t",
+    "2025/07/02 05:59:59",
+    "07/02/2025 12:05:00 am",
+    "31/Jun/2025:00:00:00 +0000",
+    "13/07/2025 01:00:00 PM",
+]
 ENDPOINTS = [None, "\t", "/a", "/a", "/a", " /a", "/unknown", "/b/1", "/b/2"]
 METHODS = [None, "", "GET", "GET", "get"]
 STATUSES = [None, "OK", "0", "99", "200", "404", "499.5", "500", "503", "599", "599.5"]
@@ -100,6 +108,11 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
         "api_log_lines": files(
             [*map(json.dumps, records), "", " ", "{}", "[{}]", "7", "{}{}", "{'"]
         ),
+        "api_log_receipts": numbered(
+            draw(
+                300, [None, 5000, *(row[0] for row in logs)], [None, "east"], TIMES + RECEIPT_TIMES
+            )
+        ),
     }
 
 

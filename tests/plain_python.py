@@ -4,7 +4,9 @@ import csv
 import io
 import math
 import statistics
+from collections import Counter
 from datetime import datetime
+from fractions import Fraction
 
 from tallymill.functions.text import MISSING_MARKERS
 from tallymill.schemas import ORDER_COLUMNS
@@ -57,3 +59,19 @@ def file_outcome(body: str) -> tuple:
         for q, p in zip(units, prices)
     )
     return ("loaded", len(cells), len(kept), unit_fill, price_fill, cents / 100)
+
+
+def product_sales(bodies: list[str]) -> list[tuple]:
+    """The product report on some order files, in exact fractions."""
+    sales, units = Counter(), Counter()
+    for *_, product, quantity, price in (cells for body in bodies for cells in order_cells(body)):
+        quantity, price = (
+            0 if number(c) is None else Fraction(c.strip()) for c in (quantity, price)
+        )
+        sales[product] += quantity * price
+        units[product] += quantity
+    ranked = sorted(sales.keys() - {None}, key=lambda product: (-sales[product], product))
+    return [
+        (p, n, round(float(sales[p]), 2), float(units[p]), int(units[p]))
+        for n, p in enumerate(ranked)
+    ]

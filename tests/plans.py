@@ -4,9 +4,10 @@ import io
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 # Signs of a plan that works on samples but not on a cluster's worth of data.
@@ -47,3 +48,20 @@ def recorded_plans() -> Iterator[list[str]]:
         patch.setattr(ClassicDataFrame, "checkpoint", record_checkpoint)
         patch.setattr(DataFrameWriter, "__init__", record_write)
         yield plans
+
+
+@contextmanager
+def touched_folders(table: Path) -> Iterator[set[str]]:
+    """Collect the names of a table's innermost folders whose files the block reads or writes."""
+    touched, read = set(), DataFrameReader.parquet
+    earlier = set(table.rglob("part-*"))
+
+    def record_read(reader: DataFrameReader, *paths: str) -> DataFrame:
+        frame = read(reader, *paths)
+        touched.update(Path(file).parent.name for file in frame.inputFiles() if str(table) in file)
+        return frame
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", record_read)
+        yield touched
+    touched.update(file.parent.name for file in set(table.rglob("part-*")) ^ earlier)

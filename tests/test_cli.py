@@ -37,18 +37,22 @@ def test_loading_and_reporting_on_a_database(tmp_path, database):
 
 def test_an_inbox_is_loaded_file_by_file(spark, tmp_path):
     header = "order_id,order_date,customer_id,product,quantity,unit_price\n"
+    write(tmp_path / "inbox" / "failed.csv", "")
     for order_id in ("P1", "P2"):
         write(tmp_path / "inbox" / f"{order_id}.csv", f"{header}{order_id},2030-01-01,K1,Mug,2,3")
         main(["load-order-files", f"{tmp_path}/inbox", f"{tmp_path}/out"])
     orders = spark.read.parquet(f"{tmp_path}/out/orders")
     found = orders.selectExpr("order_id", "right(file_name, 6)", "line_total")
     assert rows(found, "order_id") == [("P1", "P1.csv", 6.0), ("P2", "P2.csv", 6.0)]
+    outcomes = spark.read.parquet(f"{tmp_path}/out/files").select("outcome")
+    assert rows(outcomes, "outcome") == [("loaded",), ("loaded",), ("rejected",)]
 
 
 def test_arriving_logs_are_ingested_once(spark, tmp_path):
     for day in ("2030-01-01", "2030-01-02"):
         write(tmp_path / "inbox" / f"{day}.jsonl", f'{{"timestamp":"{day}"}}\n-- rotated --\n')
         main(["ingest-logs", f"{tmp_path}/inbox", f"{tmp_path}/out"])
+        main(["compact-logs", f"{tmp_path}/out", "--target-bytes=1000000"])
     requests = spark.read.parquet(f"{tmp_path}/out/requests").selectExpr("string(day) AS day")
     assert rows(requests, "day") == [("2030-01-01",), ("2030-01-02",)]
     assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 2

@@ -53,6 +53,15 @@ def test_the_customer_report_and_its_orphans(spark, tmp_path):
     ] == [("A5", 3), ("A2", 20), ("A3", 2.67)]
 
 
+def test_the_customer_report_takes_fractional_quantities_and_fine_prices(spark, tmp_path):
+    orders = f"{ORDERS_CSV.splitlines()[0]}\nA1,d,K1,Oil,1.5,2\nA2,d,K1,Oil,1000000,0.0000004\n"
+    paths = write(tmp_path / "customers.csv", CUSTOMERS_CSV), write(tmp_path / "orders.csv", orders)
+    run_customer_report(spark, *paths, f"{tmp_path}/out")
+    assert read_json(tmp_path / "out" / "report.json")["top_products_by_segment_inner"] == [
+        {"segment": "Trade", "product": "Oil", "total_sales": 3.4, "total_quantity": 1000001}
+    ]
+
+
 def test_firms_are_linked_by_ids_and_names_but_not_by_blanks(spark, either_path):
     listed = [
         (9, "K1", "Alder  Ltd"),

@@ -56,12 +56,15 @@ def test_parse_whole_is_exact_beyond_doubles(check):
     check(numbers.parse_whole, {**valid, **dict.fromkeys(invalid)})
 
 
-def test_parse_decimal_rounds_only_on_request(check):
+def test_parse_decimal_never_rounds(check):
     valid = {cell: Decimal(cell) for cell in ("999999999999.999999", "1.5000000", "25E-1", "-0")}
     invalid = ("1.0000001", "0.0000009", "1000000000000", "1e12", "NaN")
     check(lambda cell: numbers.parse_decimal(cell, PRICE), {**valid, **dict.fromkeys(invalid)})
-    rounded = {"1.0000001": Decimal(1), "1e-99": Decimal(0), "1e12": None}
-    check(lambda cell: numbers.parse_decimal(cell, PRICE, exact=False), rounded)
+
+
+def test_the_decimals_that_a_number_needs(check):
+    needed = {"1.50": 1, " .25": 2, "1200e-2": 0, "4E-7": 7, "1.234e2": 1, "0.0e-9": 0, "7": 0}
+    check(numbers.decimals_needed, {**needed, "x": None, None: None})
 
 
 def test_whole_numbers_from_doubles(check):

@@ -2,11 +2,11 @@
 
 import json
 import math
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from tallymill.plans.logs import cleaning, drift, latency, queries, sql
+from tallymill.plans.logs import arrivals, cleaning, drift, latency, queries, sql
 from tallymill.plans.logs.requests import valid_requests
 from tallymill.schemas import API_LOGS, LOG_FIELDS, LOG_LINES
 from tests.compare import connect
@@ -61,6 +61,55 @@ def test_cleaning_writes_three_lists_and_a_summary(spark, tmp_path):
     }
 
 
+def test_cleaning_keeps_the_records_in_a_listed_time_format(spark, tmp_path):
+    times = ["03/Nov/2030:17:15:00 +0900", "2030/11/03 08:16:00", "2030-11-03T08:17:00Z"]
+    path = write(
+        tmp_path / "api.jsonl", "\n".join(json.dumps({"timestamp": time}) for time in times)
+    )
+    formats = [arrivals.GATEWAY_FORMATS["access_log"]]
+    cleaned = cleaning.run_log_cleaning(spark, path, f"{tmp_path}/out", time_formats=formats)
+    assert [row[0] for row in rows(cleaned, "timestamp")] == ["2030-11-03T08:15:00Z", times[2]]
+
+
+def test_receipt_times_fit_a_format_as_a_whole_or_not_at_all(spark):
+    formats = {
+        "iso": ["2030-03-10T02:15:00"],
+        "access_log": ["10/Mar/2030:11:15:00 +0900", "\u300009/MAR/2030:23:45:00 -0230 "],
+        "slashed": ["2030/03/10 02:15:00"],
+        "twelve_hour": ["03/10/2030 02:15:00 am"],
+        "missing": [None, " "],
+        "unreadable": [
+            *(
+                "2030/3/10 02:15:00",
+                "2030/02/30 02:15:00",
+                "2030/03/10 24:00:00",
+                "-2030/03/10 02:15:00",
+            ),
+            *("13/10/2030 02:15:00 PM", "03/10/2030 00:15:00 AM", "03/10/2030 14:15:00 PM"),
+            *("10/March/2030:11:15:00 +0900", "10/Mar/2030:11:15:00 Z", "2030/03/10 02:15:00 UTC"),
+        ],
+    }
+    receipts = frame(
+        spark, "received_at string", [(text,) for texts in formats.values() for text in texts]
+    )
+    instant = datetime(2030, 3, 10, 2, 15, tzinfo=UTC)
+    assert rows(arrivals.read_receipt_times(receipts, arrivals.GATEWAY_FORMATS)) == [
+        (text, name, None if name in ("missing", "unreadable") else instant)
+        for name, texts in formats.items()
+        for text in texts
+    ]
+
+
+def test_delays_and_the_instant_from_which_a_day_is_final(spark):
+    def at(hours: float) -> datetime:
+        return datetime(2030, 1, 1, tzinfo=UTC) + timedelta(hours=hours)
+
+    arrived = [(0, at(-1)), (0, at(90)), (1, at(24)), (2, at(30)), (9, at(99))]
+    receipts = frame(spark, "log_id long, arrival timestamp", arrived)
+    [day] = rows(arrivals.arrival_delays(_requests(spark, [1, 2, 3, 4]), receipts, final_share=0.5))
+    assert day == (date(2030, 1, 1), 4, 3, 86400, 107568, 108000, 2, at(24), at(30))
+
+
 def test_cleaning_stops_on_a_malformed_line_before_writing(spark, tmp_path):
     with pytest.raises(Exception, match="no JSON object: -- rotated --"):
         cleaning.run_log_cleaning(spark, _log_file(tmp_path), f"{tmp_path}/out")

@@ -1,6 +1,7 @@
 """The order jobs, on made-up orders and a database inside the test's process."""
 
 from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from tallymill.errors import DataError
 from tallymill.plans.orders import feed, queries, sql, table
 from tallymill.plans.orders.report import run_order_report
-from tallymill.schemas import ORDER_FEED, SALES_ORDERS
+from tallymill.schemas import ORDER_COLUMNS, ORDER_FEED, SALES_ORDERS
 from tallymill.sinks.database import sink_jdbc
 from tests.compare import connect
 from tests.faults import stop_during_write
 from tests.frames import bag, frame, read_json, rows, rows_in_file_order
+from tests.odd_tables import write_tables
 
 ORDERS = [
     ("S'1", "2030-01-31", "K1", "Trade", "card", "Nord", "500.00"),
@@ -72,6 +74,21 @@ def test_the_table_is_read_in_even_parts_though_all_orders_share_a_day(spark, da
     assert sorted(parts.values()) == [99, 100, 101]
 
 
+def test_given_cut_points_divide_the_read(spark, loaded):
+    divided = replace(loaded, cut_points={table.ORDER_TABLE: ["S4"]})
+    assert bag(table.read_order_table(spark, divided).select(F.spark_partition_id())) == {
+        (0,): 2,
+        (1,): 2,
+    }
+
+
+def test_rows_that_the_database_would_merge_are_refused(spark, orders, loaded):
+    padded = frame(spark, SALES_ORDERS, [(order_id, *ORDERS[0][1:]) for order_id in ("S1", "S1 ")])
+    with pytest.raises(DataError):
+        table.reload_order_table(padded, loaded)
+    assert bag(table.read_order_table(spark, loaded)) == bag(orders)
+
+
 def test_the_order_report(spark, tmp_path, loaded):
     run_order_report(spark, loaded, str(tmp_path))
     report = read_json(tmp_path / "report.json")
@@ -134,18 +151,88 @@ def test_merging_in_any_order_and_again_gives_the_same_table(spark, tmp_path, or
             store.start_with(orders)
             merged = store.merge(frame(spark, ORDER_FEED, versions))
         assert bag(merged.select("order_id", "feed_seq")) == expected
-        assert set(rows(store.rejected.read().select("feed_seq"))) == {(4,)}
+        assert bag(store.rejected().select("feed_seq")) == {(4,): 1}
 
 
 def test_a_stopped_merge_leaves_the_old_table_readable(spark, tmp_path, orders):
     store = feed.OrderStore(spark, str(tmp_path))
     store.start_with(orders)
-    with stop_during_write(2):
+    with stop_during_write(1):
         store.merge(frame(spark, ORDER_FEED, [_version(1, "N1", 1)]))
-    assert bag(store.orders.read().drop("feed_seq")) == bag(orders)
+    assert bag(store.orders().drop("feed_seq")) == bag(orders)
     grown_since = frame(spark, ORDER_FEED, [_version(1, "N1", 1), _version(2, "N2", None)])
     assert store.merge(grown_since).count() == 5
-    assert store.rejected.read().count() == 1
+    assert store.rejected().count() == 1
+
+
+def test_rerunning_the_upsert_writes_nothing(spark, tmp_path, data_dir):
+    first = bag(queries.order_table_upsert(spark, data_dir, str(tmp_path)))
+    files, rejected = set(tmp_path.rglob("*")), bag(
+        feed.OrderStore(spark, str(tmp_path)).rejected()
+    )
+    for _ in range(2):
+        assert bag(queries.order_table_upsert(spark, data_dir, str(tmp_path))) == first
+    assert set(tmp_path.rglob("*")) == files
+    assert rejected and set(rejected.values()) == {1}
+
+
+def test_a_restatement_explains_each_day(spark, orders):
+    versions = [
+        _version(1, "S2", 400, "2030-01-31"),
+        _version(2, "S'1", 510),
+        _version(3, "N1", 7, "2030-01-31"),
+        _version(4, "S4", "-0.50", "2030-02-01"),
+        _version(5, "S2", None),
+    ]
+    days = rows(feed.restate_days(orders, frame(spark, ORDER_FEED, versions)), "order_date")
+    assert [" ".join(map(str, day)) for day in days] == [
+        "2030-01-31 999.99 7.00 -99.99 0.00 500.00 407.00 3",
+        "2030-02-01 99999999.49 0.00 0.00 0.00 0.00 99999999.49 0",
+        "2030-03-01 0.00 0.00 0.00 510.00 0.00 510.00 1",
+    ]
+
+
+def test_consolidation_counts_every_used_row_once(spark, tmp_path):
+    header = ",".join(ORDER_COLUMNS)
+    tables = {
+        "order_lines": [
+            *[("A1", "2030-01-02", "K1", "Saw", 2, "1.0025")] * 2,
+            (" ", "2030-01-02", "UNKNOWN_CUSTOMER", "Saw", None, 1),
+            ("A2", "2030-02-30", "K1", "Saw", 1, 1),
+        ],
+        "raw_orders": [
+            (1, " P1", "2030/01/03", "", "Axe", "2.5", "2.675"),
+            (2, "P2", "", "", "", "", ""),
+        ],
+        "order_csv_files": [
+            (1, "a", f"{header}\nB1,2030-01-04,K1,Hoe,3,2\nB1,2030-01-04,K1,Hoe,x,1\nB2,never"),
+            (2, "b", "order_id,order_date\nB3,2030-01-04"),
+        ],
+        "sales_orders": ORDERS[1:2],
+        "customer_master": [
+            (1, "K1", "", "Home", ""),
+            (2, "K1", "", "Trade", ""),
+            (3, None, "", "X", ""),
+        ],
+    }
+    for _ in range(2):
+        found = queries.orders_consolidation(
+            spark, write_tables(tmp_path, tables), f"{tmp_path}/out"
+        )
+        assert rows(found.withColumn("order_date", F.day("order_date")), "source", "order_id") == [
+            ("branches", "B1", 4, "K1", "Trade", 2, 9.0),
+            ("database", "S2", 31, "K2", "Unknown", 1, 499.99),
+            ("hand_kept", "P1", 3, None, "Unknown", 1, 5.35),
+            ("lines", None, 2, None, "Unknown", 1, 0.0),
+            ("lines", "A1", 2, "K1", "Trade", 2, 4.01),
+        ]
+    report = read_json(tmp_path / "out" / "report.json")
+    assert report["lines"] == {"read": 4, "left_out": 1, "used": 3}
+    assert [[*counts.values()] for counts in report.values()][1:] == [
+        [2, 1, 1],
+        [4, 2, 2],
+        [1, 0, 1],
+    ]
 
 
 def test_buyer_estimates_are_within_five_percent(spark, large_data_dir):

@@ -21,6 +21,7 @@ CHECKED_ELSEWHERE = {
     "latency_fill_model",
     "log_anomaly_model",
     "order_csv_validation",
+    "orders_consolidation",
     "product_recommendations",
     "sales_report_document",
 }

@@ -10,6 +10,7 @@ from tallymill.sources.tables import load_table
 from tests.faults import stop_during_write
 from tests.frames import bag, frame, read_json, rows, rows_in_file_order, write
 from tests.plain_python import file_outcome, header_and_records, number, order_cells
+from tests.plans import recorded_plans
 
 HEADER = ",".join(ORDER_COLUMNS)
 DIRTY_CSV = f"""{HEADER}
@@ -52,6 +53,28 @@ def test_the_repair_job_stores_and_reports_the_same_on_a_rerun(spark, tmp_path):
     assert [row["order_id"] for row in report["sample_cleaned_rows"]] == ["P1", "", "P2"]
 
 
+@pytest.mark.usefixtures("any_split_size")
+def test_tied_rows_are_previewed_and_stored_as_they_stand_in_the_file(spark, tmp_path):
+    products = ["first\nline", "second", "third\nline", "fourth"]
+    text = "\n".join([HEADER, *(f'P1,2030-01-01,K1,"{product}",1,1' for product in products)])
+    result = etl.run_orders_etl(spark, write(tmp_path / "orders.csv", text), f"{tmp_path}/out")
+    assert [row[4] for row in rows(result.preview, "position")] == products[:3]
+    assert [row["product"] for row in rows_in_file_order(tmp_path / "out")] == products
+
+
+def test_only_the_bodies_of_new_files_are_read(spark, tmp_path, data_dir):
+    files, loader = load_table(spark, data_dir, "order_csv_files"), branch_files.OrderFileLoader(
+        spark, str(tmp_path)
+    )
+    last = max(rows(files.select("file_id")))[0]
+    loader.load(files.where(f"file_id < {last}"))
+    with recorded_plans() as plans:
+        loader.load(files)
+        loader.load(files)
+    [scan] = [plan for plan in plans if "body:string" in plan]
+    assert f"GreaterThanOrEqual(file_id,{last})" in scan
+
+
 def test_fallbacks_apply_without_any_valid_value(spark):
     raw = frame(spark, RAW_ORDERS, [(1, "P1", "2030-01-01", "K1", "Saw", "0", "NaN")])
     assert rows(repair_orders(raw).select("quantity", "unit_price")) == [(1, 0.0)]

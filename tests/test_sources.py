@@ -13,7 +13,9 @@ from tallymill.errors import DataError
 from tallymill.schemas import ORDER_COLUMNS, SALES
 from tallymill.session import session_settings
 from tallymill.sources.csv_files import scan_csv, scan_csv_files, scan_csv_raw, split_csv_files
-from tallymill.sources.json_arrays import scan_json_array, split_json_arrays
+from tallymill.sources.csv_records import MAX_RECORD_BYTES
+from tallymill.sources.json_arrays import scan_json_array, split_json_arrays, split_json_files
+from tallymill.sources.json_chunks import smaller_arrays
 from tallymill.sources.json_lines import classify_json_lines, flatten_json_lines, scan_jsonl
 from tallymill.sources.tables import load_table, scan_parquet
 from tests.frames import bag, frame, rows, write
@@ -27,15 +29,14 @@ def _random_cell(chance: random.Random) -> str:
     return "".join(chance.choices(pieces, k=chance.randrange(4)))
 
 
-@pytest.fixture(params=["128m", "1"], ids=["whole", "divided"])
-def any_split_size(request, spark):
-    """Run a test with each file in one task, and again with files cut at every byte."""
+def _blocks_of(spark, size: int):
     settings = {
-        "spark.sql.files.maxPartitionBytes": request.param,
-        "spark.sql.files.maxPartitionNum": "8",
+        "spark.sql.files.maxPartitionBytes": str(size),
+        "spark.sql.files.maxPartitionNum": "4",
     }
-    with session_settings(spark, settings):
-        yield
+    return session_settings(
+        spark, {**settings, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    )
 
 
 @pytest.mark.usefixtures("any_split_size")
@@ -67,6 +68,7 @@ def test_csv_stops_on_a_lacking_column(spark, tmp_path):
         ("d,p,c,two,1", "quantity .* is no bigint: two"),
         ("d,p,c,2.5,1", "quantity .* is no bigint: 2.5"),
         ("d,p,c,2,inf", "price .* is no decimal"),
+        ("d,p,c,2,0.0000004", "price .* is no decimal"),
         ('d,"p,q",c,2,1,more', "surplus cells"),
     ],
 )
@@ -126,14 +128,46 @@ def test_csv_may_have_unnamed_and_repeated_extra_columns(spark, tmp_path, text):
     ) == [("1", "x\ny")]
 
 
-def test_a_stray_quote_in_csv_is_kept_or_refused_but_never_misread(spark, tmp_path):
-    def read(name: str, text: str) -> list[tuple]:
-        return rows(scan_csv_raw(spark, write(tmp_path / name, text), ["a"]), "a")
+@pytest.mark.usefixtures("any_split_size")
+def test_csv_has_one_meaning_whatever_the_size_and_whatever_lies_beside_it(spark, tmp_path):
+    files = {
+        'a,b\n1,12" pizza\n2,"x\ny"\n': [("1", '12" pizza'), ("2", "x\ny")],
+        'a,b\r\n12" pizza,"x\ny"': [('12" pizza', "x\ny")],
+        'a,b\r\n3,"x\r\ny"\r\n': [("3", "x\r\ny")],
+        "\n\r\na,b\n  \n\n4,lone\rreturn\n": [("  ", None), ("4", "lone\rreturn")],
+        'a,b\n"5"th,"\n\n"\n': [("5th", "\n\n")],
+    }
+    for number, text in enumerate(files):
+        write(tmp_path / f"{number}.csv", text)
+    cells = scan_csv_raw(spark, str(tmp_path), ["a", "b"], place_column="place")
+    found = sorted(rows(cells), key=lambda row: [*row[0].values()])
+    assert [row[1:] for row in found] == [row for expected in files.values() for row in expected]
+
+
+@pytest.mark.parametrize("block_bytes", [13, 90, 10**8])
+def test_any_mix_of_quotes_and_line_ends_reads_as_in_the_standard_library(
+    spark, tmp_path, block_bytes
+):
+    chance, names = random.Random(4), [f"c{n}" for n in range(20)]
+    body = "".join(chance.choices(["a", "é", ",", '"', '"', "\n", "\r\n"], k=2000))
+    body += '\n",x",x\n'
+    path = write(tmp_path / "one.csv", f"{','.join(names)}\n{body}")
+    records = [cells for cells in csv.reader(io.StringIO(body, newline="")) if cells]
+    with _blocks_of(spark, block_bytes):
+        found = bag(scan_csv_raw(spark, path, names[:3]))
+    assert found == Counter(
+        tuple(cell or None for cell in [*cells, "", ""][:3]) for cells in records
+    )
+
 
-    assert read("lf.csv", 'a\n12" arm\n"x\ny"\n') == [('12" arm',), ("x\ny",)]
-    assert read("crlf.csv", 'a\r\n12" arm\r\n"x,"\r\n') == [('12" arm',), ("x,",)]
-    with pytest.raises(Exception, match='is not quoted: 12" arm'):
-        read("both.csv", 'a\r\n12" arm\r\n"x\ny"\r\n')
+@pytest.mark.usefixtures("any_split_size")
+@pytest.mark.parametrize("rest", ["never\nclosed\n", 'far\ntoo\nlong a cell"\n2\n'])
+def test_csv_stops_on_a_quote_whose_partner_does_not_come(spark, tmp_path, rest):
+    path = write(tmp_path / "one.csv", f'a\n1\n"{rest}')
+    with session_settings(spark, {MAX_RECORD_BYTES: "16"}), pytest.raises(
+        Exception, match="not closed"
+    ):
+        scan_csv_raw(spark, path, ["a"]).collect()
 
 
 def test_each_file_of_a_folder_has_its_own_header(spark, tmp_path):
@@ -276,6 +310,46 @@ def test_flattening_enters_objects_only(spark):
     assert [row[1:] for row in rows(flat, "n")] == list(expected.values())
 
 
+def test_flattening_keeps_numbers_as_they_were_written(spark):
+    numbers = ["1e999", "0.0001", "12345678.5", "1.10", "-0", "0.12345678901234567890123", "2E+3"]
+    lines = [
+        f'{{"c": {{"v": {n}}}, "t": [{n}, "{n}", {{"1": [{n} ]}}], "s": "\\"{n}"}}' for n in numbers
+    ]
+    broken = ['{1: 2}', '{"s": 01}', '{"s": 1.}', '{"s": -}', '{"s": 1 2}']
+    flat = flatten_json_lines(frame(spark, "line string", zip(lines + broken)), ["c.v", "t", "s"])
+    assert rows(flat) == [(n, f'[{n},"{n}",{{"1":[{n}]}}]', f'"{n}') for n in numbers]
+
+
+def test_json_files_give_the_same_records_whole_and_in_chunks(spark, tmp_path):
+    sound = '[ {"product":"}\\\\","till":{"n":[{}]}} ,\n'
+    sound += '{"product":"\\"},{é","price":1.5},{"quantity":3} ]\n'
+    bodies = [
+        sound,
+        "",
+        "[]",
+        "[{}]}",
+        "[{},]",
+        "[{}][{}]",
+        "[{}],{}]",
+        "\ufeff[{}]",
+        *_mutations(sound, 150),
+    ]
+    for number, body in enumerate(bodies):
+        write(tmp_path / f"{number}.json", body)
+    whole = bag(split_json_files(spark, str(tmp_path), SALES))
+    assert {row[1] for row in whole if row[0].endswith(("/1.json", "/3.json"))} == {True}
+    with _blocks_of(spark, 20):
+        assert bag(split_json_files(spark, str(tmp_path), SALES)) == whole
+
+
+def test_a_large_json_array_is_never_one_cell(spark, tmp_path):
+    path = write(tmp_path / "large.json", json.dumps([{"quantity": n} for n in range(100_000)]))
+    with smaller_arrays(spark.read.text(path, lineSep="}")) as arrays:
+        chunks = [json.loads(body) for _, body in rows(arrays)]
+    assert max(map(len, chunks)) <= 10_000
+    assert sorted(record["quantity"] for chunk in chunks for record in chunk) == [*range(100_000)]
+
+
 def test_json_arrays_keep_exact_numbers(spark):
     body = """[
         {"price": 123456789012.123456, "quantity": 9007199254740993, "product": "a\\":1 \\u00e9"},

@@ -4,11 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallymill import workspace
-from tallymill.operators.aggregates import sums_of
+from tallymill import storage, workspace
+from tallymill.operators.aggregates import added_up, sums_of
 from tallymill.session import broadcast_limit, session_settings
 from tallymill.sinks.batches import RollingTable
 from tallymill.sinks.datasets import sink_dataset, sink_partitioned
+from tallymill.sinks.divided import DividedTable
 from tests.faults import stop_during_write
 from tests.frames import frame, rows, write
 
@@ -48,6 +49,39 @@ def test_a_rolling_table_counts_each_batch_once_across_rewrites(spark, tmp_path)
     assert sorted(folder.name for folder in (tmp_path / "full").iterdir()) == ["batch=2", "batch=5"]
 
 
+def test_a_divided_table_counts_each_batch_once_and_rewrites_only_crowded_divisions(
+    spark, tmp_path
+):
+    schema = "key long, n long"
+    table = DividedTable(
+        spark, str(tmp_path), schema, "key", lambda rows: added_up(["key"], rows), rewrite_every=3
+    )
+    table.add(0, frame(spark, schema, [(1, 1), (2, 7)]))
+    untouched = table.read(["2"]).inputFiles()
+    for batch in range(1, 5):
+        changes = frame(spark, schema, [(1, 10**batch)])
+        with stop_during_write(2 if batch == 2 else 1):
+            table.add(batch, changes)
+        table.add(batch, changes)
+    assert rows(table.read(), "key") == [(1, 11111), (2, 7)]
+    assert rows(table.read(["1", "9"], before=3)) == [(1, 111)]
+    assert len(table.read(["1"]).inputFiles()) == 2 and table.read(["2"]).inputFiles() == untouched
+
+
+def test_a_stopped_write_leaves_the_old_text_file_and_nothing_else(spark, tmp_path):
+    def failing():
+        yield from "x" * 200_000
+        raise InterruptedError
+
+    path = tmp_path / "report.json"
+    for text in ("first", "old"):
+        storage.write_text(spark, str(path), [text])
+    with pytest.raises(InterruptedError):
+        storage.write_text(spark, str(path), failing())
+    assert storage.read_text(spark, str(path)) == "old"
+    assert [found for found in tmp_path.iterdir() if found.suffix != ".crc"] == [path]
+
+
 def _cluster_session(settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
     return SimpleNamespace(conf=settings, sparkContext=context)

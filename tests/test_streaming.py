@@ -13,12 +13,22 @@ from pyspark.sql import DataFrame
 from tallymill.plans.customers.sql import ORPHAN_ORDERS
 from tallymill.plans.logs.sql import API_LOG_QUARANTINE
 from tallymill.plans.orders.sql import ORDER_TABLE_UPSERT
-from tallymill.schemas import API_LOGS, ORDER_FEED, SALES_ORDERS, TABLES
+from tallymill.schemas import (
+    API_LOGS,
+    CUSTOMERS,
+    LOG_LINES,
+    LOG_RECEIPTS,
+    ORDER_FEED,
+    ORDER_LINES,
+    SALES_ORDERS,
+    TABLES,
+)
 from tallymill.sources.tables import load_table, stream_files, table_path
-from tallymill.streaming import logs, sales, sql
+from tallymill.streaming import day_close, logs, sales, sql
 from tests.compare import assert_matches_sql
 from tests.faults import stop_during_write
-from tests.frames import arrow_table, frame, rows
+from tests.frames import arrow_table, bag, frame, rows
+from tests.plans import touched_folders
 
 
 class Inbox:
@@ -44,15 +54,15 @@ JOBS = [
     (logs.LogDeduplication, "api_logs", None, 2, sql.STREAM_LOG_DEDUP),
     (logs.EndpointHours, "api_logs", None, 1, sql.STREAM_ENDPOINT_WINDOWS),
     (logs.LatencyAlerts, "api_log_lines", "api_logs", 1, sql.STREAM_LATENCY_ALERTS),
-    (logs.ErrorBursts, "api_logs", None, 2, sql.STREAM_ERROR_BURSTS),
+    (logs.ErrorBursts, "api_logs", None, 1, sql.STREAM_ERROR_BURSTS),
     (sales.DailySales, "sales_records", None, 1, sql.STREAM_DAILY_SALES),
     (sales.SegmentSales, "order_lines", "customer_master", 3, sql.STREAM_SEGMENT_SALES),
     (sales.OrderUpserts, "sales_order_feed", "sales_orders", 3, sql.STREAM_ORDER_UPSERT),
 ]
 SIDE_TABLES = {
-    logs.LogIngest: (lambda job: job.quarantine, API_LOG_QUARANTINE),
-    sales.SegmentSales: (lambda job: job.orphans, ORPHAN_ORDERS),
-    sales.OrderUpserts: (lambda job: job.store.orders, ORDER_TABLE_UPSERT),
+    logs.LogIngest: (lambda job: job.quarantine.read(), API_LOG_QUARANTINE),
+    sales.SegmentSales: (lambda job: job.orphans.read(), ORPHAN_ORDERS),
+    sales.OrderUpserts: (lambda job: job.store.orders(), ORDER_TABLE_UPSERT),
 }
 
 
@@ -81,7 +91,7 @@ def test_order_batches_and_stops_do_not_change_the_result(spark, tmp_path, data_
     assert_matches_sql(job.catch_up(inbox.deliver()), expected, data_dir)
     if kind in SIDE_TABLES:
         side_table, statement = SIDE_TABLES[kind]
-        assert_matches_sql(side_table(job).read(), statement, data_dir)
+        assert_matches_sql(side_table(job), statement, data_dir)
 
 
 def test_a_late_error_joins_two_bursts(spark, tmp_path):
@@ -115,3 +125,120 @@ def test_a_corrected_order_leaves_its_old_day(spark, tmp_path):
     job.catch_up(inbox.deliver(version(2, "2030-01-03", 40)))
     days = job.catch_up(inbox.deliver(version(1, "2030-01-02", 500)))
     assert [(str(day), *figures) for day, *figures in rows(days)] == [("2030-01-03", 1, 40.0, 0)]
+
+
+def test_requests_meet_their_receipts_in_any_order_and_across_stops(spark, tmp_path, data_dir):
+    inboxes, halves = [], []
+    for name in ("api_logs", "api_log_receipts"):
+        (tmp_path / name).mkdir()
+        inboxes.append(Inbox(spark, tmp_path / name, TABLES[name]))
+        table = pq.read_table(table_path(data_dir, name))
+        shuffled = np.random.default_rng(2).permutation(table.num_rows)
+        halves.append([table.take(chosen) for chosen in np.array_split(shuffled, 2)])
+
+    def run(requests: list[pa.Table], receipts: list[pa.Table]) -> DataFrame:
+        streams = inboxes[0].deliver(*requests), inboxes[1].deliver(*receipts)
+        job = day_close.DayClose(spark, f"{tmp_path}/job", ids_per_block=5000)
+        return job.catch_up(day_close.requests_and_receipts(*streams))
+
+    run([], halves[1][:1])
+    with stop_during_write(1):
+        run(halves[0], [])
+    with stop_during_write(2):
+        run([], [])
+    assert_matches_sql(run([], halves[1][1:]), sql.STREAM_LOG_DAY_CLOSE, data_dir)
+
+
+def test_an_earlier_receipt_moves_a_request_from_late_to_on_time(spark, tmp_path):
+    job, request = day_close.DayClose(spark, str(tmp_path)), (
+        7,
+        "2030-01-01",
+        "/a",
+        "GET",
+        "500",
+        "-2",
+    )
+    receipts = {
+        "soon": "unconfirmed",
+        "2030/01/02 06:00:00": "late",
+        "01/02/2030 05:59:59 AM": "on_time",
+    }
+    for batch, (received_at, state) in enumerate(receipts.items()):
+        both = frame(spark, API_LOGS, [request]), frame(
+            spark, LOG_RECEIPTS, [(0, 7, "", received_at)]
+        )
+        job.take_in(day_close.requests_and_receipts(*both), batch)
+        assert [row[1:] for row in rows(job.result())] == [(state, 1, 1, -2.0)]
+
+
+def test_a_small_batch_of_orders_touches_one_bucket(spark, tmp_path):
+    def order(n: int, amount: int) -> tuple:
+        return (f"S{n}", "2030-01-01", "K1", "Home", "card", "Nord", amount)
+
+    job = sales.OrderUpserts(
+        spark, str(tmp_path), frame(spark, SALES_ORDERS, [order(n, 1) for n in range(99)])
+    )
+    for batch in range(3):
+        job.take_in(
+            frame(spark, ORDER_FEED, [(n, *order(n, 2)) for n in range(batch, 99, 3)]), batch
+        )
+    with touched_folders(tmp_path / "orders") as touched:
+        job.take_in(frame(spark, ORDER_FEED, [(100, *order(5, 4))]), 3)
+    assert len(touched) == 1 and rows(job.result())[0][1:3] == (99, 200.0)
+
+
+def test_a_small_batch_of_lines_touches_one_bucket_of_buyers(spark, tmp_path):
+    def lines(*customers: int) -> DataFrame:
+        return frame(spark, ORDER_LINES, [("A", "", f"K{n}", "", 1, 1) for n in customers])
+
+    job = sales.SegmentSales(spark, str(tmp_path), frame(spark, CUSTOMERS, []), buckets=8)
+    for batch in range(3):
+        job.take_in(lines(*range(20 * batch, 20 * batch + 30)), batch)
+    with touched_folders(tmp_path / "buyers") as touched:
+        job.take_in(lines(5), 3)
+    assert len(touched) == 1 and rows(job.result()) == [("Unknown", 91.0, 91, 70, 91)]
+
+
+def test_a_late_error_touches_only_its_own_time_and_extends_a_burst_of_many_days(spark, tmp_path):
+    def errors(year: int, *minutes: int) -> DataFrame:
+        times = (datetime(year, 1, 1, tzinfo=UTC) + timedelta(minutes=minute) for minute in minutes)
+        return frame(
+            spark, API_LOGS, [(0, time.isoformat(), "/a", "GET", "500", "") for time in times]
+        )
+
+    job = logs.ErrorBursts(spark, str(tmp_path))
+    with touched_folders(tmp_path / "runs") as other_years:
+        for batch, year in enumerate((2031, 2032)):
+            job.take_in(errors(year, 1, 2, 3), batch)
+    job.take_in(errors(2030, *range(0, 9000, 5)), 2)
+    with touched_folders(tmp_path / "runs") as touched:
+        job.take_in(errors(2030, 4001, 9000), 3)
+    assert len(touched) == 1 and touched.isdisjoint(other_years)
+    assert [row[3] for row in rows(job.result(), "first_error_at")] == [1802, 3, 3]
+
+
+def test_compaction_changes_no_row_survives_a_stop_and_lets_ingest_go_on(spark, tmp_path):
+    def lines(*days: int) -> DataFrame:
+        return frame(
+            spark, LOG_LINES, [(day, "f", f'{{"timestamp":"2030-01-0{day}"}}') for day in days]
+        )
+
+    job = logs.LogIngest(spark, str(tmp_path))
+    for batch, days in enumerate([(1, 2), (1, 1), (1,)]):
+        job.take_in(lines(*days), batch)
+    before = bag(job.result())
+    with stop_during_write(1):
+        job.compact()
+    assert bag(job.result()) == before
+
+    single = {file for file in job.result().inputFiles() if "01-02" in file}
+    assert [row[1:] for row in rows(job.compact(), "day")] == [
+        (4, 0, 1, 1, 3, 1),
+        (1, 0, 2, 2, 1, 1),
+    ]
+    files = set(job.result().inputFiles())
+    job.compact()
+    assert bag(job.result()) == before and single < files == set(job.result().inputFiles())
+    for batch in (2, 3):
+        job.take_in(lines(1), batch)
+    assert job.result().count() == 6
