@@ -1,11 +1,16 @@
 """Faults that bend a sales report without breaking it: split product names and incomplete days."""
 
+import unicodedata
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import name_key
 from tallymill.functions.times import parse_day
 from tallymill.operators.aggregates import sales_by
+from tallymill.operators.calendars import calendar_of, mark_stray_days
 from tallymill.operators.cleaning import drop_invalid_time
 from tallymill.workspace import materialize
 
@@ -14,9 +19,18 @@ def name_variants(lines: DataFrame) -> DataFrame:
     """Product names that differ from a more frequent one only in case, spacing or Unicode form.
 
     The reports compare names as stored, so these ``sales`` are missing from the ``usual_name``.
+    Names are equal here if they are equal in lower case and composed form (NFC), and only then.
     """
-    key = F.collate(name_key(F.col("product")), "UNICODE_CI")
-    products = materialize(sales_by(lines, ["product"])).withColumn("key", key)
+
+    @F.arrow_udf("string")
+    def folded(names: pa.Array) -> pa.Array:
+        lowered = pc.utf8_lower(names).to_pylist()
+        return pa.array(
+            [name and unicodedata.normalize("NFC", name) for name in lowered], pa.string()
+        )
+
+    key = folded(name_key(F.make_valid_utf8("product")))
+    products = materialize(sales_by(lines, ["product"]).withColumn("key", key))
     usual = products.groupBy("key").agg(
         F.expr("min_by(product, struct(-line_count, product)) AS usual_name")
     )
@@ -30,22 +44,34 @@ def name_variants(lines: DataFrame) -> DataFrame:
 def suspect_days(lines: DataFrame, factor: float = 2.0) -> DataFrame:
     """Days whose lines are ``missing``, or fewer (``thin``) or more (``swollen``) than is usual.
 
-    Usual is the median of the same weekday from four weeks before to four weeks after, and a day
-    is listed if it is off by at least ``factor``. The window sees one row per calendar day.
+    Usual is the median of the same weekday's days with lines from four weeks before to four weeks
+    after or, deep in a long gap, of that weekday at all times. A day is listed if it is off by at
+    least ``factor``, but a weekday that is mostly closed is never missing. A ``stray`` day, far
+    from all others, is listed for itself and does not stretch the calendar. The windows see one row
+    per calendar day.
     """
-    by_text = lines.groupBy("date").agg(F.count("*").alias("line_count"))
-    counted = materialize(drop_invalid_time(by_text, "day", parse_day(F.col("date"))))
-    calendar = counted.selectExpr("explode(sequence(min(day), max(day))) AS day")
-    nearby = "PARTITION BY weekday(day) ORDER BY day ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING"
-    finding = (
-        f"CASE WHEN line_count = 0 THEN 'missing' WHEN line_count * {factor} <= usual_lines"
-        f" THEN 'thin' WHEN line_count >= usual_lines * {factor} THEN 'swollen' END"
-    )
-    middle = "(counts[(size(counts) - 1) DIV 2] + counts[size(counts) DIV 2]) / 2"
-    return (
-        calendar.join(counted, "day", "left")
+    counted = drop_invalid_time(lines.groupBy("date").count(), "day", parse_day(F.col("date")))
+    days = mark_stray_days(materialize(counted))
+    weekday = "PARTITION BY weekday(day)"
+    nearby = f"{weekday} ORDER BY day ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING"
+    middle = "(get(counts, (size(counts) - 1) DIV 2) + get(counts, size(counts) DIV 2)) / 2"
+    finding = f"""CASE
+        WHEN line_count = 0 THEN if(overall > 0, 'missing', NULL)
+        WHEN line_count * {factor} <= usual_lines THEN 'thin'
+        WHEN line_count >= usual_lines * {factor} THEN 'swollen' END AS finding"""
+    compared = (
+        calendar_of(days)
+        .join(days.where("NOT is_stray").selectExpr("day", "count AS line_count"), "day", "left")
+        .join(days.where("is_stray"), "day", "left_anti")
         .fillna({"line_count": 0})
-        .selectExpr("*", f"sort_array(collect_list(line_count) OVER ({nearby})) AS counts")
-        .selectExpr("day", "line_count", f"{middle} AS usual_lines", f"{finding} AS finding")
-        .where("finding IS NOT NULL")
+        .selectExpr(
+            "*",
+            f"sort_array(collect_list(nullif(line_count, 0)) OVER ({nearby})) AS counts",
+            f"median(line_count) OVER ({weekday}) AS overall",
+        )
+        .selectExpr(
+            "day", "line_count", f"coalesce({middle}, overall) AS usual_lines", finding
+        )
     )
+    strays = days.where("is_stray").selectExpr("day", "count", "0D", "'stray'")
+    return compared.where("finding IS NOT NULL").union(strays)

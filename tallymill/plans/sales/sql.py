@@ -209,16 +209,28 @@ FROM products QUALIFY product <> usual_name
 """
 
 SALES_SUSPECT_DAYS = f"""
-WITH lines AS (SELECT {day("date")} AS sold FROM sales_records), calendar AS (
-    SELECT unnest(generate_series(min(sold), max(sold), INTERVAL 1 DAY))::DATE AS day FROM lines
+WITH counted AS (
+    SELECT {day("date")} AS day, count(*) AS n FROM sales_records WHERE day IS NOT NULL GROUP BY ALL
+), regular AS (
+    SELECT * FROM counted own WHERE n = (SELECT max(n) FROM counted)
+        OR EXISTS (FROM counted near WHERE abs(near.day - own.day) BETWEEN 1 AND 28)
+), calendar AS (
+    SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM regular
 ), days AS (
-    SELECT day, count(sold) AS line_count FROM calendar LEFT JOIN lines ON sold = day GROUP BY day
+    SELECT day, coalesce(n, 0) AS line_count FROM calendar LEFT JOIN regular USING (day)
+    WHERE year(day) IN (SELECT year(day) FROM regular)
+        AND day NOT IN (SELECT day FROM counted EXCEPT SELECT day FROM regular)
 ), compared AS (
-    SELECT own.day, own.line_count, median(near.line_count) AS usual_lines
-    FROM days own JOIN days near ON abs(own.day - near.day) IN (0, 7, 14, 21, 28) GROUP BY ALL
+    SELECT *, median(line_count) OVER weekday AS overall,
+        coalesce(median(nullif(line_count, 0)) OVER nearby, overall) AS usual_lines
+    FROM days WINDOW weekday AS (PARTITION BY isodow(day)),
+        nearby AS (PARTITION BY isodow(day) ORDER BY day ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING)
 )
-SELECT *, if(line_count = 0, 'missing', if(line_count < usual_lines, 'thin', 'swollen')) AS finding
-FROM compared WHERE line_count <= usual_lines / 2 OR line_count >= usual_lines * 2
+SELECT * EXCLUDE (overall),
+    if(line_count = 0, 'missing', if(line_count < usual_lines, 'thin', 'swollen')) AS finding
+FROM compared
+WHERE line_count + overall > 0 AND (line_count <= usual_lines / 2 OR line_count >= usual_lines * 2)
+UNION ALL SELECT day, n, 0, 'stray' FROM counted ANTI JOIN regular USING (day)
 """
 
 SALES_JSON_INVENTORY = f"""

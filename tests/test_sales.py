@@ -1,12 +1,14 @@
 """The sales jobs, on a few made-up lines whose results were worked out by hand."""
 
 import json
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
 from tallymill.errors import DataError
-from tallymill.plans.sales import exports, kpis, queries, sql
+from tallymill.plans.sales import exports, kpis, quality, queries, sql
+from tallymill.plans.sales.products import run_product_report
 from tallymill.plans.sales.reconciliation import run_reconciliation
 from tallymill.plans.sales.report import build_sales_report, publish_sales_report, run_sales_report
 from tallymill.schemas import SALES
@@ -156,7 +158,7 @@ def test_conversion_names_the_skipped_files(spark, tmp_path):
 
 def test_a_backfill_replaces_its_months_and_touches_no_other(spark, tmp_path):
     def lines(price, *dates):
-        return frame(spark, SALES, [(date, "Mug", "Kitchen", 1, price) for date in dates])
+        return frame(spark, SALES, [(day, "Mug", "Kitchen", 1, price) for day in dates])
 
     def other_files():
         folders = (tmp_path / "month=2030-01", tmp_path / "month=undated")
@@ -176,3 +178,90 @@ def test_a_backfill_replaces_its_months_and_touches_no_other(spark, tmp_path):
             ("undated", "parquet", 1, 1, 1.0),
         ]
     assert other_files() == before
+
+
+def test_two_backfills_through_the_query_both_survive(spark, tmp_path, data_dir):
+    first = rows(queries.sales_month_backfill(spark, data_dir, str(tmp_path)))
+    others = {file for file in tmp_path.rglob("part-*") if file.parent.name != "month=2024-01"}
+    second = rows(
+        queries.sales_month_backfill(spark, data_dir, str(tmp_path), "2024-01", "2024-01")
+    )
+    assert others < set(tmp_path.rglob("part-*"))
+    first, second = ({row[0]: row[2:] for row in months} for months in (first, second))
+    assert second["2026-01"] == first["2026-01"]
+
+
+def test_fractional_quantities_and_fine_prices_keep_their_digits(spark, tmp_path):
+    lines = [
+        ("d", "Flour", "c", 1.5, 2),
+        ("d", "Salt", "c", 10**6, "0.0000004"),
+        ("d", "Rye", "c", "-2.5", "4e-20"),
+    ]
+    run_sales_report(spark, _csv(tmp_path, lines), f"{tmp_path}/report.json")
+    assert [[*entry.values()] for entry in read_json(tmp_path / "report.json")["top_products"]] == [
+        ["Flour", 3, 1],
+        ["Salt", 0.4, 10**6],
+        ["Rye", 0, -2],
+    ]
+
+
+def test_the_product_report_ranks_by_digits_that_a_double_lacks(spark, tmp_path):
+    write(
+        tmp_path / "in" / "one.csv",
+        "product,quantity,unit_price\nAxe,1.5,2\nAxe,1.5,2\n,1,1\nHoe,x,1,9",
+    )
+    write(
+        tmp_path / "in" / "two.csv",
+        "unit_price,product,quantity\n6.00000000000000000001,Saw,1\n,Saw,.25",
+    )
+    report = run_product_report(spark, f"{tmp_path}/in", f"{tmp_path}/out", lenient=True)
+    assert rows(report, "position") == [
+        ("Saw", 0, 6, 1.25, 1),
+        ("Axe", 1, 6, 3, 3),
+        ("Hoe", 2, 0, 0, 0),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("cells", "complaint"),
+    [
+        ("two,1", "is no number"),
+        ("1,1e-40", "kept exactly"),
+        ("1e40,1", "kept exactly"),
+        ("1e20,1e20", "RANGE"),
+    ],
+)
+def test_the_product_report_stops_rather_than_lose_a_digit(spark, tmp_path, cells, complaint):
+    path = write(tmp_path / "orders.csv", f"product,quantity,unit_price\nAxe,{cells}")
+    with pytest.raises(Exception, match=complaint):
+        run_product_report(spark, path, f"{tmp_path}/out")
+
+
+def test_name_variants_differ_only_in_case_spacing_or_form(spark):
+    names = ["Café Mug"] * 2 + [
+        "CAFE\u0301  MUG",
+        "Cafe Mug",
+        "びょういん",
+        "びよういん",
+        "はし",
+        "ハシ",
+        " ",
+        None,
+    ]
+    variants = quality.name_variants(
+        frame(spark, SALES, [("d", name, "c", 2, 3) for name in names])
+    )
+    assert rows(variants) == [("CAFE\u0301  MUG", "Café Mug", 1, 6.0)]
+
+
+def test_suspect_days_pass_over_closing_days_and_report_a_stray_date_for_itself(spark):
+    monday = date(2030, 1, 7)
+    counts = {n: 4 for n in range(140) if n % 7 != 6 and not 70 <= n < 112} | {9: 0, 17: 2, 25: 8}
+    days = [str(monday + timedelta(n)) for n, count in counts.items() for _ in range(count)]
+    lines = frame(spark, SALES, [(day, "Mug", "c", 1, 1) for day in [*days, "0025-03-01"]])
+    found = {(day - monday).days: finding for day, *_, finding in rows(quality.suspect_days(lines))}
+    assert found == {
+        (date(25, 3, 1) - monday).days: "stray",
+        **{9: "missing", 17: "thin", 25: "swollen"},
+        **{n: "missing" for n in range(70, 112) if n % 7 != 6},
+    }
