@@ -1,21 +1,24 @@
 """A forecast of daily sales per category.
 
 A single category's days are noisy, so the forecast works from the top down: the shop's recent
-level, times the weight of the weekday, times the category's share of the shop.
+level, times the weight of the weekday, times the category's share of the shop. Each part learns
+from all past days, with weights that fade with age.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.ranking import with_running_totals
 from tallymill.plans.sales.analysis import daily_category_sales
-from tallymill.workspace import materialize
+from tallymill.workspace import materialize, materialize_and_measure
 
-# How many past days each part learns from: whole weeks, so that no weekday counts more.
-LEVEL_DAYS = 28
-SHARE_DAYS = 182
-WEEKDAY_DAYS = 364
+# After how many weeks a day counts half, for each part of the forecast.
+LEVEL_HALF_LIFE = 1.5
+SHARE_HALF_LIFE = 13
+WEEKDAY_HALF_LIFE = 26
 
 
 def forecast_sales(lines: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -23,18 +26,26 @@ def forecast_sales(lines: DataFrame, start: date, days: int = 28) -> DataFrame:
 
     Only lines before ``start`` are learned from, and only categories that have some are listed.
     """
-    daily = materialize(daily_category_sales(lines))
-    past = daily.where(F.col("day") < start).withColumn("sales", F.col("sales").cast("double"))
-    recent = F.when(F.col("day") >= start - timedelta(SHARE_DAYS), F.col("sales")).otherwise(0)
-    shares = past.groupBy("category").agg(F.sum(recent).alias("recent"))
+    is_past = F.col("day") < start
+    daily, measured = materialize_and_measure(
+        daily_category_sales(lines), latest=F.max(F.when(is_past, F.unix_date("day")))
+    )
+    past = daily.where(is_past).selectExpr(
+        "category",
+        "day",
+        "double(sales) AS sales",
+        f"({measured['latest'] or 0} - unix_date(day)) DIV 7 AS weeks_ago",
+    )
+    faded = F.sum(F.col("sales") * _weight(SHARE_HALF_LIFE))
+    shares = past.groupBy("category").agg(faded.alias("faded"))
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))
     grid = shares.select(
         "category",
-        F.try_divide("recent", past.agg(F.sum(recent)).scalar()).alias("share"),
+        F.try_divide("faded", past.agg(faded).scalar()).alias("share"),
         F.explode(horizon).alias("day"),
     )
     return (
-        grid.join(_shop_by_weekday(past, start), F.expr("weekday(day) = weekday"), "left")
+        grid.join(_shop_by_weekday(past), F.expr("weekday(day) = weekday"), "left")
         .join(daily, ["category", "day"], "left")
         .selectExpr(
             "category",
@@ -45,21 +56,29 @@ def forecast_sales(lines: DataFrame, start: date, days: int = 28) -> DataFrame:
     )
 
 
-def _shop_by_weekday(past: DataFrame, start: date) -> DataFrame:
-    """The whole shop's expected sales on each ``weekday``."""
-    first = F.greatest(F.min("day"), F.lit(start - timedelta(WEEKDAY_DAYS)))
-    whole_week = F.least(first, F.lit(start - timedelta(7)))
-    calendar = past.agg(F.sequence(whole_week, F.lit(start - timedelta(1))).alias("days"))
+def _shop_by_weekday(past: DataFrame) -> DataFrame:
+    """The whole shop's expected sales on each ``weekday``, less for one that is often closed."""
     totals = materialize(
-        past.where(F.col("day") >= start - timedelta(WEEKDAY_DAYS))
-        .select("day", "sales")
-        .union(calendar.selectExpr("explode(days)", "0"))
-        .groupBy("day", F.weekday("day").alias("weekday"))
-        .agg(F.sum("sales").alias("sales"))
+        past.groupBy("day", "weeks_ago", F.weekday("day").alias("weekday")).agg(
+            F.sum("sales").alias("value")
+        )
     )
-    # Medians keep a single day of clearance sale or closure out of the weekdays and the level.
-    usual = totals.selectExpr("*", "median(sales) OVER (PARTITION BY weekday) AS usual")
-    lately = usual.where(F.col("day") >= start - timedelta(LEVEL_DAYS))
-    level = lately.selectExpr("median(try_divide(sales, usual))").scalar()
-    by_weekday = totals.groupBy("weekday").agg(F.median("sales").alias("usual"))
-    return by_weekday.select("weekday", (F.col("usual") * level).alias("shop_sales"))
+    # Medians keep a single day of clearance sale out of the weekdays and the level.
+    usual = materialize(_weighted_medians(totals, ["weekday"], WEEKDAY_HALF_LIFE))
+    ratios = totals.join(usual, "weekday").withColumn("value", F.try_divide("value", "median"))
+    level = _weighted_medians(ratios.dropna(), [], LEVEL_HALF_LIFE).select("median").scalar()
+    is_open = F.try_divide("weight", usual.agg(F.max("weight")).scalar())
+    return usual.select("weekday", (F.col("median") * level * is_open).alias("shop_sales"))
+
+
+def _weighted_medians(days: DataFrame, by: Sequence[str], half_life: float) -> DataFrame:
+    """The ``median`` of the days' ``value``, and their total ``weight``."""
+    ranked = with_running_totals(days, by, ["value", "day"], {"faded": _weight(half_life)})
+    return ranked.groupBy(*by).agg(
+        F.expr("max(value) FILTER (WHERE 2 * faded_before <= faded_total) AS median"),
+        F.max("faded_total").alias("weight"),
+    )
+
+
+def _weight(half_life: float) -> Column:
+    return F.pow(0.5, F.col("weeks_ago") / half_life)

@@ -1,9 +1,10 @@
 """Product recommendations from what customers with the same favourite product buy.
 
-Each such circle of customers ranks the products by the share of its members who bought them, and
-the whole shop is one more circle that everybody falls back on. A customer who has bought ``n``
-products finds five new ones within a ranking's first ``n + 5``. The work therefore grows with the
-number of purchases, not with customers times products, and yet no candidate is cut off.
+Each such circle of customers scores a product by the share of its members who bought it, shrunk
+towards that share in the whole shop: the smaller the circle, the more. A customer who has bought
+``n`` products finds five new ones within the first ``n + 5`` of the circle's own products or of the
+shop's. The work therefore grows with the number of purchases, not with customers times products,
+and yet no candidate is cut off.
 """
 
 from datetime import date
@@ -17,8 +18,8 @@ from tallymill.operators.joins import join_inner
 from tallymill.operators.ranking import largest_first, top_per_group, with_running_totals
 from tallymill.workspace import materialize
 
-# A product needs this many buyers to be a favourite, so that its circle has something to tell.
-MIN_BUYERS = 30
+# The shop's habits count in every circle as much as this many members.
+PRIOR_MEMBERS = 10
 
 _PURCHASE = ["customer_id", "product"]
 _PLACE = ["circle", "rank"]
@@ -28,7 +29,7 @@ _RANKS_PER_ROW = 1000
 def recommend_products(lines: DataFrame, cut_off: date, count: int = 5) -> DataFrame:
     """For each buyer before ``cut_off``, the ``count`` best products they had not bought by then.
 
-    ``score`` is the share of the circle that bought the product, plus 1 in the customer's own.
+    ``score`` estimates the share of the customer's circle that buys the product.
     """
     purchases = materialize(
         with_values(lines, *_PURCHASE)
@@ -41,42 +42,52 @@ def recommend_products(lines: DataFrame, cut_off: date, count: int = 5) -> DataF
     new = (
         candidates.join(purchases, _PURCHASE, "left_anti")
         .groupBy(_PURCHASE)
-        .agg(F.max("score").alias("score"))
+        .agg(F.expr("max(score * trust) AS score"))
     )
     best = top_per_group(new, ["customer_id"], largest_first("score", "product"), count)
     return best.selectExpr("customer_id", "int(position) AS position", "product", "score")
 
 
 def _circle_members(purchases: DataFrame) -> DataFrame:
-    """Each customer in the shop's ``circle``, which is null, and in that of their favourite."""
+    """Each customer in the ``circle`` of their favourite, and in the shop's, which is null.
+
+    ``trust`` is what the circle's scores count for that customer. A product that few others buy has
+    little to tell, so it must be bought more often to be the favourite.
+    """
     buyers = purchases.groupBy("product").agg(F.count("*").alias("buyers"))
-    favourite = f"max_by(product, (times, buyers, product)) FILTER (WHERE buyers >= {MIN_BUYERS})"
-    circles = "array_distinct(array(favourite, NULL))"
-    return (
+    liking = f"times * buyers / (buyers + {PRIOR_MEMBERS})"
+    own = materialize(
         join_inner(purchases, buyers, ["product"])
         .groupBy("customer_id")
-        .agg(F.expr("count(*) AS bought"), F.expr(f"{favourite} AS favourite"))
-        .selectExpr("customer_id", "bought", f"explode({circles}) AS circle")
+        .agg(
+            F.expr("count(*) AS bought"), F.expr(f"max_by(product, ({liking}, product)) AS circle")
+        )
+    )
+    in_shop = f"{PRIOR_MEMBERS} / (count + {PRIOR_MEMBERS})"
+    return join_inner(own, own.groupBy("circle").count(), ["circle"]).selectExpr(
+        "customer_id",
+        "bought",
+        "count AS size",
+        f"stack(2, circle, 1D, NULL, {in_shop}) AS (circle, trust)",
     )
 
 
 def _rankings(purchases: DataFrame, members: DataFrame) -> DataFrame:
-    """Per ``circle``, its products with a ``rank`` from 0 and a ``score``."""
+    """Per ``circle``, its members' products, with a ``rank`` from 0 and a ``score``."""
+    customers = members.where("circle IS NULL").agg(F.count("*")).scalar()
+    shop = purchases.groupBy("product").agg((F.count("*") / customers).alias("score"))
     support = (
-        join_inner(purchases, members, ["customer_id"])
-        .groupBy("circle", "product")
-        .agg(F.count("*").alias("buyers"))
-        # What only one or two members bought says less than the shop's best sellers do.
-        .where("circle IS NULL OR buyers > 2")
+        join_inner(purchases, members.where("circle IS NOT NULL"), ["customer_id"])
+        .groupBy("circle", "size", "product")
+        .count()
     )
-    order = largest_first("buyers", "product")
-    ranked = with_running_totals(support, ["circle"], order, {"products": F.lit(1)})
-    return join_inner(ranked, members.groupBy("circle").count(), ["circle"]).selectExpr(
-        "circle",
-        "products_before AS rank",
-        "product",
-        "buyers / count + int(circle IS NOT NULL) AS score",
+    shrunk = f"(count + {PRIOR_MEMBERS} * score) / (size + {PRIOR_MEMBERS}) AS score"
+    circles = join_inner(support, shop, ["product"]).selectExpr("circle", "product", shrunk)
+    scores = circles.unionByName(shop, allowMissingColumns=True)
+    ranked = with_running_totals(
+        scores, ["circle"], largest_first("score", "product"), {"n": F.lit(1)}
     )
+    return ranked.selectExpr("circle", "n_before AS rank", "product", "score")
 
 
 def _ranks_to_try(members: DataFrame, count: int) -> DataFrame:
@@ -84,4 +95,4 @@ def _ranks_to_try(members: DataFrame, count: int) -> DataFrame:
     last = f"bought + {count - 1}"
     stretches = members.selectExpr("*", f"explode(sequence(0, {last}, {_RANKS_PER_ROW})) AS first")
     ranks = f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, {last}))) AS rank"
-    return stretches.selectExpr("customer_id", "circle", ranks)
+    return stretches.selectExpr("customer_id", "circle", "trust", ranks)

@@ -7,21 +7,14 @@ from independent, so their evidence grows only with the square root of their num
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.errors import DataError
 from tallymill.operators.aggregates import with_values
-from tallymill.operators.joins import join_inner
+from tallymill.operators.joins import Lookup, attach_statistics, join_inner
 from tallymill.plans.customers.master import current_customers
-from tallymill.workspace import materialize, materialize_and_measure, stage_table
-
-# A customer who has bought something this often counts it as much as anybody can.
-_MAX_REPEATS = 20
+from tallymill.workspace import materialize, materialize_and_measure, staged
 
 # The weight of the shop-wide frequencies that each segment's frequencies are blended with.
 _SMOOTHING = 1000
 
-# More classes than this cannot be a segmentation, but point at a wrong column.
-_MAX_SEGMENTS = 1000
-
 
 def predict_segments(lines: DataFrame, master: DataFrame, hold_out_every: int = 5) -> DataFrame:
     """A ``predicted_segment`` for every buyer, beside the ``known_segment`` if there is one.
@@ -40,54 +33,58 @@ def predict_segments(lines: DataFrame, master: DataFrame, hold_out_every: int =
         .join(current_customers(master), "customer_id", "left")
         .selectExpr("customer_id", f"{row_kind} AS row_kind", "segment AS known_segment")
     )
-    training = customers.where("row_kind = 'train'").drop("row_kind")
-    sizes = dict(training.groupBy("known_segment").count().take(_MAX_SEGMENTS + 1))
-    if len(sizes) > _MAX_SEGMENTS:
-        raise DataError(f"The master has more than {_MAX_SEGMENTS} different segments.")
-    if not sizes:
-        return customers.selectExpr("*", "string(NULL) AS predicted_segment")
-
-    segments = sorted(sizes)
-    clues = stage_table(_clues(purchases))
-    evidence = _evidence(join_inner(clues, training, ["customer_id"]), segments)
-    scores = ", ".join(
-        f"round(ln({sizes[segment]}) + 2 * sum(weight * evidence[{index}]) / sqrt(sum(weight)), 9)"
-        for index, segment in enumerate(segments)
+    training = customers.where("row_kind = 'train'").selectExpr(
+        "customer_id", "known_segment segment"
     )
-    best = F.expr("int(array_position(scores, array_max(scores)))")
-    commonest = F.lit(max(segments, key=sizes.get))
-    scored = (
-        join_inner(clues, evidence, ["clue"])
-        .groupBy("customer_id")
-        .agg(F.expr(f"array({scores}) AS scores"))
-    )
-    return customers.join(scored, "customer_id", "left").select(
-        *customers.columns,
-        F.coalesce(F.element_at(F.lit(segments), best), commonest).alias("predicted_segment"),
+    sizes = training.groupBy("segment").agg(F.count("*").alias("size"))
+    with staged(_clues(purchases)) as clues:
+        scores = _scores(clues, join_inner(clues, training, ["customer_id"]), sizes)
+        best = F.expr("min_by(segment, struct(-score, segment)) AS best")
+        predicted = materialize(scores.groupBy("customer_id").agg(best))
+    commonest = sizes.agg(F.expr("min_by(segment, struct(-size, segment)) AS commonest"))
+    return attach_statistics(customers.join(predicted, "customer_id", "left"), commonest).select(
+        *customers.columns, F.coalesce("best", "commonest").alias("predicted_segment")
     )
 
 
 def _clues(purchases: DataFrame) -> DataFrame:
-    """Per customer and ``clue``, a hash of a product or of a class of quantity, its ``weight``."""
+    """Per customer and ``clue``, a hash of a product or of a class of quantity, its ``weight``.
+
+    Buying the same again always adds weight, but less each time.
+    """
     seen = "array(xxhash64(product), xxhash64(floor(3 * log1p(abs(double(quantity))))))"
     return (
         purchases.selectExpr("customer_id", f"explode({seen}) AS clue")
         .groupBy("customer_id", "clue")
-        .agg(F.expr(f"least(count(*), {_MAX_REPEATS}) AS weight"))
+        .agg(F.expr("log2(1 + count(*)) AS weight"))
     )
 
 
-def _evidence(training: DataFrame, segments: list[str]) -> DataFrame:
-    """Per ``clue``, the logarithm of its smoothed frequency in each segment."""
-    in_segment = [F.when(F.col("known_segment") == name, F.col("weight")) for name in segments]
-    weights = F.array(*(F.sum(weight.otherwise(0)) for weight in in_segment))
-    counts, measured = materialize_and_measure(
-        training.groupBy("clue").agg(weights.alias("weights"), F.sum("weight").alias("overall")),
-        volumes=F.array(*(F.expr(f"sum(weights[{index}])") for index in range(len(segments)))),
+def _scores(clues: DataFrame, training: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each customer's ``score`` for every ``segment`` that shares a clue with them.
+
+    A clue that a segment never showed is equally unlikely in all such segments but for their
+    volumes. So evidence is kept only for the pairs that occur, and there may be any number of
+    segments.
+    """
+    seen, measured = materialize_and_measure(
+        training.groupBy("clue", "segment").agg(F.sum("weight").alias("seen")),
+        total=F.expr("coalesce(sum(seen), 1)"),
+    )
+    overall = seen.groupBy("clue").agg((F.sum("seen") / measured["total"]).alias("overall"))
+    evidence = seen.join(overall, "clue").selectExpr(
+        "clue", "segment", f"log1p(seen / ({_SMOOTHING} * overall)) AS evidence"
     )
-    blend = f"{_SMOOTHING} * overall / {sum(measured['volumes'])}"
-    logarithms = ", ".join(
-        f"ln((weights[{index}] + {blend}) / {volume + _SMOOTHING})"
-        for index, volume in enumerate(measured["volumes"])
+    volumes = seen.groupBy("segment").agg(F.sum("seen").alias("volume")).join(sizes, "segment")
+    in_favour = (
+        join_inner(clues, evidence, ["clue"])
+        .groupBy("customer_id", "segment")
+        .agg(F.expr("sum(weight * evidence) AS evidence"))
+        .join(clues.groupBy("customer_id").agg(F.sum("weight").alias("weight")), "customer_id")
+    )
+    likelihood = f"evidence - weight * ln(volume + {_SMOOTHING})"
+    return (
+        Lookup(volumes, ["segment"])
+        .join(in_favour)
+        .withColumn("score", F.expr(f"round(ln(size) + 2 * ({likelihood}) / sqrt(weight), 9)"))
     )
-    return counts.selectExpr("clue", f"array({logarithms}) AS evidence")

@@ -9,7 +9,10 @@ The windows see one row per hour, however many requests a route has.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.aggregates import added_up
+from tallymill.operators.calendars import calendar_of, mark_stray_days
 from tallymill.operators.columns import keep_computed
+from tallymill.operators.joins import join_inner
 from tallymill.operators.ranking import largest_first, with_position
 from tallymill.plans.logs.requests import IS_SERVER_ERROR, route_of
 from tallymill.workspace import materialize, materialize_and_measure
@@ -17,6 +20,8 @@ from tallymill.workspace import materialize, materialize_and_measure
 # Even a busy route's level wanders by about this share from hour to hour.
 _WANDER = 0.15
 
+_HOURS_PER_YEAR = 365 * 24
+
 _SIGNALS = {
     "errors": "errors",
     "slow": "latency",
@@ -58,7 +63,7 @@ def unusual_hours(requests: DataFrame, min_score: float = 3.0) -> DataFrame:
 
 
 def _hourly(requests: DataFrame) -> DataFrame:
-    """Totals per route and hour, with zeros for up to a week of silence on a busy route."""
+    """Totals per route and hour, with zeros for all of its `_expected_hours` without requests."""
     logarithm = "if(response_time_ms >= 0, log1p(response_time_ms), NULL)"
     totals = {
         "request_count": "count(*)",
@@ -67,23 +72,36 @@ def _hourly(requests: DataFrame) -> DataFrame:
         "log_sum": f"coalesce(sum({logarithm}), 0)",
         "log_squares": f"coalesce(sum(pow({logarithm}, 2)), 0)",
     }
-    hours, span = materialize_and_measure(
+    logged = materialize(
         requests.groupBy(
             route_of(F.col("endpoint")).alias("endpoint"),
             F.expr("floor(unix_seconds(logged_at) / 3600) AS hour"),
-        ).agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items())),
-        end=F.expr("coalesce(max(hour) + 1, 0)"),
+        ).agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
+    )
+    return added_up(["endpoint", "hour"], logged, _expected_hours(logged))
+
+
+def _expected_hours(logged: DataFrame) -> DataFrame:
+    """Every hour from a route's first request to the end of the logs, made a day at a time.
+
+    Requests with stray dates count in their own hours, but do not stretch this calendar.
+    """
+    dated = logged.withColumn("day", F.expr("date_from_unix_date(floor(hour / 24))"))
+    days = mark_stray_days(dated.groupBy("day").agg(F.sum("request_count").alias("count")))
+    regular = join_inner(dated, days.where("NOT is_stray").select("day"), ["day"])
+    starts, measured = materialize_and_measure(
+        regular.groupBy("endpoint").agg(F.min("hour").alias("first"), F.max("hour").alias("last")),
+        end=F.expr("coalesce(max(last), 0)"),
     )
-    # Silence says nothing about a route that has less than a request per hour anyway.
-    next_hour = f"lead(hour, 1, {span['end']}) OVER (PARTITION BY endpoint ORDER BY hour)"
-    gaps = hours.selectExpr("*", f"least({next_hour} - hour, 168) AS gap")
-    is_busy = f"sum(request_count) {_ROUTE} >= sum(gap) {_ROUTE}"
+    year = f"floor({{}} / {_HOURS_PER_YEAR})"
+    years = f"explode(sequence({year.format('first')}, {year.format(measured['end'])})) AS year"
+    midnights = calendar_of(days).selectExpr("unix_date(day) * 24L AS midnight")
+    calendar = midnights.selectExpr("midnight", f"{year.format('midnight')} AS year")
     return (
-        gaps.selectExpr("*", f"if({is_busy}, gap - 1, 0) AS silence")
-        .selectExpr("*", "explode(sequence(0, silence)) AS later")
-        .selectExpr(
-            "endpoint", "hour + later AS hour", *(f"if(later = 0, {c}, 0) AS {c}" for c in totals)
-        )
+        join_inner(starts.selectExpr("endpoint", "first", years), calendar, ["year"])
+        .selectExpr("endpoint", "first", "explode(sequence(midnight, midnight + 23)) AS hour")
+        .where(f"hour BETWEEN first AND {measured['end']}")
+        .drop("first")
     )
 
 

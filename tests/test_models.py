@@ -49,6 +49,14 @@ def test_the_forecast_keeps_the_week_and_ignores_spikes_and_the_future(spark):
     assert [row[2] for row in rows(forecast, "day")] == pytest.approx([0, 10, 20, 30, 40, 50, 60])
 
 
+def test_a_category_that_was_silent_for_years_still_has_a_forecast(spark):
+    start = date(2030, 1, 7)
+    lines = [(str(start - timedelta(back)), "Mug", "Kitchen", 1, 10) for back in range(1, 29)]
+    lines += [(str(start - timedelta(back)), "Hoe", "Garden", 1, 10) for back in range(701, 729)]
+    forecast = rows(forecast_sales(frame(spark, SALES, lines), start, days=1), "category")
+    assert 0 < forecast[0][2] < 0.1 and sum(row[2] for row in forecast) == pytest.approx(10)
+
+
 def test_predicted_latency_beats_the_median(spark, large_data_dir):
     requests = connect(large_data_dir).sql(
         f"SELECT DISTINCT log_id, latency FROM ({COLLECTED_REQUESTS})"
@@ -102,6 +110,19 @@ def test_held_out_segments_are_not_learned_from(spark, either_path):
     assert {row[3] for row in rows(predict_segments(lines, master.limit(0)))} == {None}
 
 
+def test_there_may_be_any_number_of_segments(spark):
+    master = frame(
+        spark, CUSTOMER_MASTER, [(5 * n + 1, f"K{n}", "", f"G{n}", "") for n in range(1100)]
+    )
+    bought = [
+        (None, None, f"{kind}{n}", f"P{n}", 2 ** (n % 60), None)
+        for n in range(1100)
+        for kind in "KU"
+    ]
+    predicted = rows(predict_segments(frame(spark, ORDER_LINES, bought), master))
+    assert len(predicted) == 2200 and all(row[3][1:] == row[0][1:] for row in predicted)
+
+
 def test_clusters_are_tight_and_settled(spark, data_dir):
     clustered = queries.customer_behavior_clusters(spark, data_dir)
     assert_matches_sql(clustered.drop("cluster_id"), CUSTOMER_ACTIVITY, data_dir)
@@ -162,6 +183,32 @@ def test_fewer_are_recommended_only_where_fewer_exist(spark, either_path):
     ]
 
 
+def test_even_one_fellow_buyer_is_evidence(spark):
+    baskets = {"ann": "Oar Oar", "bob": "Oar Oar Sail", **{f"K{n}": "Mug" for n in range(2)}}
+    baskets |= {f"other {n}": f"P{n}" for n in range(30)}
+    lines = [
+        (None, "2030-01-01", who, item, 1, None)
+        for who, items in baskets.items()
+        for item in items.split()
+    ]
+    best = recommend_products(frame(spark, ORDER_LINES, lines), date(2030, 2, 1), count=2)
+    assert [row[2] for row in rows(best, "position") if row[0] == "ann"] == ["Sail", "Mug"]
+
+
+def test_every_hour_of_a_long_silence_is_ranked_and_a_stray_date_adds_none(spark):
+    start, silent = datetime(2030, 1, 7, tzinfo=UTC), range(500, 836)
+    times = [
+        (start + timedelta(hours=hour)).isoformat() for hour in range(1200) if hour not in silent
+    ]
+    logs = [
+        (0, time, "/a", "GET", "200", "10") for time in [*times * 40, "0025-01-01", "2999-01-01"]
+    ]
+    ranked = unusual_hours(valid_requests(frame(spark, API_LOGS, logs))).where("request_count = 0")
+    assert {hour for (hour,) in rows(ranked.select("hour_start"))} == {
+        start + timedelta(hours=hour) for hour in silent
+    }
+
+
 def test_planted_incidents_are_the_most_unusual_hours(spark):
     chance, start = random.Random(4), datetime(2030, 1, 7, tzinfo=UTC)
     planted = {108: "errors", 205: "slow", 302: "traffic_drop", 410: "traffic_surge"}
