@@ -48,7 +48,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()
     )
     pieces = recipe.checksummed_pieces(docs.select("doc_id", "text", stored_at.alias("stored_at")))
-    placed = place_pieces(pieces, recipe.WINDOW, order=["stored_at"])
+    placed = place_pieces(pieces, recipe.WINDOW, order=[F.col("stored_at")])
     return placed.select(*recipe.PIECE_COLUMNS, "ids")
 
 
