@@ -24,7 +24,7 @@ from tallymill.workspace import stage_table
 POOL_PIECES = 50_000
 
 _PIECE = "start long, length long, doc_tokens long, ids binary"
-_ENCODED_AT_ONCE = 2 << 20
+_ENCODED_AT_ONCE = 4 << 20
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer_path: str, window: int, end_id: int) -> DataFrame:
