@@ -27,12 +27,14 @@ _PIECE = "start long, length long, doc_tokens long, ids binary"
 _ENCODED_AT_ONCE = 4 << 20
 
 
-def cut_into_pieces(documents: DataFrame, tokenizer_path: str, window: int, end_id: int) -> DataFrame:
+def cut_into_pieces(
+    documents: DataFrame, tokenizer_path: str, window: int, end_id: int
+) -> DataFrame:
     """Tokenize each text, add ``end_id``, and cut the ids into full windows and a remainder.
 
     In place of ``text``, a piece has ``start``, ``length``, ``doc_tokens`` and its ``ids`` as
-    little-endian 32-bit numbers; these replace input columns of the same names. A null or empty text
-    is just the end id. Repeated rows and rows without an id are cut like any other.
+    little-endian 32-bit numbers; these replace input columns of the same names. A null or empty
+    text is just the end id. Repeated rows and rows without an id are cut like any other.
     """
     if window < 1:
         raise ValueError("A window must hold at least one token.")
@@ -48,22 +50,22 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, window: int, end_
             rows, starts = np.repeat(np.arange(len(batch)), counts), places_in_runs(counts) * window
             lengths = np.minimum(totals[rows] - starts, window)
             packed = [ids[start:end].tobytes() for start, end in pairwise(bounds_of(lengths))]
-            others = batch.drop_columns("text").take(rows)
-            yield pa.record_batch(
-                [*others.columns, starts, lengths, totals[rows], pa.array(packed, pa.binary())],
-                [*others.schema.names, *added.names],
-            )
+            fields = [starts, lengths, totals[rows], pa.array(packed, pa.binary())]
+            yield pa.record_batch([batch["others"].take(rows), *fields], ["others", *added.names])
 
     added = StructType.fromDDL(_PIECE)
-    texts = documents.drop(*added.names).withColumn("text", F.make_valid_utf8("text"))
-    return spread(texts).mapInArrow(cut, StructType([*texts.drop("text").schema, *added]))
+    texts = documents.drop(*added.names).selectExpr(
+        "struct(* EXCEPT (text)) AS others", "make_valid_utf8(text) AS text"
+    )
+    pieces = spread(texts).mapInArrow(cut, StructType([texts.schema["others"], *added]))
+    return pieces.select("others.*", *added.names)
 
 
 def place_pieces(
     pieces: DataFrame,
     window: int,
     *,
-    order: Sequence[Column | str] = (),
+    order: Sequence[Column] = (),
     pool_pieces: int = POOL_PIECES,
 ) -> DataFrame:
     """Add or replace each piece's ``sequence_id`` and ``offset``; all other columns stay.
@@ -73,7 +75,8 @@ def place_pieces(
     pieces of equal length the earlier is placed first. No pieces give no rows.
     """
     others = pieces.drop("sequence_id", "offset")
-    turn = F.struct(*order, F.xxhash64("doc_id"), "doc_id", "start", "length")
+    keys = [*order, F.xxhash64("doc_id"), *map(F.col, ("doc_id", "start", "length"))]
+    turn = F.struct(*(key.alias(f"key_{number}") for number, key in enumerate(keys)))
     serial = F.monotonically_increasing_id().alias("serial")
     # Half the bytes of token ids are zeros, which the default codec makes little of.
     with session_settings(pieces.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
