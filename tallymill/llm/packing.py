@@ -4,6 +4,7 @@ Only documents longer than a sequence are cut (Ding et al., "Fewer truncations i
 modeling", 2024). Pieces are packed in pools of bounded size, from their lengths alone.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -70,7 +71,7 @@ def place_pieces(
 ) -> DataFrame:
     """Add or replace each piece's ``sequence_id`` and ``offset``; all other columns stay.
 
-    A pool is a run of ``pool_pieces`` pieces in the given order, by default a fixed random one.
+    Pools are equal runs of at most ``pool_pieces`` in the given order, by default a random one.
     Sequence ids rise from pool to pool, with gaps, so a curriculum holds to within a pool. Among
     pieces of equal length the earlier is placed first. No pieces give no rows.
     """
@@ -92,9 +93,11 @@ def place_pieces(
             {"serial": pool["serial"], "sequence_id": first_id + sequences, "offset": offsets}
         )
 
+    total = max(stored.count(), 1)
+    even_size = math.ceil(total / math.ceil(total / pool_pieces))
     layout = (
         with_position(stored.drop("piece"), ["turn", "serial"])
-        .selectExpr("serial", "length", "position", f"position div {pool_pieces} AS pool")
+        .selectExpr("serial", "length", "position", f"position div {even_size} AS pool")
         .groupBy("pool")
         .applyInArrow(pack_pool, "serial long, sequence_id long, offset long")
     )
