@@ -133,12 +133,16 @@ def _evidence(present: DataFrame, candidates: int) -> np.ndarray:
 def _examples(present: DataFrame, scales: np.ndarray) -> DataFrame:
     shared = present.sparkSession.sparkContext.broadcast(scales)
 
-    @F.arrow_udf("array<float>")
-    def values(features: pa.Array) -> pa.Array:
-        rows = features.value_parent_indices().to_numpy()
-        return as_lists(rows, shared.value[features.flatten().to_numpy()], len(features))
-
-    return present.withColumn("values", values("features"))
+    @F.arrow_udf("features array<int>, values array<float>")
+    def scaled(features: pa.Array) -> pa.Array:
+        rows, numbers = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
+        values = shared.value[numbers]
+        tells = values > 0
+        lists = [as_lists(rows[tells], field[tells], len(features)) for field in (numbers, values)]
+        return pa.StructArray.from_arrays(lists, ["features", "values"])
+
+    vectors = present.select("draw", "label", scaled("features").alias("vector"))
+    return vectors.select("draw", "label", "vector.*")
 
 
 def _features_among(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
