@@ -19,6 +19,8 @@ def spark(tmp_path_factory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "2g",
+        "spark.executorEnv.PYTHONPATH": os.path.join(os.path.dirname(__file__), "workers"),
+        "spark.python.daemon.module": "warm_daemon",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
