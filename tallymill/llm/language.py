@@ -46,6 +46,7 @@ def fit_language_model(
 
     Document frequencies are counted over all rows. The weights are fitted on four fifths of a
     sample of at most ``max_examples`` whole texts, and the temperature on the other fifth.
+    A sample too small to spare a fifth serves for both.
     """
     usable = documents.select("doc_id", "lang", "text").dropna().where(_has_letter())
     with stored_steps(documents.sparkSession) as store:
@@ -67,7 +68,9 @@ def fit_language_model(
         weights = fit_weights(examples, len(cells), len(languages), training)
         in_use = weights.any(axis=1)
         model = LanguageModel(languages, idf, cells[in_use], weights[in_use])
-        return replace(model, temperature=_best_temperature(numbered.where(calibrates), model))
+        unseen = numbered.where(calibrates)
+        temperature = _best_temperature(numbered if unseen.isEmpty() else unseen, model)
+        return replace(model, temperature=temperature)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -98,7 +101,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in a known language with at least that probability."""
+    """The rows, unchanged, whose text is in a known language with at least that probability.
+
+    A model that saw no examples has no ground to reject a text, unless it has no letter.
+    """
+    if not model.languages:
+        return documents.where(_has_letter())
     guessed = identify_languages(documents.select("text", F.struct("*").alias("row")), model)
     is_sure = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return with_computed(guessed, is_sure=is_sure).where("is_sure").select("row.*")
@@ -161,8 +169,6 @@ def _logits(documents: DataFrame, model: LanguageModel) -> Column:
 
 def _best_temperature(sample: DataFrame, model: LanguageModel) -> float:
     scored = sample.select("draw", "label", _logits(sample, model).alias("logits")).toArrow()
-    if not len(scored):
-        return 1.0
     _, labels, logits = (column.to_numpy() for column in scored.sort_by("draw").columns)
     logits, classes = np.stack(logits), len(model.languages)
     # Softened targets keep a sample without errors from driving the temperature to zero.
