@@ -31,7 +31,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored.selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 1L AS size",
-        "crc32(binary(text)) AS text_crc32",
+        "coalesce(crc32(binary(text)), 0) AS text_crc32",
         "'rows' AS law",
         "shard",
         "slot",

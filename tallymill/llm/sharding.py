@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 from tallymill.operators.ranking import with_position_in_group, with_running_totals
 
 BUCKET_BYTES = 32 << 20
+# Beyond this many buckets, a task takes several in turn: a wider shuffle has too many tiny blocks.
+MAX_TASKS = 50_000
+
 _BYTES_BESIDE_TEXT = 128
 
 
 def shuffle_into_shards(
-    documents: DataFrame, shards: int, *, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
+    documents: DataFrame,
+    shards: int,
+    *,
+    seed: int = 0,
+    bucket_bytes: int = BUCKET_BYTES,
+    max_tasks: int = MAX_TASKS,
 ) -> DataFrame:
     """Every row once, with its ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 
@@ -37,14 +45,16 @@ def shuffle_into_shards(
     scattered = rows.selectExpr("row", "draw", f"int(pmod(draw, {buckets})) AS bucket")
 
     lengths = scattered.groupBy("bucket").count()
-    # Spark adds the partition's number to the seed, so each bucket gets a partition of its own.
+    tasks = min(buckets, max_tasks)
+    # Spark seeds one generator per partition, so each bucket needs a fixed partition and turn.
     permutations = (
         with_running_totals(lengths, [], ["bucket"], {"rows": F.col("count")})
-        .repartitionById(buckets, "bucket")
+        .repartitionById(tasks, "bucket")
+        .sortWithinPartitions("bucket")
         .withColumn("places", F.shuffle(F.expr("sequence(0, int(count) - 1)"), seed))
     )
     ranked = with_position_in_group(
-        scattered.repartitionById(buckets, "bucket"), ["bucket"], ["draw"]
+        scattered.repartitionById(tasks, "bucket"), ["bucket"], ["draw"]
     )
     return (
         ranked.join(permutations.hint("shuffle_hash"), "bucket")
