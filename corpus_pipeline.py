@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return rows with the columns of ``documents``.
+All but the last return rows with the columns of ``documents``, and hand further columns on. Every
+stage reads texts whole, and gives no rows for no rows.
 """
 
 from contextlib import ExitStack
@@ -19,30 +20,45 @@ from tallymill.workspace import stage_table, staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with, and drop texts in none of them."""
+    """Learn the languages that the documents are labelled with, and drop texts in none of them.
+
+    Null and letterless texts go. A null ``lang`` only keeps a row out of the learning.
+    """
     return keep_identified(spread(docs), fit_language_model(docs))
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove menus, notices and noise, and drop the documents that were mostly that."""
+    """Remove menus, notices and noise, and drop the documents that were mostly that.
+
+    Null, short and repetitive texts go too. ``n_chars`` becomes the length of the cleaned text.
+    """
     cleaned = keep_clean_documents(spread(docs))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are 80% alike."""
+    """Keep the first document of each group whose five-word shingles are 80% alike.
+
+    A repeated row stays once, a row without an id goes, and texts without words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in training order, each as often as its source's weight calls for."""
+    """Put the documents in training order, each as often as its source's weight calls for.
+
+    Null is a source like any other. Texts without words go.
+    """
     sizes = mixing.document_sizes(docs)
     order = mixing.training_order(sizes, recipe.curriculum_targets(sizes))
     return mixing.documents_in_order(docs, order)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack, in pools that follow the order in which the documents are stored."""
+    """Tokenize and pack, in pools that follow the order in which the documents are stored.
+
+    Each repeat of a document is packed anew, and a null text is one end token.
+    """
     file = F.input_file_name()
     stored_at = F.struct(
         F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()
