@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.ranking import EARLIER_ROWS
 from tallymill.session import size_setting
 from tallymill.sources.csv_blocks import PART, Start, edge_parts, record_parts
-from tallymill.workspace import materialize, staged
+from tallymill.workspace import materialize
 
 # More than this between a quote and its partner is taken for a quote that lacks one.
 MAX_RECORD_BYTES = "spark.tallymill.maxRecordBytes"
@@ -118,29 +118,29 @@ def _with_fixed_blocks(lines: DataFrame) -> DataFrame:
 
 def _settle_edges(lines: DataFrame, limit: int) -> tuple[dict[tuple[str, int], Start], DataFrame]:
     """The blocks that start in a cell or hold a late header, and the records that cross an edge."""
-    with staged(lines.mapInArrow(lambda batches: edge_parts(batches, limit), PART)) as parts:
-        blocks = materialize(_true_starts(parts))
-        unusual = blocks.where("starts_open OR (block > 0 AND shift = 0)").collect()
-        pieces = (
-            parts.where("NOT (is_begun AND is_ended)")
-            .join(blocks, ["file", "block", "starts_open"])
-            .withColumn("owner", F.expr("if(is_begun, block, last_opener)"))
-        )
-        fits = f"every(text IS NOT NULL) AND sum(length(text) + 1L) - 1 <= {limit}"
-        soundness = pieces.groupBy("file", "owner").agg(
-            F.expr(f"any(is_ended) AND {fits} AS is_sound")
-        )
-        in_order = "sort_array(collect_list(if(is_sound, (block, string(text) AS it), NULL))).it"
-        crossing = (
-            pieces.join(soundness, ["file", "owner"])
-            .groupBy("file", "owner")
-            .agg(
-                F.expr("max(if(is_begun, number + shift, NULL)) AS number"),
-                F.expr(f"if(any(is_sound), array_join({in_order}, '\\n'), NULL) AS text"),
-            )
+    parts = materialize(lines.mapInArrow(lambda batches: edge_parts(batches, limit), PART))
+    blocks = materialize(_true_starts(parts))
+    unusual = blocks.where("starts_open OR (block > 0 AND shift = 0)").collect()
+    pieces = (
+        parts.where("NOT (is_begun AND is_ended)")
+        .join(blocks, ["file", "block", "starts_open"])
+        .withColumn("owner", F.expr("if(is_begun, block, last_opener)"))
+    )
+    fits = f"every(text IS NOT NULL) AND sum(length(text) + 1L) - 1 <= {limit}"
+    soundness = pieces.groupBy("file", "owner").agg(
+        F.expr(f"any(is_ended) AND {fits} AS is_sound")
+    )
+    in_order = "sort_array(collect_list(if(is_sound, (block, string(text) AS it), NULL))).it"
+    crossing = (
+        pieces.join(soundness, ["file", "owner"])
+        .groupBy("file", "owner")
+        .agg(
+            F.expr("max(if(is_begun, number + shift, NULL)) AS number"),
+            F.expr(f"if(any(is_sound), array_join({in_order}, '\\n'), NULL) AS text"),
         )
-        starts = {(row.file, row.block): (row.starts_open, row.shift) for row in unusual}
-        return starts, materialize(crossing)
+    )
+    starts = {(row.file, row.block): (row.starts_open, row.shift) for row in unusual}
+    return starts, materialize(crossing)
 
 
 def _true_starts(parts: DataFrame) -> DataFrame:

@@ -54,6 +54,7 @@ def test_the_repair_job_stores_and_reports_the_same_on_a_rerun(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("any_split_size")
+@pytest.mark.parametrize("any_split_size", ["128m", "16"], indirect=True)
 def test_tied_rows_are_previewed_and_stored_as_they_stand_in_the_file(spark, tmp_path):
     products = ["first\nline", "second", "third\nline", "fourth"]
     text = "\n".join([HEADER, *(f'P1,2030-01-01,K1,"{product}",1,1' for product in products)])
