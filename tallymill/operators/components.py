@@ -57,7 +57,9 @@ def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _representatives(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
-    shares = edges.repartition(tasks, "a", "b").selectExpr(
+    # The last pass is right only if one task sees all remaining edges, so that takes no key.
+    dealt = edges.coalesce(1) if tasks == 1 else edges.repartition(tasks, "a", "b")
+    shares = dealt.selectExpr(
         "a", "b", f"xxhash64(a, {seed}) AS a_hash", f"xxhash64(b, {seed}) AS b_hash"
     )
     offers = shares.mapInArrow(_component_finder(), "node long, offer long, offer_hash long")
