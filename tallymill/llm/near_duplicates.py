@@ -81,7 +81,7 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
         )
         components = _components(texts, nodes, likeness, store)
         placed = _with_component(nodes.select("node", "digest", "first_id"), components)
-        names = placed.groupBy("component").agg(F.min("first_id").alias("name"))
+        names = store(placed.groupBy("component").agg(F.min("first_id").alias("name")))
         named = placed.join(names, "component").select("digest", "name")
         return materialize(
             sketches.join(named, "digest", "left")
@@ -109,7 +109,7 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
 
 def _components(texts: DataFrame, nodes: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
     """Link nodes in three waves. Each looks only at pairs that the earlier ones left apart."""
-    members = store(_bucket_members(nodes, likeness))
+    members = store(_bucket_members(nodes, likeness, store))
     likely = store(_likely_pairs(members, nodes, likeness))
     sets = store(_shingle_sets(texts, nodes.join(members, "node", "left_semi"), likeness))
 
@@ -127,32 +127,35 @@ def _components(texts: DataFrame, nodes: DataFrame, likeness: Likeness, store: S
 
     followers = _with_component(members.where("node <> first_node"), components)
     spans = followers.groupBy("bucket").agg(rare_shingles.spans_components().alias("spans"))
-    undecided = followers.join(spans.where("spans"), "bucket").select("node", "component")
+    undecided = followers.join(store(spans.where("spans")), "bucket").select("node", "component")
     undecided_sets = store(sets.join(undecided.distinct(), "node"))
-    leading = store(rare_shingles.leading_shingles(undecided_sets, likeness.percent))
-    with_hubs = rare_shingles.pairs_with_hubs(leading, likeness.percent)
+    leading = store(rare_shingles.leading_shingles(undecided_sets, likeness.percent, store))
+    with_hubs = rare_shingles.pairs_with_hubs(leading, likeness.percent, store)
     link(_still_apart(likely, components).union(with_hubs))
 
     leading = store(_with_component(leading.drop("component"), components))
-    link(rare_shingles.pairs_across_components(leading, likeness.percent))
+    link(rare_shingles.pairs_across_components(leading, likeness.percent, store))
     return components
 
 
-def _bucket_members(nodes: DataFrame, likeness: Likeness) -> DataFrame:
+def _bucket_members(nodes: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
     """``bucket``, ``node`` and the bucket's ``first_node``, for buckets of several nodes."""
     step = likeness.band_registers * REGISTER.itemsize
-    bands = (f"xxhash64({n}, substr(registers, {n * step + 1}, {step}))" for n in range(likeness.bands))
+    bands = (
+        f"xxhash64({band}, substr(registers, {band * step + 1}, {step}))"
+        for band in range(likeness.bands)
+    )
     banded = nodes.selectExpr("node", "first_id", f"explode(array({', '.join(bands)})) AS bucket")
     shared = (
         banded.groupBy("bucket")
         .agg(F.min_by("node", "first_id").alias("first_node"), F.count("*").alias("nodes"))
         .where("nodes > 1")
     )
-    return banded.join(shared, "bucket").select("bucket", "node", "first_node")
+    return banded.join(store(shared), "bucket").select("bucket", "node", "first_node")
 
 
 def _likely_pairs(members: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Nodes ``a`` and first nodes ``b`` of their buckets, unless the ``estimate`` rules a link out."""
+    """Nodes ``a`` and their buckets' first nodes ``b``, where the ``estimate`` allows a link."""
     width, threshold = likeness.registers, likeness.percent / 100
 
     @F.arrow_udf("double")
@@ -165,7 +168,9 @@ def _likely_pairs(members: DataFrame, nodes: DataFrame, likeness: Likeness) -> D
     pairs = members.selectExpr("node AS a", "first_node AS b").where("a <> b").distinct()
     sides = _with_both_sides(pairs, nodes.select("node", F.struct("size", "registers")))
     lowest = threshold - _MARGIN * math.sqrt(threshold * (1 - threshold) / width)
-    estimated = sides.select("a", "b", estimate.asNondeterministic()("of_a", "of_b").alias("estimate"))
+    estimated = sides.select(
+        "a", "b", estimate.asNondeterministic()("of_a", "of_b").alias("estimate")
+    )
     return estimated.where(F.col("estimate") >= lowest)
 
 

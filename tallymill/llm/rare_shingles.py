@@ -9,13 +9,16 @@ never become a pair. Neither do texts that are already in one component.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.steps import Store
+
 _TILE_SIDE = 256
 
 
-def leading_shingles(sets: DataFrame, percent: int) -> DataFrame:
+def leading_shingles(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     """For sets (``node``, ``component``, ``shingles``), the shingles a new link can start with.
 
-    A row's ``reach`` is the size of the largest partner that the shingles from there on suffice for.
+    A row's ``reach`` is the size of the largest partner that the shingles from there on suffice
+    for.
     """
     held = sets.selectExpr(
         "node", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
@@ -26,7 +29,7 @@ def leading_shingles(sets: DataFrame, percent: int) -> DataFrame:
         .where("spans")
     )
     ordered = (
-        held.join(shared, "shingle")
+        held.join(store(shared), "shingle")
         .groupBy("node", "component", "size")
         .agg(F.expr("sort_array(collect_list(struct(holders, shingle))).shingle AS shingles"))
     )
@@ -51,14 +54,15 @@ def spans_components() -> Column:
     return F.min("component") != F.max("component")
 
 
-def pairs_with_hubs(leading: DataFrame, percent: int) -> DataFrame:
+def pairs_with_hubs(leading: DataFrame, percent: int, store: Store) -> DataFrame:
     """Pair each set with the most typical holder of each leading shingle: one pair per row."""
     entries = _entries(leading)
     typical = F.expr("max_by(a, struct(a.reach / a.size, a.node)) AS b")
-    return _possible_links(entries.join(entries.groupBy("shingle").agg(typical), "shingle"), percent)
+    hubs = store(entries.groupBy("shingle").agg(typical))
+    return _possible_links(entries.join(hubs, "shingle"), percent)
 
 
-def pairs_across_components(leading: DataFrame, percent: int) -> DataFrame:
+def pairs_across_components(leading: DataFrame, percent: int, store: Store) -> DataFrame:
     """Every pair from different components that its sizes and leading shingles still allow.
 
     The holders in a shingle's largest component are never set against each other. The rest of its
@@ -76,9 +80,12 @@ def pairs_across_components(leading: DataFrame, percent: int) -> DataFrame:
         )
         .where("height > 0")
     )
-    entries = _entries(leading).join(per_shingle, "shingle").where("a.reach >= smallest")
+    entries = _entries(leading).join(store(per_shingle), "shingle").where("a.reach >= smallest")
     outsiders = entries.where("a.component <> main").selectExpr(
-        "shingle", "pmod(xxhash64(a.node), height) AS y", "explode(sequence(0, width - 1)) AS x", "a"
+        "shingle",
+        "pmod(xxhash64(a.node), height) AS y",
+        "explode(sequence(0, width - 1)) AS x",
+        "a",
     )
     holders = entries.selectExpr(
         "shingle",
