@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tallymill import storage
 from tallymill.operators.columns import union_all
 from tallymill.sinks.batches import REWRITE_EVERY, BatchTable
+from tallymill.workspace import materialize_and_measure
 
 Rows = Callable[[DataFrame], DataFrame]
 
@@ -62,11 +63,11 @@ class DividedTable:
         """The number of the last batch that counts, or None for a new table."""
         return max((batch for batch, _ in self._versions()), default=None)
 
-    def divisions_of(self, rows: DataFrame) -> list[str]:
-        """The divisions that some rows belong to."""
-        return [
-            name for (name,) in rows.select(F.col(self._by).cast("string")).distinct().collect()
-        ]
+    def locate(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Compute some rows once, and note in the same pass which divisions they belong to."""
+        names = F.collect_set(F.col(self._by).cast("string"))
+        computed, measured = materialize_and_measure(rows, divisions=names)
+        return computed, list(measured["divisions"])
 
     def read(
         self,

@@ -13,7 +13,6 @@ from tallymill.plans.logs.requests import IS_SERVER_ERROR, valid_requests
 from tallymill.sinks.batches import BatchTable
 from tallymill.sinks.divided import DividedTable, id_block
 from tallymill.streaming.job import StreamingJob
-from tallymill.workspace import cached
 
 GRACE = timedelta(hours=6)
 
@@ -58,21 +57,17 @@ class DayClose(StreamingJob):
         self._days = BatchTable(spark, f"{path}/days", days)
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
-        with cached(_per_id(rows.select("*", self._block))) as news:
-            ids = broadcast_if_small(news.select("log_id"))
-            known = self._facts.read(
-                self._facts.divisions_of(news), batch, lambda stored: stored.join(
-                    ids, "log_id", "semi"
-                )
-            )
-            self._facts.add(batch, news)
-            days = added_up(
-                ["day", "state"],
-                self._days.read_last(before=batch),
-                self._figures(known, -1),
-                self._figures(_per_id(known.unionByName(news)), +1),
-            )
-            self._days.add(batch, days.where("request_count > 0"))
+        news, blocks = self._facts.locate(_per_id(rows.select("*", self._block)))
+        ids = broadcast_if_small(news.select("log_id"))
+        known = self._facts.read(blocks, batch, lambda stored: stored.join(ids, "log_id", "semi"))
+        self._facts.add(batch, news)
+        days = added_up(
+            ["day", "state"],
+            self._days.read_last(before=batch),
+            self._figures(known, -1),
+            self._figures(_per_id(known.unionByName(news)), +1),
+        )
+        self._days.add(batch, days.where("request_count > 0"))
 
     def _figures(self, facts: DataFrame, sign: int) -> DataFrame:
         """Latencies are summed as decimals, so that taking one off leaves no trace."""

@@ -11,6 +11,7 @@ from tallymill.operators.aggregates import added_up, sums_of
 from tallymill.operators.columns import ensure_columns, keep_computed
 from tallymill.operators.joins import Lookup, broadcast_if_small
 from tallymill.operators.quantiles import iqr_bounds, rank_values
+from tallymill.operators.ranking import EARLIER_ROWS
 from tallymill.plans.logs.requests import (
     IS_SERVER_ERROR,
     is_anomaly,
@@ -223,7 +224,7 @@ class ErrorBursts(StreamingJob):
     def _joined(self, runs: DataFrame) -> DataFrame:
         """Join the runs of an endpoint that overlap or lie within the gap of each other."""
         in_time = "PARTITION BY endpoint ORDER BY first_error_at"
-        earlier = f"OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        earlier = f"OVER ({in_time} {EARLIER_ROWS})"
         pause = f"unix_micros(first_error_at) - unix_micros(max(last_error_at) {earlier})"
         is_start = f"if({pause} <= {self._gap}, 0, 1)"
         # Runs that start in the same gap-long slot of time belong together. Joining those first
@@ -240,10 +241,9 @@ class ErrorBursts(StreamingJob):
         )
         new_runs = materialize(self._joined(single))
         endpoints = broadcast_if_small(new_runs.select("endpoint").distinct())
+        _, periods = self._runs.locate(self._periods_around(new_runs))
         nearby = self._runs.read(
-            self._runs.divisions_of(self._periods_around(new_runs)),
-            before=batch,
-            only=lambda stored: stored.join(endpoints, "endpoint", "semi"),
+            periods, batch, lambda old: old.join(endpoints, "endpoint", "semi")
         )
         joined = self._joined(nearby.select(new_runs.columns).union(new_runs))
         first, last = _unit("first_error_at"), _unit("last_error_at")
@@ -256,6 +256,7 @@ class ErrorBursts(StreamingJob):
         first, last = _unit("first_error_at", -self._gap), _unit("last_error_at", self._gap)
         return (
             runs.selectExpr(f"explode(sequence({first}, {last})) AS unit")
+            .distinct()
             .selectExpr("unit", f"explode(sequence(0, {_PERIOD_BITS})) AS level")
             .selectExpr(f"{_period('unit', 'level')} AS period")
         )

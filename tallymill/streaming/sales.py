@@ -86,11 +86,12 @@ class SegmentSales(StreamingJob):
             self._figures.add(batch, added_up(["segment"], so_far, sales, new_buyers))
 
     def _store_new_buyers(self, totals: DataFrame, batch: int) -> DataFrame:
-        buyers = materialize(totals.select("segment", "customer_id", self._bucket).distinct())
-        own, key = broadcast_if_small(buyers), buyers.columns
-        known = self._buyers.read(self._buyers.divisions_of(buyers), batch).join(own, key, "semi")
-        new = materialize(buyers.join(known, key, "anti"))
-        if not new.isEmpty():
+        pairs = totals.select("segment", "customer_id", self._bucket).distinct()
+        buyers, buckets = self._buyers.locate(pairs)
+        stored = self._buyers.read(buckets, before=batch)
+        known = stored.join(broadcast_if_small(buyers), buyers.columns, "semi")
+        new, new_buckets = self._buyers.locate(buyers.join(known, buyers.columns, "anti"))
+        if new_buckets:
             self._buyers.add(batch, new)
         return new.selectExpr("segment", "1 AS unique_customers")
 
