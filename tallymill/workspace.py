@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tallymill-")
+        folder = TemporaryFolder(spark, tempfile.gettempdir(), "tallymill").path
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
