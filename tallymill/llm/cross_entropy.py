@@ -27,6 +27,7 @@ from tallymill.llm.words import (
     plain_texts,
     sliced_batches,
 )
+from tallymill.session import session_settings
 from tallymill.sources.tables import spread
 from tallymill.workspace import materialize, staged
 
@@ -40,6 +41,13 @@ _COUNTED_AT_ONCE = 4 << 20
 # Losses are summed as whole millionths of a bit, so that the order of summing does not matter.
 _PER_BIT = 1_000_000
 
+# A target is often picked from the corpus by a join. With a Bloom filter of the wanted keys, whose
+# size Spark bounds, the other texts are dropped before that join's shuffle.
+_FILTER_BEFORE_JOINS = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+}
+
 
 def cross_entropy_difference(
     documents: DataFrame,
@@ -61,7 +69,10 @@ def cross_entropy_difference(
     context = documents.sparkSession.sparkContext
     texts = spread(documents.select("doc_id", F.make_valid_utf8("text").alias("text")))
     with stored_steps(documents.sparkSession) as store:
-        with staged(target.select(F.make_valid_utf8("text").alias("text"))) as target_texts:
+        with (
+            session_settings(documents.sparkSession, _FILTER_BEFORE_JOINS),
+            staged(target.select(F.make_valid_utf8("text").alias("text"))) as target_texts,
+        ):
             vocabulary = context.broadcast(_vocabulary(target_texts, vocabulary_words))
             in_target = _bigram_counts(target_texts, vocabulary, "target")
             in_corpus = _bigram_counts(texts, vocabulary, "background")

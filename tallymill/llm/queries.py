@@ -13,7 +13,7 @@ from tallymill.llm.quality import assess_quality
 from tallymill.llm.recipe import load_corpus_table
 from tallymill.llm.sharding import write_shards
 from tallymill.llm.toxicity import fit_toxicity_model, score_toxicity
-from tallymill.operators.joins import broadcast_if_small, join_inner
+from tallymill.operators.joins import join_inner
 from tallymill.sources.tables import spread
 from tallymill.workspace import output_folder
 
@@ -65,8 +65,7 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's cross-entropy difference, with those labelled as good for the target."""
     documents = load_corpus_table(spark, data_dir, "documents")
     good = load_corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    target = documents.join(broadcast_if_small(good), "doc_id", "left_semi")
-    return cross_entropy_difference(documents, target)
+    return cross_entropy_difference(documents, documents.join(good, "doc_id", "left_semi"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
