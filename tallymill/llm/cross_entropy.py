@@ -9,6 +9,7 @@ only tables of the vocabulary's size. The gains grow with the corpus and stay a
 commonest bigrams are broadcast, which takes the hot keys out of the join that finds all others.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -82,7 +83,7 @@ def cross_entropy_difference(
                 .agg(*(F.coalesce(F.sum(model), F.lit(0)).alias(model) for model in _MODELS))
             )
         margins = context.broadcast(_margins(counts, len(vocabulary.value) + _FIRST_WORD))
-        common = counts.orderBy(F.desc("background"), "bigram").limit(broadcast_bigrams)
+        common = _commonest(counts, broadcast_bigrams)
         begun = store(_first_losses(texts, vocabulary, margins, _gains(common, margins)))
         gains = (
             begun.select("serial", F.explode("rare").alias("bigram"))
@@ -144,6 +145,15 @@ def _margins(counts: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray, np
     return unigram, spare, np.where(followed > 0, spare / np.maximum(followed, 1), 1)
 
 
+def _commonest(counts: DataFrame, limit: int) -> DataFrame:
+    """At most so many bigrams, cut off by a histogram of their counts and so without a sort."""
+    level, lowest, taken = F.floor(8 * F.log1p("background")), math.inf, 0
+    for value, bigrams in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        taken += bigrams
+        lowest = value if taken <= limit else lowest
+    return counts.where(level >= lowest)
+
+
 def _gains(counts: DataFrame, margins: Broadcast) -> DataFrame:
     """By how much each model's loss on a bigram is less than if it had never seen it."""
 
