@@ -177,13 +177,16 @@ def _first_losses(
 
     def score(part: pa.Array) -> pa.Array:
         (unigram, _, backoff), (known, gains) = margins.value, shared.value
-        rows, bigrams = _bigrams(part, vocabulary.value)
+        rows, in_order = _bigrams(part, vocabulary.value)
+        bigrams, which = np.unique(in_order, return_inverse=True)
         before, token = np.divmod(bigrams, unigram.shape[1])
-        losses = _in_units(-np.log2(backoff[:, before] * unigram[:, token]))
+        losses = _in_units(-np.log2(backoff.take(before, axis=1) * unigram.take(token, axis=1)))
         found = find_in(known, bigrams)
-        losses[:, found >= 0] -= gains[:, found[found >= 0]]
-        sums = [np.bincount(rows, own, len(part)).astype(np.int64) for own in (None, *losses)]
-        rare = as_lists(rows[found < 0], bigrams[found < 0], len(part))
+        losses[:, found >= 0] -= gains.take(found[found >= 0], axis=1)
+        weights = None, *losses.take(which, axis=1)
+        sums = [np.bincount(rows, own, len(part)).astype(np.int64) for own in weights]
+        is_rare = (found < 0)[which]
+        rare = as_lists(rows[is_rare], in_order[is_rare], len(part))
         return pa.StructArray.from_arrays([*sums, rare], ["n_tokens", *_MODELS, "rare"])
 
     @F.arrow_udf("n_tokens long, target long, background long, rare array<long>")
