@@ -162,10 +162,8 @@ def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_side: int) -
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
         )
 
-    across = tiled(left, "_rows", "_columns").hint("merge")
-    return across.join(tiled(right, "_columns", "_rows"), [key, "_rows", "_columns"]).drop(
-        "_rows", "_columns"
-    )
+    across, down = tiled(left, "_rows", "_columns"), tiled(right, "_columns", "_rows")
+    return across.hint("merge").join(down, [key, "_rows", "_columns"]).drop("_rows", "_columns")
 
 
 def attach_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -42,9 +42,8 @@ def consolidate_orders(
         }
         rows = union_all(_in_common_form(name, *source) for name, source in sources.items())
         totals = rows.groupBy(*_ORDER).agg(
-            F.expr("count(*) AS line_count"), F.expr(
-                "double(coalesce(sum(amount), 0)) AS order_amount"
-            )
+            F.expr("count(*) AS line_count"),
+            F.expr("double(coalesce(sum(amount), 0)) AS order_amount"),
         )
         with staged(totals) as orders:
             segmented = with_current_segment(orders, master.where("customer_id IS NOT NULL"))

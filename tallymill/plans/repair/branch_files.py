@@ -91,11 +91,8 @@ class OrderFileLoader:
         )
         if span.get("first") is None:
             return
-        in_range = spread(
-            files.select(self._key, "body").where(
-                F.col(self._key).between(span["first"], span["last"])
-            )
-        )
+        is_in_range = F.col(self._key).between(span["first"], span["last"])
+        in_range = spread(files.select(self._key, "body").where(is_in_range))
         new_files = in_range.join(broadcast_if_small(new_keys), self._key, "left_semi")
         with staged(parse_files(new_files)) as records:
             self._store(records, run=max(finished, default=-1) + 1)

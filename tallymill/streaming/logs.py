@@ -83,9 +83,9 @@ class LogIngest(StreamingJob):
             F.min("line_id").alias("first_line_id"),
             F.max("line_id").alias("last_line_id"),
         )
-        return totals.join(before.selectExpr("day", "files AS files_before"), "day").join(
-            self._requests.files().selectExpr("day", "files AS files_after"), "day"
-        )
+        after = self._requests.files().selectExpr("day", "files AS files_after")
+        counts = before.selectExpr("day", "files AS files_before").join(after, "day")
+        return totals.join(counts, "day")
 
 
 class LogDeduplication(StreamingJob):
