@@ -66,8 +66,10 @@ def fit_toxicity_model(
         candidates = _frequent_features(sample.where("label = 1"), max_features)
         present = store(_with_features(sample, candidates))
         scales = _evidence(present, len(candidates))
-        by_class = fit_weights(_examples(present, scales), len(scales), 2, training)
-    weights = (by_class[:, 1] - by_class[:, 0]).astype(np.float64) * scales
+        telling = np.flatnonzero(scales)
+        by_class = fit_weights(_examples(present, scales), len(telling), 2, training)
+    weights = np.zeros(len(scales))
+    weights[telling] = (by_class[:, 1] - by_class[:, 0]) * scales[telling]
     in_use = weights[:-1] != 0
     return ToxicityModel(candidates[in_use], weights[:-1][in_use], float(weights[-1]))
 
@@ -131,14 +133,15 @@ def _evidence(present: DataFrame, candidates: int) -> np.ndarray:
 
 
 def _examples(present: DataFrame, scales: np.ndarray) -> DataFrame:
+    """The examples with only the features that have a scale, which are numbered anew."""
     shared = present.sparkSession.sparkContext.broadcast(scales)
 
     @F.arrow_udf("features array<int>, values array<float>")
     def scaled(features: pa.Array) -> pa.Array:
         rows, numbers = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
-        values = shared.value[numbers]
-        tells = values > 0
-        lists = [as_lists(rows[tells], field[tells], len(features)) for field in (numbers, values)]
+        values, renumbered = shared.value[numbers], (shared.value > 0).cumsum(dtype=np.int32) - 1
+        fields, tells = (renumbered[numbers], values), values > 0
+        lists = [as_lists(rows[tells], field[tells], len(features)) for field in fields]
         return pa.StructArray.from_arrays(lists, ["features", "values"])
 
     vectors = present.select("draw", "label", scaled("features").alias("vector"))
