@@ -8,13 +8,17 @@ The buckets, end to end, are a random permutation of the table, and the shards a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.ranking import with_position_in_group, with_running_totals
+from tallymill.operators.joins import Lookup
+from tallymill.operators.ranking import with_position, with_position_in_group, with_running_totals
+from tallymill.workspace import materialize_and_measure
 
 BUCKET_BYTES = 32 << 20
 # Beyond this many buckets, a task takes several in turn: a wider shuffle has too many tiny blocks.
 MAX_TASKS = 50_000
 
 _BYTES_BESIDE_TEXT = 128
+# The repeats of one row may stay together while they fill no more than this part of a bucket.
+_CROWD_SHARE = 1 / 256
 
 
 def shuffle_into_shards(
@@ -28,7 +32,7 @@ def shuffle_into_shards(
     """Every row once, with its ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 
     The shards' row counts are at most one apart. The rows and the seed decide the order, whatever
-    the partitioning. Sources and equal texts play no part in it, so neither can crowd a bucket.
+    the partitioning. No source, group of equal texts or often repeated row can crowd a bucket.
 
     Null ids, null or empty texts and repeated rows are placed like any other row. A text larger
     than a bucket stays whole. Input columns named ``shard`` or ``slot`` are replaced. No rows give
@@ -41,7 +45,14 @@ def shuffle_into_shards(
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
         F.expr(f"coalesce(octet_length(text), 0) + {_BYTES_BESIDE_TEXT}L AS bytes"),
     )
-    buckets = (rows.agg(F.sum("bytes")).first()[0] or 0) // bucket_bytes + 1
+    crowds, measured = materialize_and_measure(
+        _bytes_per_crowd(rows, bucket_bytes * _CROWD_SHARE),
+        bytes=F.expr("coalesce(sum(bytes), 0)"),
+        crowds=F.count("draw"),
+    )
+    if measured["crowds"]:
+        rows = _drawn_apart(rows, crowds)
+    buckets = measured["bytes"] // bucket_bytes + 1
     scattered = rows.selectExpr("row", "draw", f"int(pmod(draw, {buckets})) AS bucket")
 
     lengths = scattered.groupBy("bucket").count()
@@ -75,3 +86,18 @@ def write_shards(documents: DataFrame, path: str, shards: int, *, seed: int = 0)
     shuffled = shuffle_into_shards(documents, shards, seed=seed)
     shuffled.write.partitionBy("shard").parquet(path)
     return documents.sparkSession.read.schema(shuffled.schema).parquet(path)
+
+
+def _bytes_per_crowd(rows: DataFrame, most_bytes: float) -> DataFrame:
+    """The ``bytes`` of each ``draw`` whose repeats are too many, and under null all others."""
+    drawn = rows.groupBy("draw").agg(F.count("*").alias("repeats"), F.sum("bytes").alias("bytes"))
+    crowd = F.when((F.col("repeats") > 1) & (F.col("bytes") > most_bytes), F.col("draw"))
+    return drawn.groupBy(crowd.alias("draw")).agg(F.sum("bytes").alias("bytes"))
+
+
+def _drawn_apart(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Repeats hash alike, so those of a crowd are numbered and drawn anew by their number."""
+    lookup = Lookup(crowds.select("draw"), ["draw"])
+    numbered = with_position(lookup.join(rows, "left_semi"), ["draw"])
+    redrawn = numbered.withColumn("draw", F.xxhash64("draw", "position")).drop("position")
+    return lookup.join(rows, "left_anti").unionByName(redrawn)

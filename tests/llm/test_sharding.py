@@ -8,7 +8,7 @@ import pytest
 from tallymill.llm import queries
 from tallymill.llm.recipe import load_corpus_table
 from tallymill.llm.sharding import shuffle_into_shards, write_shards
-from tests.frames import bag, rows, rows_in_file_order
+from tests.frames import bag, frame, rows, rows_in_file_order
 from tests.llm.corpora import documents, odd_documents
 from tests.plans import hazards_in, physical_plan
 
@@ -34,6 +34,18 @@ def test_the_order_is_random_and_depends_only_on_rows_and_seed(spark, either_pat
     assert np.abs(np.corrcoef([first, order(corpus, 1), range(3001)]) - np.eye(3)).max() < 0.07
 
 
+def test_a_row_that_is_a_third_of_the_table_crowds_no_bucket_and_no_shard(spark, either_path):
+    values = [(n if n % 3 else None, "same") for n in range(3000)]
+    corpus = frame(spark, "doc_id long, text string", values)
+    shuffled = shuffle_into_shards(corpus, 5, bucket_bytes=40_000)
+    placed = rows(shuffled.selectExpr("*", "spark_partition_id()"))
+    assert Counter(row[:2] for row in placed) == Counter(values)
+    assert max(Counter(row[-1] for row in placed).values()) < 400
+    assert max(Counter(row[2] for row in placed if row[0] is None).values()) < 250
+    again = shuffle_into_shards(corpus.repartition(5), 5, bucket_bytes=40_000)
+    assert bag(again) == Counter(row[:-1] for row in placed)
+
+
 def test_the_rows_are_shuffled_once_and_without_python(spark):
     plan = physical_plan(shuffle_into_shards(documents(spark, ["a", "b"]), 2, bucket_bytes=50))
     assert not hazards_in([plan]) and "Python" not in plan and "Arrow" not in plan
