@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.words import WORD
 from tallymill.operators.joins import Lookup
-from tallymill.operators.ranking import ascending, with_position, with_running_totals
+from tallymill.operators.ranking import ascending, sort_rows, with_position, with_running_totals
 from tallymill.workspace import materialize
 
 
@@ -113,4 +113,5 @@ def documents_in_order(documents: DataFrame, order: DataFrame) -> DataFrame:
     """The documents with just their own columns, once per use and range-sorted by position."""
     key = F.struct("doc_id", "source").alias("key")
     rows = documents.select(key, F.struct("*").alias("row"))
-    return rows.join(order.select(key, "position"), "key").sort("position").select("row.*")
+    placed = rows.join(order.select(key, "position"), "key")
+    return sort_rows(placed, ["position"]).select("row.*")
