@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_inner
+from tallymill.operators.ranking import top_per_group
 from tallymill.workspace import cached
 
 
@@ -47,19 +48,19 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
     """The distinct ``label`` and ``text`` of at most so many ids, with a random but fixed ``draw``.
 
     ``labels`` has an id and a label; rows with a null are no examples. Rare labels are taken whole,
-    and the others in about equal numbers.
+    and the others in about equal numbers. An id gives one text, however many rows carry it.
     """
     known = labels.toDF("doc_id", "label").dropna()
     counted = join_inner(known, known.groupBy("label").count(), ["label"])
     turn = F.expr("shiftrightunsigned(xxhash64(doc_id), 11) * double(count)")
     chosen = counted.orderBy(turn, "doc_id", "label").limit(max_examples).drop("count")
-    return (
+    texts = (
         documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .select("label", "text")
-        .distinct()
         .withColumn("draw", F.xxhash64("label", "text"))
     )
+    one_each = top_per_group(texts, ["doc_id", "label"], ["draw"], 1)
+    return one_each.select("label", "text", "draw").distinct()
 
 
 def fit_weights(examples: DataFrame, features: int, classes: int, settings: Ftrl) -> np.ndarray:
