@@ -2,7 +2,8 @@
 
 A few words make a text toxic however long it is, so features tell presence and are not divided by
 length. Hashes keep all 64 bits, so that no harmless phrase inherits the weight of an insult. The
-model stays small because L1 leaves few weights, not because features share them.
+model stays small because L1 leaves few weights, not because features share them. A word also counts
+by its stems, so that an insult is known in inflections and compounds that no example has.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from tallymill.llm.words import (
     by_slices,
     distinct_per_row,
     find_in,
+    hashed_stems,
     hashed_words,
     mix,
     plain_texts,
@@ -33,8 +35,10 @@ TRAINING = Ftrl(alpha=1.0, beta=1.0, l1=0.5, l2=0.1, epochs=4)
 
 # Pairs of words this far apart: neighbours, and skip-grams over one and two words.
 _DISTANCES = (1, 2, 3)
-# The standard errors that give a one-sided 95% bound.
-_CAUTION = 1.645
+# A stem is so many first letters of a word, which takes no rules for any one language.
+_STEM_LETTERS = range(4, 9)
+# The standard errors that give a one-sided 99% bound.
+_CAUTION = 2.326
 
 
 @dataclass(frozen=True)
@@ -160,7 +164,9 @@ def _features_among(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.
 
 def _hashed_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows and hashes, for one kind of feature after the other."""
-    rows, words = hashed_words(plain_texts(texts))
+    plain = plain_texts(texts)
+    yield from ((rows, stems.view(np.int64)) for rows, stems in hashed_stems(plain, _STEM_LETTERS))
+    rows, words = hashed_words(plain)
     yield rows, words.view(np.int64)
     for distance in _DISTANCES:
         together = rows[:-distance] == rows[distance:]

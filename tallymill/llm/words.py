@@ -105,6 +105,17 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_parent_indices(split).to_numpy()[is_word], hash_strings(words)[is_word]
 
 
+def hashed_stems(texts: pa.Array, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length in turn, the row and the hashed beginning of every word that long."""
+    split = pc.ascii_split_whitespace(texts.fill_null(""))
+    rows, coded = pc.list_parent_indices(split).to_numpy(), split.flatten().dictionary_encode()
+    codes = coded.indices.to_numpy()
+    letters = pc.utf8_length(coded.dictionary).to_numpy()[codes]
+    for length in lengths:
+        stems = mix(hash_strings(pc.utf8_slice_codeunits(coded.dictionary, 0, length)))
+        yield rows[letters >= length], stems[codes[letters >= length]]
+
+
 def word_windows(rows: np.ndarray, words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For the window that starts at each word: its hash, and whether it fits inside the text."""
     hashes, fits = words.copy(), np.ones(len(words), bool)

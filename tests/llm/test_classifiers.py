@@ -36,6 +36,13 @@ def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
     assert bag(sample.select("label")) == {(0,): 45, (1,): 5}
 
 
+def test_an_id_with_many_texts_does_not_swell_the_sample(spark):
+    texts = frame(spark, "doc_id long, text string", [(min(n, 9), str(n)) for n in range(500)])
+    labels = frame(spark, LABEL, [(n, n % 2) for n in range(10)])
+    sample = bag(labelled_sample(texts, labels, 10))
+    assert len(sample) == 10 and sample == bag(labelled_sample(texts.repartition(3), labels, 10))
+
+
 def _labelled(spark, count: int, mislabelled: range = range(0)):
     names = list(SYLLABLES)
     texts = (prose(n, 30, names[n % 3]) for n in range(count))
@@ -114,6 +121,17 @@ def test_words_and_skip_grams_make_a_text_toxic_at_any_length(spark):
     assert [row[-1] >= 0.7 for row in scores] == [n % 5 < 2 for n in range(55)]
 
 
+def test_an_insult_is_known_in_forms_that_no_example_has(spark):
+    def text(n: int) -> str:
+        return f"{prose(n, 20)} {'Gröbnik' if n % 4 == 0 else 'Gränzel'}{prose(-n, 1)}{n}"
+
+    labels = frame(spark, LABEL, [(n, int(n % 4 == 0)) for n in range(200)])
+    model = toxicity.fit_toxicity_model(documents(spark, [*map(text, range(200))]), labels)
+    unseen = documents(spark, [*map(text, range(200, 240))])
+    scores = rows(toxicity.score_toxicity(unseen, model), "doc_id")
+    assert [row[-1] >= 0.7 for row in scores] == [n % 4 == 0 for n in range(40)]
+
+
 def test_toxicity_of_odd_rows(spark):
     odd = odd_documents(spark)
     labels = frame(

@@ -24,6 +24,18 @@ def test_words_and_windows_have_equal_hashes_exactly_if_they_are_equal(values):
         assert len(set(expected)) == len(set(windows)) == len(set(zip(expected, windows)))
 
 
+@given(texts)
+@settings(database=None, deadline=None)
+def test_stems_are_cut_by_letters_and_have_equal_hashes_exactly_if_they_are_equal(values):
+    column, lengths = pa.array(["cut off", *values], pa.string())[1:], range(1, 4)
+    found = [pair for part in words.hashed_stems(column, lengths) for pair in zip(*part)]
+    split = [(row, word.decode()) for row, text in enumerate(values) for word in words_of(text)]
+    expected = [(row, word[:n]) for n in lengths for row, word in split if len(word) >= n]
+    assert [row for row, _ in found] == [row for row, _ in expected]
+    hashes, stems = ([value for _, value in pairs] for pairs in (found, expected))
+    assert len(set(stems)) == len(set(hashes)) == len(set(zip(stems, hashes)))
+
+
 def test_long_words_that_differ_only_in_the_order_of_their_parts_differ():
     parts = ["aaaaaaaa", "bbbbbbbb"]
     assert len(set(words.hash_strings(pa.array(["".join(parts), "".join(parts[::-1])])))) == 2
