@@ -4,13 +4,15 @@ This is the cross-entropy difference of Moore and Lewis, "Intelligent selection
 training data", 2010. Both models are bigram models with interpolated absolute discounting, over one
 vocabulary taken from the target; every other word is the same unknown token in both.
 
-A token's loss is that of an unseen bigram, less a gain if the bigram was seen. The first part needs
-only tables of the vocabulary's size. The gains grow with the corpus and stay a table: those of the
-commonest bigrams are broadcast, which takes the hot keys out of the join that finds all others.
+The vocabulary, its unigram and backoff figures and the bigrams grow with the input, so they stay
+tables. Only their commonest rows are broadcast, which takes the hot keys out of the joins that find
+all others. Words are numbered first, as numbers take far less room in a shuffle than hashes do.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.errors import DataError
+from tallymill.llm.buckets import bucket_count, count_keys, dealt, gathered
 from tallymill.llm.steps import stored_steps
 from tallymill.llm.words import (
     as_lists,
@@ -27,18 +31,27 @@ from tallymill.llm.words import (
     hashed_words,
     plain_texts,
     sliced_batches,
+    slices_of,
+    utf8_bytes,
 )
+from tallymill.operators.ranking import largest_first, with_position
 from tallymill.session import session_settings
 from tallymill.sources.tables import spread
 from tallymill.workspace import materialize, staged
 
-VOCABULARY_WORDS = 32_000
+BROADCAST_WORDS = 100_000
 BROADCAST_BIGRAMS = 500_000
 DISCOUNT = 0.75
 
 _UNKNOWN, _START, _FIRST_WORD = 0, 1, 2
+# A bigram is one 64-bit number: the token before in its upper half, and its own in the lower.
+_TOKEN_BITS = 32
+_BEFORE = f"shiftrightunsigned(bigram, {_TOKEN_BITS})"
+_TOKEN = f"(bigram & {2**_TOKEN_BITS - 1})"
 _MODELS = ("target", "background")
 _COUNTED_AT_ONCE = 4 << 20
+# Rare bigrams are joined in turns, so that only one turn's shuffle files are on disk at a time.
+_TURNS = 2
 # Losses are summed as whole millionths of a bit, so that the order of summing does not matter.
 _PER_BIT = 1_000_000
 
@@ -48,49 +61,54 @@ _FILTER_BEFORE_JOINS = {
     "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
 }
+_COMPACT_STEPS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    # Tokens are mostly small numbers but seldom repeat in runs, so they need an entropy coder.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def cross_entropy_difference(
     documents: DataFrame,
     target: DataFrame,
     *,
-    vocabulary_words: int = VOCABULARY_WORDS,
+    broadcast_words: int = BROADCAST_WORDS,
     broadcast_bigrams: int = BROADCAST_BIGRAMS,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``target_bits``, ``background_bits`` and ``difference``.
 
     Bits are per token, and a lower difference means more like the target. Tokens are lower-case
-    words without punctuation. The vocabulary is the commonest of those that the target has at least
-    twice. All texts of both corpora are counted whole; ``broadcast_bigrams`` changes only the plan.
+    words without punctuation. The vocabulary is all those that the target has at least twice. All
+    texts of both corpora are counted whole; the two ``broadcast_`` settings change only the plan.
 
     A null or wordless text has no tokens and null scores. Repeated rows count repeatedly and score
     alike, null ids stay null, and other columns are ignored. With an empty target all differences
     are 0. No documents give no rows.
     """
-    context = documents.sparkSession.sparkContext
-    texts = spread(documents.select("doc_id", F.make_valid_utf8("text").alias("text")))
-    with stored_steps(documents.sparkSession) as store:
-        with (
-            session_settings(documents.sparkSession, _FILTER_BEFORE_JOINS),
-            staged(target.select(F.make_valid_utf8("text").alias("text"))) as target_texts,
-        ):
-            vocabulary = context.broadcast(_vocabulary(target_texts, vocabulary_words))
-            in_target = _bigram_counts(target_texts, vocabulary, "target")
-            in_corpus = _bigram_counts(texts, vocabulary, "background")
-            counts = store(
-                in_target.unionByName(in_corpus, allowMissingColumns=True)
-                .groupBy("bigram")
-                .agg(*(F.coalesce(F.sum(model), F.lit(0)).alias(model) for model in _MODELS))
-            )
-        margins = context.broadcast(_margins(counts, len(vocabulary.value) + _FIRST_WORD))
-        common = _commonest(counts, broadcast_bigrams)
-        begun = store(_first_losses(texts, vocabulary, margins, _gains(common, margins)))
-        gains = (
-            begun.select("serial", F.explode("rare").alias("bigram"))
-            .join(_gains(counts, margins), "bigram")
-            .selectExpr("serial", *(f"-{model} AS {model}" for model in _MODELS))
-        )
-        totals = gains.groupBy("serial").agg(*(F.sum(m).alias(f"rare_{m}") for m in _MODELS))
+    spark, text = documents.sparkSession, F.make_valid_utf8("text").alias("text")
+    head_end = _FIRST_WORD + broadcast_words
+    with session_settings(spark, _COMPACT_STEPS), stored_steps(spark) as store:
+        with ExitStack() as tokenized:
+            with (
+                session_settings(spark, _FILTER_BEFORE_JOINS),
+                staged(target.select(text)) as target_texts,
+            ):
+                vocabulary, size = _vocabulary(store(_repeated_words(target_texts)))
+                head = _lookup(vocabulary.where(f"token < {head_end}"))
+                in_target = tokenized.enter_context(_tokenized(target_texts, vocabulary, head))
+            texts = documents.select("doc_id", text)
+            in_corpus = tokenized.enter_context(_tokenized(texts, vocabulary, head))
+            counted, buckets = _bigram_counts(in_target, in_corpus)
+            counts = store(counted)
+            margins, to_score = store(_margins(counts, size)), counts.where("background > 0")
+            common = _losses(store(_commonest(to_score, broadcast_bigrams)), margins, head_end)
+            begun = store(_first_losses(in_corpus, _lookup(common)))
+        rare, turns = _rare_by_bucket(begun, buckets), []
+        for turn in range(_TURNS):
+            is_due = F.col("bucket") % _TURNS == turn
+            losses = _losses(to_score.where(is_due), margins, head_end)
+            turns.append(store(_rare_losses(rare.where(is_due), losses, buckets)))
+        totals = _added_up(reduce(DataFrame.union, turns), "serial")
         bits = (
             f"try_divide({name} + coalesce(rare_{name}, 0), n_tokens * {_PER_BIT}) AS {name}_bits"
             for name in _MODELS
@@ -99,50 +117,128 @@ def cross_entropy_difference(
         return materialize(scores.selectExpr("*", "target_bits - background_bits AS difference"))
 
 
-def _vocabulary(target: DataFrame, size: int) -> np.ndarray:
+def _repeated_words(target: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches, _COUNTED_AT_ONCE):
             words = hashed_words(plain_texts(batch["text"]))[1].view(np.int64)
             yield pa.record_batch(list(np.unique(words, return_counts=True)), ["word", "uses"])
 
     partial = spread(target).mapInArrow(count, "word long, uses long")
-    words = partial.groupBy("word").agg(F.sum("uses").alias("uses")).where("uses > 1")
-    return np.sort(words.orderBy(F.desc("uses"), "word").limit(size).toArrow()["word"].to_numpy())
+    return _added_up(partial, "word").where("uses > 1")
+
+
+def _vocabulary(words: DataFrame) -> tuple[DataFrame, int]:
+    """Every ``word`` with its ``token``, the commonest first, and how many there are."""
+    size = words.count()
+    if size + _FIRST_WORD > 2**_TOKEN_BITS:
+        raise DataError(f"The target's {size} words cannot be numbered in {_TOKEN_BITS} bits.")
+    numbered = with_position(words, largest_first("uses", "word"))
+    return numbered.selectExpr("word", f"position + {_FIRST_WORD} AS token"), size
+
+
+@contextmanager
+def _tokenized(texts: DataFrame, vocabulary: DataFrame, head: Broadcast) -> Iterator[DataFrame]:
+    """The rows with a ``serial``, and ``tokens`` in place of the text, stored for a block.
+
+    Words outside the head start as unknown, and a join mends those that the vocabulary has.
+    """
+
+    def look_up(part: pa.Array) -> pa.Array:
+        known, (numbers,) = head.value
+        rows, words = hashed_words(plain_texts(part))
+        coded = pa.array(words.view(np.int64)).dictionary_encode()
+        found = find_in(known, coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+        tokens = np.full(len(words), _UNKNOWN, np.uint32)
+        tokens[found >= 0] = numbers[found[found >= 0]]
+        others = as_lists(rows[found < 0], words.view(np.int64)[found < 0], len(part))
+        fields = [_packed(rows, tokens, len(part)), others]
+        return pa.StructArray.from_arrays(fields, ["tokens", "others"])
+
+    @F.arrow_udf("tokens binary, others array<long>")
+    def by_head(text: pa.Array) -> pa.Array:
+        return by_slices(look_up, text)
+
+    @F.arrow_udf("binary")
+    def mended(tokens: pa.Array, mends: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_mended(tokens[part], mends[part]) for part in slices_of(tokens)])
+
+    looked_up = spread(texts).withColumn("words", by_head("text")).drop("text")
+    numbered = looked_up.selectExpr("monotonically_increasing_id() AS serial", "*", "words.*")
+    tail = vocabulary.where(f"token >= {_FIRST_WORD + len(head.value[0])}")
+    with ExitStack() as kept:
+        with staged(numbered.drop("words")) as begun:
+            mends = (
+                begun.selectExpr("serial", "posexplode(others) AS (place, word)")
+                .join(tail.hint("merge"), "word")
+                .groupBy("serial")
+                .agg(F.collect_list(F.struct("place", "token")).alias("mends"))
+            )
+            joined = begun.drop("others").join(mends.hint("merge"), "serial", "left")
+            whole = joined.withColumn("tokens", mended("tokens", "mends")).drop("mends")
+            stored = kept.enter_context(staged(whole))
+        yield stored
+
+
+def _mended(packed: pa.Array, mends: pa.Array) -> pa.Array:
+    """Put each ``token`` at its ``place`` among the unknown ones of its row."""
+    rows, tokens = _unpacked(packed)
+    places, numbers = (field.to_numpy() for field in mends.flatten().flatten())
+    unknown, tokens = np.flatnonzero(tokens == _UNKNOWN), tokens.copy()
+    firsts = np.searchsorted(rows[unknown], np.arange(len(packed)))
+    tokens[unknown[firsts.repeat(mends.value_lengths().fill_null(0).to_numpy()) + places]] = numbers
+    return _packed(rows, tokens, len(packed))
+
+
+def _packed(rows: np.ndarray, tokens: np.ndarray, row_count: int) -> pa.Array:
+    """Each row's tokens as bytes, which Spark moves in one piece."""
+    bounds = pa.array(np.searchsorted(rows, np.arange(row_count + 1)) * tokens.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), row_count, [*bounds.buffers(), pa.py_buffer(tokens)])
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    content, bounds = utf8_bytes(packed)
+    tokens = content.view(np.uint32)
+    return np.arange(len(packed)).repeat(np.diff(bounds) // tokens.itemsize), tokens
 
 
-def _bigrams(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _bigrams(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each token's row, and its bigram as one number."""
-    rows, words = hashed_words(plain_texts(texts))
-    found = pc.index_in(pa.array(words.view(np.int64)), pa.array(vocabulary))
-    tokens = pc.add(found.cast(pa.int64()), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
+    rows, tokens = _unpacked(packed)
     before = np.where(np.diff(rows, prepend=-1) > 0, _START, np.roll(tokens, 1))
-    return rows, before * (len(vocabulary) + _FIRST_WORD) + tokens
+    return rows, before.astype(np.int64) << _TOKEN_BITS | tokens
 
 
-def _bigram_counts(texts: DataFrame, vocabulary: Broadcast, name: str) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced_batches(batches, _COUNTED_AT_ONCE):
-            bigrams = _bigrams(batch["text"], vocabulary.value)[1]
-            yield pa.record_batch(list(np.unique(bigrams, return_counts=True)), ["bigram", name])
+def _bigram_counts(in_target: DataFrame, in_corpus: DataFrame) -> tuple[DataFrame, int]:
+    """Every ``bigram`` with its ``bucket`` and each model's count, and the number of buckets."""
+
+    def list_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for packed in (batch["tokens"] for batch in batches):
+            yield from (_bigrams(packed[part])[1] for part in slices_of(packed, _COUNTED_AT_ONCE))
 
-    return texts.select("text").mapInArrow(count, f"bigram long, {name} long")
+    sides = in_target.select("tokens"), in_corpus.select("tokens")
+    (size,) = DataFrame.union(*sides).agg(F.sum(F.octet_length("tokens"))).first()
+    buckets = bucket_count(in_corpus.sparkSession, (size or 0) * 8 // _TOKEN_BITS)
+    counts = count_keys(dict(zip(_MODELS, sides)), list_bigrams, buckets)
+    return counts.withColumnRenamed("key", "bigram"), buckets
 
 
-def _margins(counts: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By model and token: its unigram probability, and the count and share it sets aside."""
+def _added_up(parts: DataFrame, key: str) -> DataFrame:
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in parts.columns if name != key)
+    return parts.groupBy(key).agg(*sums)
 
-    def sums(token: str, *measures: str) -> np.ndarray:
-        summed = [F.expr(measure.format(model)) for measure in measures for model in _MODELS]
-        keys, *columns = counts.groupBy(F.expr(token)).agg(*summed).toArrow().columns
-        table = np.zeros((len(columns), tokens))
-        table[:, keys.to_numpy()] = [column.to_numpy() for column in columns]
-        return table.reshape(len(measures), len(_MODELS), tokens)
 
-    (uses,) = sums(f"bigram % {tokens}", "sum({})")
-    followed, followers = sums(f"bigram div {tokens}", "sum({})", "count_if({} > 0)")
-    unigram = (uses + 1) / (uses.sum(axis=1, keepdims=True) + tokens - 1)
-    spare = DISCOUNT * np.maximum(followers, 1)
-    return unigram, spare, np.where(followed > 0, spare / np.maximum(followed, 1), 1)
+def _margins(counts: DataFrame, words: int) -> DataFrame:
+    """Per ``token`` and model: its unigram probability, and how often and by how many followed."""
+    totals = counts.agg(*(F.sum(model).alias(model) for model in _MODELS)).first()
+    as_second = counts.selectExpr(f"{_TOKEN} AS token", *_MODELS)
+    as_first = counts.selectExpr(
+        f"{_BEFORE} AS token",
+        *(f"{model} AS {model}_followed" for model in _MODELS),
+        *(f"bigint({model} > 0) AS {model}_followers" for model in _MODELS),
+    )
+    sums = _added_up(as_second.unionByName(as_first, allowMissingColumns=True), "token")
+    unigrams = {f"{m}_unigram": (F.col(m) + 1) / ((totals[m] or 0) + words + 1) for m in _MODELS}
+    return sums.withColumns(unigrams).drop(*_MODELS)
 
 
 def _commonest(counts: DataFrame, limit: int) -> DataFrame:
@@ -154,48 +250,80 @@ def _commonest(counts: DataFrame, limit: int) -> DataFrame:
     return counts.where(level >= lowest)
 
 
-def _gains(counts: DataFrame, margins: Broadcast) -> DataFrame:
-    """By how much each model's loss on a bigram is less than if it had never seen it."""
+def _losses(counts: DataFrame, margins: DataFrame, head_end: int) -> DataFrame:
+    """Each model's loss on each ``bigram``. Tokens from ``head_end`` on go through a shuffle."""
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unigram, spare, _ = margins.value
-        for batch in batches:
-            before, token = np.divmod(batch["bigram"].to_numpy(), unigram.shape[1])
-            seen = (np.stack([batch[model].to_numpy() for model in _MODELS]) - DISCOUNT).clip(0)
-            gains = _in_units(np.log2(1 + seen / (spare[:, before] * unigram[:, token])))
-            yield pa.record_batch([batch["bigram"], *gains], ["bigram", *_MODELS])
+    def attach(bigrams: DataFrame, token: str, *names: str) -> DataFrame:
+        figures = margins.select("token", *(f"{m}_{name}" for m in _MODELS for name in names))
+        keyed, in_head = bigrams.withColumn("token", F.expr(token)), F.col("token") < head_end
+        head = keyed.where(in_head).join(F.broadcast(figures.where(in_head)), "token")
+        tail = keyed.where(~in_head).join(figures.where(~in_head).hint("merge"), "token")
+        return head.union(tail).drop("token")
 
-    return counts.mapInArrow(weigh, "bigram long, target long, background long")
+    def loss(model: str) -> str:
+        spare = f"{DISCOUNT}D * {model}_followers * {model}_unigram"
+        seen = f"try_divide(greatest({model} - {DISCOUNT}D, 0) + {spare}, {model}_followed)"
+        return f"int(rint(-log2(coalesce({seen}, {model}_unigram)) * {_PER_BIT})) AS {model}"
 
+    with_margins = attach(attach(counts, _BEFORE, "followed", "followers"), _TOKEN, "unigram")
+    return with_margins.selectExpr("bigram", *map(loss, _MODELS))
 
-def _first_losses(
-    texts: DataFrame, vocabulary: Broadcast, margins: Broadcast, common: DataFrame
-) -> DataFrame:
-    """Each text's losses as far as the broadcast tables tell them, and its ``rare`` bigrams."""
-    table = np.stack([column.to_numpy() for column in common.toArrow().sort_by("bigram").columns])
-    shared = texts.sparkSession.sparkContext.broadcast((table[0], table[1:]))
+
+def _first_losses(tokens: DataFrame, common: Broadcast) -> DataFrame:
+    """Each text's losses on the common bigrams, and its ``rare`` ones."""
 
     def score(part: pa.Array) -> pa.Array:
-        (unigram, _, backoff), (known, gains) = margins.value, shared.value
-        rows, in_order = _bigrams(part, vocabulary.value)
+        known, losses = common.value
+        rows, in_order = _bigrams(part)
         bigrams, which = np.unique(in_order, return_inverse=True)
-        before, token = np.divmod(bigrams, unigram.shape[1])
-        losses = _in_units(-np.log2(backoff.take(before, axis=1) * unigram.take(token, axis=1)))
-        found = find_in(known, bigrams)
-        losses[:, found >= 0] -= gains.take(found[found >= 0], axis=1)
-        weights = None, *losses.take(which, axis=1)
-        sums = [np.bincount(rows, own, len(part)).astype(np.int64) for own in weights]
-        is_rare = (found < 0)[which]
-        rare = as_lists(rows[is_rare], in_order[is_rare], len(part))
-        return pa.StructArray.from_arrays([*sums, rare], ["n_tokens", *_MODELS, "rare"])
+        found = find_in(known, bigrams)[which]
+        is_common, lengths = found >= 0, np.bincount(rows, minlength=len(part))
+        weights = losses.take(found[is_common], axis=1)
+        sums = [np.bincount(rows[is_common], own, len(part)).astype(np.int64) for own in weights]
+        rare = as_lists(rows[~is_common], in_order[~is_common], len(part))
+        return pa.StructArray.from_arrays([lengths, *sums, rare], ["n_tokens", *_MODELS, "rare"])
 
     @F.arrow_udf("n_tokens long, target long, background long, rare array<long>")
-    def first_losses(text: pa.Array) -> pa.Array:
-        return by_slices(score, text)
+    def first_losses(packed: pa.Array) -> pa.Array:
+        return by_slices(score, packed)
+
+    scored = tokens.select("serial", "doc_id", first_losses("tokens").alias("losses"))
+    return scored.select("serial", "doc_id", "losses.*")
+
+
+def _rare_by_bucket(begun: DataFrame, buckets: int) -> DataFrame:
+    """Each use of a rare bigram with the ``serial`` of its text, in lists by ``bucket``."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            serials = batch["serial"].to_numpy().repeat(batch["rare"].value_lengths().to_numpy())
+            yield dealt(buckets, batch["rare"].flatten().to_numpy(), serial=serials)
+
+    schema = "bucket long, key array<long>, serial array<long>"
+    return begun.select("serial", "rare").mapInArrow(deal, schema)
+
+
+def _rare_losses(rare: DataFrame, losses: DataFrame, buckets: int) -> DataFrame:
+    """Per ``serial``, each model's loss on its rare bigrams, all of which are among ``losses``."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_model = {model: batch[model].to_numpy() for model in _MODELS}
+            yield dealt(buckets, batch["bigram"].to_numpy(), **by_model)
+
+    def look_up(wanted: pa.Table, known: pa.Table) -> pa.Table:
+        found = pc.index_in(gathered(wanted, "key"), pa.array(gathered(known, "key"))).to_numpy()
+        by_model = {f"rare_{model}": gathered(known, model)[found] for model in _MODELS}
+        return pa.table({"serial": gathered(wanted, "serial"), **by_model})
 
-    scored = texts.select("doc_id", first_losses("text").alias("losses"))
-    return scored.select(F.monotonically_increasing_id().alias("serial"), "doc_id", "losses.*")
+    schema = "bucket long, key array<long>, target array<int>, background array<int>"
+    paired = rare.groupBy("bucket").cogroup(losses.mapInArrow(deal, schema).groupBy("bucket"))
+    each_use = paired.applyInArrow(look_up, "serial long, rare_target int, rare_background int")
+    return _added_up(each_use, "serial")
 
 
-def _in_units(bits: np.ndarray) -> np.ndarray:
-    return np.rint(bits * _PER_BIT).astype(np.int64, order="C")
+def _lookup(bounded: DataFrame) -> Broadcast:
+    """Broadcast a table's first column in order, and the other columns that go with it."""
+    columns = bounded.toArrow().sort_by(bounded.columns[0]).columns
+    table = np.stack([column.to_numpy() for column in columns])
+    return bounded.sparkSession.sparkContext.broadcast((table[0], table[1:]))

@@ -11,7 +11,7 @@ import pytest
 from tallymill.llm import queries
 from tallymill.llm.cross_entropy import DISCOUNT, cross_entropy_difference
 from tallymill.llm.recipe import load_corpus_table
-from tests.frames import rows
+from tests.frames import bag, rows
 from tests.llm.corpora import documents, odd_documents, prose
 
 
@@ -22,10 +22,10 @@ def _model(texts: list[str], vocabulary: set[str]) -> Callable[[str], float]:
 
     pairs = Counter(pair for text in texts for pair in bigrams(text))
     followed, uses = (Counter(pair[side] for pair in pairs.elements()) for side in (0, 1))
-    followers = Counter(before for before, _ in pairs)
+    followers, total = Counter(before for before, _ in pairs), uses.total()
 
     def chance(before: str, token: str) -> float:
-        alone = (uses[token] + 1) / (uses.total() + len(vocabulary) + 1)
+        alone = (uses[token] + 1) / (total + len(vocabulary) + 1)
         seen = max(pairs[before, token] - DISCOUNT, 0) + DISCOUNT * followers[before] * alone
         return seen / followed[before] if followed[before] else alone
 
@@ -48,6 +48,27 @@ def test_losses_agree_with_plain_python_however_much_is_broadcast(spark, broadca
         assert found == pytest.approx([100, own, background, own - background], abs=1e-5)
 
 
+def test_every_repeated_word_of_a_large_target_is_known(spark):
+    words = [f"w{n}" for n in range(110_000)]
+    lines = [" ".join(words[at : at + 1000]) for at in range(0, len(words), 1000)]
+    target = [*lines, *lines, "once"]
+    texts = [*lines[::2], *(" ".join(line.split()[::-1]) for line in lines[1::2])]
+    texts.append(" once never ".join(words[::100]))
+    models = [_model(corpus, set(words)) for corpus in (target, texts)]
+    scored = cross_entropy_difference(documents(spark, texts), documents(spark, target))
+    for (_, _, *found, _), text in zip(rows(scored, "doc_id"), texts, strict=True):
+        assert found == pytest.approx([model(text) for model in models], abs=1e-5)
+
+
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark, as_if_large):
+    odd = odd_documents(spark)
+    none, some, every = (
+        bag(cross_entropy_difference(odd, odd.where("lang = 'ka'"), broadcast_words=words))
+        for words in (0, 5, 10**6)
+    )
+    assert none == some == every
+
+
 def test_odd_rows(spark):
     odd = odd_documents(spark)
     found = rows(cross_entropy_difference(odd, odd.where("lang = 'ka'")), "doc_id")
