@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.buckets import bucket_count, count_keys
 from tallymill.llm.ftrl import Ftrl, fit_weights, labelled_sample
 from tallymill.llm.steps import stored_steps
 from tallymill.llm.words import (
@@ -30,7 +31,6 @@ from tallymill.llm.words import (
 from tallymill.sources.tables import spread
 
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 1 << 18
 TRAINING = Ftrl(alpha=1.0, beta=1.0, l1=0.5, l2=0.1, epochs=4)
 
 # Pairs of words this far apart: neighbours, and skip-grams over one and two words.
@@ -39,6 +39,7 @@ _DISTANCES = (1, 2, 3)
 _STEM_LETTERS = range(4, 9)
 # The standard errors that give a one-sided 99% bound.
 _CAUTION = 2.326
+_COUNTED_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -55,27 +56,23 @@ def fit_toxicity_model(
     labels: DataFrame,
     *,
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
     training: Ftrl = TRAINING,
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from the whole texts of at most ``max_examples`` labelled documents.
 
-    The candidates for a weight are the ``max_features`` features found in most toxic examples. Each
-    is scaled by how surely it is commoner there than in the others (after Wang and Manning,
+    Every feature that toxic examples share is a candidate for a weight, however many there are.
+    Each is scaled by how surely it is commoner there than in the others (after Wang and Manning,
     "Baselines and bigrams", 2012). Labels other than 0 and 1, or without a document, teach nothing.
     """
     known = labels.where("toxic IN (0, 1)").selectExpr("doc_id", "int(toxic)")
     with stored_steps(documents.sparkSession) as store:
         sample = store(labelled_sample(documents, known, max_examples))
-        candidates = _frequent_features(sample.where("label = 1"), max_features)
-        present = store(_with_features(sample, candidates))
-        scales = _evidence(present, len(candidates))
-        telling = np.flatnonzero(scales)
-        by_class = fit_weights(_examples(present, scales), len(telling), 2, training)
-    weights = np.zeros(len(scales))
-    weights[telling] = (by_class[:, 1] - by_class[:, 0]) * scales[telling]
+        telling, evidence = _telling_features(sample)
+        scales = np.append(evidence, 1).astype(np.float32)
+        by_class = fit_weights(store(_examples(sample, telling, scales)), len(scales), 2, training)
+    weights = ((by_class[:, 1] - by_class[:, 0]) * scales).astype(np.float64)
     in_use = weights[:-1] != 0
-    return ToxicityModel(candidates[in_use], weights[:-1][in_use], float(weights[-1]))
+    return ToxicityModel(telling[in_use], weights[:-1][in_use], float(weights[-1]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -99,57 +96,56 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.withColumn("score", 1 / (1 + against))
 
 
-def _frequent_features(toxic: DataFrame, limit: int) -> np.ndarray:
-    def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced_batches(batches):
-            for rows, hashes in _hashed_features(batch["text"]):
-                yield pa.record_batch({"feature": distinct_per_row(rows, hashes)[1]})
-
-    features = spread(toxic.select("text")).mapInArrow(list_features, "feature long")
-    counts = features.groupBy("feature").count().where("count > 1")
-    return np.sort(counts.orderBy(F.desc("count"), "feature").limit(limit).toArrow()[0].to_numpy())
-
-
-def _with_features(sample: DataFrame, candidates: np.ndarray) -> DataFrame:
-    """The numbers of each example's ``features``. One more, which all have, is the intercept."""
-    shared = sample.sparkSession.sparkContext.broadcast(candidates)
-
-    @F.arrow_udf("array<int>")
-    def features(text: pa.Array) -> pa.Array:
-        return by_slices(
-            lambda part: as_lists(*_features_among(part, shared.value), len(part)), text
-        )
-
-    listed = F.array_append(features("text"), len(candidates))
-    return spread(sample).select("draw", "label", listed.alias("features"))
-
-
-def _evidence(present: DataFrame, candidates: int) -> np.ndarray:
-    """A cautious log odds ratio for each candidate, not below 0, and 1 for the intercept."""
-    held = present.select("label", F.explode("features").alias("feature"))
-    labels, features, counts = held.groupBy("label", "feature").count().toArrow().columns
-    holders = np.zeros((2, candidates + 1))
-    holders[labels.to_numpy(), features.to_numpy()] = counts.to_numpy()
-    having, lacking = holders[:, :-1] + 0.5, holders[:, -1:] - holders[:, :-1] + 0.5
-    clean_odds, toxic_odds = np.log(having / lacking)
-    error = np.sqrt((1 / having + 1 / lacking).sum(axis=0))
-    return np.append((toxic_odds - clean_odds - _CAUTION * error).clip(0), 1).astype(np.float32)
-
-
-def _examples(present: DataFrame, scales: np.ndarray) -> DataFrame:
-    """The examples with only the features that have a scale, which are numbered anew."""
-    shared = present.sparkSession.sparkContext.broadcast(scales)
-
-    @F.arrow_udf("features array<int>, values array<float>")
-    def scaled(features: pa.Array) -> pa.Array:
-        rows, numbers = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
-        values, renumbered = shared.value[numbers], (shared.value > 0).cumsum(dtype=np.int32) - 1
-        fields, tells = (renumbered[numbers], values), values > 0
-        lists = [as_lists(rows[tells], field[tells], len(features)) for field in fields]
+def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the features with a cautious log odds ratio above 0, and that ratio."""
+
+    def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in sliced_batches(batches, _COUNTED_AT_ONCE):
+            kinds = _hashed_features(batch["text"])
+            yield np.concatenate([distinct_per_row(rows, hashes)[1] for rows, hashes in kinds])
+
+    sizes = sample.selectExpr(
+        "count_if(label = 0) AS clean",
+        "count_if(label = 1) AS toxic",
+        "coalesce(sum(octet_length(text)), 0) AS text_bytes",
+    ).first()
+    sides = {
+        name: spread(sample.where(f"label = {label}").select("text"))
+        for label, name in enumerate(["clean", "toxic"])
+    }
+    # A text has about as many features as bytes.
+    holders = count_keys(sides, list_features, bucket_count(sample.sparkSession, sizes.text_bytes))
+    odds, variance = {}, F.lit(0)
+    for name in sides:
+        having, lacking = F.col(name) + 0.5, sizes[name] - F.col(name) + 0.5
+        odds[name], variance = F.log(having / lacking), variance + 1 / having + 1 / lacking
+    evidence = odds["toxic"] - odds["clean"] - _CAUTION * F.sqrt(variance)
+    judged = holders.where("toxic > 1").select("key", evidence.alias("evidence"))
+    telling = judged.where("evidence > 0").toArrow().sort_by("key")
+    return telling["key"].to_numpy(), telling["evidence"].to_numpy()
+
+
+def _examples(sample: DataFrame, telling: np.ndarray, scales: np.ndarray) -> DataFrame:
+    """Each example's telling features and their scales. The last, in all, is the intercept."""
+    shared = sample.sparkSession.sparkContext.broadcast((telling, scales))
+
+    def describe(texts: pa.Array) -> pa.Array:
+        known, values = shared.value
+        rows, numbers = _features_among(texts, known)
+        lists = [as_lists(rows, field, len(texts)) for field in (numbers, values[numbers])]
         return pa.StructArray.from_arrays(lists, ["features", "values"])
 
-    vectors = present.select("draw", "label", scaled("features").alias("vector"))
-    return vectors.select("draw", "label", "vector.*")
+    @F.arrow_udf("features array<int>, values array<float>")
+    def vector(text: pa.Array) -> pa.Array:
+        return by_slices(describe, text)
+
+    described = spread(sample).select("draw", "label", vector("text").alias("vector"))
+    return described.selectExpr(
+        "draw",
+        "label",
+        f"array_append(vector.features, {len(telling)}) AS features",
+        "array_append(vector.values, 1F) AS values",
+    )
 
 
 def _features_among(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

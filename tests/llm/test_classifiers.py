@@ -132,6 +132,16 @@ def test_an_insult_is_known_in_forms_that_no_example_has(spark):
     assert [row[-1] >= 0.7 for row in scores] == [n % 4 == 0 for n in range(40)]
 
 
+def test_common_harmless_features_do_not_displace_a_rarer_insult(spark):
+    harmless = " ".join(f"w{n}" for n in range(60_000))
+    texts = [f"{harmless} {n}" for n in range(26)]
+    texts += [f"{'grobnik' if n < 38 else 'hello'} {n}" for n in range(26, 200)]
+    labels = frame(spark, LABEL, [(n, int(13 <= n < 38)) for n in range(200)])
+    model = toxicity.fit_toxicity_model(documents(spark, texts), labels)
+    scores = rows(toxicity.score_toxicity(documents(spark, ["a grobnik", "a"]), model), "doc_id")
+    assert [row[-1] >= 0.7 for row in scores] == [True, False]
+
+
 def test_toxicity_of_odd_rows(spark):
     odd = odd_documents(spark)
     labels = frame(
