@@ -6,6 +6,7 @@ for the structured perceptron", 2010). Only states move, and the number of featu
 size.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.words import bounds_of
 from tallymill.operators.joins import join_inner
 from tallymill.operators.ranking import top_per_group
 from tallymill.workspace import cached
@@ -37,6 +39,29 @@ class Ftrl:
         shrunk = pull.clip(-self.l1, self.l1) - pull
         return shrunk / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
+    def step(
+        self, pull: np.ndarray, squares: np.ndarray, weights: np.ndarray, gradient: np.ndarray
+    ) -> np.ndarray:
+        """The state after one example."""
+        grown = squares + gradient**2
+        change = gradient - (np.sqrt(grown) - np.sqrt(squares)) / self.alpha * weights
+        return np.stack([pull + change, grown])
+
+
+@dataclass(frozen=True)
+class Slots:
+    """Where sparse weights lie: a feature's between two ``bounds``, with classes as ``owners``."""
+
+    bounds: np.ndarray
+    owners: np.ndarray
+
+    def of(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slots of the given features, end to end, and how many each has."""
+        starts = self.bounds[features]
+        sizes = self.bounds[features + 1] - starts
+        laid_out = bounds_of(sizes)
+        return (starts - laid_out[:-1]).repeat(sizes) + np.arange(laid_out[-1]), sizes
+
 
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Probabilities along the last axis."""
@@ -69,12 +94,45 @@ def fit_weights(examples: DataFrame, features: int, classes: int, settings: Ftrl
     An example has a ``draw`` that orders it, a ``label`` from 0, and distinct ``features`` with
     their ``values``. The result does not depend on how the examples are partitioned.
     """
-    context = examples.sparkSession.sparkContext
     state = np.zeros((features, 2, classes), np.float32)
+    return _fit(examples, state, lambda shard, own: _learn_online(shard, own, settings), settings)
+
+
+def fit_sparse_weights(
+    examples: DataFrame, features: int, classes: int, settings: Ftrl
+) -> tuple[Slots, np.ndarray]:
+    """Like `fit_weights`, with a weight for each feature in each class whose examples have it.
+
+    So the state grows with the examples, not with features times classes. Weights that end at zero
+    are left out.
+    """
+    seen = examples.select(F.explode("features").alias("feature"), F.col("label").cast("int"))
+    pairs = seen.distinct().toArrow().sort_by([(name, "ascending") for name in seen.columns])
+    numbers, owners = (column.to_numpy() for column in pairs.columns)
+
+    def slots(chosen: np.ndarray | slice) -> Slots:
+        return Slots(bounds_of(np.bincount(numbers[chosen], minlength=features)), owners[chosen])
+
+    def learn(shard: pa.Table, state: np.ndarray) -> np.ndarray:
+        return _learn_sparse(shard, state, shared.value, classes, settings)
+
+    shared = examples.sparkSession.sparkContext.broadcast(slots(slice(None)))
+    weights = _fit(examples, np.zeros((len(owners), 2), np.float32), learn, settings)
+    shared.unpersist()
+    return slots(weights != 0), weights[weights != 0]
+
+
+def _fit(
+    examples: DataFrame,
+    state: np.ndarray,
+    learn_online: Callable[[pa.Table, np.ndarray], np.ndarray],
+    settings: Ftrl,
+) -> np.ndarray:
+    context = examples.sparkSession.sparkContext
     shards = examples.count() // settings.shard_examples + 1
 
     def learn(key: tuple, shard: pa.Table) -> pa.Table:
-        learned = _learn_online(shard.sort_by("draw"), shared.value.copy(), settings)
+        learned = learn_online(shard.sort_by("draw"), shared.value.copy())
         return pa.table({"shard": [key[0]], "state": [learned.tobytes()]})
 
     dealt = examples.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
@@ -96,7 +154,20 @@ def _learn_online(shard: pa.Table, state: np.ndarray, settings: Ftrl) -> np.ndar
         errors = softmax(weights @ values)
         errors[label] -= 1
         gradient = errors[:, None] * values
-        grown = squares + gradient**2
-        pull += gradient - (np.sqrt(grown) - np.sqrt(squares)) / settings.alpha * weights
-        state[features] = np.stack([pull, grown]).transpose(2, 0, 1)
+        state[features] = settings.step(pull, squares, weights, gradient).transpose(2, 0, 1)
+    return state
+
+
+def _learn_sparse(
+    shard: pa.Table, state: np.ndarray, slots: Slots, classes: int, settings: Ftrl
+) -> np.ndarray:
+    columns = (shard[name].to_numpy() for name in ("label", "features", "values"))
+    for label, features, by_feature in zip(*columns):
+        at, sizes = slots.of(features)
+        owners, values = slots.owners[at], by_feature.repeat(sizes)
+        pull, squares = state[at].T.copy()
+        weights = settings.weights(pull, squares)
+        errors = softmax(np.bincount(owners, weights * values, classes)).astype(np.float32)
+        errors[label] -= 1
+        state[at] = settings.step(pull, squares, weights, errors[owners] * values).T
     return state

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.ftrl import Ftrl, fit_weights, labelled_sample, softmax
+from tallymill.llm.ftrl import Ftrl, Slots, fit_sparse_weights, labelled_sample, softmax
 from tallymill.llm.steps import stored_steps
 from tallymill.llm.words import as_lists, by_slices, plain_texts, sliced_batches, utf8_bytes
 from tallymill.operators.columns import with_computed
@@ -21,7 +21,6 @@ TRAINING = Ftrl(alpha=0.5, beta=1.0, l1=0.1, l2=0.1, epochs=2)
 
 _LONGEST_GRAM = 3
 _CELL_BITS = 20
-_MAX_WEIGHTS = 1 << 22
 _CALIBRATION_PARTS = 5
 _TEMPERATURES = np.geomspace(0.02, 50, 161)
 # The golden ratio as a 32-bit fraction, for multiplicative hashing.
@@ -30,11 +29,11 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """An ``idf`` for each of 2^20 hash cells, and at most 2^22 ``weights`` for some ``cells``."""
+    """An ``idf`` for each of 2^20 hash cells, and ``weights`` in ``slots`` by cell and language."""
 
     languages: list[str]
     idf: np.ndarray
-    cells: np.ndarray
+    slots: Slots
     weights: np.ndarray
     temperature: float = 1.0
 
@@ -46,7 +45,8 @@ def fit_language_model(
 
     Document frequencies are counted over all rows. The weights are fitted on four fifths of a
     sample of at most ``max_examples`` whole texts, and the temperature on the other fifth.
-    A sample too small to spare a fifth serves for both.
+    A sample too small to spare a fifth serves for both. Every n-gram of a language's examples can
+    get a weight for it, however many languages there are; only the L1 penalty prunes them.
     """
     usable = documents.select("doc_id", "lang", "text").dropna().where(_has_letter())
     with stored_steps(documents.sparkSession) as store:
@@ -54,9 +54,10 @@ def fit_language_model(
         first_draws = dict(sorted(sample.groupBy("label").agg(F.min("draw")).collect()))
         if not first_draws:
             idf = np.ones(1 << _CELL_BITS, np.float32)
-            return LanguageModel([], idf, np.zeros(0, int), np.zeros((0, 1), np.float32))
+            slots = Slots(np.zeros(len(idf) + 1, int), np.zeros(0, np.int32))
+            return LanguageModel([], idf, slots, np.zeros(0, np.float32))
         languages = list(first_draws)
-        idf, cells = _gram_statistics(usable, _MAX_WEIGHTS // len(languages))
+        idf = _inverse_frequencies(usable)
 
         numbered = sample.withColumn(
             "label", F.array_position(F.lit(languages), F.col("label")) - 1
@@ -64,10 +65,9 @@ def fit_language_model(
         # Each language keeps at least its first example for learning.
         is_first = F.col("draw").isin(*first_draws.values())
         calibrates = (F.xxhash64("draw") % _CALIBRATION_PARTS == 0) & ~is_first
-        examples = store(_examples(numbered.where(~calibrates), idf, cells))
-        weights = fit_weights(examples, len(cells), len(languages), training)
-        in_use = weights.any(axis=1)
-        model = LanguageModel(languages, idf, cells[in_use], weights[in_use])
+        examples = store(_examples(numbered.where(~calibrates), idf))
+        slots, weights = fit_sparse_weights(examples, len(idf), len(languages), training)
+        model = LanguageModel(languages, idf, slots, weights)
         unseen = numbered.where(calibrates)
         temperature = _best_temperature(numbered if unseen.isEmpty() else unseen, model)
         return replace(model, temperature=temperature)
@@ -86,7 +86,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         fields = [chances.argmax(axis=1).astype(np.int32), chances.max(axis=1)]
         return pa.StructArray.from_arrays(fields, ["best", "score"])
 
-    classes, temperature = model.weights.shape[1], model.temperature
+    classes, temperature = max(len(model.languages), 1), model.temperature
     guess = most_likely(_logits(documents, model))
     can_tell = _has_letter() & F.lit(bool(model.languages))
     language = F.lit(model.languages or [UNDETERMINED])[guess.best]
@@ -116,8 +116,8 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _gram_statistics(documents: DataFrame, max_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every cell's inverse document frequency, and the most frequent cells."""
+def _inverse_frequencies(documents: DataFrame) -> np.ndarray:
+    """Every cell's inverse document frequency."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(1 << _CELL_BITS, np.int64)
@@ -131,15 +131,15 @@ def _gram_statistics(documents: DataFrame, max_cells: int) -> tuple[np.ndarray,
     frequencies = np.bincount(cells, counts, 1 << _CELL_BITS)
     # Every text is framed by spaces, so the highest frequency is the number of documents.
     idf = 1 + np.log((1 + counts.max()) / (1 + frequencies))
-    return idf.astype(np.float32), cells[np.argsort(-counts, kind="stable")[:max_cells]]
+    return idf.astype(np.float32)
 
 
-def _examples(sample: DataFrame, idf: np.ndarray, cells: np.ndarray) -> DataFrame:
-    shared = sample.sparkSession.sparkContext.broadcast((idf, _feature_numbers(cells)))
+def _examples(sample: DataFrame, idf: np.ndarray) -> DataFrame:
+    shared = sample.sparkSession.sparkContext.broadcast(idf)
 
     def describe(texts: pa.Array) -> pa.Array:
-        rows, *fields = _tf_idf(texts, *shared.value)
-        lists = [as_lists(rows, field, len(texts)) for field in fields]
+        rows, cells, values = _tf_idf(texts, shared.value)
+        lists = [as_lists(rows, field, len(texts)) for field in (cells.astype(np.int32), values)]
         return pa.StructArray.from_arrays(lists, ["features", "values"])
 
     @F.arrow_udf("features array<int>, values array<float>")
@@ -151,14 +151,16 @@ def _examples(sample: DataFrame, idf: np.ndarray, cells: np.ndarray) -> DataFram
 
 
 def _logits(documents: DataFrame, model: LanguageModel) -> Column:
-    tables = model.idf, _feature_numbers(model.cells), model.weights.T.copy()
-    shared = documents.sparkSession.sparkContext.broadcast(tables)
+    shared = documents.sparkSession.sparkContext.broadcast((model.idf, model.slots, model.weights))
+    classes = max(len(model.languages), 1)
 
     def weigh(texts: pa.Array) -> pa.Array:
-        idf, numbers, weights = shared.value
-        rows, features, values = _tf_idf(texts, idf, numbers)
-        sums = [np.bincount(rows, own[features] * values, len(texts)) for own in weights]
-        return pa.array(list(np.array(sums, np.float64).T), pa.list_(pa.float64()))
+        idf, slots, weights = shared.value
+        rows, cells, values = _tf_idf(texts, idf)
+        at, sizes = slots.of(cells)
+        places = (rows * classes).repeat(sizes) + slots.owners[at]
+        sums = np.bincount(places, weights[at] * values.repeat(sizes), len(texts) * classes)
+        return pa.array(list(sums.astype(np.float64).reshape(-1, classes)), pa.list_(pa.float64()))
 
     @F.arrow_udf("array<double>")
     def logits(text: pa.Array) -> pa.Array:
@@ -182,20 +184,12 @@ def _best_temperature(sample: DataFrame, model: LanguageModel) -> float:
     return float(min(_TEMPERATURES, key=loss))
 
 
-def _feature_numbers(cells: np.ndarray) -> np.ndarray:
-    numbers = np.full(1 << _CELL_BITS, -1, np.int32)
-    numbers[cells] = np.arange(len(cells))
-    return numbers
-
-
-def _tf_idf(texts: pa.Array, idf: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, feature and value. Unknown n-grams count in a text's length, and so weaken the rest."""
+def _tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, cell and value. Unknown n-grams count in a text's length, and so weaken the rest."""
     rows, cells, counts = _gram_counts(texts)
     values = (1 + np.log(counts.astype(np.float32))) * idf[cells]
     values /= np.sqrt(np.bincount(rows, values**2)).astype(np.float32)[rows]
-    features = numbers[cells]
-    known = features >= 0
-    return rows[known], features[known], values[known]
+    return rows, cells, values
 
 
 def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, ...]:

@@ -95,6 +95,20 @@ def test_one_example_of_each_language_is_enough_to_keep_them(spark):
     assert bag(language.keep_identified(few, language.fit_language_model(few))) == bag(few)
 
 
+def test_a_rare_script_is_kept_among_hundreds_of_languages(spark):
+    def text(lang: int, turn: int) -> str:
+        letters = "".join(chr(0x4E00 + 50 * lang + n) for n in range(50))
+        return letters[turn:] + letters[:turn]
+
+    written = [(lang, n % 5) for lang in range(250) for n in range(15 if lang else 5)]
+    corpus = frame(
+        spark, DOCUMENT, [(n, text(*own), f"l{own[0]}", "") for n, own in enumerate(written)]
+    )
+    model, rare = language.fit_language_model(corpus), documents(spark, [text(0, 20)])
+    assert rows(language.identify_languages(rare, model).select("lang_pred")) == [("l0",)]
+    assert bag(language.keep_identified(rare, model)) == bag(rare)
+
+
 def test_held_out_languages_of_the_sample_table(spark, data_dir):
     found = queries.document_languages(spark, data_dir).where("held_out")
     truth = found.join(load_corpus_table(spark, data_dir, "documents"), "doc_id")
