@@ -39,10 +39,12 @@ def unusual_hours(requests: DataFrame, min_score: float = 3.0) -> DataFrame:
     """The hours that score at least ``min_score``, most unusual first, with the ``signals`` why.
 
     Those are any of ``errors``, ``slow`` or ``fast``, and ``traffic_surge`` or ``traffic_drop``.
+    The hours of a year without logs are scored too, but teach nothing of what is usual.
     """
     hours = _hourly(requests)
-    first_look = _scored(hours.withColumn("is_normal", F.lit(True)))
-    is_normal = f"greatest(errors, latency, traffic) < {min_score} AS is_normal"
+    is_logged = "(in_lost_year = 0 OR request_count > 0)"
+    first_look = _scored(hours.withColumn("is_normal", F.expr(is_logged)))
+    is_normal = f"{is_logged} AND greatest(errors, latency, traffic) < {min_score} AS is_normal"
     scored = _scored(materialize(first_look.selectExpr(*hours.columns, is_normal)))
     signals = ", ".join(f"if({z} >= {min_score}, '{name}', NULL)" for name, z in _SIGNALS.items())
     worst = scored.withColumn("score", F.expr(f"greatest({', '.join(_SIGNALS.values())})"))
@@ -95,13 +97,13 @@ def _expected_hours(logged: DataFrame) -> DataFrame:
     )
     year = f"floor({{}} / {_HOURS_PER_YEAR})"
     years = f"explode(sequence({year.format('first')}, {year.format(measured['end'])})) AS year"
-    midnights = calendar_of(days).selectExpr("unix_date(day) * 24L AS midnight")
-    calendar = midnights.selectExpr("midnight", f"{year.format('midnight')} AS year")
+    midnights = calendar_of(days).selectExpr("unix_date(day) * 24L AS midnight", "in_lost_year")
+    calendar = midnights.selectExpr("*", f"{year.format('midnight')} AS year")
     return (
         join_inner(starts.selectExpr("endpoint", "first", years), calendar, ["year"])
-        .selectExpr("endpoint", "first", "explode(sequence(midnight, midnight + 23)) AS hour")
+        .withColumn("hour", F.expr("explode(sequence(midnight, midnight + 23))"))
         .where(f"hour BETWEEN first AND {measured['end']}")
-        .drop("first")
+        .selectExpr("endpoint", "hour", "int(in_lost_year) AS in_lost_year")
     )
 
 

@@ -20,12 +20,21 @@ def mark_stray_days(days: DataFrame) -> DataFrame:
 
 
 def calendar_of(marked: DataFrame) -> DataFrame:
-    """Each ``day`` from the first to the last that is not stray, but for years without any."""
+    """Each ``day`` from the first to the last that is not stray, made a year at a time.
+
+    ``in_lost_year`` marks the years without any such day, which say nothing of what is usual.
+    """
     regular = marked.where("NOT is_stray")
     first, last = (regular.agg(end("day")).scalar() for end in (F.min, F.max))
+    in_use = regular.groupBy(F.trunc("day", "year").alias("year")).count()
     return (
-        regular.select(F.trunc("day", "year").alias("year"))
-        .distinct()
-        .selectExpr("explode(sequence(year, add_months(year, 12) - 1)) AS day")
+        in_use.selectExpr("sequence(min(year), max(year), INTERVAL 1 YEAR) AS years")
+        .selectExpr("explode(years) AS year")
+        .repartition("year")
+        .join(in_use, "year", "left")
+        .selectExpr(
+            "explode(sequence(year, add_months(year, 12) - 1)) AS day",
+            "count IS NULL AS in_lost_year",
+        )
         .where(F.col("day").between(first, last))
     )

@@ -47,8 +47,9 @@ def suspect_days(lines: DataFrame, factor: float = 2.0) -> DataFrame:
     Usual is the median of the same weekday's days with lines from four weeks before to four weeks
     after or, deep in a long gap, of that weekday at all times. A day is listed if it is off by at
     least ``factor``, but a weekday that is mostly closed is never missing. A ``stray`` day, far
-    from all others, is listed for itself and does not stretch the calendar. The windows see one row
-    per calendar day.
+    from all others, is listed for itself and does not stretch the calendar. A year without lines is
+    missing day by day, and makes no weekday count as closed. The windows see one row per calendar
+    day.
     """
     counted = drop_invalid_time(lines.groupBy("date").count(), "day", parse_day(F.col("date")))
     days = mark_stray_days(materialize(counted))
@@ -67,7 +68,7 @@ def suspect_days(lines: DataFrame, factor: float = 2.0) -> DataFrame:
         .selectExpr(
             "*",
             f"sort_array(collect_list(nullif(line_count, 0)) OVER ({nearby})) AS counts",
-            f"median(line_count) OVER ({weekday}) AS overall",
+            f"median(if(in_lost_year, NULL, line_count)) OVER ({weekday}) AS overall",
         )
         .selectExpr(
             "day", "line_count", f"coalesce({middle}, overall) AS usual_lines", finding

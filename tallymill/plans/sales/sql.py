@@ -217,11 +217,12 @@ WITH counted AS (
 ), calendar AS (
     SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM regular
 ), days AS (
-    SELECT day, coalesce(n, 0) AS line_count FROM calendar LEFT JOIN regular USING (day)
-    WHERE year(day) IN (SELECT year(day) FROM regular)
-        AND day NOT IN (SELECT day FROM counted EXCEPT SELECT day FROM regular)
+    SELECT day, coalesce(n, 0) AS line_count,
+        year(day) NOT IN (SELECT year(day) FROM regular) AS in_lost_year
+    FROM calendar LEFT JOIN regular USING (day)
+    WHERE day NOT IN (SELECT day FROM counted EXCEPT SELECT day FROM regular)
 ), compared AS (
-    SELECT *, median(line_count) OVER weekday AS overall,
+    SELECT day, line_count, median(if(in_lost_year, NULL, line_count)) OVER weekday AS overall,
         coalesce(median(nullif(line_count, 0)) OVER nearby, overall) AS usual_lines
     FROM days WINDOW weekday AS (PARTITION BY isodow(day)),
         nearby AS (PARTITION BY isodow(day) ORDER BY day ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING)

@@ -209,6 +209,16 @@ def test_every_hour_of_a_long_silence_is_ranked_and_a_stray_date_adds_none(spark
     }
 
 
+def test_every_hour_of_a_lost_year_is_a_drop_and_the_others_stay_usual(spark):
+    hours = [datetime(2023, 12, 25, tzinfo=UTC) + timedelta(hours=n) for n in range(380 * 24)]
+    times = [hour.isoformat() for hour in hours if hour.year != 2024]
+    logs = [(0, time, "/a", "GET", "200", "10") for time in times * 20]
+    ranked = unusual_hours(valid_requests(frame(spark, API_LOGS, logs)))
+    assert dict(rows(ranked.select("hour_start", "signals"))) == {
+        hour: "traffic_drop" for hour in hours if hour.year == 2024
+    }
+
+
 def test_planted_incidents_are_the_most_unusual_hours(spark):
     chance, start = random.Random(4), datetime(2030, 1, 7, tzinfo=UTC)
     planted = {108: "errors", 205: "slow", 302: "traffic_drop", 410: "traffic_surge"}

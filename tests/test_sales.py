@@ -265,3 +265,12 @@ def test_suspect_days_pass_over_closing_days_and_report_a_stray_date_for_itself(
         **{9: "missing", 17: "thin", 25: "swollen"},
         **{n: "missing" for n in range(70, 112) if n % 7 != 6},
     }
+
+
+def test_every_open_day_of_a_lost_year_is_missing(spark):
+    span = (date(2023, 11, 1) + timedelta(n) for n in range(490))
+    open_days = [day for day in span if day.weekday() != 6]
+    lines = [(str(day), "Mug", "c", 1, 1) for day in open_days * 4 if day.year != 2024]
+    assert rows(quality.suspect_days(frame(spark, SALES, lines)), "day") == [
+        (day, 0, 4, "missing") for day in open_days if day.year == 2024
+    ]
