@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.aggregates import with_values
 from tallymill.operators.joins import Lookup, attach_statistics, join_inner
 from tallymill.plans.customers.master import current_customers
+from tallymill.session import sized_for, tasks_for
 from tallymill.workspace import materialize, materialize_and_measure, staged
 
 # The weight of the shop-wide frequencies that each segment's frequencies are blended with.
@@ -22,29 +23,36 @@ def predict_segments(lines: DataFrame, master: DataFrame, hold_out_every: int =
     ``row_kind`` is ``train``, ``unknown``, or ``held_out`` for known customers whom the model did
     not learn from, and who therefore show how accurate it is.
     """
+    spark, purchases = lines.sparkSession, with_values(lines, "customer_id")
+    with sized_for(spark, purchases.count()), staged(_clues(purchases)) as clues:
+        customers, measured = materialize_and_measure(
+            _customers(purchases, master, hold_out_every), rows=F.count("*")
+        )
+        training = customers.where("row_kind = 'train'").selectExpr(
+            "customer_id", "known_segment segment"
+        )
+        sizes = materialize(training.groupBy("segment").agg(F.count("*").alias("size")))
+        tasks = tasks_for(spark, measured["rows"] * sizes.count())
+        scores = _scores(clues, join_inner(clues, training, ["customer_id"]), sizes, tasks)
+        best = F.expr("min_by(segment, struct(-score, segment)) AS best")
+        predicted = materialize(scores.groupBy("customer_id").agg(best))
+    commonest = sizes.agg(F.expr("min_by(segment, struct(-size, segment)) AS commonest"))
+    return attach_statistics(customers.join(predicted, "customer_id", "left"), commonest).select(
+        *customers.columns, F.coalesce("best", "commonest").alias("predicted_segment")
+    )
+
+
+def _customers(purchases: DataFrame, master: DataFrame, hold_out_every: int) -> DataFrame:
     row_kind = (
         "CASE WHEN segment IS NULL THEN 'unknown'"
         f" WHEN row_no % {hold_out_every} = 0 THEN 'held_out' ELSE 'train' END"
     )
-    purchases = with_values(lines, "customer_id")
-    customers = materialize(
+    return (
         purchases.select("customer_id")
         .distinct()
         .join(current_customers(master), "customer_id", "left")
         .selectExpr("customer_id", f"{row_kind} AS row_kind", "segment AS known_segment")
     )
-    training = customers.where("row_kind = 'train'").selectExpr(
-        "customer_id", "known_segment segment"
-    )
-    sizes = training.groupBy("segment").agg(F.count("*").alias("size"))
-    with staged(_clues(purchases)) as clues:
-        scores = _scores(clues, join_inner(clues, training, ["customer_id"]), sizes)
-        best = F.expr("min_by(segment, struct(-score, segment)) AS best")
-        predicted = materialize(scores.groupBy("customer_id").agg(best))
-    commonest = sizes.agg(F.expr("min_by(segment, struct(-size, segment)) AS commonest"))
-    return attach_statistics(customers.join(predicted, "customer_id", "left"), commonest).select(
-        *customers.columns, F.coalesce("best", "commonest").alias("predicted_segment")
-    )
 
 
 def _clues(purchases: DataFrame) -> DataFrame:
@@ -60,24 +68,31 @@ def _clues(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _scores(clues: DataFrame, training: DataFrame, sizes: DataFrame) -> DataFrame:
+def _scores(clues: DataFrame, training: DataFrame, sizes: DataFrame, tasks: int) -> DataFrame:
     """Each customer's ``score`` for every ``segment`` that shares a clue with them.
 
     A clue that a segment never showed is equally unlikely in all such segments but for their
     volumes. So evidence is kept only for the pairs that occur, and there may be any number of
     segments.
+
+    A clue's evidence travels as one list, and is unpacked only after the customers are dealt out
+    over the ``tasks``. A task of the join meets a clue or two of very many customers, so adding up
+    there would keep a separate sum for almost every term.
     """
     seen, measured = materialize_and_measure(
         training.groupBy("clue", "segment").agg(F.sum("weight").alias("seen")),
         total=F.expr("coalesce(sum(seen), 1)"),
     )
     overall = seen.groupBy("clue").agg((F.sum("seen") / measured["total"]).alias("overall"))
-    evidence = seen.join(overall, "clue").selectExpr(
-        "clue", "segment", f"log1p(seen / ({_SMOOTHING} * overall)) AS evidence"
+    entry = f"struct(segment, log1p(seen / ({_SMOOTHING} * overall)) AS evidence)"
+    evidence = (
+        seen.join(overall, "clue").groupBy("clue").agg(F.expr(f"collect_list({entry}) AS entries"))
     )
     volumes = seen.groupBy("segment").agg(F.sum("seen").alias("volume")).join(sizes, "segment")
     in_favour = (
         join_inner(clues, evidence, ["clue"])
+        .repartition(tasks, "customer_id")
+        .selectExpr("customer_id", "weight", "inline(entries)")
         .groupBy("customer_id", "segment")
         .agg(F.expr("sum(weight * evidence) AS evidence"))
         .join(clues.groupBy("customer_id").agg(F.sum("weight").alias("weight")), "customer_id")

@@ -1,5 +1,6 @@
 """Building a session, and the session settings that steer the library."""
 
+import math
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -8,6 +9,9 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.tallymill.rowsPerTask"
 
+# About what a narrow row takes in a compressed shuffle.
+_SHUFFLED_ROW_BYTES = 16
+
 RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression doubles the time to build a plan.
@@ -55,6 +59,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks so many narrow rows need; never fewer than a shuffle starts with."""
+    return max(shuffle_partitions(spark), math.ceil(rows / rows_per_task(spark)))
+
+
+@contextmanager
+def sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Give the scans and shuffles that run inside a block enough tasks for so many narrow rows.
+
+    Small partitions are merged only up to a task's share of rows, since a join may widen them.
+    """
+    tasks, task_bytes = tasks_for(spark, rows), rows_per_task(spark) * _SHUFFLED_ROW_BYTES
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(tasks),
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasts are turned off."""
     return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")

@@ -50,6 +50,33 @@ def recorded_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def recorded_shuffles() -> Iterator[list[tuple[int, int]]]:
+    """Collect the rows and partitions of every shuffle behind a checkpoint inside the block."""
+    shuffles, checkpoint = [], ClassicDataFrame.checkpoint
+
+    def record_checkpoint(frame: DataFrame) -> DataFrame:
+        stored = checkpoint(frame)
+        shuffles.extend(_shuffles(frame._jdf.queryExecution().executedPlan()))
+        return stored
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "checkpoint", record_checkpoint)
+        yield shuffles
+
+
+def _shuffles(node) -> Iterator[tuple[int, int]]:
+    name, children = node.nodeName(), node.children()
+    if name == "Exchange":
+        yield node.metrics().apply("shuffleRecordsWritten").value(), node.numPartitions()
+    elif name == "AdaptiveSparkPlan":
+        yield from _shuffles(node.executedPlan())
+    elif name.endswith("QueryStage"):
+        yield from _shuffles(node.plan())
+    for index in range(children.size()):
+        yield from _shuffles(children.apply(index))
+
+
 @contextmanager
 def touched_folders(table: Path) -> Iterator[set[str]]:
     """Collect the names of a table's innermost folders whose files the block reads or writes."""

@@ -20,8 +20,10 @@ from tallymill.plans.logs.sql import COLLECTED_REQUESTS
 from tallymill.plans.orders.sql import CUSTOMER_ACTIVITY
 from tallymill.plans.sales.sql import DAILY_CATEGORY_SALES
 from tallymill.schemas import API_LOGS, CUSTOMER_MASTER, ORDER_LINES, SALES, SALES_ORDERS
+from tallymill.session import ROWS_PER_TASK, session_settings
 from tests.compare import assert_matches_sql, connect
 from tests.frames import frame, rows
+from tests.plans import recorded_shuffles
 
 
 def test_the_forecast_beats_the_recent_mean(spark, large_data_dir):
@@ -123,6 +125,41 @@ def test_there_may_be_any_number_of_segments(spark):
     assert len(predicted) == 2200 and all(row[3][1:] == row[0][1:] for row in predicted)
 
 
+@pytest.mark.parametrize("buyers", [200, 1600])
+def test_more_buyers_get_more_tasks_to_score_segments_not_fuller_ones(spark, as_if_large, buyers):
+    listed = [(5 * n + 1, f"K{n}", "", f"G{n % 11}", "") for n in range(buyers)]
+    bought = [
+        (None, None, f"K{n}", f"P{(n + k) % 20}", 1, None) for n in range(buyers) for k in range(10)
+    ]
+    lines, master = frame(spark, ORDER_LINES, bought), frame(spark, CUSTOMER_MASTER, listed)
+    with session_settings(spark, {ROWS_PER_TASK: "500"}), recorded_shuffles() as shuffles:
+        settings = spark.conf.getAll
+        assert predict_segments(lines, master).count() == buyers
+        assert spark.conf.getAll == settings
+    # A line gives two clues, however many segments share them.
+    assert len(bought) <= max(moved for moved, _ in shuffles) <= 2 * len(bought)
+    assert max(moved / tasks for moved, tasks in shuffles) <= 2 * 500
+
+
+def test_every_clue_counts_towards_every_segment_that_showed_it(spark, either_path):
+    segments, times = np.arange(60) % 4, np.random.default_rng(7).poisson(0.6, (120, 25))
+    listed = [(5 * n + 1, f"K{n:03}", "", f"G{own}", "") for n, own in enumerate(segments)]
+    bought = [
+        (None, None, f"K{n:03}", f"P{product}", 1, None)
+        for (n, product), count in np.ndenumerate(times)
+        for _ in range(count)
+    ]
+    weights = np.log2(1 + np.column_stack([times, times.sum(1)]))
+    seen = np.array([weights[:60][segments == own].sum(0) for own in range(4)])
+    frequencies = (seen + 1000 * seen.sum(0) / seen.sum()) / (seen.sum(1, keepdims=True) + 1000)
+    likelihoods = weights @ np.log(frequencies).T / np.sqrt(weights.sum(1, keepdims=True))
+    expected = (np.log(np.bincount(segments)) + 2 * likelihoods).argmax(1)
+    assert len(set(expected)) == 4
+    lines, master = frame(spark, ORDER_LINES, bought), frame(spark, CUSTOMER_MASTER, listed)
+    predicted = rows(predict_segments(lines, master), "customer_id")
+    assert [row[3] for row in predicted] == [f"G{best}" for best in expected]
+
+
 def test_clusters_are_tight_and_settled(spark, data_dir):
     clustered = queries.customer_behavior_clusters(spark, data_dir)
     assert_matches_sql(clustered.drop("cluster_id"), CUSTOMER_ACTIVITY, data_dir)
