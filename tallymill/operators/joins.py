orders_without_customer: shuffle ids, not every order line

Symptom: Cost jumped once the customer master was too large to broadcast: 0.01 MB of shuffle on the smallest tables, 24.8 MB on 262,000 lines and 99.5 MB on 2.6 million.
Evidence: All 2,615,600 lines were shuffled whole (95.5 MB) and sorted for a merge join that kept 71,429 of them.
Fix: The anti join groups the ids of both sides to find the absent ones, then picks their lines by a semi join behind Spark's size-bounded Bloom filter. Spark still divides the lines of a hot absent id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 665 -> 242 s, shuffle 2.84 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 369 -> 42 MB; at 6 GB of input CPU 1064 -> 383 s, shuffle 6.11 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 23 -> 4 s, peak JVM execution memory of a task 371 -> 118 MB; with hot keys, at 1 GB of input CPU 733 -> 183 s, shuffle 2.79 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 15 -> 2 s, peak JVM execution memory of a task 369 -> 42 MB.

@@ -11,13 +11,16 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tallymill.operators.aggregates import latest_per_key
 from tallymill.operators.columns import quoted
-from tallymill.session import broadcast_limit, shuffle_partitions
-from tallymill.workspace import materialize_and_measure
+from tallymill.session import broadcast_limit, session_settings, shuffle_partitions
+from tallymill.workspace import materialize, materialize_and_measure
 
 # A hot key is divided into shares this many times smaller than what a task gets on average.
 SHARES_PER_TASK = 4
 HOT_KEY_SAMPLE = 0.05
 
+# About 1% of the other keys pass such a Bloom filter. Spark bounds its size, by default to 8 MB.
+FILTER_BITS_PER_KEY = 10
+
 
 class Lookup:
     """A keyed table, computed and measured once, that any number of frames can be joined to.
@@ -45,6 +48,27 @@ class Lookup:
         joined = rows.join(table, F.expr(" AND ".join(matches)), how)
         return joined.drop(*self._keys.values(), "_salt", "_table_salt")
 
+    def unmatched(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the table lacks, like a ``left_anti`` `join`.
+
+        If the table is too large to broadcast, a pass over the key columns finds the absent keys,
+        and a second one picks their rows. Rows that have a match are then hardly shuffled.
+        """
+        if self._is_small:
+            return self.join(rows, "left_anti")
+        own, other = [*map(quoted, self._keys)], [*self._keys.values()]
+        listed = self._table.select(*other, F.lit(1).alias("_listed"))
+        is_absent = F.col("_listed") == 0
+        keys, measured = materialize_and_measure(
+            listed.union(rows.select(*own, F.lit(0)))
+            .groupBy(other)
+            .agg(F.max("_listed").alias("_listed")),
+            absent=F.count_if(is_absent),
+        )
+        matches = F.expr(" AND ".join(f"{left} <=> {right}" for left, right in zip(own, other)))
+        with session_settings(rows.sparkSession, _filtered_join(measured["absent"])):
+            return materialize(rows.join(keys.where(is_absent), matches, "left_semi"))
+
     def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         own_hash, table_hash = F.xxhash64(*map(quoted, self._keys)), F.xxhash64(
             *self._keys.values()
@@ -67,6 +91,23 @@ class Lookup:
         )
 
 
+def _filtered_join(keys: int) -> dict[str, str]:
+    """Settings for a semi join to so many keys, which a ``where`` picks from a stored table.
+
+    Spark drops the other rows before the shuffle by a Bloom filter, and divides those of a hot key.
+    """
+    bloom, items = "spark.sql.optimizer.runtime.bloomFilter", max(keys, 1)
+    return {
+        f"{bloom}.applicationSideScanSizeThreshold": "0",
+        f"{bloom}.creationSideThreshold": "1p",
+        f"{bloom}.expectedNumItems": str(items),
+        f"{bloom}.numBits": str(items * FILTER_BITS_PER_KEY),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "0",
+    }
+
+
 def _hot_keys(keys: DataFrame) -> tuple[DataFrame, bool]:
     """The keys that need several ``_shares``, and whether one is crowded into few partitions.
 
@@ -133,7 +174,7 @@ def join_left_default(
 
 def join_anti(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is absent from ``table``."""
-    return Lookup(table.select(*keys).distinct(), keys).join(rows, "left_anti")
+    return Lookup(table.select(*keys).distinct(), keys).unmatched(rows)
 
 
 def join_lookup_last(

@@ -15,7 +15,10 @@ from tallymill.operators.baskets import frequent_pairs
 from tallymill.operators.components import connected_components
 from tallymill.operators.differences import diff_by_key, diff_by_position
 from tallymill.schemas import SALES
+from tallymill.session import session_settings
+from tallymill.workspace import materialize
 from tests.frames import bag, frame, rows
+from tests.plans import recorded_shuffles
 
 
 def _grouped_values() -> dict[str | None, list[float | None]]:
@@ -127,6 +130,30 @@ def test_joins_match_null_keys_and_repeat_for_repeated_keys(spark, either_path):
     assert bag(defaulted.select("segment")) == {("old",): 50, ("Unknown",): 52, ("blank",): 1}
 
 
+def test_an_anti_join_does_not_shuffle_the_rows_that_have_a_match(spark, as_if_large):
+    lines = spark.range(40000, numPartitions=4).selectExpr("string(id % 500) AS key", "id")
+    with recorded_shuffles() as shuffles:
+        unmatched = joins.join_anti(lines, lines.where("id < 490"), ["key"])
+        assert materialize(unmatched).count() == 800
+    assert max(count for count, _ in shuffles) < 4000
+
+
+@pytest.mark.parametrize("listed", [[], ["a", "a", ""], ["a", None], ["a", "A", "", None]])
+def test_an_anti_join_keeps_repeats_and_tells_null_from_empty(spark, either_path, listed):
+    values = [("a", 1), ("A", 2), ("A", 2), ("", 3), (None, 4), (None, 4), (None, None)]
+    lines, table = frame(spark, "id string, n long", values), frame(spark, "id string", zip(listed))
+    expected = Counter(row for row in values if row[0] not in listed)
+    assert bag(joins.join_anti(lines, table, ["id"])) == expected
+    assert not bag(joins.join_anti(lines.limit(0), table, ["id"]))
+
+
+def test_the_rows_of_a_hot_absent_key_are_spread(spark, as_if_large):
+    lines = spark.range(32000, numPartitions=32).selectExpr("if(id % 4 > 0, -1, id) AS key", "id")
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        unmatched = joins.join_anti(lines, spark.range(31000).toDF("key"), ["key"])
+    assert unmatched.count() == 24250 and _largest_partition(unmatched) < 12000
+
+
 def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark, as_if_large):
     lines = spark.range(32000, numPartitions=32).selectExpr("if(id % 4 > 0, 0, id % 500) AS key")
     joined = joins.join_left(lines, spark.range(500).selectExpr("id AS key", "id"), ["key"])
