@@ -7,6 +7,7 @@ vocabulary taken from the target; every other word is the same unknown token in
 The vocabulary, its unigram and backoff figures and the bigrams grow with the input, so they stay
 tables. Only their commonest rows are broadcast, which takes the hot keys out of the joins that find
 all others. Words are numbered first, as numbers take far less room in a shuffle than hashes do.
+A rare bigram takes note of its texts while it is counted, so its loss needs no join back to them.
 """
 
 import math
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.errors import DataError
@@ -26,6 +27,7 @@ from tallymill.llm.buckets import bucket_count, count_keys, dealt, gathered
 from tallymill.llm.steps import stored_steps
 from tallymill.llm.words import (
     as_lists,
+    bounds_of,
     by_slices,
     find_in,
     hashed_words,
@@ -35,7 +37,7 @@ from tallymill.llm.words import (
     utf8_bytes,
 )
 from tallymill.operators.ranking import largest_first, with_position
-from tallymill.session import session_settings
+from tallymill.session import session_settings, size_setting
 from tallymill.sources.tables import spread
 from tallymill.workspace import materialize, staged
 
@@ -50,7 +52,10 @@ _BEFORE = f"shiftrightunsigned(bigram, {_TOKEN_BITS})"
 _TOKEN = f"(bigram & {2**_TOKEN_BITS - 1})"
 _MODELS = ("target", "background")
 _COUNTED_AT_ONCE = 4 << 20
-# Rare bigrams are joined in turns, so that only one turn's shuffle files are on disk at a time.
+_SUMMED_AT_ONCE = 16 << 20
+# Only a bigram that some slice of the corpus has this often is considered for the broadcast.
+_REPEATS = 3
+# Bigrams are counted and scored in turns, so that only one turn's shuffle files are on disk.
 _TURNS = 2
 # Losses are summed as whole millionths of a bit, so that the order of summing does not matter.
 _PER_BIT = 1_000_000
@@ -98,17 +103,21 @@ def cross_entropy_difference(
                 in_target = tokenized.enter_context(_tokenized(target_texts, vocabulary, head))
             texts = documents.select("doc_id", text)
             in_corpus = tokenized.enter_context(_tokenized(texts, vocabulary, head))
-            counted, buckets = _bigram_counts(in_target, in_corpus)
-            counts = store(counted)
-            margins, to_score = store(_margins(counts, size)), counts.where("background > 0")
-            common = _losses(store(_commonest(to_score, broadcast_bigrams)), margins, head_end)
-            begun = store(_first_losses(in_corpus, _lookup(common)))
-        rare, turns = _rare_by_bucket(begun, buckets), []
-        for turn in range(_TURNS):
-            is_due = F.col("bucket") % _TURNS == turn
-            losses = _losses(to_score.where(is_due), margins, head_end)
-            turns.append(store(_rare_losses(rare.where(is_due), losses, buckets)))
-        totals = _added_up(reduce(DataFrame.union, turns), "serial")
+            tokens = _token_count(in_target.select("tokens").union(in_corpus.select("tokens")))
+            repeated = store(_repeated_bigrams(in_corpus, tokens))
+            common = _lookup(_commonest(repeated, broadcast_bigrams).select("bigram"))
+            turns = [
+                store(_bigram_counts(in_target, in_corpus, common, tokens, turn))
+                for turn in range(_TURNS)
+            ]
+            counts = reduce(DataFrame.union, turns)
+            with session_settings(spark, _summing_scans(spark)):
+                margins = store(_margins(counts, size))
+            losses = _losses(store(counts.where("is_common").drop("serials")), margins, head_end)
+            begun = store(_first_losses(in_corpus, _lookup(losses.select("bigram", *_MODELS))))
+        with session_settings(spark, _summing_scans(spark)):
+            rare = [store(_rare_losses(turn, margins, head_end)) for turn in turns]
+        totals = _added_up(reduce(DataFrame.union, rare), "serial")
         bits = (
             f"try_divide({name} + coalesce(rare_{name}, 0), n_tokens * {_PER_BIT}) AS {name}_bits"
             for name in _MODELS
@@ -208,18 +217,111 @@ def _bigrams(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, before.astype(np.int64) << _TOKEN_BITS | tokens
 
 
-def _bigram_counts(in_target: DataFrame, in_corpus: DataFrame) -> tuple[DataFrame, int]:
-    """Every ``bigram`` with its ``bucket`` and each model's count, and the number of buckets."""
+def _token_count(texts: DataFrame) -> int:
+    (size,) = texts.agg(F.sum(F.octet_length("tokens"))).first()
+    return (size or 0) * 8 // _TOKEN_BITS
+
+
+def _repeated_bigrams(in_corpus: DataFrame, tokens: int) -> DataFrame:
+    """The bigrams that slices of the corpus repeat, with a lower bound of their ``background``.
+
+    This only chooses what is broadcast. It misses at most `_REPEATS` - 1 uses in a slice, so no
+    hot bigram escapes it.
+    """
 
     def list_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for packed in (batch["tokens"] for batch in batches):
-            yield from (_bigrams(packed[part])[1] for part in slices_of(packed, _COUNTED_AT_ONCE))
+            for part in slices_of(packed, _COUNTED_AT_ONCE):
+                distinct, uses = np.unique(_bigrams(packed[part])[1], return_counts=True)
+                yield distinct.repeat(np.where(uses >= _REPEATS, uses, 0))
+
+    buckets = bucket_count(in_corpus.sparkSession, tokens // _REPEATS)
+    counts = count_keys({"background": in_corpus.select("tokens")}, list_bigrams, buckets)
+    return counts.selectExpr("key AS bigram", "background")
+
+
+def _bigram_counts(
+    in_target: DataFrame, in_corpus: DataFrame, common: Broadcast, tokens: int, turn: int
+) -> DataFrame:
+    """Each ``bigram`` of a turn with each model's exact count, and whether it ``is_common``.
+
+    The others have the ``serials`` of the corpus texts that use them, one for each use.
+    """
+    buckets = bucket_count(in_corpus.sparkSession, tokens // _TURNS)
+
+    def count_target(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, bigrams in _uses_in_turn(batches, turn):
+            distinct, uses = np.unique(bigrams, return_counts=True)
+            yield dealt(buckets, distinct, target=uses.astype(np.int32))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        bigrams, which = np.unique(gathered(bucket, "key"), return_inverse=True)
+        lengths = pc.list_value_length(bucket["key"]).to_numpy()
+
+        def owners(name: str) -> np.ndarray:
+            return which[bucket[name].is_valid().to_numpy().repeat(lengths)]
+
+        target, common_uses = (
+            np.bincount(owners(model), gathered(bucket, model), len(bigrams)).astype(np.int64)
+            for model in _MODELS
+        )
+        rare = owners("serial")
+        rare_uses = np.bincount(rare, minlength=len(bigrams))
+        serials = gathered(bucket, "serial")[np.argsort(rare)]
+        return pa.table(
+            {
+                "bigram": bigrams,
+                "target": target,
+                "background": common_uses + rare_uses,
+                "is_common": common_uses > 0,
+                "serials": pa.ListArray.from_arrays(bounds_of(rare_uses), serials),
+            }
+        )
+
+    lists = "bucket long, key array<long>, target array<int>"
+    of_target = in_target.mapInArrow(count_target, lists)
+    of_corpus = _rare_by_bucket(in_corpus, common, buckets, turn)
+    both = of_target.unionByName(of_corpus, allowMissingColumns=True)
+    schema = "bigram long, target long, background long, is_common boolean, serials array<long>"
+    return both.groupBy("bucket").applyInArrow(add_up, schema)
+
 
-    sides = in_target.select("tokens"), in_corpus.select("tokens")
-    (size,) = DataFrame.union(*sides).agg(F.sum(F.octet_length("tokens"))).first()
-    buckets = bucket_count(in_corpus.sparkSession, (size or 0) * 8 // _TOKEN_BITS)
-    counts = count_keys(dict(zip(_MODELS, sides)), list_bigrams, buckets)
-    return counts.withColumnRenamed("key", "bigram"), buckets
+def _rare_by_bucket(in_corpus: DataFrame, common: Broadcast, buckets: int, turn: int) -> DataFrame:
+    """In lists by ``bucket``: each use of a rare bigram with its ``serial``; the others counted."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.array(common.value[0])
+        for serials, bigrams in _uses_in_turn(batches, turn):
+            is_common = np.asarray(pc.is_in(bigrams, known))
+            rare = dealt(buckets, bigrams[~is_common], serial=serials[~is_common])
+            yield rare.append_column("background", pa.nulls(len(rare), pa.list_(pa.int32())))
+            distinct, uses = np.unique(bigrams[is_common], return_counts=True)
+            counted = dealt(buckets, distinct, background=uses.astype(np.int32))
+            yield counted.add_column(2, "serial", pa.nulls(len(counted), pa.list_(pa.int64())))
+
+    schema = "bucket long, key array<long>, serial array<long>, background array<int>"
+    return in_corpus.select("serial", "tokens").mapInArrow(deal, schema)
+
+
+def _uses_in_turn(
+    batches: Iterator[pa.RecordBatch], turn: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slice by slice, the text's serial and the bigram of each use that falls to a turn."""
+    for batch in batches:
+        for part in slices_of(batch["tokens"], _COUNTED_AT_ONCE):
+            rows, bigrams = _bigrams(batch["tokens"][part])
+            due = np.flatnonzero(bigrams % _TURNS == turn)
+            yield batch["serial"][part].to_numpy()[rows[due]], bigrams[due]
+
+
+def _summing_scans(spark: SparkSession) -> dict[str, str]:
+    """Settings for scans whose tasks keep and hand on a sum for each token or text that they meet.
+
+    A task's share is bounded for its memory, and filled up with small files for a small shuffle.
+    """
+    name = "spark.sql.files.maxPartitionBytes"
+    share = min(size_setting(spark, name), _SUMMED_AT_ONCE)
+    return {name: str(share), "spark.sql.files.openCostInBytes": "64k"}
 
 
 def _added_up(parts: DataFrame, key: str) -> DataFrame:
@@ -251,7 +353,7 @@ def _commonest(counts: DataFrame, limit: int) -> DataFrame:
 
 
 def _losses(counts: DataFrame, margins: DataFrame, head_end: int) -> DataFrame:
-    """Each model's loss on each ``bigram``. Tokens from ``head_end`` on go through a shuffle."""
+    """Each model's loss in place of its count. Tokens from ``head_end`` on are shuffled."""
 
     def attach(bigrams: DataFrame, token: str, *names: str) -> DataFrame:
         figures = margins.select("token", *(f"{m}_{name}" for m in _MODELS for name in names))
@@ -266,11 +368,11 @@ def _losses(counts: DataFrame, margins: DataFrame, head_end: int) -> DataFrame:
         return f"int(rint(-log2(coalesce({seen}, {model}_unigram)) * {_PER_BIT})) AS {model}"
 
     with_margins = attach(attach(counts, _BEFORE, "followed", "followers"), _TOKEN, "unigram")
-    return with_margins.selectExpr("bigram", *map(loss, _MODELS))
+    return with_margins.selectExpr(*counts.drop(*_MODELS).columns, *map(loss, _MODELS))
 
 
 def _first_losses(tokens: DataFrame, common: Broadcast) -> DataFrame:
-    """Each text's losses on the common bigrams, and its ``rare`` ones."""
+    """Each text's number of tokens, and its losses on the common bigrams."""
 
     def score(part: pa.Array) -> pa.Array:
         known, losses = common.value
@@ -280,10 +382,9 @@ def _first_losses(tokens: DataFrame, common: Broadcast) -> DataFrame:
         is_common, lengths = found >= 0, np.bincount(rows, minlength=len(part))
         weights = losses.take(found[is_common], axis=1)
         sums = [np.bincount(rows[is_common], own, len(part)).astype(np.int64) for own in weights]
-        rare = as_lists(rows[~is_common], in_order[~is_common], len(part))
-        return pa.StructArray.from_arrays([lengths, *sums, rare], ["n_tokens", *_MODELS, "rare"])
+        return pa.StructArray.from_arrays([lengths, *sums], ["n_tokens", *_MODELS])
 
-    @F.arrow_udf("n_tokens long, target long, background long, rare array<long>")
+    @F.arrow_udf("n_tokens long, target long, background long")
     def first_losses(packed: pa.Array) -> pa.Array:
         return by_slices(score, packed)
 
@@ -291,35 +392,11 @@ def _first_losses(tokens: DataFrame, common: Broadcast) -> DataFrame:
     return scored.select("serial", "doc_id", "losses.*")
 
 
-def _rare_by_bucket(begun: DataFrame, buckets: int) -> DataFrame:
-    """Each use of a rare bigram with the ``serial`` of its text, in lists by ``bucket``."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            serials = batch["serial"].to_numpy().repeat(batch["rare"].value_lengths().to_numpy())
-            yield dealt(buckets, batch["rare"].flatten().to_numpy(), serial=serials)
-
-    schema = "bucket long, key array<long>, serial array<long>"
-    return begun.select("serial", "rare").mapInArrow(deal, schema)
-
-
-def _rare_losses(rare: DataFrame, losses: DataFrame, buckets: int) -> DataFrame:
-    """Per ``serial``, each model's loss on its rare bigrams, all of which are among ``losses``."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            by_model = {model: batch[model].to_numpy() for model in _MODELS}
-            yield dealt(buckets, batch["bigram"].to_numpy(), **by_model)
-
-    def look_up(wanted: pa.Table, known: pa.Table) -> pa.Table:
-        found = pc.index_in(gathered(wanted, "key"), pa.array(gathered(known, "key"))).to_numpy()
-        by_model = {f"rare_{model}": gathered(known, model)[found] for model in _MODELS}
-        return pa.table({"serial": gathered(wanted, "serial"), **by_model})
-
-    schema = "bucket long, key array<long>, target array<int>, background array<int>"
-    paired = rare.groupBy("bucket").cogroup(losses.mapInArrow(deal, schema).groupBy("bucket"))
-    each_use = paired.applyInArrow(look_up, "serial long, rare_target int, rare_background int")
-    return _added_up(each_use, "serial")
+def _rare_losses(counts: DataFrame, margins: DataFrame, head_end: int) -> DataFrame:
+    """Per ``serial``, each model's loss on its rare bigrams among ``counts``."""
+    losses = _losses(counts.where("background > 0 AND NOT is_common"), margins, head_end)
+    by_model = (f"{model} AS rare_{model}" for model in _MODELS)
+    return _added_up(losses.selectExpr("explode(serials) AS serial", *by_model), "serial")
 
 
 def _lookup(bounded: DataFrame) -> Broadcast:

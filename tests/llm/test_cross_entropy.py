@@ -11,8 +11,9 @@ import pytest
 from tallymill.llm import queries
 from tallymill.llm.cross_entropy import DISCOUNT, cross_entropy_difference
 from tallymill.llm.recipe import load_corpus_table
-from tests.frames import bag, rows
+from tests.frames import bag, frame, rows
 from tests.llm.corpora import documents, odd_documents, prose
+from tests.plans import recorded_plans
 
 
 def _model(texts: list[str], vocabulary: set[str]) -> Callable[[str], float]:
@@ -69,6 +70,27 @@ def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark, as_if_large
     assert none == some == every
 
 
+def test_rare_bigrams_are_not_shuffled_again_to_meet_their_texts(spark):
+    some = documents(spark, [prose(n, 50) for n in range(5)])
+    with recorded_plans() as plans:
+        cross_entropy_difference(some, some)
+    summing = [plan for plan in plans if "partial_sum(rare_target" in plan]
+    assert summing and not any("hashpartitioning(bucket" in plan for plan in summing)
+
+
+def test_null_and_repeated_ids_keep_their_own_scores(spark, as_if_large):
+    texts = ["a b a b a b c", "c a d", "c a d", "b b e a", "d", None, ""]
+    ids = [None, 1, 1, 1, None, 2, None]
+    corpus, target = frame(spark, "doc_id long, text string", zip(ids, texts)), texts[:3]
+    models = [_model(each, set("abcd")) for each in (target, texts[:5])]
+    scored = cross_entropy_difference(corpus, documents(spark, target), broadcast_words=2)
+    found = rows(scored.drop("difference"), "n_tokens", "doc_id")
+    assert found[:2] == [(None, 0, None, None), (2, 0, None, None)]
+    for row, at in zip(found[2:], [4, 1, 2, 3, 0], strict=True):
+        assert row[:2] == (ids[at], len(texts[at].split()))
+        assert row[2:] == pytest.approx([model(texts[at]) for model in models], abs=1e-5)
+
+
 def test_odd_rows(spark):
     odd = odd_documents(spark)
     found = rows(cross_entropy_difference(odd, odd.where("lang = 'ka'")), "doc_id")
