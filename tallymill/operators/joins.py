@@ -28,12 +28,23 @@ class Lookup:
     It is broadcast if its measured size is within the session's broadcast threshold. Otherwise
     the join shuffles, and the rows of the most frequent keys are dealt out over many tasks, each
     of which gets a copy of the table's rows for those keys. Finding them takes a pass over the key
-    columns, so materialize rows that are costly to compute.
+    columns, so materialize rows that are costly to compute, or tell `expect` their counts.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self._keys = {key: f"_key_{index}" for index, key in enumerate(keys)}
         self._table, self._is_small = _measured(table.withColumnsRenamed(self._keys))
+        self._hot: tuple[DataFrame, bool] | None = None
+
+    def expect(self, counts: DataFrame, total: int) -> None:
+        """Take the hot keys of all later joins from the counts of their ``total`` rows.
+
+        ``counts`` has the key columns, each key's ``rows``, and how many of them lie ``together``
+        in one partition. They only decide which keys are spread, never what a join returns.
+        """
+        if not self._is_small:
+            key_hash = F.xxhash64(*map(quoted, self._keys)).alias("_hot")
+            self._hot = _hot_keys(counts.select(key_hash, "rows", "together"), total)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
@@ -73,7 +84,7 @@ class Lookup:
         own_hash, table_hash = F.xxhash64(*map(quoted, self._keys)), F.xxhash64(
             *self._keys.values()
         )
-        hot, is_crowded = _hot_keys(rows.select(own_hash.alias("_hot")))
+        hot, is_crowded = self._hot or _hot_keys(*_sampled(rows.select(own_hash.alias("_hot"))))
         if is_crowded:
             rows = rows.repartition(SHARES_PER_TASK * shuffle_partitions(rows.sparkSession))
 
@@ -108,13 +119,11 @@ def _filtered_join(keys: int) -> dict[str, str]:
     }
 
 
-def _hot_keys(keys: DataFrame) -> tuple[DataFrame, bool]:
-    """The keys that need several ``_shares``, and whether one is crowded into few partitions.
+def _sampled(keys: DataFrame) -> tuple[DataFrame, int]:
+    """Each key's counts in a sample, and the sample's size.
 
-    There cannot be more of them than shares. The sample only decides which keys are spread; all
-    rows are joined either way.
+    The sample only decides which keys are spread; all rows are joined either way.
     """
-    shares = SHARES_PER_TASK * shuffle_partitions(keys.sparkSession)
     sample = keys.sample(HOT_KEY_SAMPLE, seed=0).withColumn("part", F.spark_partition_id())
     counts, measured = materialize_and_measure(
         sample.groupBy("_hot", "part")
@@ -123,7 +132,16 @@ def _hot_keys(keys: DataFrame) -> tuple[DataFrame, bool]:
         .agg(F.sum("count").alias("rows"), F.max("count").alias("together")),
         rows=F.expr("coalesce(sum(rows), 1)"),
     )
-    share = max(measured["rows"] / shares, 1)
+    return counts, measured["rows"]
+
+
+def _hot_keys(counts: DataFrame, total: int) -> tuple[DataFrame, bool]:
+    """The keys that need several ``_shares``, and whether one is crowded into few partitions.
+
+    There cannot be more of them than shares.
+    """
+    shares = SHARES_PER_TASK * shuffle_partitions(counts.sparkSession)
+    share = max(total / shares, 1)
     hot, found = materialize_and_measure(
         counts.where(f"rows > {share}"),
         crowded=F.expr(f"count_if(together > {SHARES_PER_TASK * share})"),

@@ -7,7 +7,7 @@ both sides are reduced per customer first, and totals are multiplied by the numb
 
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import line_total, ratio, round_money
@@ -24,7 +24,7 @@ from tallymill.sinks.datasets import sink_sorted
 from tallymill.sinks.reports import sink_report_json
 from tallymill.sources.csv_files import scan_csv, scan_csv_raw
 from tallymill.sources.exact_numbers import compute_exactly, exact_arithmetic
-from tallymill.workspace import materialize, staged
+from tallymill.workspace import materialize, materialize_and_measure, staged
 
 UNKNOWN_SEGMENT = "Unknown"
 
@@ -36,12 +36,13 @@ def count_listings(customers: DataFrame) -> DataFrame:
     )
 
 
-def customer_totals(lines: DataFrame) -> DataFrame:
-    """Per ``customer_id``, null included: exact ``sales`` and three counts of its lines."""
+def customer_totals(lines: DataFrame, *further: Column) -> DataFrame:
+    """Per ``customer_id``, null included: exact ``sales``, three counts and any ``further``."""
     return lines.groupBy("customer_id").agg(
         *sales_measures("unit_price"),
         F.expr("count(order_id) AS order_count"),
         F.expr("count(quantity, unit_price) AS priced_count"),
+        *further,
     )
 
 
@@ -162,7 +163,15 @@ def publish_customer_report(
     lines: DataFrame, listings: DataFrame, output_dir: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Write ``report.json`` and the ``orphan_orders`` into a folder; return the segment sales."""
-    totals, master = materialize(customer_totals(lines)), master_lookup(listings)
+    # The totals also tell the joins which customers are hot, and over how many partitions they lie.
+    placed = lines.withColumn("part", F.spark_partition_id())
+    totals, measured = materialize_and_measure(
+        customer_totals(placed, F.expr("max(part) - min(part) + 1 AS parts")),
+        lines=F.expr("coalesce(sum(line_count), 0)"),
+    )
+    counts = totals.selectExpr("*", "line_count AS rows", "line_count / parts AS together")
+    master = master_lookup(listings)
+    master.expect(counts, measured["lines"])
     segments = materialize(segment_sales(totals, listings))
     publish_orphans(lines, master, f"{output_dir}/orphan_orders", file_format)
     content = {

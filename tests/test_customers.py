@@ -1,10 +1,11 @@
 """The customer jobs, on made-up customers and orders."""
 
-from tallymill.plans.customers import master, order_lines
+from tallymill.plans.customers import master, order_lines, segments
 from tallymill.plans.customers.segments import run_customer_report
-from tallymill.schemas import CUSTOMER_MASTER
+from tallymill.schemas import CUSTOMER_MASTER, CUSTOMERS, ORDER_LINES
 from tallymill.sources.tables import load_table
 from tests.frames import frame, read_json, rows, rows_in_file_order, write
+from tests.plans import recorded_plans
 
 CUSTOMERS_CSV = """segment,customer_id,customer_name
 Trade,K1,Alder Ltd
@@ -62,6 +63,30 @@ def test_the_customer_report_takes_fractional_quantities_and_fine_prices(spark,
     ]
 
 
+def test_the_customer_report_finds_hot_customers_without_another_scan(spark, tmp_path, as_if_large):
+    ids = ["K1"] * 200 + [None] * 100 + ["K9"] * 50
+    lines = frame(spark, ORDER_LINES, [("A1", "d", key, "Saw", 1, 2) for key in ids]).coalesce(1)
+    listed = [("K1", "Alder", "Trade"), ("K1", None, "Trade"), (None, "Birch", "Home")]
+    listings = segments.count_listings(frame(spark, CUSTOMERS, listed))
+    with recorded_plans() as plans:
+        segments.publish_customer_report(lines, listings, str(tmp_path))
+    assert not any("Sample" in plan for plan in plans)
+    assert any("RoundRobinPartitioning" in plan and "_salt" in plan for plan in plans)
+    assert read_json(tmp_path / "report.json")["top_products_by_segment_inner"] == [
+        {"segment": "Trade", "product": "Saw", "total_sales": 800, "total_quantity": 400},
+        {"segment": "Home", "product": "Saw", "total_sales": 200, "total_quantity": 100},
+    ]
+    orphans = [row["customer_id"] for row in rows_in_file_order(tmp_path / "orphan_orders")]
+    assert sorted(orphans) == ["K1"] * 200 + ["K9"] * 50
+
+
+def test_the_customer_report_on_no_orders(spark, tmp_path, either_path):
+    orders_csv = write(tmp_path / "orders.csv", f"{ORDERS_CSV.splitlines()[0]}\n")
+    customers_csv = write(tmp_path / "customers.csv", CUSTOMERS_CSV)
+    assert rows(run_customer_report(spark, customers_csv, orders_csv, f"{tmp_path}/out")) == []
+    assert read_json(tmp_path / "out" / "report.json")["summary"]["orders_count"] == 0
+
+
 def test_firms_are_linked_by_ids_and_names_but_not_by_blanks(spark, either_path):
     listed = [
         (9, "K1", "Alder  Ltd"),
